@@ -1,0 +1,7 @@
+-- Without largest_chunk, which depends on how the input is partitioned.
+SELECT
+    count(*) AS offered,
+    count(DISTINCT event_id) AS inserted,
+    offered - inserted AS refused,
+    inserted AS store_documents
+FROM stored_events
