@@ -77,22 +77,19 @@ def _link_figures(name: str, link: Link) -> Column:
 
 def audit_item_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines that share a key, and the revenue lost when only the cheapest becomes a fact."""
+    lines = read_export(spark, data_dir, "order_items").dropna(subset=LINE_KEY)
+    # Few keys repeat, so their lines are picked out before the distinct count.
+    repeated = materialize(lines.groupBy(*LINE_KEY).count().where(F.col("count") > 1))
     return (
-        read_export(spark, data_dir, "order_items")
-        .dropna(subset=LINE_KEY)
-        .groupBy(*LINE_KEY, "price", "freight_value")
-        .count()
+        lines.join(repeated, LINE_KEY, "left_semi")
         .groupBy(*LINE_KEY)
         .agg(
-            F.sum("count").alias("line_count"),
-            F.count("*").alias("variants"),
+            F.count("*").alias("line_count"),
+            F.count_distinct(F.struct("price", "freight_value")).alias("variants"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
-            F.sum(cents("price") * F.col("count")).alias("cents"),
+            from_cents(F.sum(cents("price")) - F.min(cents("price"))).alias("excess_value"),
         )
-        .where(F.col("line_count") > 1)
-        .withColumn("excess_value", from_cents(F.col("cents") - cents("min_price")))
-        .drop("cents")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from ordertrail.events.messages import parse_messages
-from ordertrail.functions.json_text import json_type, replace_bare_nan
+from ordertrail.functions.json_text import json_type, outline, replace_bare_nan
 from ordertrail.functions.times import seconds_between
 from ordertrail.operators.frames import rows_of
 from ordertrail.operators.json_objects import with_parsed_json
@@ -85,21 +85,31 @@ def _delivery_stretches(messages: DataFrame) -> DataFrame:
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the messages carry, with which JSON types, how often and since when.
 
-    Covers top-level keys and those of the payload, whether or not the schema knows them.
+    Covers top-level keys and those of the payload, whether or not the schema knows them. Messages
+    are counted by their outline first, so that only the few distinct outlines are parsed.
     """
     messages = once_per_position(open_topic(spark, data_dir).read())
-    text = replace_bare_nan(F.col("msg_value"), '"NaN"')
-    fields = F.array_union(_typed_keys("$", ""), _typed_keys("$.payload", "payload."))
-    return (
-        with_parsed_json(messages, "document", text, VariantType())
-        .select("appended_at", F.inline(fields))
-        .groupBy("field_path", "json_type")
+    outlines = (
+        messages.select("appended_at", outline(F.col("msg_value")).alias("outline"))
+        .groupBy("outline")
         .agg(
             F.count("*").alias("message_count"),
             F.min("appended_at").alias("first_seen"),
             F.max("appended_at").alias("last_seen"),
         )
     )
+    text = replace_bare_nan(F.col("outline"), '"NaN"')
+    fields = F.array_union(_typed_keys("$", ""), _typed_keys("$.payload", "payload."))
+    return (
+        with_parsed_json(outlines, "document", text, VariantType())
+        .select("*", F.inline(fields))
+        .groupBy("field_path", "json_type")
+        .agg(
+            F.sum("message_count").alias("message_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
 
 
 def _typed_keys(path: str, prefix: str) -> Column:
@@ -125,7 +135,7 @@ def message_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     bands = [F.when(F.col("delay") < seconds, band) for band, seconds in DELAY_BANDS.items()]
     day_total = F.sum("message_count").over(Window.partitionBy("arrival_date"))
     return (
-        once_per_position(delays)
+        delays.distinct()
         .where(F.col("delay").isNotNull())
         .groupBy("arrival_date", F.coalesce(*bands, F.lit("longer")).alias("delay_band"))
         .agg(F.count("*").alias("message_count"), F.max("delay").alias("max_delay_seconds"))

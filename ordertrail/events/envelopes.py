@@ -12,31 +12,54 @@ from pyspark.sql import functions as F
 from ordertrail.events.enrichment import enrich_orders, with_customer_place
 from ordertrail.operators.frames import rows_of
 from ordertrail.operators.sequence import repeat_rows
-from ordertrail.schemas import BATCH, EVENT, ITEM, LIFECYCLE, ORDER_DETAILS, PAYLOAD, REVIEWED
+from ordertrail.schemas import (
+    BATCH,
+    ITEM,
+    LIFECYCLE,
+    LIFECYCLE_TYPES,
+    ORDER_DETAILS,
+    PAYLOAD,
+    REVIEWED,
+)
 
 ORDER_FIELDS = [*ORDER_DETAILS.names, "item_count", "items"]
 REVIEW_FIELDS = ["order_id", "customer_id", "customer_state", "review_score", "review_id"]
 
 
 def lifecycle_steps(orders: DataFrame) -> DataFrame:
-    """Repeat each order for every step it has reached, with `event_type` and `occurred_at`."""
+    """Repeat each order for every step it has reached: `step_no`, `event_type`, `occurred_at`."""
     steps = rows_of(
-        {"event_type": event_type, "occurred_at": F.col(time)}
-        for time, event_type in LIFECYCLE.items()
+        {"step_no": step_no, "event_type": event_type, "occurred_at": F.col(time)}
+        for step_no, (time, event_type) in enumerate(LIFECYCLE.items(), start=1)
     )
     return orders.select("*", steps).where(F.col("occurred_at").isNotNull())
 
 
-def order_events(
-    exports: Mapping[str, DataFrame], payload: Column, source: str = BATCH
-) -> DataFrame:
-    """One event per order and reached step: the enriched order, an envelope and `payload`.
+def without_steps(orders: DataFrame, steps: DataFrame) -> DataFrame:
+    """Blank the times of `steps`, given by `order_id` and `event_type`; drop orders left with none."""
+    known = steps.groupBy("order_id").agg(
+        *[F.bool_or(F.col("event_type") == step).alias(step) for step in LIFECYCLE_TYPES]
+    )
+    remaining = {
+        time: F.when(~F.col(step).eqNullSafe(True), F.col(time)) for time, step in LIFECYCLE.items()
+    }
+    return (
+        orders.join(known, "order_id", "left")
+        .withColumns(remaining)
+        .dropna(how="all", subset=list(LIFECYCLE))
+        .select(orders.columns)
+    )
 
-    The payload is built once per order, before the order is repeated.
-    """
+
+def orders_with_payload(exports: Mapping[str, DataFrame], payload: Column) -> DataFrame:
+    """The enriched orders with the `payload` that all events of an order share."""
     orders = enrich_orders(exports).withColumn("items", _document_items(F.col("items")))
-    steps = lifecycle_steps(orders.withColumn("payload", payload))
-    return steps.withColumns(_envelope(source, F.col("order_id")))
+    return orders.withColumn("payload", payload)
+
+
+def order_events(orders: DataFrame, source: str = BATCH) -> DataFrame:
+    """One event per order and reached step: the order's columns and an envelope."""
+    return lifecycle_steps(orders).withColumns(_envelope(source, F.col("order_id")))
 
 
 def review_events(exports: Mapping[str, DataFrame], payload: Column) -> DataFrame:
@@ -61,26 +84,10 @@ def review_events(exports: Mapping[str, DataFrame], payload: Column) -> DataFram
     )
 
 
-def stored_order_events(exports: Mapping[str, DataFrame]) -> DataFrame:
-    """The order events of the exports, as the event store keeps them."""
-    payload = stored_payload([*ORDER_FIELDS, "product_category"])
-    return order_events(exports, payload).select(EVENT.names)
-
-
-def event_log(exports: Mapping[str, DataFrame]) -> DataFrame:
-    """All order and review events of the exports, as the event store keeps them."""
-    reviews = review_events(exports, stored_payload(REVIEW_FIELDS)).select(EVENT.names)
-    return stored_order_events(exports).unionByName(reviews)
-
-
 def stored_payload(columns: list[str]) -> Column:
     """The store's payload struct, filled from `columns` and null elsewhere."""
-    return F.struct(
-        *[
-            field.name if field.name in columns else F.lit(None).cast(field.dataType).alias(field.name)
-            for field in PAYLOAD
-        ]
-    )
+    nulls = {field.name: F.lit(None).cast(field.dataType).alias(field.name) for field in PAYLOAD}
+    return F.struct(*[name if name in columns else null for name, null in nulls.items()])
 
 
 def json_payload(columns: list[str]) -> Column:

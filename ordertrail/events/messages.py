@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordertrail.events.envelopes import order_events
+from ordertrail.events.envelopes import order_events, orders_with_payload
 from ordertrail.functions import json_text
 from ordertrail.operators.json_objects import with_parsed_json
 from ordertrail.schemas import ENVELOPE, MESSAGE_PAYLOAD, STREAM, TEXT, record
 from ordertrail.sources.exports import Exports
+from ordertrail.sources.topic import Outgoing
 
 _JSON_LAYOUT = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
@@ -19,14 +20,19 @@ WIRE_ENVELOPE = record(
 )
 
 
-def order_messages(exports: Exports) -> DataFrame:
-    """One message per order and reached step: `msg_key`, `msg_value` and what to sort them by."""
-    events = order_events(exports, F.struct(*MESSAGE_PAYLOAD.names), STREAM)
-    return events.select(
-        "event_id",
-        "occurred_at",
-        F.col("order_id").alias("msg_key"),
-        F.to_json(F.struct(*ENVELOPE.names, "payload"), _JSON_LAYOUT).alias("msg_value"),
+def order_messages(exports: Exports) -> Outgoing:
+    """One message per order and reached step, in time order."""
+    events = order_events(orders_with_payload(exports, F.struct(*MESSAGE_PAYLOAD.names)), STREAM)
+    return as_messages(events)
+
+
+def as_messages(events: DataFrame) -> Outgoing:
+    """Lifecycle events as messages. Steps at the same moment go out in their `step_no` order."""
+    return Outgoing(
+        events.select(*ENVELOPE.names, "payload", "step_no"),
+        key=F.col("payload.order_id"),
+        value=F.to_json(F.struct(*ENVELOPE.names, "payload"), _JSON_LAYOUT),
+        order=["occurred_at", "step_no", "event_id"],
     )
 
 

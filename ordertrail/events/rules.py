@@ -60,6 +60,15 @@ def order_rules(now: Column) -> Rules:
     }
 
 
+def message_rules() -> Rules:
+    """What a parsed message needs to be clean. Its event must not be dated after its arrival."""
+    return {
+        "unreadable": ~F.col("is_readable"),
+        "missing_event_id": ~non_empty("event_id"),
+        **order_rules(now=F.col("appended_at")),
+    }
+
+
 def review_rules() -> Rules:
     """A review needs an order and a score. Its customer and time may be unknown."""
     return {

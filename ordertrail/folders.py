@@ -17,6 +17,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
+    def uri(self) -> str:
+        """The folder's full address, with its scheme."""
+        return self._fs.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._fs.exists(self._child(name))

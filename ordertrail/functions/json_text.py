@@ -7,8 +7,17 @@ from pyspark.sql.types import DataType
 from ordertrail.functions.text import DECIMAL_FORM, INTEGER_FORM, TIME_FORM, convert
 from ordertrail.schemas import DOUBLE, LONG, TIME
 
-# Everything up to the next NaN that stands outside a string.
-_UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# Everything up to the next NaN, or number, that stands outside a string.
+_UP_TO_BARE_NAN = rf'\G((?:[^"N]++|{_STRING})*+)NaN'
+_UP_TO_NUMBER = rf'\G((?:[^"\d]++|{_STRING})*+)(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+'
+
+# The inside of a well-formed string that cannot spell NaN, not even by escapes.
+_PLAIN_TEXT = r'(?!NaN")(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u(?!004[eE]|0061)\p{XDigit}{4})*+'
+
+# The two quotes of such a string unless it is a key, or else any whole string.
+_QUOTES_OR_STRING = rf'("){_PLAIN_TEXT}(")(?!\s*+:)|({_STRING})'
 
 _FORMS = {
     LONG: INTEGER_FORM,
@@ -23,6 +32,16 @@ def replace_bare_nan(text: Column, replacement: str) -> Column:
     return F.when(text.contains("NaN"), replaced).otherwise(text)
 
 
+def outline(text: Column) -> Column:
+    """The text with its string values emptied and its numbers zeroed.
+
+    Keys, types, NaN and faults of syntax stay, so the outline has the structure of the text.
+    """
+    emptied = F.regexp_replace(text, _QUOTES_OR_STRING, "$1$2$3")
+    # The space keeps two numbers that touch from becoming one.
+    return F.regexp_replace(emptied, _UP_TO_NUMBER, r"$1\0 ")
+
+
 def read_field(field: Column, kind: DataType) -> Column:
     """A JSON value, given as text, as a value of `kind`; null if it is unreadable."""
     return convert(field, kind, _FORMS)

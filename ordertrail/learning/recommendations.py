@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from ordertrail.defaults import HOLDOUT_START
 from ordertrail.functions.times import instant
-from ordertrail.operators.frames import count_each, materialize, rows_of, stack
+from ordertrail.operators.frames import count_by, materialize, materialize_all, rows_of, stack
 from ordertrail.operators.ranking import top_per_key
 from ordertrail.operators.sequence import number_rows, repeat_rows
-from ordertrail.reports.baskets import Baskets
+from ordertrail.reports.baskets import OrderBaskets
 from ordertrail.schemas import PURCHASE_TIME
 from ordertrail.sources.exports import read_export
 
@@ -38,58 +38,62 @@ def recommend_products(
 
     Logs how many were bought from then on, and the same for suggesting the most popular products.
     """
-    lines = (
+    lines = materialize(
         read_export(spark, data_dir, "order_items")
         .join(read_export(spark, data_dir, "shop_orders"), "order_id")
-        .select("order_id", *_PURCHASE, PURCHASE_TIME)
+        .select("order_id", *_PURCHASE, (F.col(PURCHASE_TIME) < instant(cutoff)).alias("is_past"))
         .dropna()
     )
-    is_past = F.col(PURCHASE_TIME) < instant(cutoff)
-    candidates = materialize(score_candidates(lines.where(is_past), limit))
-    suggestions = _best(candidates, "score", limit)
-    contenders = {"suggestions": suggestions, "baseline": _best(candidates, "popularity", limit)}
-    hits = {
-        name: picks.join(lines.where(~is_past), _PURCHASE, "left_semi")
-        for name, picks in contenders.items()
-    }
-    log.info("later purchases foreseen: %s", count_each(hits))
+    # The baseline competes in the same pass, with the candidates that popularity alone brought in.
+    contests = rows_of(
+        [
+            {"method": "rules", "score": F.col("popularity") + F.zeroifnull("evidence")},
+            {"method": "baseline", "score": F.when(F.col("is_popular"), F.col("popularity"))},
+        ]
+    )
+    scores = _candidates(lines.where("is_past"), limit).select(*_PURCHASE, contests).dropna()
+    best_first = [F.desc("score"), "product_id"]
+    picks = materialize(
+        top_per_key(scores, ["customer_id", "method"], best_first, limit, "suggestion_rank")
+    )
+    hits = count_by(picks.join(lines.where(~F.col("is_past")), _PURCHASE, "left_semi"), "method")
+    log.info("hits: %d, of the baseline: %d", hits.get("rules", 0), hits.get("baseline", 0))
+    suggestions = picks.where(F.col("method") == "rules")
     return suggestions.select("customer_id", "suggestion_rank", "product_id", "score")
 
 
-def score_candidates(lines: DataFrame, limit: int) -> DataFrame:
-    """`popularity` and `score` of each unbought product that can be in a customer's top `limit`."""
-    bought = materialize(lines.select(*_PURCHASE).distinct())
-    ranking = _popularity_ranking(bought)
-
+def _candidates(lines: DataFrame, limit: int) -> DataFrame:
+    """Each unbought product that can be in a customer's top `limit`, with what speaks for it."""
+    bought, rules = materialize_all(lines.select(*_PURCHASE).distinct(), _association_rules(lines))
     # That far down the ranking, `limit` products remain whichever the customer has bought.
-    depths = bought.groupBy("customer_id").agg((F.count("*") + limit).alias("depth"))
-    popular = repeat_rows(depths, "depth", "rank").join(ranking, "rank")
+    depths = materialize(bought.groupBy("customer_id").agg((F.count("*") + limit).alias("depth")))
+    ranking = _popularity_ranking(bought, customers=depths.count())
 
-    rules = materialize(_association_rules(lines).join(ranking, "product_id"))
+    popular = repeat_rows(depths, "depth", "rank").join(ranking, "rank")
+    rules = rules.join(ranking.drop("rank"), "product_id")
     related = bought.toDF("customer_id", "given").join(rules, "given")
     return (
         stack([popular, related, bought.withColumn("owned", F.lit(True))])
         .groupBy(*_PURCHASE)
         .agg(
             F.count("owned").alias("owned"),
+            (F.count("rank") > 0).alias("is_popular"),
             F.max("popularity").alias("popularity"),
             # A decimal sum does not depend on the order of its terms, so neither do the ranks.
             F.sum(F.col("confidence").cast("decimal(8, 7)")).alias("evidence"),
         )
         .where(F.col("owned") == 0)
-        .select(
-            *_PURCHASE, "popularity", (F.col("popularity") + F.zeroifnull("evidence")).alias("score")
-        )
     )
 
 
-def _popularity_ranking(bought: DataFrame) -> DataFrame:
-    buyers = bought.groupBy("product_id").count().withColumn("falling", -F.col("count"))
-    customers = bought.select("customer_id").distinct().count()
-    return number_rows(buyers, ["falling", "product_id"], "position").select(
-        "product_id",
-        (F.col("position") + 1).alias("rank"),
-        F.try_divide("count", F.lit(customers)).alias("popularity"),
+def _popularity_ranking(bought: DataFrame, customers: int) -> DataFrame:
+    buyers = bought.groupBy("product_id").count()
+    return materialize(
+        number_rows(buyers, [F.desc("count"), "product_id"], "position").select(
+            "product_id",
+            (F.col("position") + 1).alias("rank"),
+            F.try_divide("count", F.lit(customers)).alias("popularity"),
+        )
     )
 
 
@@ -102,7 +106,7 @@ def _association_rules(lines: DataFrame) -> DataFrame:
         }
         for given, implied in (("a", "b"), ("b", "a"))
     )
-    rules = Baskets(lines).pairs(MIN_SHARED_ORDERS).select(both_ways)
+    rules = OrderBaskets(lines).pairs(MIN_SHARED_ORDERS).select(both_ways)
     return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
 
 

@@ -1,0 +1,22 @@
+"""Thinning out copies before a stream is deduplicated.
+
+A streaming `dropDuplicates` has no map-side step: a sender that repeats one event a billion times
+would send all of them to one task.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thin_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one row per key from each Arrow batch. It needs no shuffle and no state."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch).select(key).append_column("_row", pa.array(range(len(batch))))
+            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema)

@@ -1,12 +1,14 @@
 """Small ways of combining, counting and pinning DataFrames."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.folders import scratch_folder, shared_root
+from ordertrail.session import side_by_side
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -49,6 +51,15 @@ def count_each(frames: Mapping[str, DataFrame]) -> dict[str, int]:
     return dict.fromkeys(frames, 0) | count_by(labels, "frame")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a block uses more than once. Lost partitions are simply computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them, partition for partition, in the shared folder."""
     shared_root(rows.sparkSession)
@@ -65,3 +76,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames at the same time."""
+    return list(side_by_side(frames[0].sparkSession, materialize, frames).values())

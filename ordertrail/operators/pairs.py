@@ -15,7 +15,7 @@ neither changes the result:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.operators.frames import materialize, stack
+from ordertrail.operators.frames import materialize, materialize_all, stack
 from ordertrail.operators.ranking import top_per_key
 
 TILE_SIZE = 64
@@ -23,20 +23,40 @@ TILE_SIZE = 64
 _HOLDING = ["basket", "item"]
 
 
-def frequent_pairs(holdings: DataFrame, min_shared: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """The pairs of items `a` < `b` that are in at least `min_shared` baskets, with that count.
+class Baskets:
+    """Which baskets hold which items, from non-null rows of `basket` and `item` that may repeat.
 
-    `holdings` has distinct, non-null rows of `basket` and `item`. It is read several times.
+    A basket of up to `tile_size` rows becomes one array. Bigger ones stay a row per item.
     """
-    big_baskets = materialize(_sizes(holdings).where(F.col("size") > tile_size))
-    small = holdings.join(big_baskets, "basket", "left_anti")
-    pairs = _pairs_within(small.groupBy("basket").agg(F.collect_list("item").alias("items")))
-    if big_baskets.isEmpty():
-        return _tally(pairs).where(F.col("shared") >= min_shared)
 
-    big = _with_sitting_out(holdings.join(big_baskets, "basket"), min_shared - 1)
-    found = _tally(stack([pairs, _tiled_pairs(big.where(~F.col("sits_out")), tile_size)]))
-    return _tally(stack([found, _missed(found, big)])).where(F.col("shared") >= min_shared)
+    def __init__(self, holdings: DataFrame, tile_size: int = TILE_SIZE):
+        self._tile_size = tile_size
+        self._big_sizes = materialize(_sizes(holdings).where(F.col("size") > tile_size))
+        small = holdings.join(self._big_sizes, "basket", "left_anti").groupBy("basket")
+        self._small, self._big = materialize_all(
+            small.agg(F.collect_set("item").alias("items")).drop("basket"),
+            holdings.join(self._big_sizes, "basket").distinct(),
+        )
+
+    def count(self) -> int:
+        """The number of baskets."""
+        return stack([self._small, self._big_sizes]).count()
+
+    def item_counts(self) -> DataFrame:
+        """Each `item` with the `count` of baskets that hold it."""
+        in_small = self._small.select(F.explode("items").alias("item"))
+        return stack([in_small, self._big]).groupBy("item").count()
+
+    def frequent_pairs(self, min_shared: int) -> DataFrame:
+        """The pairs of items `a` < `b` in at least `min_shared` baskets, with that as `shared`."""
+        pairs = _pairs_within(self._small)
+        if self._big_sizes.isEmpty():
+            return _tally(pairs).where(F.col("shared") >= min_shared)
+
+        big = _with_sitting_out(self._big, min_shared - 1)
+        found = _tally(stack([pairs, _tiled_pairs(big.where(~F.col("sits_out")), self._tile_size)]))
+        hopeful = materialize(_within_reach(found, big, min_shared))
+        return _tally(stack([hopeful, _missed(hopeful, big)])).where(F.col("shared") >= min_shared)
 
 
 def _sizes(holdings: DataFrame) -> DataFrame:
@@ -68,9 +88,9 @@ def _pairs_within(tiles: DataFrame) -> DataFrame:
 
 
 def _tiled_pairs(holdings: DataFrame, tile_size: int) -> DataFrame:
-    tile_counts = _sizes(holdings).select("basket", F.ceil(F.col("size") / tile_size).alias("tiles"))
+    tile_count = F.ceil(F.col("size") / tile_size).alias("tiles")
     tiles = (
-        holdings.join(materialize(tile_counts), "basket")
+        holdings.join(materialize(_sizes(holdings).select("basket", tile_count)), "basket")
         .groupBy("basket", "tiles", F.pmod(F.xxhash64("item"), "tiles").alias("tile"))
         .agg(F.collect_list("item").alias("items"))
     )
@@ -87,18 +107,26 @@ def _tiled_pairs(holdings: DataFrame, tile_size: int) -> DataFrame:
     return stack([_pairs_within(tiles), _as_pairs(across)])
 
 
-def _missed(found: DataFrame, big: DataFrame) -> DataFrame:
-    """One row for each found pair and each basket that holds both but that one of them sat out."""
-    sat_out = big.where("sits_out").groupBy("item").agg(F.collect_list("basket").alias("baskets"))
-    either_way = found.select("a", "b", F.explode(F.array("a", "b")).alias("item"))
-    from_a = F.col("item") == F.col("a")
-    lookups = either_way.join(materialize(sat_out), "item").select(
-        "a",
-        "b",
-        from_a.alias("from_a"),
-        F.when(from_a, F.col("b")).otherwise(F.col("a")).alias("item"),
-        F.explode("baskets").alias("basket"),
+def _within_reach(found: DataFrame, big: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs that can still reach `min_shared`, with the baskets left to check as `unpaired`."""
+    sat_out = F.collect_list(F.when(F.col("sits_out"), F.col("basket")))
+    by_item = materialize(big.groupBy("item").agg(sat_out))
+    # Null unless both items are in some big basket.
+    unpaired = F.array_union("sat_out_by_a", "sat_out_by_b").alias("unpaired")
+    return (
+        found.join(by_item.toDF("a", "sat_out_by_a"), "a", "left")
+        .join(by_item.toDF("b", "sat_out_by_b"), "b", "left")
+        .select("a", "b", "shared", unpaired)
+        .where(F.col("shared") + F.zeroifnull(F.array_size("unpaired")) >= min_shared)
+    )
+
+
+def _missed(hopeful: DataFrame, big: DataFrame) -> DataFrame:
+    """One row for each pair and each of its unpaired baskets that does hold both items."""
+    holdings = big.select(_HOLDING)
+    return (
+        hopeful.select("a", "b", F.explode("unpaired").alias("basket"))
+        .join(holdings.toDF("basket", "a"), ["basket", "a"], "left_semi")
+        .join(holdings.toDF("basket", "b"), ["basket", "b"], "left_semi")
+        .select("a", "b", F.lit(1).alias("shared"))
     )
-    # A basket that both sat out is found from both sides and must count once.
-    confirmed = lookups.join(big, _HOLDING).where(F.col("from_a") | ~F.col("sits_out"))
-    return confirmed.select("a", "b", F.lit(1).alias("shared"))

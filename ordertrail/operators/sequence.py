@@ -5,10 +5,9 @@ size instead, work on each range alone, and hand a one-row summary from range to
 are checkpointed because their bounds come from a sample and must not change between two reads.
 """
 
-import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.operators.frames import checkpoint
@@ -16,22 +15,26 @@ from ordertrail.operators.frames import checkpoint
 _COPIES_PER_CHUNK = 10_000
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], position: str) -> DataFrame:
-    """Sort all rows and number them from 0 without gaps. The partitions stay in that order."""
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], position: str, per: str | None = None
+) -> DataFrame:
+    """Number all rows in the given order, from 0 and without gaps. The partitions follow it.
+
+    With `per`, a non-null column with a small, fixed set of values, each value is counted apart.
+    """
     ranges = checkpoint(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        rows.withColumn("_lane", F.col(per) if per else F.lit(0))
+        .repartitionByRange(*order)
+        .sortWithinPartitions("_lane", *order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    # Ids are consecutive within a range, so one number per range turns them into positions.
-    extents = sorted(ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
-    shifts = [0] * (extents[-1]["_range"] + 1 if extents else 0)
-    start = 0
-    for number, first_id, size in extents:
-        shifts[number] = start - first_id
-        start += size
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_range")]
-    return ranges.withColumn(position, F.col("_id") + shift).drop("_range", "_id")
+    # Ids are consecutive within a lane of a range, so one number turns them into positions.
+    # There are as many of these as ranges times lanes, whatever the number of rows.
+    earlier = Window.partitionBy("_lane").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.zeroifnull(F.sum(F.count("*")).over(earlier)) - F.min("_id")
+    shifts = ranges.groupBy("_range", "_lane").agg(shift.alias("_shift"))
+    numbered = ranges.join(F.broadcast(shifts), ["_range", "_lane"])
+    return numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(position))
 
 
 def in_sequence(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordertrail.events import envelopes
 from ordertrail.events.enrichment import enrich_orders
 from ordertrail.events.envelopes import ORDER_FIELDS, REVIEW_FIELDS, json_payload
+from ordertrail.events.increments import NewEvents
 from ordertrail.folders import output_folder
 from ordertrail.operators.frames import count_by
 from ordertrail.preview import log_rows
@@ -38,7 +39,7 @@ def transform_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = _read(spark, data_dir, ORDER_EXPORTS)
     # Enrichment neither adds nor drops an order, so the steps can be counted without any join.
     _report_types(envelopes.lifecycle_steps(exports["shop_orders"]))
-    return envelopes.order_events(exports, json_payload(ORDER_FIELDS)).select(
+    return _json_order_events(exports).select(
         *ENVELOPE.names,
         "order_id",
         "customer_id",
@@ -67,7 +68,7 @@ def transform_event_log(
     Writes the table `event_log`, for systems that take events without a fixed payload schema.
     """
     exports = Exports(spark, data_dir)
-    orders = envelopes.order_events(exports, json_payload(ORDER_FIELDS)).select(EVENT.names)
+    orders = _json_order_events(exports).select(EVENT.names)
     reviews = envelopes.review_events(exports, json_payload(REVIEW_FIELDS)).select(EVENT.names)
     path = f"{output_folder(spark, out_dir)}/event_log"
     events = save_as_table(orders.unionByName(reviews), path)
@@ -89,7 +90,7 @@ def load_event_store(spark: SparkSession, data_dir: str, out_dir: str | None = N
     malformed = exports.malformed_records().hint("rebalance")
     kept = Table(spark, f"{folder}/malformed_export_records", malformed.schema).replace(malformed)
     store = EventStore(spark, folder)
-    inserted = store.insert_absent(envelopes.event_log(exports))
+    inserted = store.append(NewEvents.find(exports, store).rows())
     log.info("events inserted: %d, malformed records: %d", inserted.rows, kept.rows)
     _report_types(store.read())
     return store.read()
@@ -101,6 +102,10 @@ def _read(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Exports:
     return exports
 
 
+def _json_order_events(exports: Exports) -> DataFrame:
+    return envelopes.order_events(envelopes.orders_with_payload(exports, json_payload(ORDER_FIELDS)))
+
+
 def _report_types(events: DataFrame) -> None:
     counts = count_by(events, "event_type")
     log.info("events: %d in all, by type %s", sum(counts.values()), counts)

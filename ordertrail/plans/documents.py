@@ -10,15 +10,13 @@ from ordertrail.events.rules import stored_score
 from ordertrail.folders import output_folder
 from ordertrail.schemas import ENVELOPE, INT, LONG, PAYLOAD, record
 from ordertrail.session import prepare
-from ordertrail.stores.documents import DEFAULT_CHUNK_SIZE, FolderDocumentStore, write_in_chunks
+from ordertrail.stores.document_folder import DocumentFolder
+from ordertrail.stores.documents import DEFAULT_CHUNK_SIZE, JSON_TIME_FORMAT, write_in_chunks
 from ordertrail.stores.event_store import read_stored_events
 
 _HEADER = record(record(store_seq=LONG), ENVELOPE)
 DOCUMENT = record(_HEADER, payload=StructType([field for field in PAYLOAD if field.name != "col4"]))
 
-# Spark's default format stops at milliseconds.
-_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-
 
 def dump_documents(events: DataFrame, path: str) -> int:
     """Write stored events to a new folder as JSON lines, and return how many.
@@ -28,7 +26,7 @@ def dump_documents(events: DataFrame, path: str) -> int:
     payload = F.col("payload").withField("review_score", stored_score()).dropFields("col4")
     written = Observation()
     documents = events.withColumn("payload", payload).observe(written, F.count("*").alias("rows"))
-    documents.write.json(path, timestampFormat=_TIME_FORMAT)
+    documents.write.json(path, timestampFormat=JSON_TIME_FORMAT)
     return written.get["rows"]
 
 
@@ -63,12 +61,17 @@ def write_documents_in_chunks(
 
     To load a real store, pass a function that connects to it to `write_in_chunks`.
     """
-    store = FolderDocumentStore(f"{output_folder(spark, out_dir)}/document_store")
-    totals = write_in_chunks(read_stored_events(spark, data_dir), store.connect, chunk_size)
-    return spark.range(1).select(
-        F.lit(totals["offered"]).cast(LONG).alias("offered"),
-        F.lit(totals["inserted"]).cast(LONG).alias("inserted"),
-        F.lit(totals["offered"] - totals["inserted"]).cast(LONG).alias("refused"),
+    events = read_stored_events(spark, data_dir)
+    path = f"{output_folder(spark, out_dir)}/document_store"
+    store = DocumentFolder.open(spark, path, events.count())
+    firsts, rest = (
+        write_in_chunks(wave, store.connector(), chunk_size) for wave in store.in_waves(events)
+    )
+    tally = firsts + rest
+    return spark.range(1, numPartitions=1).select(
+        F.lit(tally.offered).cast(LONG).alias("offered"),
+        F.lit(tally.inserted).cast(LONG).alias("inserted"),
+        F.lit(tally.offered - tally.inserted).cast(LONG).alias("refused"),
         F.lit(store.count(spark)).cast(LONG).alias("store_documents"),
-        F.lit(totals["largest_chunk"]).cast(INT).alias("largest_chunk"),
+        F.lit(tally.largest_chunk).cast(INT).alias("largest_chunk"),
     )

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.defaults import AS_OF
-from ordertrail.events.envelopes import event_log
 from ordertrail.events.facts import EVENT_FACTS, ITEM_FACTS, REVIEW_FACTS
+from ordertrail.events.increments import NewEvents
 from ordertrail.folders import output_folder
-from ordertrail.operators.frames import materialize, one_row
+from ordertrail.operators.frames import one_row
 from ordertrail.plans.validation import validate_events
 from ordertrail.reports.dashboard import order_figures, revenue_figure
 from ordertrail.sources.exports import Exports
@@ -31,12 +31,10 @@ def exports_to_dashboard(
     exports = Exports(spark, data_dir)
     exports.report_sizes()
 
-    # Validation and the store read the events several times; the joins behind them run once.
-    events = materialize(event_log(exports))
-    validation = validate_events(events, f"{folder}/quarantine_events", as_of)
-
     store = EventStore(spark, folder)
-    log.info("events inserted: %d", store.insert_absent(validation.valid).rows)
+    events = NewEvents.find(exports, store).materialized().rows()
+    validation = validate_events(events, f"{folder}/quarantine_events", as_of)
+    log.info("events inserted: %d", store.append(validation.valid).rows)
 
     layer = ServingLayer(spark, folder)
     layer.sync(store.read())

@@ -9,7 +9,8 @@ from ordertrail.events.enrichment import line_totals, order_totals
 from ordertrail.events.rules import failing, passing
 from ordertrail.folders import output_folder
 from ordertrail.functions.money import sum_amounts
-from ordertrail.operators.frames import materialize, stack
+from ordertrail.operators.frames import cached, materialize, stack
+from ordertrail.operators.lookups import unmatched
 from ordertrail.operators.ranking import first_per_key
 from ordertrail.plans.landing import record_quarantine
 from ordertrail.schemas import DOUBLE, EXPORTS, LINE_KEY, LONG, TEXT, record
@@ -76,7 +77,8 @@ def refresh_order_totals(
     late_lines = Table(spark, f"{folder}/late_order_lines", EXPORTS["order_items"], LINE_KEY)
     records = passing(deliveries.typed_records(read_deliveries(spark, data_dir), "order_items"))
     delivered = first_per_key(records.dropna(subset=LINE_KEY), LINE_KEY, DELIVERY_ORDER)
-    late_lines.insert_absent(delivered.join(lines, LINE_KEY, "left_anti"))
+    with cached(delivered.select(lines.columns)) as candidates:
+        late_lines.insert_absent(unmatched(candidates, lines, LINE_KEY))
 
     refreshed = materialize(_totals_with_late_lines(lines, late_lines.read()))
     log.info("order totals changed: %d", totals.upsert(totals.differing(refreshed)).rows)

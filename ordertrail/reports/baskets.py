@@ -5,31 +5,27 @@ from pyspark.sql import functions as F
 
 from ordertrail.operators.components import connected_components
 from ordertrail.operators.frames import materialize
-from ordertrail.operators.pairs import frequent_pairs
+from ordertrail.operators.pairs import Baskets
 from ordertrail.schemas import DOUBLE
 from ordertrail.sources.exports import read_export
 
 
-class Baskets:
+class OrderBaskets:
     """Which orders hold which products, worked out once from order lines."""
 
     def __init__(self, lines: DataFrame):
-        self._holdings = materialize(
-            lines.select("order_id", "product_id").dropna().distinct().toDF("basket", "item")
-        )
+        self._baskets = Baskets(lines.select("order_id", "product_id").dropna().toDF("basket", "item"))
         # Written out, as Spark cannot split a skewed join that follows an aggregation directly.
-        self.product_orders = materialize(
-            self._holdings.groupBy("item").count().toDF("product_id", "orders")
-        )
+        self.product_orders = materialize(self._baskets.item_counts().toDF("product_id", "orders"))
 
-    def order_count(self) -> DataFrame:
-        """One row with the number of orders."""
-        return self._holdings.agg(F.count_distinct("basket"))
+    def order_count(self) -> int:
+        """The number of orders."""
+        return self._baskets.count()
 
     def pairs(self, min_shared_orders: int) -> DataFrame:
         """`product_a`, `product_b`, their `shared_orders`, and `orders_a` and `orders_b`."""
         return (
-            frequent_pairs(self._holdings, min_shared_orders)
+            self._baskets.frequent_pairs(min_shared_orders)
             .toDF("product_a", "product_b", "shared_orders")
             .join(self.product_orders.toDF("product_a", "orders_a"), "product_a")
             .join(self.product_orders.toDF("product_b", "orders_b"), "product_b")
@@ -41,8 +37,8 @@ def products_bought_together(
     spark: SparkSession, data_dir: str, min_shared_orders: int = 3
 ) -> DataFrame:
     """Pairs of products that share orders, with their lift over what chance predicts."""
-    baskets = Baskets(read_export(spark, data_dir, "order_items"))
-    observed = F.col("shared_orders").cast(DOUBLE) * baskets.order_count().scalar()
+    baskets = OrderBaskets(read_export(spark, data_dir, "order_items"))
+    observed = F.col("shared_orders").cast(DOUBLE) * baskets.order_count()
     expected = F.col("orders_a").cast(DOUBLE) * F.col("orders_b")
     return baskets.pairs(min_shared_orders).withColumn("lift", observed / expected)
 
@@ -55,7 +51,7 @@ def product_bundle_groups(
     Two products are linked if their shared orders reach `min_shared_orders` and `min_percent` of
     the orders of each. A group is named after its smallest product id.
     """
-    baskets = Baskets(read_export(spark, data_dir, "order_items"))
+    baskets = OrderBaskets(read_export(spark, data_dir, "order_items"))
     is_regular = F.col("shared_orders") * 100 >= F.greatest("orders_a", "orders_b") * min_percent
     pairs = baskets.pairs(min_shared_orders).where(is_regular)
     links = materialize(pairs.select("product_a", "product_b").toDF("a", "b"))

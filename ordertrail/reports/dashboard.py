@@ -5,7 +5,7 @@ the stored events there. Stream events describe the same orders as batch events,
 event facts use one `source`.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.events.facts import EVENT_FACTS, ITEM_FACTS, REVIEW_FACTS
@@ -13,7 +13,7 @@ from ordertrail.events.rules import HIGHEST_SCORE, LOWEST_SCORE
 from ordertrail.folders import output_folder
 from ordertrail.functions.money import from_cents, mean_amount, sum_amounts, sum_cents
 from ordertrail.functions.times import month_start, week_start
-from ordertrail.operators.frames import one_row
+from ordertrail.operators.frames import checkpoint, one_row
 from ordertrail.operators.sequence import number_rows
 from ordertrail.schemas import BATCH, INT, PLACED
 from ordertrail.stores.table import save_as_table
@@ -52,9 +52,9 @@ def category_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
             sum_cents("price").alias("cents"),
             from_cents(sum_cents("freight_value")).alias("freight"),
         )
-        .withColumns({"unranked": F.isnull("category"), "falling_cents": -F.col("cents")})
+        .withColumn("unranked", F.isnull("category"))
     )
-    ranked = number_rows(sales, ["unranked", "falling_cents", "category"], "position")
+    ranked = number_rows(sales, ["unranked", F.desc("cents"), "category"], "position")
     return ranked.select(
         "category",
         "items_sold",
@@ -68,21 +68,19 @@ def category_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_orders_peak(spark: SparkSession, data_dir: str, source: str = BATCH) -> DataFrame:
     """Orders per week, the change from the calendar week before, and which week is the peak."""
-    weeks = (
+    weeks = checkpoint(
         _placed_orders(spark, data_dir, source)
         .where(F.col("occurred_at").isNotNull())
         .groupBy(week_start("occurred_at").alias("week_start"))
         .agg(F.count_distinct("order_id").alias("order_count"))
     )
-    # These windows see one row per week, however many orders there are.
-    week_before = Window.orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    busiest_first = Window.orderBy(F.desc("order_count"), "week_start")
-    previous = F.zeroifnull(F.sum("order_count").over(week_before))
-    return weeks.withColumns(
-        {
-            "order_change": F.col("order_count") - previous,
-            "is_peak": F.row_number().over(busiest_first) == 1,
-        }
+    weeks_before = weeks.select(F.date_add("week_start", 7), "order_count").toDF("week_start", "before")
+    peak = weeks.agg(F.min_by("week_start", F.struct(-F.col("order_count"), "week_start"))).scalar()
+    return weeks.join(weeks_before, "week_start", "left").select(
+        "week_start",
+        "order_count",
+        (F.col("order_count") - F.zeroifnull("before")).alias("order_change"),
+        (F.col("week_start") == peak).alias("is_peak"),
     )
 
 

@@ -27,6 +27,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A CSV file beyond this size is too much for one task.
+LARGE_FILE_BYTES = 256 * 2**20
+
 _MALFORMED = "malformed_record"
 
 
@@ -73,7 +76,7 @@ def write_csv_export(rows: DataFrame, folder: str, name: str) -> None:
 def _open(spark: SparkSession, folder: str, name: str) -> DataFrame:
     prepare(spark)
     if Folder(spark, folder).has(f"{name}.csv"):
-        # A file with quoted line breaks cannot be split among tasks, so it is parsed only once.
+        # Jobs read an export several times, and the text is parsed only once.
         return materialize(_parse_csv(spark, f"{folder}/{name}.csv", name))
     rows = spark.read.schema(EXPORTS[name]).parquet(f"{folder}/{name}.parquet")
     return rows.withColumn(_MALFORMED, F.lit(None).cast(TEXT))
@@ -87,4 +90,18 @@ def _parse_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
         raise ValueError(f"{path} lacks the columns {missing}")
     schema = record(**{column: declared.get(column, TEXT) for column in [*header, _MALFORMED]})
     reader = spark.read.schema(schema).options(**CSV_DIALECT, columnNameOfCorruptRecord=_MALFORMED)
-    return reader.csv(path).select(*declared, _MALFORMED)
+    rows = reader.csv(path, multiLine=not _can_split_lines(spark, path))
+    return rows.select(*declared, _MALFORMED)
+
+
+def _can_split_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some file is large and no record spans lines.
+
+    Spark gives each file to a single task if records may span lines. For large files it pays to
+    rule that out first: such a record leaves a line with an odd number of quotes.
+    """
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).isEmpty()

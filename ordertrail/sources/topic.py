@@ -8,17 +8,39 @@ from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.folders import Folder
+from ordertrail.operators.ranking import first_per_key
 from ordertrail.operators.sequence import number_rows
-from ordertrail.schemas import INT, MESSAGE, POSITION, TEXT
+from ordertrail.schemas import INT, MESSAGE, TEXT
 from ordertrail.session import prepare, prunable_times
 from ordertrail.sources.file_stream import parquet_stream
 
 DEFAULT_PARTITIONS = 3
 
+# The offset leads, as sorting is fastest when the first column tells most rows apart.
+POSITION_KEY = ["msg_offset", "msg_partition"]
+
+
+@dataclass(frozen=True)
+class Outgoing:
+    """Messages to send: one per row, in the given order.
+
+    Key and value are worked out after sorting, so that the shuffle moves fields and not JSON.
+    """
+
+    rows: DataFrame
+    key: Column
+    value: Column
+    order: list[str]
+
+    def routed(self, partitions: int) -> DataFrame:
+        """The rows with the `msg_partition` of their key."""
+        partition = F.pmod(F.xxhash64(self.key), F.lit(partitions)).cast(INT)
+        return self.rows.withColumn("msg_partition", partition)
+
 
 class Topic(Protocol):
     """What the jobs need from a topic."""
@@ -29,8 +51,8 @@ class Topic(Protocol):
     def stream(self, batch_size: int | None = None) -> DataFrame:
         """The messages from the earliest on. Without a size, a batch takes all that is waiting."""
 
-    def send(self, messages: DataFrame) -> int:
-        """Append `msg_key` and `msg_value` by `occurred_at` and `event_id`; return how many."""
+    def send(self, messages: Outgoing) -> int:
+        """Append the messages, and return how many."""
 
 
 def open_topic(spark: SparkSession, location: str, partitions: int = DEFAULT_PARTITIONS) -> Topic:
@@ -56,17 +78,19 @@ class FolderTopic:
     def stream(self, batch_size: int | None = None) -> DataFrame:
         return parquet_stream(self.spark, self.path, MESSAGE, batch_size)
 
-    def send(self, messages: DataFrame) -> int:
+    def send(self, messages: Outgoing) -> int:
         Folder(self.spark, self.path).create()
-        routed = _routed(messages, self.partitions)
-        numbered = number_rows(routed, ["msg_partition", "occurred_at", "event_id"], "position")
-        starts = numbered.groupBy("msg_partition").agg(F.min("position").alias("start"))
-        ends = self.read().groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("end"))
-        # At most one row per topic partition.
-        bounds = F.broadcast(starts.join(ends, "msg_partition", "left"))
-        offset = F.col("position") - F.col("start") + F.zeroifnull("end")
-        placed = numbered.join(bounds, "msg_partition").withColumn("msg_offset", offset)
-        return self.append(placed.withColumn("appended_at", F.current_timestamp()))
+        routed = messages.routed(self.partitions)
+        numbered = number_rows(routed, messages.order, "_position", per="msg_partition")
+        # One row per topic partition.
+        ends = self.read().groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("_end"))
+        placed = {
+            "msg_key": messages.key,
+            "msg_value": messages.value,
+            "msg_offset": F.col("_position") + F.zeroifnull("_end"),
+            "appended_at": F.current_timestamp(),
+        }
+        return self.append(numbered.join(F.broadcast(ends), "msg_partition", "left").withColumns(placed))
 
     def append(self, messages: DataFrame) -> int:
         """Add messages that already have a position, as one file per partition of the frame."""
@@ -107,7 +131,7 @@ class KafkaTopic:
         records = self.spark.readStream.load(format="kafka", **self.read_options(batch_size))
         return from_kafka_records(records)
 
-    def send(self, messages: DataFrame) -> int:
+    def send(self, messages: Outgoing) -> int:
         records, sent = _counted(to_kafka_records(messages, self.partitions))
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         records.write.save(format="kafka", **options)
@@ -125,19 +149,19 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame, partitions: int) -> DataFrame:
+def to_kafka_records(messages: Outgoing, partitions: int) -> DataFrame:
     """Messages as rows for Spark's Kafka sink.
 
     Kafka keeps order only within one writer, so each topic partition is written by one task and
     the topic's partition count sets the parallelism.
     """
     return (
-        _routed(messages, partitions)
+        messages.routed(partitions)
         .repartitionById(partitions, "msg_partition")
-        .sortWithinPartitions("occurred_at", "event_id")
+        .sortWithinPartitions(*messages.order)
         .select(
-            F.encode("msg_key", "UTF-8").alias("key"),
-            F.encode("msg_value", "UTF-8").alias("value"),
+            F.encode(messages.key, "UTF-8").alias("key"),
+            F.encode(messages.value, "UTF-8").alias("value"),
             F.col("msg_partition").alias("partition"),
         )
     )
@@ -145,12 +169,7 @@ def to_kafka_records(messages: DataFrame, partitions: int) -> DataFrame:
 
 def once_per_position(messages: DataFrame) -> DataFrame:
     """Drop redeliveries. Rows at one position are equal, so any of them will do."""
-    return messages.dropDuplicates(POSITION.names)
-
-
-def _routed(messages: DataFrame, partitions: int) -> DataFrame:
-    partition = F.pmod(F.xxhash64("msg_key"), F.lit(partitions)).cast(INT)
-    return messages.withColumn("msg_partition", partition)
+    return first_per_key(messages, POSITION_KEY, ["appended_at"])
 
 
 def _counted(messages: DataFrame) -> tuple[DataFrame, Observation]:

@@ -1,30 +1,32 @@
-"""Bulk loading into a document store that the caller connects to."""
+"""Bulk loading into a store outside Spark, over connections that the caller supplies."""
 
-import hashlib
 import json
-import os
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
+from dataclasses import dataclass
+from datetime import datetime
 from itertools import islice
-from pathlib import Path
 from typing import Protocol
-from urllib.parse import urlsplit
-from uuid import uuid4
 
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertrail.schemas import TIME
+
 # Tasks run code of this module, and executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_CHUNK_SIZE = 1_000
 
+# Spark's default format stops at milliseconds.
+JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 class Connection(Protocol):
-    """A connection to a document store."""
+    """A connection to a store."""
 
     def insert_many(self, documents: list[dict]) -> int:
         """Insert what the store accepts, pass over the rest, and return the number inserted."""
@@ -33,20 +35,36 @@ class Connection(Protocol):
         """Release the connection."""
 
 
+@dataclass(frozen=True)
+class LoadTally:
+    """What a bulk load offered, and what the store says it took."""
+
+    offered: int
+    inserted: int
+    largest_chunk: int
+
+    def __add__(self, other: "LoadTally") -> "LoadTally":
+        return LoadTally(
+            self.offered + other.offered,
+            self.inserted + other.inserted,
+            max(self.largest_chunk, other.largest_chunk),
+        )
+
+
 def write_in_chunks(
     rows: DataFrame, connect: Callable[[], Connection], chunk_size: int = DEFAULT_CHUNK_SIZE
-) -> dict[str, int]:
+) -> LoadTally:
     """Hand every row to the store as a nested dict, over one connection per task.
 
     Nothing is shuffled and no task holds more than one Arrow batch. A retried task offers its
-    documents again, so the store should refuse keys that it already has. Returns the totals
-    `offered`, `inserted` and `largest_chunk`.
+    documents again, so the store should refuse keys that it already has.
     """
     if chunk_size < 1:
         raise ValueError("chunk_size must be at least 1")
+    times = [column.name for column in rows.schema if column.dataType == TIME]
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = (document for batch in batches for document in batch.to_pylist())
+        documents = _decode(batches, times)
         chunk = list(islice(documents, chunk_size))
         if not chunk:
             return
@@ -58,69 +76,20 @@ def write_in_chunks(
                 chunk = list(islice(documents, chunk_size))
         yield pa.RecordBatch.from_pylist([tally])
 
-    tallies = rows.mapInArrow(write_partition, "offered long, inserted long, largest_chunk long")
-    totals = tallies.agg(
-        F.sum("offered").alias("offered"),
-        F.sum("inserted").alias("inserted"),
-        F.max("largest_chunk").alias("largest_chunk"),
+    # Python builds nested dicts several times faster from JSON than from Arrow structs.
+    layout = {"timestampFormat": JSON_TIME_FORMAT, "ignoreNullFields": "false"}
+    totals = (
+        rows.select(F.to_json(F.struct("*"), layout))
+        .mapInArrow(write_partition, "offered long, inserted long, largest_chunk long")
+        .agg(F.sum("offered"), F.sum("inserted"), F.max("largest_chunk"))
     )
-    return totals.fillna(0).first().asDict()
-
-
-class FolderDocumentStore:
-    """A store without a server, unique on `event_id`, for trying out a load.
-
-    It needs a folder that is mounted on all executors. Documents are kept as JSON lines, and a
-    key is claimed by making a hard link, which the file system allows only once. Use a new
-    instance for each load.
-    """
-
-    def __init__(self, folder: str):
-        address = urlsplit(folder)
-        if address.scheme not in ("", "file"):
-            raise ValueError(f"{folder} is not a mounted folder")
-        self._root = Path(address.path).absolute()
-        self._load_id = uuid4().hex
-        for part in ("documents", "owners", "keys"):
-            (self._root / part).mkdir(parents=True, exist_ok=True)
-
-    def connect(self) -> Connection:
-        """A connection for the running task."""
-        return _FolderConnection(self._root, f"{self._load_id}-{TaskContext.get().partitionId()}")
-
-    def count(self, spark: SparkSession) -> int:
-        """The number of stored documents."""
-        return spark.read.text(f"file:{self._root / 'documents'}").count()
-
+    return LoadTally(*[figure or 0 for figure in totals.first()])
 
-class _FolderConnection:
-    """Chunks are named after load, task and place, so a retried task finds its own claims."""
 
-    def __init__(self, root: Path, task: str):
-        self._root = root
-        self._task = task
-        self._chunks = 0
-
-    def insert_many(self, documents: list[dict]) -> int:
-        self._chunks += 1
-        name = f"{self._task}-{self._chunks}"
-        owner = self._root / "owners" / name
-        owner.touch()
-        firsts = {document["event_id"]: document for document in reversed(documents)}
-        accepted = [document for key, document in firsts.items() if self._claim(key, owner)]
-        lines = "".join(json.dumps(document, default=str) + "\n" for document in accepted)
-        (self._root / "documents" / f"{name}.json").write_text(lines, encoding="utf-8")
-        return len(accepted)
-
-    def close(self) -> None:
-        """Nothing stays open between chunks."""
-
-    def _claim(self, key: str | None, owner: Path) -> bool:
-        if key is None:
-            return False
-        claim = f"{self._root}/keys/{hashlib.sha256(key.encode()).hexdigest()}"
-        try:
-            os.link(owner, claim)
-        except FileExistsError:
-            return owner.samefile(claim)
-        return True
+def _decode(batches: Iterator[pa.RecordBatch], times: Sequence[str]) -> Iterator[dict]:
+    for batch in batches:
+        for text in batch.column(0).to_pylist():
+            document = json.loads(text)
+            for name in times:
+                document[name] = document[name] and datetime.fromisoformat(document[name])
+            yield document

@@ -1,11 +1,14 @@
 """The event store: every event, whole, in Parquet files laid out for the usual reads.
 
-| read by          | served by                                              |
-|------------------|--------------------------------------------------------|
-| type             | one folder per known type                              |
-| time             | files that each cover one stretch of days, newest first |
-| source and state | sorting within a day, hence file and page statistics   |
-| order            | a Bloom filter on the order id                         |
+| read by          | served by                                            |
+|------------------|------------------------------------------------------|
+| type             | one folder per known type                            |
+| time             | sorting by day, newest first, hence page statistics  |
+| source and state | sorting within a day, likewise                       |
+| order            | a Bloom filter on the order id                       |
+
+A load sorts within each file, which needs no shuffle. Compaction also sorts across files, so that
+each covers one short stretch and most reads skip it whole.
 """
 
 from dataclasses import dataclass
@@ -82,25 +85,20 @@ class EventStore:
             events = events.where(F.col("type_folder") == _type_folder(F.lit(wanted.event_type)))
         return events.where(wanted.condition()).drop("type_folder")
 
-    def insert_absent(self, events: DataFrame) -> Commit:
-        """Store the events whose id is new, with a `store_seq` above all earlier ones."""
-        laid_out = self._lay_out(self.table.absent(events), "event_id")
-        store_seq = F.monotonically_increasing_id() + self._next_store_seq()
-        return self.table.append(laid_out.withColumn("store_seq", store_seq))
+    def append(self, events: DataFrame) -> Commit:
+        """Store the events, with a `store_seq` above all earlier ones."""
+        store_seq = F.monotonically_increasing_id() + self.last_store_seq() + 1
+        return self.table.append(_with_type_folder(events).withColumn("store_seq", store_seq))
 
     def replace(self, stored_events: DataFrame) -> Commit:
-        """Make events that already have a `store_seq` the store's whole content."""
-        return self.table.replace(self._lay_out(stored_events, "store_seq"))
+        """Make events that already have a `store_seq` the store's content, sorted across files."""
+        # The last column lets a range end even in the middle of one crowded moment.
+        order = ["type_folder", *self.table.sort_by, "store_seq"]
+        return self.table.replace(_with_type_folder(stored_events).repartitionByRange(*order))
 
-    def _next_store_seq(self) -> int:
-        if not self.table.last_commit().folders:
-            return 1
-        return self.read().agg(F.max("store_seq")).first()[0] + 1
-
-    def _lay_out(self, events: DataFrame, unique: str) -> DataFrame:
-        # The unique column lets a range end even in the middle of one crowded moment.
-        foldered = events.withColumn("type_folder", _type_folder(F.col("event_type")))
-        return foldered.repartitionByRange("type_folder", *self.table.sort_by, unique)
+    def last_store_seq(self) -> int:
+        """The highest `store_seq`, 0 in an empty store."""
+        return 0 if self.table.is_empty() else self.read().agg(F.max("store_seq")).first()[0]
 
 
 def read_stored_events(
@@ -114,6 +112,10 @@ def read_stored_events(
     return dump.where(wanted.condition())
 
 
+def _with_type_folder(events: DataFrame) -> DataFrame:
+    return events.withColumn("type_folder", _type_folder(F.col("event_type")))
+
+
 def _type_folder(event_type: Column) -> Column:
     # Stray types share a folder: as folder names they would be unbounded, and '' would turn null.
     return F.when(event_type.isin(EVENT_TYPES), event_type).otherwise(_OTHER_TYPES)

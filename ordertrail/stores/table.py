@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordertrail.folders import Folder
+from ordertrail.operators.frames import cached
+from ordertrail.operators.lookups import narrowed_to, unmatched
 from ordertrail.operators.ranking import first_per_key
 from ordertrail.schemas import INT, record
 from ordertrail.session import prepare, prunable_times
@@ -24,6 +26,8 @@ LOAD_NO = "load_no"
 # Upserts are merged on reading. After this many, they are folded into the table.
 MAX_PENDING_UPSERTS = 32
 
+_DEFINITION = "table.json"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -47,6 +51,8 @@ class Table:
 
     `key` names the non-null columns that identify a row. The rows given to one call of a keyed
     method must differ in it. `partition_by`, `sort_by` and `options` shape the Parquet files.
+
+    A load can leave `notes` in its commit: plain values, or aggregates over the rows it writes.
     """
 
     spark: SparkSession
@@ -57,16 +63,29 @@ class Table:
     sort_by: Sequence[Column | str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """The table that some job has written at `path`."""
+        commits = Folder(spark, f"{path}/_commits")
+        if not commits.has(_DEFINITION):
+            raise FileNotFoundError(f"there is no table at {path}")
+        saved = json.loads(commits.read_text(_DEFINITION))
+        return cls(spark, path, StructType.fromJson(saved.pop("schema")), **saved)
+
     def last_commit(self) -> Commit:
         """The newest commit; its `load_no` is 0 if nothing was ever loaded."""
         commits = self._commits()
-        name = commits.last_name("*.json")
+        name = commits.last_name("[0-9]*.json")
         return Commit(**json.loads(commits.read_text(name))) if name else Commit()
 
     def exists(self) -> bool:
         """Whether a load, even an empty one, has been committed."""
         return self.last_commit().load_no > 0
 
+    def is_empty(self) -> bool:
+        """Whether the table has no rows. No Spark job is needed to tell."""
+        return not self.last_commit().folders
+
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing them after later loads."""
         return self.read_loads().drop(LOAD_NO)
@@ -90,40 +109,42 @@ class Table:
     def append(self, rows: DataFrame, **notes: object) -> Commit:
         """Add the rows."""
         last = self.last_commit()
-        count, written = self._write(rows, last.load_no + 1)
+        count, notes, written = self._write(rows, last.load_no + 1, notes)
         return self._commit(last, count, notes, last.base + written, last.upserts)
 
-    def absent(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
-        """The rows whose key the table lacks.
-
-        `among` narrows the search to the stored rows that could share a key with `rows`.
-        """
-        stored = self.read() if among is None else self.read().where(among)
-        return rows.join(stored.select(*self.key), list(self.key), "left_anti")
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the table lacks."""
+        return rows.join(self.read().select(*self.key), list(self.key), "left_anti")
 
     def insert_absent(self, rows: DataFrame, **notes: object) -> Commit:
         """Add the rows whose key the table lacks. Doing so twice is the same as once."""
         return self.append(self.absent(rows), **notes)
 
+    def insert_absent_batch(self, batch: DataFrame) -> Commit:
+        """Like `insert_absent`, but a batch with few keys does not make the table's shuffle."""
+        if self.is_empty():
+            return self.append(batch)
+        with cached(batch.select(self.schema.names)) as rows:
+            return self.append(unmatched(rows, self.read(), self.key))
+
     def differing(self, rows: DataFrame) -> DataFrame:
-        """The rows that the table lacks or holds with other values."""
+        """The rows that the table lacks or holds with other values. They are read three times."""
         whole = F.struct(*self.schema.names).alias("_whole")
-        stored = self.read().select(*self.key, whole)
-        unmatched = rows.select("*", whole).join(stored, [*self.key, "_whole"], "left_anti")
-        return unmatched.drop("_whole")
+        stored = narrowed_to(self.read(), rows, self.key).select(*self.key, whole)
+        return rows.select("*", whole).join(stored, [*self.key, "_whole"], "left_anti").drop("_whole")
 
     def upsert(self, rows: DataFrame, **notes: object) -> Commit:
         """Add the rows in place of those with the same key, writing only the given rows."""
         if len(self.last_commit().upserts) >= MAX_PENDING_UPSERTS:
             self.compact()
         last = self.last_commit()
-        count, written = self._write(rows, last.load_no + 1)
+        count, notes, written = self._write(rows, last.load_no + 1, notes)
         return self._commit(last, count, notes, last.base, last.upserts + written)
 
     def replace(self, rows: DataFrame, **notes: object) -> Commit:
         """Make the rows the table's whole content."""
         last = self.last_commit()
-        count, written = self._write(rows, last.load_no + 1)
+        count, notes, written = self._write(rows, last.load_no + 1, notes)
         return self._commit(last, count, notes, written, [])
 
     def compact(self) -> Commit:
@@ -148,27 +169,33 @@ class Table:
         reader = spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{name}" for name in folders]).select(schema.names)
 
-    def _write(self, rows: DataFrame, load_no: int) -> tuple[int, list[str]]:
-        """Write a folder. Returns its row count and, unless it is empty, its name."""
+    def _write(self, rows: DataFrame, load_no: int, notes: dict) -> tuple[int, dict, list[str]]:
+        """Write a folder. Returns its row count, the notes and, unless it is empty, its name."""
         if LOAD_NO not in rows.columns:
             rows = rows.withColumn(LOAD_NO, F.lit(load_no))
         typed = [F.col(column.name).cast(column.dataType) for column in self.schema]
+        measures = [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]
         written = Observation()
-        rows = rows.select(*typed, LOAD_NO).observe(written, F.count("*").alias("rows"))
+        rows = rows.select(*typed, LOAD_NO).observe(written, F.count("*").alias("_rows"), *measures)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         folder = f"{_folder_prefix(load_no)}-{uuid4().hex[:8]}"
         with prunable_times(rows.sparkSession):
             writer = rows.write.options(**self.options).partitionBy(*self.partition_by)
             writer.parquet(f"{self.path}/{folder}")
-        count = written.get["rows"]
-        return count, [folder] if count else []
+        notes = notes | written.get
+        count = notes.pop("_rows")
+        return count, notes, [folder] if count else []
 
     def _commit(
         self, last: Commit, rows: int, notes: dict, base: list[str], upserts: list[str]
     ) -> Commit:
+        commits = self._commits()
+        if not commits.has(_DEFINITION):
+            layout = {"key": self.key, "partition_by": self.partition_by}
+            commits.publish_text(_DEFINITION, json.dumps({"schema": self.schema.jsonValue()} | layout))
         commit = Commit(last.load_no + 1, rows, notes, base, upserts)
-        self._commits().publish_text(f"{commit.load_no:010d}.json", json.dumps(asdict(commit)))
+        commits.publish_text(f"{commit.load_no:010d}.json", json.dumps(asdict(commit)))
         return commit
 
 

@@ -7,29 +7,42 @@ from pyspark.sql import functions as F
 
 from ordertrail.events.messages import parse_messages
 from ordertrail.folders import output_folder
-from ordertrail.schemas import MESSAGE, POSITION, STREAM_EVENT, record
+from ordertrail.schemas import FLAG, MESSAGE, POSITION, STREAM_EVENT, record
 from ordertrail.sources.exports import ORDER_EXPORTS, Exports
-from ordertrail.sources.topic import Topic, once_per_position, open_topic
-from ordertrail.streaming.positions import insert_new_positions, message_table
+from ordertrail.sources.topic import Topic, open_topic
+from ordertrail.stores.table import Table
+from ordertrail.streaming.positions import unseen_messages
 from ordertrail.streaming.producer import publish
-from ordertrail.streaming.runner import cached, drain
+from ordertrail.streaming.runner import drain
 
 log = logging.getLogger(__name__)
 
+RECEIVED_MESSAGE = record(MESSAGE, STREAM_EVENT, is_readable=FLAG)
+
 
 class Consumer:
-    """Stores each message once: in `stream_events`, or in `unreadable_messages` if it is no event.
+    """Stores each message of a topic once in the table `stream_store`.
 
-    Stored events keep their position and their original text, and so any unknown fields.
+    Events keep their position and their original text, and so any unknown fields. Unreadable
+    messages are set aside in a partition of their own by the same write.
     """
 
     def __init__(self, spark: SparkSession, folder: str, topic: Topic):
         self.folder = folder
         self.topic = topic
-        self.events = message_table(spark, f"{folder}/stream_events", record(MESSAGE, STREAM_EVENT))
-        self.unreadable = message_table(spark, f"{folder}/unreadable_messages", MESSAGE)
+        self.store = Table(
+            spark, f"{folder}/stream_store", RECEIVED_MESSAGE, partition_by=["is_readable"]
+        )
         self.inserted = 0
 
+    def events(self) -> DataFrame:
+        """The stored events."""
+        return self.store.read().where("is_readable").drop("is_readable")
+
+    def unreadable(self) -> DataFrame:
+        """The messages that were set aside, unchanged."""
+        return self.store.read().where(~F.col("is_readable")).select(MESSAGE.names)
+
     def consume(self, batch_size: int | None = None) -> int:
         """Drain the topic from the saved position, or from its start; return the events stored."""
         self.inserted = 0
@@ -40,20 +53,18 @@ class Consumer:
 
     def store_batch(self, deliveries: DataFrame, batch_id: int) -> None:
         """Store the messages of one batch that are not stored yet."""
-        readable = F.col("is_readable")
-        with cached(parse_messages(once_per_position(deliveries))) as messages:
-            self.inserted += insert_new_positions(self.events, messages.where(readable))
-            insert_new_positions(self.unreadable, messages.where(~readable).hint("rebalance"))
+        messages = parse_messages(unseen_messages(deliveries, self.store))
+        self.inserted += self.store.append(messages, events=F.count_if("is_readable")).notes["events"]
         log.info("batch %d stored, events inserted so far: %d", batch_id, self.inserted)
 
 
 def consume_order_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Drain the topic into the stream store, without validation; return the store."""
+    """Drain the topic into the stream store, without validation; return the stored events."""
     consumer = Consumer(spark, output_folder(spark, out_dir), open_topic(spark, data_dir))
     consumer.consume(batch_size)
-    return consumer.events.read().select(*POSITION.names, *STREAM_EVENT.names)
+    return consumer.events().select(*POSITION.names, *STREAM_EVENT.names)
 
 
 def exports_to_stream_store(
@@ -74,4 +85,4 @@ def exports_to_stream_store(
     # More than were sent means that an earlier run had left messages waiting.
     if stored < sent:
         raise RuntimeError(f"{sent} messages were sent but only {stored} stored")
-    return consumer.events.read().select(*STREAM_EVENT.names)
+    return consumer.events().select(*STREAM_EVENT.names)

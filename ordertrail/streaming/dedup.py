@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from ordertrail.events.messages import has_credible_time, parse_messages
 from ordertrail.folders import output_folder
+from ordertrail.operators.copies import thin_copies
 from ordertrail.sources.topic import open_topic
 from ordertrail.streaming.runner import drain
 
 log = logging.getLogger(__name__)
 
+_EVENT = ["event_id", "occurred_at"]
+
 
 def stream_dedup_bounded_lateness(
     spark: SparkSession,
@@ -31,9 +34,10 @@ def stream_dedup_bounded_lateness(
         parse_messages(open_topic(spark, data_dir).stream(batch_size))
         # Before the watermark: one event dated years ahead would make all others late.
         .where(F.col("event_id").isNotNull() & has_credible_time())
-        .select("event_id", "occurred_at", "event_type", "order_id", "order_value")
+        .select(*_EVENT, "event_type", "order_id", "order_value")
+        .transform(thin_copies, _EVENT)
         .withWatermark("occurred_at", f"{lateness_hours} hours")
-        .dropDuplicates(["event_id", "occurred_at"])
+        .dropDuplicates(_EVENT)
     )
     batches = drain(unique.writeStream.format("parquet").option("path", path), folder, "dedup")
     late = sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)

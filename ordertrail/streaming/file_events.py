@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ordertrail.events.envelopes import lifecycle_steps
 from ordertrail.events.rules import passing
 from ordertrail.folders import output_folder
+from ordertrail.operators.frames import cached
+from ordertrail.operators.lookups import narrowed_to
 from ordertrail.operators.ranking import first_per_key
 from ordertrail.schemas import TEXT, TIME, record
 from ordertrail.sources.deliveries import DELIVERY_ORDER, order_records, stream_deliveries
@@ -37,11 +39,13 @@ def stream_order_file_events(
     """
     folder = output_folder(spark, out_dir)
     table = Table(spark, f"{folder}/file_events", FILE_EVENT, key=_EVENT)
-    exported = lifecycle_steps(read_export(spark, data_dir, "shop_orders")).select(*_EVENT)
+    exported = read_export(spark, data_dir, "shop_orders")
 
     def append(files: DataFrame) -> None:
-        steps = first_per_key(lifecycle_steps(passing(order_records(files))), _EVENT, DELIVERY_ORDER)
-        inserted = table.insert_absent(steps.join(exported, _EVENT, "left_anti"))
+        with cached(passing(order_records(files)).select(*exported.columns, *DELIVERY_ORDER)) as orders:
+            steps = first_per_key(lifecycle_steps(orders), _EVENT, DELIVERY_ORDER)
+            known = lifecycle_steps(narrowed_to(exported, orders, ["order_id"]))
+            inserted = table.insert_absent_batch(steps.join(known, _EVENT, "left_anti"))
         log.info("new lifecycle events: %d", inserted.rows)
 
     drain(each_batch(stream_deliveries(spark, data_dir, batch_size), append), folder, "file_events")

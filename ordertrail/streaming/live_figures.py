@@ -12,7 +12,8 @@ from ordertrail.events.messages import has_credible_time, parse_messages
 from ordertrail.folders import output_folder
 from ordertrail.functions.money import from_cents, sum_cents
 from ordertrail.functions.text import non_empty
-from ordertrail.operators.frames import rows_of, stack
+from ordertrail.operators.copies import thin_copies
+from ordertrail.operators.frames import cached, rows_of, stack
 from ordertrail.operators.ranking import first_per_key, top_per_key
 from ordertrail.schemas import (
     ARRIVAL_ORDER,
@@ -28,7 +29,7 @@ from ordertrail.schemas import (
 )
 from ordertrail.sources.topic import open_topic
 from ordertrail.stores.table import Table
-from ordertrail.streaming.runner import cached, drain, each_batch, each_update
+from ordertrail.streaming.runner import drain, each_batch, each_update
 
 SPAN_DAYS = 7
 
@@ -57,7 +58,6 @@ def stream_hourly_event_counts(
     """Keep `hourly_event_counts`: distinct events and messages per hour of event time and type."""
     folder = output_folder(spark, out_dir)
     table = Table(spark, f"{folder}/hourly_event_counts", HOURLY_COUNTS, key=["cell"])
-    cell = F.struct(F.date_trunc("hour", "occurred_at").alias("hour_start"), "event_type")
     # Streams have no distinct count, so ids and positions are deduplicated and then counted.
     identities = rows_of(
         [
@@ -68,9 +68,9 @@ def stream_hourly_event_counts(
     counts = (
         parse_messages(open_topic(spark, data_dir).stream(batch_size))
         .where(F.col("event_id").isNotNull() & has_credible_time())
-        .select(cell.alias("cell"), identities)
-        .dropDuplicates()
-        .groupBy("cell")
+        .select(F.date_trunc("hour", "occurred_at").alias("hour_start"), "event_type", identities)
+        .transform(_first_sightings)
+        .groupBy(F.struct("hour_start", "event_type").alias("cell"))
         .agg(
             F.count_if("is_event").alias("event_count"),
             F.count_if(~F.col("is_event")).alias("message_count"),
@@ -93,7 +93,8 @@ class StateKpis:
         The totals note the last load of orders that they include, so no stop between the two
         writes can make them miss an order or count it twice.
         """
-        loaded = self.orders.insert_absent(first_per_key(placements, ["order_id"], ARRIVAL_ORDER))
+        firsts = first_per_key(placements, ["order_id"], ARRIVAL_ORDER)
+        loaded = self.orders.insert_absent_batch(firsts)
         uncounted = self.orders.read_loads(after=self.totals.last_commit().notes.get("through", 0))
         additions = uncounted.select(
             "customer_state",
@@ -167,9 +168,13 @@ def stream_trending_categories(
             F.col("product_category").alias("category"),
             F.explode(F.sequence(F.date_sub(day, SPAN_DAYS - 1), day)).alias("span_start"),
         )
-        .dropDuplicates()
+        .transform(_first_sightings)
         .groupBy("span_start", "category")
         .agg(F.count("*").alias("order_count"))
     )
     drain(each_update(counts, rerank), folder, "trending_categories")
     return table.read()
+
+
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    return thin_copies(rows, rows.columns).dropDuplicates()

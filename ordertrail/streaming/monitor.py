@@ -39,6 +39,8 @@ class MonitoredConsumer(Consumer):
         self.progress = Table(
             spark, f"{folder}/consumer_progress", PROGRESS, key=["batch_id", "msg_partition"]
         )
+        if not self.progress.exists():
+            self.progress.append(self.progress.read(), through=self.store.last_commit().load_no)
         # A run stops at the messages that were there when it began, so the ends are read once.
         self._ends = checkpoint(
             topic.read()
@@ -47,40 +49,37 @@ class MonitoredConsumer(Consumer):
         )
 
     def store_batch(self, deliveries: DataFrame, batch_id: int) -> None:
-        outputs = {"rows_stored": self.events, "rows_rejected": self.unreadable}
-        loads_before = {name: table.last_commit().load_no for name, table in outputs.items()}
+        # Counting from the last recorded load also covers a batch that was stored and then stopped.
+        recorded = self.progress.last_commit().notes["through"]
         started = time.monotonic()
         super().store_batch(deliveries, batch_id)
         seconds = time.monotonic() - started
-        written = {name: table.read_loads(loads_before[name]) for name, table in outputs.items()}
-        figures = self._figures({"rows_read": deliveries} | written, seconds)
-        self.progress.insert_absent(figures.withColumn("batch_id", F.lit(batch_id)))
+        figures = self._figures(deliveries, self.store.read_loads(after=recorded)).withColumns(
+            {
+                "batch_id": F.lit(batch_id),
+                "batch_seconds": F.lit(seconds),
+                "rows_per_second": F.col("rows_read") / seconds,
+            }
+        )
+        self.progress.insert_absent(figures, through=self.store.last_commit().load_no)
 
-    def _figures(self, counted: dict[str, DataFrame], seconds: float) -> DataFrame:
-        marks = [
-            rows.select("msg_partition", F.col("msg_offset").alias(name))
-            for name, rows in counted.items()
-        ]
+    def _figures(self, deliveries: DataFrame, written: DataFrame) -> DataFrame:
+        read = deliveries.select("msg_partition", "msg_offset")
         reached = self.progress.read().select("msg_partition", "last_offset")
         position = F.coalesce("last_offset", F.col("first_offset") - 1)
-        read = F.col("rows_read")
         return (
-            stack([*marks, reached, self._ends])
+            stack([read, written.select("msg_partition", "is_readable"), reached, self._ends])
             .groupBy("msg_partition")
             .agg(
-                *[F.count(name).alias(name) for name in counted],
-                F.max(F.coalesce("last_offset", "rows_read")).alias("last_offset"),
+                F.count("msg_offset").alias("rows_read"),
+                F.count_if("is_readable").alias("rows_stored"),
+                F.count_if(~F.col("is_readable")).alias("rows_rejected"),
+                (F.count("msg_offset") - F.count("is_readable")).alias("rows_repeated"),
+                F.max(F.coalesce("last_offset", "msg_offset")).alias("last_offset"),
                 F.min("first_offset").alias("first_offset"),
-                F.max(F.coalesce("end_offset", "rows_read")).alias("end_offset"),
-            )
-            .withColumns(
-                {
-                    "rows_repeated": read - F.col("rows_stored") - F.col("rows_rejected"),
-                    "offset_lag": F.col("end_offset") - position,
-                    "batch_seconds": F.lit(seconds),
-                    "rows_per_second": read / seconds,
-                }
+                F.max(F.coalesce("end_offset", "msg_offset")).alias("end_offset"),
             )
+            .withColumn("offset_lag", F.col("end_offset") - position)
         )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordertrail.events.messages import has_credible_time, parse_messages
 from ordertrail.folders import output_folder
 from ordertrail.functions.text import non_empty
-from ordertrail.operators.frames import stack
+from ordertrail.operators.frames import cached, stack
 from ordertrail.schemas import (
     APPROVED,
     ARRIVAL_ORDER,
@@ -24,7 +24,7 @@ from ordertrail.schemas import (
 )
 from ordertrail.sources.topic import open_topic
 from ordertrail.stores.table import Table
-from ordertrail.streaming.runner import cached, drain, each_update
+from ordertrail.streaming.runner import drain, each_update
 
 STEP_TIMES = {
     "placed_at": PLACED,

@@ -1,27 +1,25 @@
-"""Tables that hold each message of the topic at most once."""
+"""Recognising messages that a table already holds, by their position in the topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ordertrail.schemas import POSITION
+from ordertrail.operators.frames import stack
+from ordertrail.schemas import LONG
+from ordertrail.sources.topic import POSITION_KEY, once_per_position
 from ordertrail.stores.table import Table
 
 
-def message_table(spark: SparkSession, path: str, schema: StructType) -> Table:
-    """A table keyed by partition and offset. Its schema must include `appended_at`."""
-    return Table(spark, path, schema, key=POSITION.names)
+def unseen_messages(deliveries: DataFrame, *tables: Table) -> DataFrame:
+    """Each delivered message once, unless its position is in one of the tables.
 
-
-def insert_new_positions(table: Table, messages: DataFrame) -> int:
-    """Add the messages whose position the table lacks, and return how many.
-
-    A redelivered message keeps its append time. So only the files that overlap the batch in that
-    time are searched, and no state has to remember every position ever seen.
+    A redelivered message keeps its append time. So only the files that overlap the batch in
+    `appended_at` are searched, and no state has to remember every position ever seen.
     """
-    if table.last_commit().folders:
-        micros = F.unix_micros("appended_at")
-        span = messages.agg(F.min(micros), F.max(micros)).first()
-        earliest, latest = (F.timestamp_micros(F.lit(end).cast("long")) for end in span)
-        messages = table.absent(messages, among=F.col("appended_at").between(earliest, latest))
-    return table.append(messages).rows
+    messages = once_per_position(deliveries)
+    if all(table.is_empty() for table in tables):
+        return messages
+    micros = F.unix_micros("appended_at")
+    span = deliveries.agg(F.min(micros), F.max(micros)).first()
+    overlaps = F.col("appended_at").between(*[F.timestamp_micros(F.lit(end).cast(LONG)) for end in span])
+    seen = stack(table.read().where(overlaps).select(POSITION_KEY) for table in tables)
+    return messages.join(seen, POSITION_KEY, "left_anti")

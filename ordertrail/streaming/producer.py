@@ -3,10 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordertrail.events.messages import order_messages, parse_messages
+from ordertrail.events.messages import order_messages
 from ordertrail.folders import output_folder
-from ordertrail.schemas import POSITION
+from ordertrail.schemas import MESSAGE, TIME
 from ordertrail.sources.exports import ORDER_EXPORTS, Exports
 from ordertrail.sources.topic import DEFAULT_PARTITIONS, Topic, open_topic
 
@@ -32,6 +33,10 @@ def publish_order_messages(
     """
     topic = open_topic(spark, output_folder(spark, out_dir), partitions)
     publish(Exports(spark, data_dir, ORDER_EXPORTS), topic)
-    return parse_messages(topic.read()).select(
-        "event_id", "event_type", "occurred_at", "msg_key", "msg_value", *POSITION.names
+    envelope = ["event_id", "event_type", "occurred_at"]
+    return (
+        topic.read()
+        .select(F.json_tuple("msg_value", *envelope).alias(*envelope), *MESSAGE.names)
+        .withColumn("occurred_at", F.col("occurred_at").try_cast(TIME))
+        .drop("appended_at")
     )

@@ -13,7 +13,8 @@ from ordertrail.events.facts import EVENT_FACTS, judge_order_events
 from ordertrail.events.messages import parse_messages
 from ordertrail.folders import output_folder
 from ordertrail.functions.text import non_empty
-from ordertrail.operators.frames import count_by
+from ordertrail.operators.frames import cached, count_by
+from ordertrail.operators.lookups import narrowed_to
 from ordertrail.operators.ranking import first_per_key
 from ordertrail.schemas import (
     ARRIVAL_ORDER,
@@ -26,9 +27,10 @@ from ordertrail.schemas import (
     record,
 )
 from ordertrail.sources.exports import read_export
-from ordertrail.sources.topic import once_per_position, open_topic
-from ordertrail.streaming.positions import insert_new_positions, message_table
-from ordertrail.streaming.runner import cached, drain, each_batch
+from ordertrail.sources.topic import open_topic
+from ordertrail.stores.table import Table
+from ordertrail.streaming.positions import unseen_messages
+from ordertrail.streaming.runner import drain, each_batch
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +49,7 @@ def stream_fact_events(
             skipped = count_by(batch, "reason")
             valid = skipped.pop(None, 0)
             firsts = first_per_key(rules.passing(batch), EVENT_FACTS.key, ARRIVAL_ORDER)
-            inserted = facts.insert_absent(firsts).rows
+            inserted = facts.insert_absent_batch(firsts).rows
         log.info("fct_events: %d valid, %d inserted, skipped %s", valid, inserted, skipped)
 
     candidates = judge_order_events(parse_messages(open_topic(spark, data_dir).stream(batch_size)))
@@ -64,20 +66,18 @@ def stream_dead_letters(
     Returns the dead letters. An event lies in the future if it is dated after its own arrival.
     """
     folder = output_folder(spark, out_dir)
-    clean = message_table(spark, f"{folder}/clean_events", RECEIVED_EVENT)
-    dead = message_table(spark, f"{folder}/dead_letters", record(MESSAGE, reason=TEXT))
-    message_rules = {
-        "unreadable": ~F.col("is_readable"),
-        "missing_event_id": ~non_empty("event_id"),
-        **rules.order_rules(now=F.col("appended_at")),
-    }
+    clean = Table(spark, f"{folder}/clean_events", RECEIVED_EVENT)
+    dead = Table(spark, f"{folder}/dead_letters", record(MESSAGE, reason=TEXT))
 
     def route(deliveries: DataFrame) -> None:
-        messages = parse_messages(once_per_position(deliveries))
-        with cached(rules.with_reason(messages, message_rules)) as judged:
-            passed = insert_new_positions(clean, rules.passing(judged))
-            failed = insert_new_positions(dead, rules.failing(judged).hint("rebalance"))
-        log.info("clean events: %d, dead letters: %d", passed, failed)
+        messages = parse_messages(unseen_messages(deliveries, clean, dead))
+        judged = rules.with_reason(messages, rules.message_rules())
+        # Only dead letters keep their text, so the others need not be cached with it.
+        text = F.when(F.isnotnull("reason"), F.col("msg_value"))
+        with cached(judged.withColumn("msg_value", text)) as routed:
+            passed = clean.append(rules.passing(routed))
+            failed = dead.append(rules.failing(routed).hint("rebalance"))
+        log.info("clean events: %d, dead letters: %d", passed.rows, failed.rows)
 
     drain(each_batch(open_topic(spark, data_dir).stream(batch_size), route), folder, "dead_letters")
     return dead.read().select(*POSITION.names, "appended_at", "msg_key", "msg_value", "reason")
@@ -111,14 +111,15 @@ def stream_customer_enrichment(
     """
     folder = output_folder(spark, out_dir)
     schema = record(RECEIVED_EVENT, customer_known=FLAG, state_conflict=FLAG)
-    enriched = message_table(spark, f"{folder}/enriched_events", schema)
+    enriched = Table(spark, f"{folder}/enriched_events", schema)
     customers = read_export(spark, data_dir, "shop_customers")
 
     # Joined per batch, where Spark can split the partition of a hot customer.
     def append(deliveries: DataFrame) -> None:
-        events = parse_messages(once_per_position(deliveries)).where(non_empty("customer_id"))
-        with cached(complete_from_customers(events, customers).select(schema.names)) as completed:
-            insert_new_positions(enriched, completed)
+        events = parse_messages(unseen_messages(deliveries, enriched)).select(RECEIVED_EVENT.names)
+        with cached(events.where(non_empty("customer_id"))) as batch:
+            on_file = narrowed_to(customers, batch, ["customer_id"])
+            enriched.append(complete_from_customers(batch, on_file))
 
     messages = open_topic(spark, topic or data_dir).stream(batch_size)
     drain(each_batch(messages, append), folder, "customer_enrichment")
