@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField
 from ordertrail.defaults import AS_OF
 from ordertrail.functions.money import cents, from_cents
 from ordertrail.functions.times import instant
-from ordertrail.operators.frames import rows_of, stack
+from ordertrail.operators.frames import materialize, rows_of, stack
 from ordertrail.schemas import DOUBLE, EXPORTS, INT, LIFECYCLE, LINE_KEY, LONG, TEXT, TIME
 from ordertrail.sources.exports import Exports, read_export
 
