@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertrail.events.facts import FACTS, Fact
 from ordertrail.functions.money import array_total, cents
+from ordertrail.operators.frames import rows_of, stack
 from ordertrail.schemas import BATCH, LONG, PLACED
 from ordertrail.stores.event_store import EventFilter, read_stored_events
 
@@ -28,3 +30,37 @@ def audit_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = F.struct(cents("order_value"), cents("freight_value"), "item_count")
     listed = F.struct(cents("list_value"), cents("list_freight"), "list_count")
     return orders.where(stored != listed)
+
+
+def audit_fact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a sync makes of every stored event and item: a fact, a repeat, or skipped and why.
+
+    It accounts for the whole difference between the size of the store and that of each table.
+    """
+    return stack(
+        _fates(fact, read_stored_events(spark, data_dir, EventFilter(fact.event_type)))
+        for fact in FACTS
+    )
+
+
+def _fates(fact: Fact, events: DataFrame) -> DataFrame:
+    reason = F.col("reason")
+    fates = rows_of(
+        [
+            {"outcome": "fact", "row_count": F.col("keys")},
+            {
+                "outcome": F.coalesce(reason, F.lit("repeated_key")),
+                "row_count": F.col("candidates") - F.col("keys"),
+            },
+        ]
+    )
+    return (
+        fact.candidates(events)
+        .groupBy(reason)
+        .agg(
+            F.count("*").alias("candidates"),
+            F.count_distinct(F.when(reason.isNull(), F.struct(*fact.key))).alias("keys"),
+        )
+        .select(F.lit(fact.name).alias("fact_table"), fates)
+        .where(F.col("row_count") > 0)
+    )

@@ -77,6 +77,7 @@ GROUPS: dict[str, list[Job]] = {
         consumer.exports_to_stream_store,
         monitor.stream_progress_monitor,
         routing.stream_fact_events,
+        routing.stream_into_event_store,
         routing.stream_dead_letters,
         routing.stream_customer_enrichment,
         dedup.stream_dedup_bounded_lateness,
@@ -94,6 +95,7 @@ GROUPS: dict[str, list[Job]] = {
         serving.reprocess_corrected_facts,
         layers.merge_batch_and_stream,
         layers.reconcile_batch_and_stream,
+        layers.republish_lost_events,
     ],
     "Dashboard": [
         dashboard.dashboard_headline_kpis,
@@ -125,6 +127,7 @@ GROUPS: dict[str, list[Job]] = {
         export_audits.audit_lifecycle_times,
         export_audits.audit_item_key_conflicts,
         store_audits.audit_order_totals,
+        store_audits.audit_fact_coverage,
         topic_audits.audit_topic_offsets,
         topic_audits.message_field_census,
         topic_audits.message_arrival_delay,
@@ -136,6 +139,7 @@ GROUPS: dict[str, list[Job]] = {
         forecast.forecast_weekly_orders,
         recommendations.recommend_products,
     ],
+    "Tables": [maintenance.read_table, maintenance.compact_table],
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in GROUPS.values() for job in jobs}

@@ -36,7 +36,7 @@ def lifecycle_steps(orders: DataFrame) -> DataFrame:
 
 
 def without_steps(orders: DataFrame, steps: DataFrame) -> DataFrame:
-    """Blank the times of `steps`, given by `order_id` and `event_type`; drop orders left with none."""
+    """Blank the times of `steps` (`order_id`, `event_type`), and drop orders left with none."""
     known = steps.groupBy("order_id").agg(
         *[F.bool_or(F.col("event_type") == step).alias(step) for step in LIFECYCLE_TYPES]
     )
@@ -59,7 +59,7 @@ def orders_with_payload(exports: Mapping[str, DataFrame], payload: Column) -> Da
 
 def order_events(orders: DataFrame, source: str = BATCH) -> DataFrame:
     """One event per order and reached step: the order's columns and an envelope."""
-    return lifecycle_steps(orders).withColumns(_envelope(source, F.col("order_id")))
+    return lifecycle_steps(orders).withColumns(envelope(source, F.col("order_id")))
 
 
 def review_events(exports: Mapping[str, DataFrame], payload: Column) -> DataFrame:
@@ -80,7 +80,7 @@ def review_events(exports: Mapping[str, DataFrame], payload: Column) -> DataFram
         repeat_rows(distinct_reviews, "copies", "copy_no")
         .join(buyers.select("order_id", "customer_id", "customer_state"), "order_id", "left")
         .withColumns({"event_type": F.lit(REVIEWED), "payload": payload})
-        .withColumns(_envelope(BATCH, F.concat_ws("-", content, "copy_no")))
+        .withColumns(envelope(BATCH, F.concat_ws("-", content, "copy_no")))
     )
 
 
@@ -95,7 +95,8 @@ def json_payload(columns: list[str]) -> Column:
     return F.to_json(F.struct(*columns))
 
 
-def _envelope(source: str, subject: Column) -> Mapping[str, Column]:
+def envelope(source: str, subject: Column) -> Mapping[str, Column]:
+    """What a row with `event_type` and `occurred_at` still lacks to be an event about `subject`."""
     return {
         "event_id": F.concat_ws("-", F.lit(source), subject, "event_type"),
         "ingested_at": F.current_timestamp(),

@@ -87,8 +87,9 @@ def predict_low_review(
     label = F.col("is_low").cast(DOUBLE)
     training = examples.where(F.col("is_training") & label.isNotNull())
 
+    regression = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4)
     path = _model_path(spark, out_dir, "low_review_model")
-    LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(_labelled(training, label)).save(path)
+    regression.fit(_labelled(training, label)).save(path)
 
     scored = LogisticRegressionModel.load(path).transform(examples.where(~F.col("is_training")))
     probability = vector_to_array(F.col("probability"))[1].alias("low_probability")
@@ -134,7 +135,9 @@ def _lifecycle_features() -> dict[str, Column]:
 def _with_features(orders: DataFrame, features: Mapping[str, Column], outcome: str) -> DataFrame:
     """The orders with their vector of `features`. The joins behind them run once."""
     inputs = orders.withColumns(features).select("order_id", "is_training", outcome, *features)
-    hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=list(features), outputCol="features")
+    hasher = FeatureHasher(
+        numFeatures=_FEATURE_SLOTS, inputCols=list(features), outputCol="features"
+    )
     return hasher.transform(checkpoint(inputs))
 
 

@@ -108,8 +108,3 @@ def _association_rules(lines: DataFrame) -> DataFrame:
     )
     rules = OrderBaskets(lines).pairs(MIN_SHARED_ORDERS).select(both_ways)
     return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
-
-
-def _best(candidates: DataFrame, measure: str, limit: int) -> DataFrame:
-    best_first = [F.desc(measure), "product_id"]
-    return top_per_key(candidates, ["customer_id"], best_first, limit, "suggestion_rank")

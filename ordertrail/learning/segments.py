@@ -121,7 +121,7 @@ def _centres(customers: DataFrame, point: list[Column], segments: int) -> list[l
         cells = _weighted_cells(customers, point, point)
     kmeans = KMeans(k=segments, weightCol="customers", maxIter=60, tol=5e-3)
     models = side_by_side(
-        customers.sparkSession, lambda seed: kmeans.fit(cells, {kmeans.seed: seed}), range(_RESTARTS)
+        cells.sparkSession, lambda seed: kmeans.fit(cells, {kmeans.seed: seed}), range(_RESTARTS)
     )
     best = min(models.values(), key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

@@ -1,46 +1,84 @@
 """Connected components by repeated contraction.
 
-In each pass every node is renamed to the member of its neighbourhood with the lowest hash, and
-edges within one name disappear. This shrinks the graph by a constant factor, so a chain of any
-length takes a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020). No component and no neighbourhood is ever gathered in one task.
+In each pass every task connects what it can among its own share of the edges. A node is renamed to
+the member with the lowest hash that any task connected it to, and edges within one name disappear.
+Even with one edge per task that shrinks the graph by a constant factor, so a chain of any length
+takes a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component
+analysis", 2020). A share has a fixed size, however large a component or a neighbourhood is.
 """
 
+import sys
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.operators.frames import materialize
+from ordertrail.schemas import LONG, record
+
+# Tasks run code of this module, and executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A million edges at Spark's default size of an Arrow batch.
+_BATCHES_PER_SHARE = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the undirected edges `a`-`b`, with one member naming its `component`."""
     renamings = []
     while True:
-        renaming = materialize(_lowest_neighbours(edges, seed=len(renamings)))
+        renaming = materialize(_lowest_members(edges, seed=len(renamings)))
         renamings.append(renaming)
         edges = materialize(_contract(edges, renaming))
         if edges.isEmpty():
             break
 
-    final_names = renamings.pop()
+    names = renamings.pop()
     for renaming in reversed(renamings):
-        final_names = renaming.join(final_names.toDF("component", "final"), "component", "left")
-        final_names = final_names.select("node", F.coalesce("final", "component").alias("component"))
-    return final_names
+        chained = renaming.join(names.toDF("component", "final"), "component", "left")
+        names = chained.select("node", F.coalesce("final", "component").alias("component"))
+    return names
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
+def _lowest_members(edges: DataFrame, seed: int) -> DataFrame:
+    hashes = {f"hash_{end}": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")}
+    node_type = edges.schema["a"].dataType
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lower"))
+        edges.withColumns(hashes)
+        .mapInPandas(_connect_shares, record(node=node_type, member=node_type, hash=LONG))
         .groupBy("node")
-        .agg(F.min("lower")["node"].alias("component"))
+        .agg(F.min_by("member", "hash").alias("component"))
     )
 
 
+def _connect_shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    while share := list(islice(batches, _BATCHES_PER_SHARE)):
+        edges = pd.concat(share)
+        ends, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
+        hashes = np.empty(len(nodes), np.int64)
+        hashes[ends] = np.concatenate([edges["hash_a"], edges["hash_b"]])
+        by_hash = np.argsort(hashes)
+        a, b = np.argsort(by_hash)[ends].reshape(2, -1)
+        lowest = by_hash[_roots(a, b, len(nodes))]
+        yield pd.DataFrame(
+            {"node": nodes[by_hash], "member": nodes[lowest], "hash": hashes[lowest]}
+        )
+
+
+def _roots(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` numbered nodes, the lowest number that the edges connect it to."""
+    root = np.arange(count)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
     return (
         edges.join(renaming.toDF("a", "new_a"), "a")

@@ -30,7 +30,8 @@ def number_rows(
     )
     # Ids are consecutive within a lane of a range, so one number turns them into positions.
     # There are as many of these as ranges times lanes, whatever the number of rows.
-    earlier = Window.partitionBy("_lane").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    by_range = Window.partitionBy("_lane").orderBy("_range")
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
     shift = F.zeroifnull(F.sum(F.count("*")).over(earlier)) - F.min("_id")
     shifts = ranges.groupBy("_range", "_lane").agg(shift.alias("_shift"))
     numbered = ranges.join(F.broadcast(shifts), ["_range", "_lane"])

@@ -103,7 +103,8 @@ def _read(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Exports:
 
 
 def _json_order_events(exports: Exports) -> DataFrame:
-    return envelopes.order_events(envelopes.orders_with_payload(exports, json_payload(ORDER_FIELDS)))
+    orders = envelopes.orders_with_payload(exports, json_payload(ORDER_FIELDS))
+    return envelopes.order_events(orders)
 
 
 def _report_types(events: DataFrame) -> None:

@@ -37,7 +37,7 @@ def exports_to_dashboard(
     log.info("events inserted: %d", store.append(validation.valid).rows)
 
     layer = ServingLayer(spark, folder)
-    layer.sync(store.read())
+    layer.catch_up(store)
 
     return one_row(
         layer.read(EVENT_FACTS).agg(F.count("*").alias("order_events"), *order_figures()),

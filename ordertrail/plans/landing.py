@@ -51,7 +51,8 @@ class LandingZone:
         """
         new_files = self.ledger.absent(files)
         writes = [partial(self._land_good, new_files, name) for name in self.tables]
-        side_by_side(self.spark, lambda write: write(), [*writes, partial(self._land_bad, new_files)])
+        writes.append(partial(self._land_bad, new_files))
+        side_by_side(self.spark, lambda write: write(), writes)
         return self.ledger.append(self._tally(new_files)).rows
 
     def _land_good(self, files: DataFrame, name: str) -> None:

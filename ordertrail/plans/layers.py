@@ -1,21 +1,35 @@
 """The batch and stream layers side by side.
 
-The layers form event ids differently, so an event is identified by its order and type. Both jobs
-stack the layers and aggregate once, which reduces repeated events before the shuffle.
+The layers form event ids differently, so an event is identified by its order and type. Merging and
+reconciling stack the layers and aggregate once, which reduces repeated events before the shuffle.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.events import rules
-from ordertrail.events.messages import parse_messages
+from ordertrail.events.envelopes import envelope
+from ordertrail.events.messages import as_messages, parse_messages
+from ordertrail.folders import output_folder
 from ordertrail.functions.money import cents
 from ordertrail.functions.text import non_empty
-from ordertrail.operators.frames import stack
-from ordertrail.schemas import ARRIVAL_ORDER, BATCH, LIFECYCLE_TYPES
+from ordertrail.operators.frames import materialize, stack
+from ordertrail.operators.ranking import first_per_key
+from ordertrail.schemas import (
+    ARRIVAL_ORDER,
+    BATCH,
+    LIFECYCLE_TYPES,
+    MESSAGE_PAYLOAD,
+    STREAM,
+    STREAM_EVENT,
+)
 from ordertrail.sources.topic import open_topic
 from ordertrail.stores.event_store import EventFilter, read_stored_events
 
+log = logging.getLogger(__name__)
+
 _EVENT = ["order_id", "event_type"]
 _VALUES = ["occurred_at", "customer_id", "customer_state", "order_value"]
 
@@ -56,11 +70,12 @@ def reconcile_batch_and_stream(
     version = F.struct("occurred_at", "order_value")
     arrival = F.when(F.col("layer") == "topic", F.struct(*ARRIVAL_ORDER))
     batch, stream = F.col("batch"), F.col("stream")
+    same_value = cents(batch["order_value"]).eqNullSafe(cents(stream["order_value"]))
     finding = (
         F.when(stream.isNull(), "batch_only")
         .when(batch.isNull(), "stream_only")
         .when(~batch["occurred_at"].eqNullSafe(stream["occurred_at"]), "time_differs")
-        .when(~cents(batch["order_value"]).eqNullSafe(cents(stream["order_value"])), "value_differs")
+        .when(~same_value, "value_differs")
     )
     return (
         events.groupBy(*_EVENT)
@@ -80,6 +95,36 @@ def reconcile_batch_and_stream(
     )
 
 
+def republish_lost_events(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: str | None = None
+) -> DataFrame:
+    """Send the lifecycle events that the batch layer has and the topic lacks; return them.
+
+    `out_dir` is where the messages go. Give the topic's own location to repair it, after which a
+    further run finds nothing to send.
+    """
+    stored = read_stored_events(spark, data_dir, EventFilter(source=BATCH))
+    steps = rules.with_payload_fields(stored).where(_is_lifecycle_event())
+    newest = first_per_key(steps, _EVENT, [F.desc("store_seq")])
+    on_topic = parse_messages(open_topic(spark, topic or data_dir).read()).select(_EVENT).distinct()
+    lost = materialize(
+        newest.join(on_topic, _EVENT, "left_anti")
+        .withColumns(envelope(STREAM, F.col("order_id")))
+        .select(STREAM_EVENT.names)
+    )
+    as_sent = {
+        "payload": F.struct(*MESSAGE_PAYLOAD.names),
+        "step_no": F.array_position(F.lit(LIFECYCLE_TYPES), F.col("event_type")),
+    }
+    target = open_topic(spark, output_folder(spark, out_dir))
+    log.info("lost events sent: %d", target.send(as_messages(lost.withColumns(as_sent))))
+    return lost.drop("ingested_at")
+
+
+def _is_lifecycle_event() -> Column:
+    return F.col("event_type").isin(LIFECYCLE_TYPES) & non_empty("order_id")
+
+
 def _lifecycle_events(stored_events: DataFrame, messages: DataFrame) -> DataFrame:
     from_store = rules.with_payload_fields(stored_events).select(
         *_EVENT, *_VALUES, "store_seq", F.lit("store").alias("layer")
@@ -87,6 +132,4 @@ def _lifecycle_events(stored_events: DataFrame, messages: DataFrame) -> DataFram
     from_topic = parse_messages(messages).select(
         *_EVENT, *_VALUES, *ARRIVAL_ORDER, F.lit("topic").alias("layer")
     )
-    return stack([from_store, from_topic]).where(
-        F.col("event_type").isin(LIFECYCLE_TYPES) & non_empty("order_id")
-    )
+    return stack([from_store, from_topic]).where(_is_lifecycle_event())

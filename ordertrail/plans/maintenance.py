@@ -1,4 +1,4 @@
-"""Looking after the event store: removing copies, and preparing a replay."""
+"""Looking after the stores: removing copies, merging small loads, and preparing a replay."""
 
 import logging
 
@@ -54,6 +54,21 @@ def compact_event_store(
     )
 
 
+def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current rows of any table that a job has written."""
+    return Table.open(spark, table_dir).read()
+
+
+def compact_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rewrite a table that a stream has filled in many small loads; return it.
+
+    The folders that this leaves unused are logged, to be removed when no reader needs them.
+    """
+    table = Table.open(spark, table_dir)
+    log.info("rows rewritten: %d, unused: %s", table.compact().rows, table.unused_folders())
+    return table.read()
+
+
 def replay_table(spark: SparkSession, folder: str) -> Table:
     """The table `replay`: whole events in sequence. Its files cover consecutive positions."""
     schema = record(record(replay_position=LONG, batch_no=LONG), STORED_EVENT)

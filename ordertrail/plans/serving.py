@@ -1,16 +1,20 @@
-"""Jobs that fill the fact tables from the event store."""
+"""Jobs that fill the fact tables from the event store.
+
+Of an event store they read only the loads since their last run. A plain dump is read whole.
+"""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.events import rules
-from ordertrail.events.facts import EVENT_FACTS, ITEM_FACTS, REVIEW_FACTS, Fact
+from ordertrail.events.facts import EVENT_FACTS, FACTS, ITEM_FACTS, REVIEW_FACTS, Fact
 from ordertrail.folders import output_folder
 from ordertrail.operators.frames import materialize
 from ordertrail.preview import log_rows
-from ordertrail.stores.event_store import EventFilter, read_stored_events
+from ordertrail.stores.event_store import EventStore, read_stored_events
 from ordertrail.stores.serving import ServingLayer
 
 log = logging.getLogger(__name__)
@@ -23,21 +27,19 @@ def sync_serving_layer(
 
     Give a `run_id` to be able to resume a stopped run without repeating its finished tables.
     """
-    layer = ServingLayer(spark, output_folder(spark, out_dir))
-    layer.sync(read_stored_events(spark, data_dir), run_id)
-    breakdown = layer.breakdown()
+    breakdown = _synced(spark, FACTS, data_dir, out_dir, run_id).breakdown()
     log_rows(log, "rows in the fact tables", breakdown)
     return breakdown
 
 
 def sync_fact_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill `fct_events` with the first valid version of each order event; return the table."""
-    return _sync_one(spark, EVENT_FACTS, data_dir, out_dir)
+    return _synced(spark, [EVENT_FACTS], data_dir, out_dir).read(EVENT_FACTS)
 
 
 def sync_fact_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill `fct_reviews` with the first valid version of each review event; return the table."""
-    return _sync_one(spark, REVIEW_FACTS, data_dir, out_dir)
+    return _synced(spark, [REVIEW_FACTS], data_dir, out_dir).read(REVIEW_FACTS)
 
 
 def sync_fact_order_items(
@@ -47,7 +49,7 @@ def sync_fact_order_items(
 
     Items without an order or a position cannot be keyed and go to `quarantine_order_items`.
     """
-    return _sync_one(spark, ITEM_FACTS, data_dir, out_dir)
+    return _synced(spark, [ITEM_FACTS], data_dir, out_dir).read(ITEM_FACTS)
 
 
 def reprocess_corrected_facts(
@@ -86,7 +88,17 @@ def _first_and_later_version(events: DataFrame) -> DataFrame:
     )
 
 
-def _sync_one(spark: SparkSession, fact: Fact, data_dir: str, out_dir: str | None) -> DataFrame:
+def _synced(
+    spark: SparkSession,
+    facts: Sequence[Fact],
+    data_dir: str,
+    out_dir: str | None,
+    run_id: str | None = None,
+) -> ServingLayer:
     layer = ServingLayer(spark, output_folder(spark, out_dir))
-    layer.sync_fact(fact, read_stored_events(spark, data_dir, EventFilter(fact.event_type)))
-    return layer.read(fact)
+    store = EventStore(spark, data_dir)
+    if store.table.exists():
+        layer.catch_up(store, facts)
+    else:
+        layer.sync(read_stored_events(spark, data_dir), facts, run_id)
+    return layer

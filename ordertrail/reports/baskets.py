@@ -14,7 +14,8 @@ class OrderBaskets:
     """Which orders hold which products, worked out once from order lines."""
 
     def __init__(self, lines: DataFrame):
-        self._baskets = Baskets(lines.select("order_id", "product_id").dropna().toDF("basket", "item"))
+        holdings = lines.select("order_id", "product_id").dropna()
+        self._baskets = Baskets(holdings.toDF("basket", "item"))
         # Written out, as Spark cannot split a skewed join that follows an aggregation directly.
         self.product_orders = materialize(self._baskets.item_counts().toDF("product_id", "orders"))
 

@@ -74,7 +74,9 @@ def weekly_orders_peak(spark: SparkSession, data_dir: str, source: str = BATCH)
         .groupBy(week_start("occurred_at").alias("week_start"))
         .agg(F.count_distinct("order_id").alias("order_count"))
     )
-    weeks_before = weeks.select(F.date_add("week_start", 7), "order_count").toDF("week_start", "before")
+    weeks_before = weeks.select(
+        F.date_add("week_start", 7).alias("week_start"), F.col("order_count").alias("before")
+    )
     peak = weeks.agg(F.min_by("week_start", F.struct(-F.col("order_count"), "week_start"))).scalar()
     return weeks.join(weeks_before, "week_start", "left").select(
         "week_start",
@@ -104,7 +106,8 @@ def state_order_summary(spark: SparkSession, data_dir: str, source: str = BATCH)
     city = F.struct(
         F.col("customer_city").alias("top_city"), F.col("order_count").alias("top_city_orders")
     )
-    standing = F.when(F.isnotnull("customer_city"), F.struct(-F.col("order_count"), "customer_city"))
+    busiest_first = F.struct(-F.col("order_count"), "customer_city")
+    standing = F.when(F.isnotnull("customer_city"), busiest_first)
     return (
         states_and_cities.groupBy("customer_state")
         .agg(

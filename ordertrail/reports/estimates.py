@@ -100,13 +100,11 @@ def best_sellers(units: DataFrame, limit: int, tracked: int = _TRACKED_PRODUCTS)
     if summary.where(F.size("top") == limit).isEmpty():
         # A sketch forgets products that do not stand out. If too few do, only counting helps.
         summary = _counted_summary(units, limit)
-    ranking = F.array_sort(
-        F.transform("top", lambda entry: F.struct((-entry["count"]).alias("key"), entry.alias("is")))
-    )
-    return summary.select(F.posexplode(ranking), "total_units").select(
-        F.col("col.is.item").alias("product_id"),
+    keyed = F.transform("top", lambda entry: F.struct(-entry["count"], entry.alias("entry")))
+    return summary.select(F.posexplode(F.array_sort(keyed)), "total_units").select(
+        F.col("col.entry.item").alias("product_id"),
         (F.col("pos") + 1).alias("sales_rank"),
-        F.col("col.is.count").alias("approx_units"),
+        F.col("col.entry.count").alias("approx_units"),
         "total_units",
     )
 

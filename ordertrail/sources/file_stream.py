@@ -7,10 +7,13 @@ from pyspark.sql.types import StructType
 from ordertrail.folders import Folder
 from ordertrail.session import prepare
 
+# By default a stream passes over a new file that is dated a week before the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 def file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A stream reader that takes at most the given number of new files per batch."""
-    reader = prepare(spark).readStream
+    reader = prepare(spark).readStream.option("maxFileAge", _ANY_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

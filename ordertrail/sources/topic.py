@@ -90,7 +90,8 @@ class FolderTopic:
             "msg_offset": F.col("_position") + F.zeroifnull("_end"),
             "appended_at": F.current_timestamp(),
         }
-        return self.append(numbered.join(F.broadcast(ends), "msg_partition", "left").withColumns(placed))
+        with_ends = numbered.join(F.broadcast(ends), "msg_partition", "left")
+        return self.append(with_ends.withColumns(placed))
 
     def append(self, messages: DataFrame) -> int:
         """Add messages that already have a position, as one file per partition of the frame."""

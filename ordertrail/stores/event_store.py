@@ -78,9 +78,9 @@ class EventStore:
             options=_ORDER_ID_BLOOM_FILTER,
         )
 
-    def read(self, wanted: EventFilter = EventFilter()) -> DataFrame:
-        """The stored events that pass the filter."""
-        events = self.table.read()
+    def read(self, wanted: EventFilter = EventFilter(), since: str | None = None) -> DataFrame:
+        """The stored events that pass the filter; with a bookmark, only those loaded after it."""
+        events = self.table.appended_since(since)
         if wanted.event_type is not None:
             events = events.where(F.col("type_folder") == _type_folder(F.lit(wanted.event_type)))
         return events.where(wanted.condition()).drop("type_folder")
@@ -88,17 +88,22 @@ class EventStore:
     def append(self, events: DataFrame) -> Commit:
         """Store the events, with a `store_seq` above all earlier ones."""
         store_seq = F.monotonically_increasing_id() + self.last_store_seq() + 1
-        return self.table.append(_with_type_folder(events).withColumn("store_seq", store_seq))
+        numbered = _with_type_folder(events).withColumn("store_seq", store_seq)
+        return self.table.append(numbered, last_store_seq=self._highest_store_seq())
 
     def replace(self, stored_events: DataFrame) -> Commit:
         """Make events that already have a `store_seq` the store's content, sorted across files."""
         # The last column lets a range end even in the middle of one crowded moment.
         order = ["type_folder", *self.table.sort_by, "store_seq"]
-        return self.table.replace(_with_type_folder(stored_events).repartitionByRange(*order))
+        ranges = _with_type_folder(stored_events).repartitionByRange(*order)
+        return self.table.replace(ranges, last_store_seq=self._highest_store_seq())
 
     def last_store_seq(self) -> int:
-        """The highest `store_seq`, 0 in an empty store."""
-        return 0 if self.table.is_empty() else self.read().agg(F.max("store_seq")).first()[0]
+        """The highest `store_seq` ever given out, 0 in a new store."""
+        return self.table.last_commit().notes.get("last_store_seq", 0)
+
+    def _highest_store_seq(self) -> Column:
+        return F.greatest(F.max("store_seq"), F.lit(self.last_store_seq()))
 
 
 def read_stored_events(

@@ -1,6 +1,7 @@
 """The serving layer: the three fact tables in one folder, filled from stored events."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from ordertrail.events.facts import EVENT_FACTS, FACTS, ITEM_FACTS, Fact
 from ordertrail.operators.frames import count_by, stack
 from ordertrail.schemas import FCT_ORDER_ITEMS, INT, LONG, TEXT, record
 from ordertrail.session import side_by_side
-from ordertrail.stores.table import Table
+from ordertrail.stores.event_store import EventFilter, EventStore
+from ordertrail.stores.table import Commit, Table
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +31,10 @@ class SyncOutcome:
         return self.offered - self.inserted
 
 
+# By table name.
+Outcomes = dict[str, SyncOutcome]
+
+
 class ServingLayer:
     """The fact tables in `folder`. A table is created by its first sync."""
 
@@ -44,41 +50,41 @@ class ServingLayer:
 
     def read(self, fact: Fact) -> DataFrame:
         """The rows of one fact table."""
-        return fact.table(self.spark, self.folder).read()
+        return self._table(fact).read()
 
     def register_views(self) -> None:
         """Make the tables, as they are now, available to `spark.sql` under their names."""
         for fact in FACTS:
             self.read(fact).createOrReplaceTempView(fact.name)
 
-    def sync(self, events: DataFrame, run_id: str | None = None) -> dict[str, SyncOutcome]:
-        """Sync all three tables. Returns the outcomes by table name."""
-        facts = {fact.name: fact for fact in FACTS}
-        return side_by_side(
-            self.spark, lambda name: self.sync_fact(facts[name], events, run_id), facts
-        )
-
-    def sync_fact(self, fact: Fact, events: DataFrame, run_id: str | None = None) -> SyncOutcome:
+    def sync(
+        self, events: DataFrame, facts: Sequence[Fact] = FACTS, run_id: str | None = None
+    ) -> Outcomes:
         """Insert the facts whose key is absent, leaving present rows as they are.
 
         A stopped run that is started again with the same `run_id` passes over the tables it had
         finished and reports the outcome they had then.
         """
-        table = fact.table(self.spark, self.folder)
-        commit = table.last_commit()
-        if run_id is None or commit.notes.get("run_id") != run_id:
-            candidates = fact.candidates(events)
-            skipped = count_by(candidates, "reason")
-            offered = skipped.pop(None, 0)
-            if fact is ITEM_FACTS and "missing_key" in skipped:
-                unkeyed = candidates.where(F.col("reason") == "missing_key")
-                self.unkeyed_items.insert_absent(unkeyed.hint("rebalance"))
-            commit = table.insert_absent(
-                fact.rows(events), run_id=run_id, offered=offered, skipped=skipped
-            )
-        outcome = SyncOutcome(commit.notes["offered"], commit.notes["skipped"], commit.rows)
-        log.info("%s: %s", fact.name, outcome)
-        return outcome
+
+        def sync_table(fact: Fact, table: Table) -> Commit:
+            last = table.last_commit()
+            if run_id is not None and last.notes.get("run_id") == run_id:
+                return last
+            return table.insert_absent(fact.rows(events), run_id=run_id, **self._vet(fact, events))
+
+        return self._fill(facts, sync_table)
+
+    def catch_up(self, store: EventStore, facts: Sequence[Fact] = FACTS) -> Outcomes:
+        """Like `sync`, but each table reads only what the store gained since it last did so."""
+        bookmark = store.table.bookmark()
+
+        def catch_up_table(fact: Fact, table: Table) -> Commit:
+            since = table.last_commit().notes.get("bookmark")
+            events = store.read(EventFilter(fact.event_type), since)
+            counts = self._vet(fact, events)
+            return table.insert_absent_batch(fact.rows(events), bookmark=bookmark, **counts)
+
+        return self._fill(facts, catch_up_table)
 
     def breakdown(self) -> DataFrame:
         """Rows per event type of `fct_events` and per other table, largest first."""
@@ -93,3 +99,29 @@ class ServingLayer:
             .select("fact_table", "event_type", "row_count")
             .orderBy(F.desc("row_count"), "fact_table", "event_type")
         )
+
+    def _fill(self, facts: Sequence[Fact], load: Callable[[Fact, Table], Commit]) -> Outcomes:
+        commits = side_by_side(self.spark, lambda fact: load(fact, self._table(fact)), facts)
+        outcomes = {
+            fact.name: SyncOutcome(commit.notes["offered"], commit.notes["skipped"], commit.rows)
+            for fact, commit in commits.items()
+        }
+        for name, outcome in outcomes.items():
+            log.info("%s: %s", name, outcome)
+        return outcomes
+
+    def _vet(self, fact: Fact, events: DataFrame) -> dict[str, object]:
+        """Count the valid and the skipped candidates, and quarantine items without a key.
+
+        Counting has its own narrow scan. Counts taken on the way into the write's shuffle would
+        be too high whenever a lost executor's tasks are run again.
+        """
+        candidates = fact.candidates(events)
+        skipped = count_by(candidates, "reason")
+        if fact is ITEM_FACTS and "missing_key" in skipped:
+            unkeyed = candidates.where(F.col("reason") == "missing_key")
+            self.unkeyed_items.insert_absent(unkeyed.hint("rebalance"))
+        return {"offered": skipped.pop(None, 0), "skipped": skipped}
+
+    def _table(self, fact: Fact) -> Table:
+        return fact.table(self.spark, self.folder)

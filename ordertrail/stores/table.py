@@ -106,6 +106,17 @@ class Table:
             rows = newest.unionByName(rows)
         return rows.where(F.col(LOAD_NO) > after) if after else rows
 
+    def bookmark(self) -> str | None:
+        """A name for what has been appended so far, to be given to `appended_since` later."""
+        base = self.last_commit().base
+        return base[-1] if base else None
+
+    def appended_since(self, bookmark: str | None) -> DataFrame:
+        """The rows appended after the bookmark, or all if the table has since been rewritten."""
+        base = self.last_commit().base
+        seen = base.index(bookmark) + 1 if bookmark in base else 0
+        return self._scan(base[seen:]).drop(LOAD_NO)
+
     def append(self, rows: DataFrame, **notes: object) -> Commit:
         """Add the rows."""
         last = self.last_commit()
@@ -120,18 +131,19 @@ class Table:
         """Add the rows whose key the table lacks. Doing so twice is the same as once."""
         return self.append(self.absent(rows), **notes)
 
-    def insert_absent_batch(self, batch: DataFrame) -> Commit:
-        """Like `insert_absent`, but a batch with few keys does not make the table's shuffle."""
+    def insert_absent_batch(self, batch: DataFrame, **notes: object) -> Commit:
+        """Like `insert_absent`, but the table is not shuffled for a batch with few keys."""
         if self.is_empty():
-            return self.append(batch)
+            return self.append(batch, **notes)
         with cached(batch.select(self.schema.names)) as rows:
-            return self.append(unmatched(rows, self.read(), self.key))
+            return self.append(unmatched(rows, self.read(), self.key), **notes)
 
     def differing(self, rows: DataFrame) -> DataFrame:
         """The rows that the table lacks or holds with other values. They are read three times."""
         whole = F.struct(*self.schema.names).alias("_whole")
         stored = narrowed_to(self.read(), rows, self.key).select(*self.key, whole)
-        return rows.select("*", whole).join(stored, [*self.key, "_whole"], "left_anti").drop("_whole")
+        changed = rows.select("*", whole).join(stored, [*self.key, "_whole"], "left_anti")
+        return changed.drop("_whole")
 
     def upsert(self, rows: DataFrame, **notes: object) -> Commit:
         """Add the rows in place of those with the same key, writing only the given rows."""
@@ -192,8 +204,12 @@ class Table:
     ) -> Commit:
         commits = self._commits()
         if not commits.has(_DEFINITION):
-            layout = {"key": self.key, "partition_by": self.partition_by}
-            commits.publish_text(_DEFINITION, json.dumps({"schema": self.schema.jsonValue()} | layout))
+            definition = {
+                "schema": self.schema.jsonValue(),
+                "key": self.key,
+                "partition_by": self.partition_by,
+            }
+            commits.publish_text(_DEFINITION, json.dumps(definition))
         commit = Commit(last.load_no + 1, rows, notes, base, upserts)
         commits.publish_text(f"{commit.load_no:010d}.json", json.dumps(asdict(commit)))
         return commit

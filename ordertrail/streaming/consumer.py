@@ -54,7 +54,8 @@ class Consumer:
     def store_batch(self, deliveries: DataFrame, batch_id: int) -> None:
         """Store the messages of one batch that are not stored yet."""
         messages = parse_messages(unseen_messages(deliveries, self.store))
-        self.inserted += self.store.append(messages, events=F.count_if("is_readable")).notes["events"]
+        stored = self.store.append(messages, events=F.count_if("is_readable"))
+        self.inserted += stored.notes["events"]
         log.info("batch %d stored, events inserted so far: %d", batch_id, self.inserted)
 
 

@@ -40,6 +40,7 @@ def stream_dedup_bounded_lateness(
         .dropDuplicates(_EVENT)
     )
     batches = drain(unique.writeStream.format("parquet").option("path", path), folder, "dedup")
-    late = sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
+    states = [state for batch in batches for state in batch.stateOperators]
+    late = sum(state.numRowsDroppedByWatermark for state in states)
     log.info("messages dropped as late: %d", late)
     return spark.read.schema(unique.schema).parquet(path)

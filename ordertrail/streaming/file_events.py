@@ -42,7 +42,8 @@ def stream_order_file_events(
     exported = read_export(spark, data_dir, "shop_orders")
 
     def append(files: DataFrame) -> None:
-        with cached(passing(order_records(files)).select(*exported.columns, *DELIVERY_ORDER)) as orders:
+        usable = passing(order_records(files))
+        with cached(usable.select(*exported.columns, *DELIVERY_ORDER)) as orders:
             steps = first_per_key(lifecycle_steps(orders), _EVENT, DELIVERY_ORDER)
             known = lifecycle_steps(narrowed_to(exported, orders, ["order_id"]))
             inserted = table.insert_absent_batch(steps.join(known, _EVENT, "left_anti"))

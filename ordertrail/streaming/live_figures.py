@@ -1,7 +1,7 @@
 """Dashboard figures kept current from the topic.
 
 A late message still corrects its own hour or span, so these jobs set no watermark. What they have
-seen is kept in the state store or in a table, and each batch rewrites only the figures it changed.
+seen is kept in the state store or in a table, so a batch never reads earlier messages again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from ordertrail.folders import output_folder
 from ordertrail.functions.money import from_cents, sum_cents
 from ordertrail.functions.text import non_empty
 from ordertrail.operators.copies import thin_copies
-from ordertrail.operators.frames import cached, rows_of, stack
+from ordertrail.operators.frames import rows_of, stack
 from ordertrail.operators.ranking import first_per_key, top_per_key
 from ordertrail.schemas import (
     ARRIVAL_ORDER,
@@ -142,21 +142,17 @@ def stream_trending_categories(
 ) -> DataFrame:
     """Keep `trending_categories`: the `limit` most ordered categories of every seven-day span."""
     folder = output_folder(spark, out_dir)
-    table = Table(
-        spark, f"{folder}/trending_categories", TRENDING, key=["span_start", "category_rank"]
-    )
+    table = Table(spark, f"{folder}/trending_categories", TRENDING)
 
     # Counts only grow, so a span's new leaders are among its old ones and its changed categories.
     def rerank(changed: DataFrame) -> None:
-        with cached(changed):
-            leaders = table.read().join(changed, "span_start", "left_semi")
-            contenders = (
-                stack([leaders, changed])
-                .groupBy("span_start", "category")
-                .agg(F.max("order_count").alias("order_count"))
-            )
-            best_first = [F.desc("order_count"), "category"]
-            table.upsert(top_per_key(contenders, ["span_start"], best_first, limit, "category_rank"))
+        contenders = (
+            stack([changed, table.read()])
+            .groupBy("span_start", "category")
+            .agg(F.max("order_count").alias("order_count"))
+        )
+        best_first = [F.desc("order_count"), "category"]
+        table.replace(top_per_key(contenders, ["span_start"], best_first, limit, "category_rank"))
 
     day = F.to_date("occurred_at")
     counts = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordertrail.events.messages import has_credible_time, parse_messages
 from ordertrail.folders import output_folder
 from ordertrail.functions.text import non_empty
-from ordertrail.operators.frames import cached, stack
+from ordertrail.operators.frames import materialize, stack
 from ordertrail.schemas import (
     APPROVED,
     ARRIVAL_ORDER,
@@ -87,24 +87,25 @@ class ShipmentWatch:
 
     def update(self, touched: DataFrame) -> None:
         """Advance the clock to the batch's last arrival; raise, update and withdraw alerts."""
-        with cached(touched):
-            earlier = F.lit(self.awaited.last_commit().notes.get("clock"))
-            clock = touched.agg(F.greatest(F.max(F.unix_micros("last_seen_at")), earlier)).first()[0]
-            if clock is None:
-                return
-            changed = touched.dropna(subset=["order_id", "approved_at"]).select(SHIPMENT.names)
-            orders = stack([self.awaited.read().join(changed, "order_id", "left_anti"), changed])
-
-            unshipped = F.col("shipped_at").isNull()
-            is_due = F.unix_micros("due_at") < clock
-            in_time = F.col("shipped_at") <= F.col("due_at")
-            overdue = orders.where(is_due & (unshipped | ~in_time))
-            cleared = orders.where(in_time).join(self.current_alerts(), "order_id", "left_semi")
-            state = F.when(unshipped, "open").when(in_time, WITHDRAWN).otherwise("shipped_late")
-
-            # Alerts first: an order leaves the awaited ones only once its alert is written.
-            self.alerts.upsert(stack([overdue, cleared]).withColumn("alert_state", state))
-            self.awaited.replace(orders.where(unshipped & ~is_due), clock=clock)
+        # Written out, since each further use of the batch would go through the state store again.
+        touched = materialize(touched)
+        earlier = F.lit(self.awaited.last_commit().notes.get("clock"))
+        clock = touched.agg(F.greatest(F.max(F.unix_micros("last_seen_at")), earlier)).first()[0]
+        if clock is None:
+            return
+        changed = touched.dropna(subset=["order_id", "approved_at"]).select(SHIPMENT.names)
+        orders = stack([self.awaited.read().join(changed, "order_id", "left_anti"), changed])
+
+        unshipped = F.col("shipped_at").isNull()
+        is_due = F.unix_micros("due_at") < clock
+        in_time = F.col("shipped_at") <= F.col("due_at")
+        overdue = orders.where(is_due & (unshipped | ~in_time))
+        cleared = changed.where(in_time).join(self.current_alerts().select("order_id"), "order_id")
+        state = F.when(unshipped, "open").when(in_time, WITHDRAWN).otherwise("shipped_late")
+
+        # Alerts first: an order leaves the awaited ones only once its alert is written.
+        self.alerts.upsert(stack([overdue, cleared]).withColumn("alert_state", state))
+        self.awaited.replace(orders.where(unshipped & ~is_due), clock=clock)
 
 
 def stream_overdue_shipments(

@@ -20,6 +20,7 @@ def unseen_messages(deliveries: DataFrame, *tables: Table) -> DataFrame:
         return messages
     micros = F.unix_micros("appended_at")
     span = deliveries.agg(F.min(micros), F.max(micros)).first()
-    overlaps = F.col("appended_at").between(*[F.timestamp_micros(F.lit(end).cast(LONG)) for end in span])
+    first, last = (F.timestamp_micros(F.lit(end).cast(LONG)) for end in span)
+    overlaps = F.col("appended_at").between(first, last)
     seen = stack(table.read().where(overlaps).select(POSITION_KEY) for table in tables)
     return messages.join(seen, POSITION_KEY, "left_anti")

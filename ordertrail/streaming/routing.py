@@ -9,17 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.events import rules
+from ordertrail.events.envelopes import stored_payload
 from ordertrail.events.facts import EVENT_FACTS, judge_order_events
 from ordertrail.events.messages import parse_messages
 from ordertrail.folders import output_folder
 from ordertrail.functions.text import non_empty
 from ordertrail.operators.frames import cached, count_by
-from ordertrail.operators.lookups import narrowed_to
+from ordertrail.operators.lookups import narrowed_to, unmatched
 from ordertrail.operators.ranking import first_per_key
 from ordertrail.schemas import (
     ARRIVAL_ORDER,
     FLAG,
     MESSAGE,
+    MESSAGE_PAYLOAD,
     POSITION,
     STREAM_EVENT,
     TEXT,
@@ -28,6 +30,7 @@ from ordertrail.schemas import (
 )
 from ordertrail.sources.exports import read_export
 from ordertrail.sources.topic import open_topic
+from ordertrail.stores.event_store import EventStore
 from ordertrail.stores.table import Table
 from ordertrail.streaming.positions import unseen_messages
 from ordertrail.streaming.runner import drain, each_batch
@@ -58,6 +61,33 @@ def stream_fact_events(
     return facts.read()
 
 
+def stream_into_event_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_size: int | None = None
+) -> DataFrame:
+    """Add the first message of each event id to the event store, beside the batch events.
+
+    Reads of the store, replays and fact syncs then cover both layers. Nothing is validated, but a
+    message needs an event id. Returns the store's events with the fields that messages carry.
+    """
+    folder = output_folder(spark, out_dir)
+    store = EventStore(spark, folder)
+
+    def insert(batch: DataFrame) -> None:
+        with cached(first_per_key(batch, ["event_id"], ARRIVAL_ORDER)) as firsts:
+            events = unmatched(firsts, store.read(), ["event_id"])
+            payload = stored_payload(MESSAGE_PAYLOAD.names)
+            inserted = store.append(events.withColumn("payload", payload))
+        log.info("events inserted: %d", inserted.rows)
+
+    messages = (
+        parse_messages(open_topic(spark, data_dir).stream(batch_size))
+        .where(F.col("event_id").isNotNull())
+        .select(RECEIVED_EVENT.names)
+    )
+    drain(each_batch(messages, insert), folder, "event_store")
+    return rules.with_payload_fields(store.read()).select(STREAM_EVENT.names)
+
+
 def stream_dead_letters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
