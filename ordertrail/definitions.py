@@ -8,15 +8,17 @@ jobs, and the tests hold the jobs to them. `{{name}}` stands for the query in an
 import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def has_sql_definition(name: str) -> bool:
+    """Whether there is a definition called `name`. Estimates and models have none."""
+    return name in _FILES
 
 
 def sql_definition(name: str) -> str:
     """The complete SQL text of the definition called `name`."""
-    path = next(_PACKAGE.glob(f"*/sql/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"{name} has no SQL definition")
-    return expand_sql(path.read_text(encoding="utf-8"))
+    return expand_sql(_FILES[name].read_text(encoding="utf-8"))
 
 
 def expand_sql(text: str) -> str:

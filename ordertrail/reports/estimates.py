@@ -91,6 +91,8 @@ def best_sellers(units: DataFrame, limit: int, tracked: int = _TRACKED_PRODUCTS)
             F.expr(f"approx_top_k_accumulate(product_id, {tracked:d})").alias("sketch"),
             F.count("*").alias("units"),
         )
+        # Grouped, so that no units give no row. Spark fails on combining no sketches.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked:d})").alias("sketch"),
             F.sum("units").alias("total_units"),

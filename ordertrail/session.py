@@ -42,6 +42,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One job generates more classes than the default cache of 100 holds.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     return prepare(builder.getOrCreate())

@@ -29,6 +29,18 @@ def rows(frame: DataFrame) -> list[dict]:
     return [_naive(row) for row in frame.toArrow().to_pylist()]
 
 
+def column(frame: DataFrame, name: str) -> list:
+    """The values of one column, sorted with nulls first."""
+    return [row["value"] for row in rows(frame.select(name).toDF("value").orderBy("value"))]
+
+
+def mapping(frame: DataFrame, key: str, value: str) -> dict:
+    """One column by another, in which no value may occur twice."""
+    pairs = [tuple(row.values()) for row in rows(frame.select(key, value))]
+    assert len(dict(pairs)) == len(pairs), f"{key} repeats in {pairs}"
+    return dict(pairs)
+
+
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     """The frame has the query's rows, in any order, in the columns that the query has."""
     assert_same_rows(rows(frame), sql_rows(data_dir, sql))

@@ -1,11 +1,35 @@
 """The session and the data folders that all tests share."""
 
+import inspect
+import logging
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from ordertrail.session import build_session
+from tests import odd_shop
+from tests.shop import write_tables
+
+_CASES_AT_ONCE = 6
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run the cases of a test marked `concurrent` together: one small job leaves cores idle."""
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(_CASES_AT_ONCE) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[_OUTCOME] = pool.submit(test, **shared | case.callspec.params)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +39,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Jobs this short end before the JVM's optimising compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
@@ -25,25 +51,51 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def small_data() -> str:
+    return _sample("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def data() -> str:
+    return _sample("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
-def small_data(data_root) -> str:
-    return str(data_root / "sf0.001")
+def make_data(tmp_path_factory):
+    """A function that writes the given rows to a new data folder. Other tables are empty."""
+    return lambda **tables: write_tables(tmp_path_factory.mktemp("data"), tables)
 
 
 @pytest.fixture(scope="session")
-def data(data_root) -> str:
-    return str(data_root / "sf0.01")
+def odd_data(make_data) -> str:
+    return make_data(**odd_shop.TABLES)
 
 
 @pytest.fixture(scope="session")
-def large_data(data_root) -> str:
-    return str(data_root / "sf0.1")
+def empty_data(make_data) -> str:
+    return make_data()
+
+
+@pytest.fixture(scope="session")
+def data_sets(data, large_data, odd_data, empty_data) -> dict[str, str]:
+    return {"sample": data, "large": large_data, "odd": odd_data, "empty": empty_data}
 
 
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def job_log(caplog):
+    caplog.set_level(logging.INFO, "ordertrail")
+    return caplog
+
+
+def _sample(name: str) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
