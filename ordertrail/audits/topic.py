@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from ordertrail.events.messages import parse_messages
+from ordertrail.events.messages import read_parsed
 from ordertrail.functions.json_text import json_type, outline, replace_bare_nan
 from ordertrail.functions.times import seconds_between
 from ordertrail.operators.frames import rows_of
@@ -127,7 +127,7 @@ def _typed_keys(path: str, prefix: str) -> Column:
 
 def message_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of arrival, how long after their event the messages reached the topic, in bands."""
-    delays = parse_messages(open_topic(spark, data_dir).read()).select(
+    delays = read_parsed(spark, data_dir).select(
         *POSITION.names,
         F.to_date("appended_at").alias("arrival_date"),
         seconds_between("occurred_at", "appended_at").alias("delay"),

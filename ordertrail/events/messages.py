@@ -1,6 +1,6 @@
 """Order events as messages of the topic: keyed by order, with the event as JSON."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -9,7 +9,7 @@ from ordertrail.functions import json_text
 from ordertrail.operators.json_objects import with_parsed_json
 from ordertrail.schemas import ENVELOPE, MESSAGE_PAYLOAD, STREAM, TEXT, record
 from ordertrail.sources.exports import Exports
-from ordertrail.sources.topic import Outgoing
+from ordertrail.sources.topic import Outgoing, open_topic
 
 _JSON_LAYOUT = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
@@ -52,6 +52,18 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def read_parsed(spark: SparkSession, location: str) -> DataFrame:
+    """All messages that the topic at `location` holds now, parsed."""
+    topic = open_topic(spark, location)
+    return parse_messages(topic.for_parsing(topic.read()))
+
+
+def stream_parsed(spark: SparkSession, location: str, batch_size: int | None) -> DataFrame:
+    """The messages of the topic at `location` as a stream, parsed."""
+    topic = open_topic(spark, location)
+    return parse_messages(topic.for_parsing(topic.stream(batch_size)))
+
+
 def has_credible_time() -> Column:
     """Whether a parsed message's event has a time, and one before it reached the topic."""
     return F.col("occurred_at") <= F.col("appended_at")

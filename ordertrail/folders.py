@@ -29,6 +29,11 @@ class Folder:
         """Whether the path is in fact a single file."""
         return self._fs.isFile(self._root)
 
+    def extent(self) -> tuple[int, int]:
+        """How many files there are at any depth, and their total bytes."""
+        summary = self._fs.getContentSummary(self._root)
+        return summary.getFileCount(), summary.getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, sorted."""
         return [entry.getPath().getName() for entry in self._fs.globStatus(self._child(pattern))]

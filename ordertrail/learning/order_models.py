@@ -123,7 +123,7 @@ def _purchase_features() -> dict[str, Column]:
 def _lifecycle_features() -> dict[str, Column]:
     waited = _clip(days_between(PURCHASE_TIME, DELIVERY_TIME), _PATIENCE_DAYS)
     return {
-        "status": F.lower(F.trim("order_status")),
+        "status": F.col("order_status"),
         "unshipped": F.isnull(SHIPPING_TIME).cast(DOUBLE),
         "undelivered": F.isnull(DELIVERY_TIME).cast(DOUBLE),
         "days_to_ship": _clip(days_between(PURCHASE_TIME, SHIPPING_TIME), _PATIENCE_DAYS),

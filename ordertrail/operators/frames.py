@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.folders import scratch_folder, shared_root
-from ordertrail.session import side_by_side
+from ordertrail.session import parquet_settings, side_by_side
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -74,7 +74,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    with parquet_settings(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

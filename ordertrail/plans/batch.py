@@ -1,7 +1,7 @@
 """The batch layer: extract enriched orders, transform them into events, load the event store."""
 
 import logging
-from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,7 @@ from ordertrail.folders import output_folder
 from ordertrail.operators.frames import count_by
 from ordertrail.preview import log_rows
 from ordertrail.schemas import ENVELOPE, EVENT
+from ordertrail.session import at_once
 from ordertrail.sources.exports import ORDER_EXPORTS, Exports
 from ordertrail.stores.event_store import EventStore
 from ordertrail.stores.table import Table, save_as_table
@@ -27,18 +28,21 @@ def extract_enriched_orders(
 
     Writes the table `enriched_orders`, and logs its size, its schema and three rows.
     """
-    enriched = enrich_orders(_read(spark, data_dir, ORDER_EXPORTS)).drop("product_category")
+    exports = Exports(spark, data_dir, ORDER_EXPORTS)
+    enriched = enrich_orders(exports).drop("product_category")
     table = Table(spark, f"{output_folder(spark, out_dir)}/enriched_orders", enriched.schema)
-    log.info("enriched orders: %d\n%s", table.replace(enriched).rows, enriched.schema.treeString())
+    written, _ = at_once(spark, partial(table.replace, enriched), exports.report_sizes)
+    log.info("enriched orders: %d\n%s", written.rows, enriched.schema.treeString())
     log_rows(log, "first enriched orders", table.read(), limit=3)
     return table.read()
 
 
 def transform_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One event with a JSON payload for each lifecycle step that an order has reached."""
-    exports = _read(spark, data_dir, ORDER_EXPORTS)
+    exports = Exports(spark, data_dir, ORDER_EXPORTS)
     # Enrichment neither adds nor drops an order, so the steps can be counted without any join.
-    _report_types(envelopes.lifecycle_steps(exports["shop_orders"]))
+    steps = envelopes.lifecycle_steps(exports["shop_orders"])
+    at_once(spark, partial(_report_types, steps), exports.report_sizes)
     return _json_order_events(exports).select(
         *ENVELOPE.names,
         "order_id",
@@ -86,22 +90,20 @@ def load_event_store(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     folder = output_folder(spark, out_dir)
     exports = Exports(spark, data_dir)
-    exports.report_sizes()
-    malformed = exports.malformed_records().hint("rebalance")
-    kept = Table(spark, f"{folder}/malformed_export_records", malformed.schema).replace(malformed)
     store = EventStore(spark, folder)
-    inserted = store.append(NewEvents.find(exports, store).rows())
+    malformed = exports.malformed_records().hint("rebalance")
+    quarantine = Table(spark, f"{folder}/malformed_export_records", malformed.schema)
+    inserted, kept, _ = at_once(
+        spark,
+        lambda: store.append(NewEvents.find(exports, store).rows()),
+        lambda: quarantine.replace(malformed),
+        exports.report_sizes,
+    )
     log.info("events inserted: %d, malformed records: %d", inserted.rows, kept.rows)
     _report_types(store.read())
     return store.read()
 
 
-def _read(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Exports:
-    exports = Exports(spark, data_dir, names)
-    exports.report_sizes()
-    return exports
-
-
 def _json_order_events(exports: Exports) -> DataFrame:
     orders = envelopes.orders_with_payload(exports, json_payload(ORDER_FIELDS))
     return envelopes.order_events(orders)

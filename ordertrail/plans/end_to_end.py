@@ -12,6 +12,7 @@ from ordertrail.folders import output_folder
 from ordertrail.operators.frames import one_row
 from ordertrail.plans.validation import validate_events
 from ordertrail.reports.dashboard import order_figures, revenue_figure
+from ordertrail.session import at_once
 from ordertrail.sources.exports import Exports
 from ordertrail.stores.event_store import EventStore
 from ordertrail.stores.serving import ServingLayer
@@ -29,11 +30,11 @@ def exports_to_dashboard(
     """
     folder = output_folder(spark, out_dir)
     exports = Exports(spark, data_dir)
-    exports.report_sizes()
-
     store = EventStore(spark, folder)
-    events = NewEvents.find(exports, store).materialized().rows()
-    validation = validate_events(events, f"{folder}/quarantine_events", as_of)
+    new, _ = at_once(
+        spark, lambda: NewEvents.find(exports, store).materialized(), exports.report_sizes
+    )
+    validation = validate_events(new.rows(), f"{folder}/quarantine_events", as_of)
     log.info("events inserted: %d", store.append(validation.valid).rows)
 
     layer = ServingLayer(spark, folder)

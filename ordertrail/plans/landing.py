@@ -12,7 +12,7 @@ from ordertrail.functions.csv_text import read_field
 from ordertrail.functions.text import has_form
 from ordertrail.operators.frames import rows_of, stack
 from ordertrail.schemas import EXPORTS, INT, LONG, TEXT, TIME, record
-from ordertrail.session import side_by_side
+from ordertrail.session import at_once
 from ordertrail.sources import deliveries
 from ordertrail.sources.deliveries import raw_records, read_deliveries, typed_records
 from ordertrail.stores.table import Table
@@ -51,8 +51,7 @@ class LandingZone:
         """
         new_files = self.ledger.absent(files)
         writes = [partial(self._land_good, new_files, name) for name in self.tables]
-        writes.append(partial(self._land_bad, new_files))
-        side_by_side(self.spark, lambda write: write(), writes)
+        at_once(self.spark, *writes, partial(self._land_bad, new_files))
         return self.ledger.append(self._tally(new_files)).rows
 
     def _land_good(self, files: DataFrame, name: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.events import rules
 from ordertrail.events.envelopes import envelope
-from ordertrail.events.messages import as_messages, parse_messages
+from ordertrail.events.messages import as_messages, read_parsed
 from ordertrail.folders import output_folder
 from ordertrail.functions.money import cents
 from ordertrail.functions.text import non_empty
@@ -42,7 +42,7 @@ def merge_batch_and_stream(
     The topic is looked for in `data_dir` unless `topic` gives its location.
     """
     events = _lifecycle_events(
-        read_stored_events(spark, data_dir), open_topic(spark, topic or data_dir).read()
+        read_stored_events(spark, data_dir), read_parsed(spark, topic or data_dir)
     )
     precedence = F.struct(F.col("layer") != "store", "store_seq", *ARRIVAL_ORDER)
     return (
@@ -65,7 +65,7 @@ def reconcile_batch_and_stream(
     """
     events = _lifecycle_events(
         read_stored_events(spark, data_dir, EventFilter(source=BATCH)),
-        open_topic(spark, topic or data_dir).read(),
+        read_parsed(spark, topic or data_dir),
     )
     version = F.struct("occurred_at", "order_value")
     arrival = F.when(F.col("layer") == "topic", F.struct(*ARRIVAL_ORDER))
@@ -106,7 +106,7 @@ def republish_lost_events(
     stored = read_stored_events(spark, data_dir, EventFilter(source=BATCH))
     steps = rules.with_payload_fields(stored).where(_is_lifecycle_event())
     newest = first_per_key(steps, _EVENT, [F.desc("store_seq")])
-    on_topic = parse_messages(open_topic(spark, topic or data_dir).read()).select(_EVENT).distinct()
+    on_topic = read_parsed(spark, topic or data_dir).select(_EVENT).distinct()
     lost = materialize(
         newest.join(on_topic, _EVENT, "left_anti")
         .withColumns(envelope(STREAM, F.col("order_id")))
@@ -129,7 +129,7 @@ def _lifecycle_events(stored_events: DataFrame, messages: DataFrame) -> DataFram
     from_store = rules.with_payload_fields(stored_events).select(
         *_EVENT, *_VALUES, "store_seq", F.lit("store").alias("layer")
     )
-    from_topic = parse_messages(messages).select(
+    from_topic = messages.select(
         *_EVENT, *_VALUES, *ARRIVAL_ORDER, F.lit("topic").alias("layer")
     )
     return stack([from_store, from_topic]).where(_is_lifecycle_event())

@@ -12,6 +12,7 @@ from ordertrail.folders import output_folder
 from ordertrail.functions.times import instant
 from ordertrail.operators.frames import rows_of, stack
 from ordertrail.schemas import REVIEWED, TEXT, record
+from ordertrail.session import at_once
 from ordertrail.stores.event_store import EventFilter, read_stored_events
 from ordertrail.stores.table import Table
 
@@ -54,8 +55,9 @@ def validate_events(events: DataFrame, quarantine_path: str, as_of: str = AS_OF)
     """Split events into valid and rejected ones, which become the quarantine table's content."""
     judged = judge_events(events, as_of)
     quarantine = Table(events.sparkSession, quarantine_path, record(events.schema, reason=TEXT))
-    dropped = quarantine.replace(rules.failing(judged).hint("rebalance")).rows
-    result = Validation(rules.passing(judged), quarantine.read(), events.count(), dropped)
+    rejected = rules.failing(judged).hint("rebalance")
+    dropped, total = at_once(quarantine.spark, lambda: quarantine.replace(rejected), events.count)
+    result = Validation(rules.passing(judged), quarantine.read(), total, dropped.rows)
     log.info(
         "validation: %d of %d passed, %d dropped (%.1f%%)",
         result.passed,

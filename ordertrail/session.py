@@ -1,8 +1,9 @@
 """The Spark session: the settings that the jobs rely on, and running jobs side by side."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Copies compress so well that their partition looks far smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streaming state grows with the number of orders, so it lives on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,7 +35,15 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_TIME_ENCODING = "spark.sql.parquet.outputTimestampType"
+_PARQUET_SETTINGS = {
+    # Spark's default encoding of times has no min/max statistics.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # As fast as Snappy on this data, at little more than half the size.
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # Room for places and categories, while the writer gives up early on columns of ids.
+    "parquet.dictionary.page.size": str(128 * 2**10),
+}
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -76,17 +88,22 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 
 
 @contextmanager
-def prunable_times(spark: SparkSession) -> Iterator[None]:
-    """Write Parquet times as microseconds; Spark's default encoding has no min/max statistics."""
-    with temporary_settings(spark, {_TIME_ENCODING: "TIMESTAMP_MICROS"}):
+def parquet_settings(spark: SparkSession) -> Iterator[None]:
+    """Write Parquet the library's way, and leave the session's other writes as they were."""
+    with temporary_settings(spark, _PARQUET_SETTINGS):
         yield
 
 
+def at_once(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run a few Spark actions together, so that none waits for another's last tasks."""
+    # Held around all threads, or the first to finish would undo them for the others.
+    with parquet_settings(spark), ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]
+
+
 def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]
 ) -> dict[Item, Result]:
-    """Run a Spark job for each of a few items at once, so none waits for another's last tasks."""
-    # Held around all threads, or the first to finish would undo it for the others.
-    with prunable_times(spark), ThreadPoolExecutor() as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
-        return {item: future.result() for item, future in futures.items()}
+    """Run a Spark job for each of a few items at once, and return the results by item."""
+    return dict(zip(items, at_once(spark, *[partial(job, item) for item in items])))

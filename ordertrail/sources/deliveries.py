@@ -14,6 +14,7 @@ from ordertrail.operators.frames import compute_once
 from ordertrail.schemas import DELIVERED_FILE, EXPORTS, TEXT
 from ordertrail.session import prepare
 from ordertrail.sources.file_stream import file_reader, parquet_stream
+from ordertrail.sources.parquet import spread
 
 # The order in which records were delivered.
 DELIVERY_ORDER = ["landed_at", "file_name", "record_no"]
@@ -25,7 +26,8 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered files in `folder`, one row each."""
     reader = prepare(spark).read
     if Folder(spark, folder).has(_FILE_TABLE):
-        return reader.schema(DELIVERED_FILE).parquet(f"{folder}/{_FILE_TABLE}")
+        path = f"{folder}/{_FILE_TABLE}"
+        return spread(reader.schema(DELIVERED_FILE).parquet(path), path)
     return _as_deliveries(reader.text(folder, wholetext=True, pathGlobFilter="*.csv"))
 
 
@@ -34,7 +36,8 @@ def stream_deliveries(
 ) -> DataFrame:
     """The delivered files in `folder` as a stream, oldest first."""
     if Folder(spark, folder).has(_FILE_TABLE):
-        return parquet_stream(spark, f"{folder}/{_FILE_TABLE}", DELIVERED_FILE, files_per_batch)
+        path = f"{folder}/{_FILE_TABLE}"
+        return spread(parquet_stream(spark, path, DELIVERED_FILE, files_per_batch), path)
     reader = file_reader(spark, files_per_batch)
     return _as_deliveries(reader.text(folder, wholetext=True, pathGlobFilter="*.csv"))
 

@@ -4,7 +4,7 @@ Either may be a single file or a folder of parts.
 """
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ _MALFORMED = "malformed_record"
 class Exports(Mapping[str, DataFrame]):
     """Some of the exports in `folder`, by name."""
 
-    def __init__(self, spark: SparkSession, folder: str, names: Iterable[str] = tuple(EXPORTS)):
+    def __init__(self, spark: SparkSession, folder: str, names: Collection[str] = tuple(EXPORTS)):
         self._tables = side_by_side(spark, lambda name: _open(spark, folder, name), names)
 
     def __getitem__(self, name: str) -> DataFrame:

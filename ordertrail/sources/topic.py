@@ -15,8 +15,9 @@ from ordertrail.folders import Folder
 from ordertrail.operators.ranking import first_per_key
 from ordertrail.operators.sequence import number_rows
 from ordertrail.schemas import INT, MESSAGE, TEXT
-from ordertrail.session import prepare, prunable_times
+from ordertrail.session import parquet_settings, prepare
 from ordertrail.sources.file_stream import parquet_stream
+from ordertrail.sources.parquet import spread
 
 DEFAULT_PARTITIONS = 3
 
@@ -51,6 +52,9 @@ class Topic(Protocol):
     def stream(self, batch_size: int | None = None) -> DataFrame:
         """The messages from the earliest on. Without a size, a batch takes all that is waiting."""
 
+    def for_parsing(self, messages: DataFrame) -> DataFrame:
+        """Messages from `read` or `stream`, in enough partitions to be parsed on all cores."""
+
     def send(self, messages: Outgoing) -> int:
         """Append the messages, and return how many."""
 
@@ -78,6 +82,9 @@ class FolderTopic:
     def stream(self, batch_size: int | None = None) -> DataFrame:
         return parquet_stream(self.spark, self.path, MESSAGE, batch_size)
 
+    def for_parsing(self, messages: DataFrame) -> DataFrame:
+        return spread(messages, self.path)
+
     def send(self, messages: Outgoing) -> int:
         Folder(self.spark, self.path).create()
         routed = messages.routed(self.partitions)
@@ -98,7 +105,7 @@ class FolderTopic:
         folder = Folder(self.spark, self.path)
         earlier = set(folder.names("part-*"))
         counted, sent = _counted(messages.select(MESSAGE.names))
-        with prunable_times(self.spark):
+        with parquet_settings(self.spark):
             counted.write.mode("append").parquet(self.path)
         # Streams order files by age, and parallel tasks finish in any order.
         files = [name for name in folder.names("part-*") if name not in earlier]
@@ -122,6 +129,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
         return options | ({"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {})
 
@@ -132,6 +140,9 @@ class KafkaTopic:
         records = self.spark.readStream.load(format="kafka", **self.read_options(batch_size))
         return from_kafka_records(records)
 
+    def for_parsing(self, messages: DataFrame) -> DataFrame:
+        return messages
+
     def send(self, messages: Outgoing) -> int:
         records, sent = _counted(to_kafka_records(messages, self.partitions))
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}

@@ -19,7 +19,7 @@ from ordertrail.operators.frames import cached
 from ordertrail.operators.lookups import narrowed_to, unmatched
 from ordertrail.operators.ranking import first_per_key
 from ordertrail.schemas import INT, record
-from ordertrail.session import prepare, prunable_times
+from ordertrail.session import parquet_settings, prepare
 
 LOAD_NO = "load_no"
 
@@ -192,7 +192,7 @@ class Table:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         folder = f"{_folder_prefix(load_no)}-{uuid4().hex[:8]}"
-        with prunable_times(rows.sparkSession):
+        with parquet_settings(rows.sparkSession):
             writer = rows.write.options(**self.options).partitionBy(*self.partition_by)
             writer.parquet(f"{self.path}/{folder}")
         notes = notes | written.get

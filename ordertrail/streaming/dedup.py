@@ -5,10 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.events.messages import has_credible_time, parse_messages
+from ordertrail.events.messages import has_credible_time, stream_parsed
 from ordertrail.folders import output_folder
 from ordertrail.operators.copies import thin_copies
-from ordertrail.sources.topic import open_topic
 from ordertrail.streaming.runner import drain
 
 log = logging.getLogger(__name__)
@@ -31,7 +30,7 @@ def stream_dedup_bounded_lateness(
     folder = output_folder(spark, out_dir)
     path = f"{folder}/unique_events"
     unique = (
-        parse_messages(open_topic(spark, data_dir).stream(batch_size))
+        stream_parsed(spark, data_dir, batch_size)
         # Before the watermark: one event dated years ahead would make all others late.
         .where(F.col("event_id").isNotNull() & has_credible_time())
         .select(*_EVENT, "event_type", "order_id", "order_value")

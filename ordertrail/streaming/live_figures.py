@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.events import rules
-from ordertrail.events.messages import has_credible_time, parse_messages
+from ordertrail.events.messages import has_credible_time, stream_parsed
 from ordertrail.folders import output_folder
 from ordertrail.functions.money import from_cents, sum_cents
 from ordertrail.functions.text import non_empty
@@ -27,7 +27,6 @@ from ordertrail.schemas import (
     TIME,
     record,
 )
-from ordertrail.sources.topic import open_topic
 from ordertrail.stores.table import Table
 from ordertrail.streaming.runner import drain, each_batch, each_update
 
@@ -66,7 +65,7 @@ def stream_hourly_event_counts(
         ]
     )
     counts = (
-        parse_messages(open_topic(spark, data_dir).stream(batch_size))
+        stream_parsed(spark, data_dir, batch_size)
         .where(F.col("event_id").isNotNull() & has_credible_time())
         .select(F.date_trunc("hour", "occurred_at").alias("hour_start"), "event_type", identities)
         .transform(_first_sightings)
@@ -125,7 +124,7 @@ def stream_live_state_kpis(
     folder = output_folder(spark, out_dir)
     kpis = StateKpis(spark, folder)
     placements = (
-        parse_messages(open_topic(spark, data_dir).stream(batch_size))
+        stream_parsed(spark, data_dir, batch_size)
         .where((F.col("event_type") == PLACED) & rules.first_broken(rules.serving_rules()).isNull())
         .select(*COUNTED_ORDER.names, *ARRIVAL_ORDER)
     )
@@ -156,7 +155,7 @@ def stream_trending_categories(
 
     day = F.to_date("occurred_at")
     counts = (
-        parse_messages(open_topic(spark, data_dir).stream(batch_size))
+        stream_parsed(spark, data_dir, batch_size)
         .where((F.col("event_type") == PLACED) & has_credible_time())
         .where(non_empty("order_id") & non_empty("product_category"))
         .select(

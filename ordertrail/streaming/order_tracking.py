@@ -7,7 +7,7 @@ repeat can change. Each batch writes only the orders it touched.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.events.messages import has_credible_time, parse_messages
+from ordertrail.events.messages import has_credible_time, stream_parsed
 from ordertrail.folders import output_folder
 from ordertrail.functions.text import non_empty
 from ordertrail.operators.frames import materialize, stack
@@ -22,7 +22,6 @@ from ordertrail.schemas import (
     TIME,
     record,
 )
-from ordertrail.sources.topic import open_topic
 from ordertrail.stores.table import Table
 from ordertrail.streaming.runner import drain, each_update
 
@@ -54,7 +53,7 @@ def stream_order_state(
     table = Table(spark, f"{folder}/order_state", ORDER_STATE, key=["order_id"])
     stages = [F.when(F.isnotnull(time), stage) for time, stage in reversed(STEP_TIMES.items())]
     orders = (
-        parse_messages(open_topic(spark, data_dir).stream(batch_size))
+        stream_parsed(spark, data_dir, batch_size)
         .where(_is_about_an_order(*LIFECYCLE_TYPES))
         .groupBy("order_id")
         .agg(
@@ -125,7 +124,7 @@ def stream_overdue_shipments(
     # All other messages fall into one group without an id, which only moves the clock.
     order_id = F.when(_is_about_an_order(APPROVED, SHIPPED, DELIVERED), F.col("order_id"))
     orders = (
-        parse_messages(open_topic(spark, data_dir).stream(batch_size))
+        stream_parsed(spark, data_dir, batch_size)
         .groupBy(order_id.alias("order_id"))
         .agg(
             _earliest(APPROVED).alias("approved_at"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordertrail.events import rules
 from ordertrail.events.envelopes import stored_payload
 from ordertrail.events.facts import EVENT_FACTS, judge_order_events
-from ordertrail.events.messages import parse_messages
+from ordertrail.events.messages import parse_messages, stream_parsed
 from ordertrail.folders import output_folder
 from ordertrail.functions.text import non_empty
 from ordertrail.operators.frames import cached, count_by
@@ -55,7 +55,7 @@ def stream_fact_events(
             inserted = facts.insert_absent_batch(firsts).rows
         log.info("fct_events: %d valid, %d inserted, skipped %s", valid, inserted, skipped)
 
-    candidates = judge_order_events(parse_messages(open_topic(spark, data_dir).stream(batch_size)))
+    candidates = judge_order_events(stream_parsed(spark, data_dir, batch_size))
     candidates = candidates.select(*EVENT_FACTS.schema.names, *ARRIVAL_ORDER, "reason")
     drain(each_batch(candidates, insert), folder, "fact_events")
     return facts.read()
@@ -80,7 +80,7 @@ def stream_into_event_store(
         log.info("events inserted: %d", inserted.rows)
 
     messages = (
-        parse_messages(open_topic(spark, data_dir).stream(batch_size))
+        stream_parsed(spark, data_dir, batch_size)
         .where(F.col("event_id").isNotNull())
         .select(RECEIVED_EVENT.names)
     )

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from ordertrail.events.enrichment import enrich_orders
 from ordertrail.events.envelopes import lifecycle_steps
 from ordertrail.events.facts import FACTS
-from ordertrail.events.messages import has_credible_time, parse_messages
+from ordertrail.events.messages import has_credible_time, read_parsed
 from ordertrail.reports import dashboard, event_reads
 from ordertrail.schemas import LIFECYCLE, REVIEWED
 from ordertrail.session import temporary_settings
+from ordertrail.sources import parquet
 from ordertrail.sources.exports import Exports, read_export
-from ordertrail.sources.topic import open_topic
 from ordertrail.stores.event_store import EventFilter, EventStore, read_stored_events
 
 
@@ -69,12 +69,19 @@ def test_copies_of_a_fact_are_dropped_before_its_one_shuffle(spark, data, plan,
 
 
 def test_a_message_is_parsed_once_and_without_python(spark, data, plan):
-    messages = parse_messages(open_topic(spark, data).read())
+    messages = read_parsed(spark, data)
     text = plan(messages.where(has_credible_time() & (F.col("order_value") > 0)))
     assert text.count("from_json") == 1
     assert "Python" not in text
 
 
+def test_one_large_file_of_messages_is_parsed_on_several_cores(spark, data, plan, monkeypatch):
+    assert "Exchange" not in plan(read_parsed(spark, data))
+    monkeypatch.setattr(parquet, "MIN_TASK_BYTES", 1_000)
+    has_idle_cores = spark.sparkContext.defaultParallelism > 2
+    assert ("Exchange" in plan(read_parsed(spark, data))) == has_idle_cores
+
+
 def test_joins_split_the_partitions_of_a_hot_customer_and_a_best_seller(spark, plan):
     number = F.col("id").cast("string")
     hot = F.when(F.col("id") % 3 == 0, "0").otherwise(number)

@@ -62,6 +62,7 @@ def test_a_kafka_address_gives_the_source_options(spark):
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "orders",
         "startingOffsets": "earliest",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "maxOffsetsPerTrigger": "500",
     }
 
