@@ -77,11 +77,12 @@ def _link_figures(name: str, link: Link) -> Column:
 
 def audit_item_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines that share a key, and the revenue lost when only the cheapest becomes a fact."""
-    lines = read_export(spark, data_dir, "order_items").dropna(subset=LINE_KEY)
-    # Few keys repeat, so their lines are picked out before the distinct count.
-    repeated = materialize(lines.groupBy(*LINE_KEY).count().where(F.col("count") > 1))
+    keyed = read_export(spark, data_dir, "order_items").dropna(subset=LINE_KEY)
+    # Few keys repeat, so their lines are picked out first, by shuffling only a hash of each key.
+    lines = keyed.withColumn("key_hash", F.xxhash64(*LINE_KEY))
+    repeated = materialize(lines.groupBy("key_hash").count().where(F.col("count") > 1))
     return (
-        lines.join(repeated, LINE_KEY, "left_semi")
+        lines.join(repeated, "key_hash", "left_semi")
         .groupBy(*LINE_KEY)
         .agg(
             F.count("*").alias("line_count"),
@@ -90,6 +91,7 @@ def audit_item_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("price").alias("max_price"),
             from_cents(F.sum(cents("price")) - F.min(cents("price"))).alias("excess_value"),
         )
+        .where(F.col("line_count") > 1)
     )
 
 

@@ -88,9 +88,11 @@ def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     Covers top-level keys and those of the payload, whether or not the schema knows them. Messages
     are counted by their outline first, so that only the few distinct outlines are parsed.
     """
-    messages = once_per_position(open_topic(spark, data_dir).read())
+    topic = open_topic(spark, data_dir)
     outlines = (
-        messages.select("appended_at", outline(F.col("msg_value")).alias("outline"))
+        topic.for_parsing(topic.read())
+        .select(*POSITION.names, "appended_at", outline(F.col("msg_value")).alias("outline"))
+        .transform(once_per_position)
         .groupBy("outline")
         .agg(
             F.count("*").alias("message_count"),

@@ -37,14 +37,16 @@ def lifecycle_steps(orders: DataFrame) -> DataFrame:
 
 def without_steps(orders: DataFrame, steps: DataFrame) -> DataFrame:
     """Blank the times of `steps` (`order_id`, `event_type`), and drop orders left with none."""
-    known = steps.groupBy("order_id").agg(
+    # CSV turns an empty id into null, and that order too must be recognised.
+    order_id = F.coalesce("order_id", F.lit(""))
+    known = steps.groupBy(order_id.alias("known_id")).agg(
         *[F.bool_or(F.col("event_type") == step).alias(step) for step in LIFECYCLE_TYPES]
     )
     remaining = {
         time: F.when(~F.col(step).eqNullSafe(True), F.col(time)) for time, step in LIFECYCLE.items()
     }
     return (
-        orders.join(known, "order_id", "left")
+        orders.join(known, order_id == F.col("known_id"), "left")
         .withColumns(remaining)
         .dropna(how="all", subset=list(LIFECYCLE))
         .select(orders.columns)

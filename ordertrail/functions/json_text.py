@@ -9,8 +9,8 @@ from ordertrail.schemas import DOUBLE, LONG, TIME
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
-# Everything up to the next NaN, or number, that stands outside a string.
-_UP_TO_BARE_NAN = rf'\G((?:[^"N]++|{_STRING})*+)NaN'
+# Everything up to the next NaN value, or number, that stands outside a string.
+_UP_TO_BARE_NAN = rf'\G((?:[^"N]++|{_STRING})*+)NaN(?!\s*+:)'
 _UP_TO_NUMBER = rf'\G((?:[^"\d]++|{_STRING})*+)(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+'
 
 # The inside of a well-formed string that cannot spell NaN, not even by escapes.

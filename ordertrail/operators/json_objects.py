@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
 from ordertrail.operators.frames import compute_once
 from ordertrail.schemas import FLAG, TEXT, record
@@ -17,14 +17,15 @@ _STANDARD_JSON = {
 def with_parsed_json(rows: DataFrame, name: str, text: Column, schema: DataType) -> DataFrame:
     """Add the text parsed with `schema`, or null unless it is one whole JSON value of that kind.
 
-    `from_json` alone ignores whatever follows the first value. So the text is wrapped in an object
-    with a closing field, which the parser reaches only if the value ends where the text does.
+    `from_json` alone ignores whatever follows the first value. So the text is wrapped in a list
+    before a closing field, which the parser reaches only if the value ends where the text does.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    wrapper = record(value=schema, closed=FLAG, fault=TEXT)
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    wrapper = record(values=ArrayType(schema), closed=FLAG, fault=TEXT)
     parsed = F.col(name)
+    is_whole = parsed["closed"] & (F.array_size(parsed["values"]) == 1)
     # A fault is bad syntax or just a field of another shape. A second look tells which.
     well_formed = parsed["fault"].isNull() | F.try_parse_json(parsed["fault"]).isNotNull()
     return compute_once(rows, name, F.from_json(wrapped, wrapper, _STANDARD_JSON)).withColumn(
-        name, F.when(parsed["closed"] & well_formed, parsed["value"])
+        name, F.when(is_whole & well_formed, F.get(parsed["values"], 0))
     )

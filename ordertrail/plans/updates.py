@@ -14,6 +14,7 @@ from ordertrail.operators.lookups import unmatched
 from ordertrail.operators.ranking import first_per_key
 from ordertrail.plans.landing import record_quarantine
 from ordertrail.schemas import DOUBLE, EXPORTS, LINE_KEY, LONG, TEXT, record
+from ordertrail.session import at_once
 from ordertrail.sources import deliveries
 from ordertrail.sources.deliveries import DELIVERY_ORDER, read_deliveries
 from ordertrail.sources.exports import read_export
@@ -25,14 +26,18 @@ ORDER_TOTALS = record(order_id=TEXT, order_value=DOUBLE, freight_value=DOUBLE, i
 
 
 def merge_orders(orders: DataFrame, records: DataFrame) -> DataFrame:
-    """The orders with each one's newest record in its place, and the `outcome` for each."""
+    """The orders with each one's newest record in its place, and the `outcome` for each.
+
+    A full outer join would always shuffle the orders. These joins do not while updates are few.
+    """
     row = F.struct(*EXPORTS["shop_orders"].names)
     newest = first_per_key(records, ["order_id"], [F.desc(name) for name in DELIVERY_ORDER])
+    updates = materialize(newest.select("order_id", row.alias("new")))
+    existing = orders.select("order_id", row.alias("old")).join(updates, "order_id", "left")
     old, new = F.col("old"), F.col("new")
     outcome = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
     return (
-        orders.select("order_id", row.alias("old"))
-        .join(newest.select("order_id", row.alias("new")), "order_id", "full")
+        stack([existing, unmatched(updates, orders, ["order_id"])])
         .select(F.coalesce(new, old).alias("merged"), outcome.alias("outcome"))
         .select("merged.*", "outcome")
     )
@@ -48,9 +53,12 @@ def merge_order_updates(
     folder = output_folder(spark, out_dir)
     records = deliveries.order_records(read_deliveries(spark, data_dir))
     quarantine = record_quarantine(spark, f"{folder}/quarantine_order_updates")
-    set_aside = quarantine.insert_absent(failing(records).hint("rebalance"))
+    set_aside, merged = at_once(
+        spark,
+        lambda: quarantine.insert_absent(failing(records).hint("rebalance")),
+        lambda: merge_orders(read_export(spark, data_dir, "shop_orders"), passing(records)),
+    )
     log.info("order records set aside: %d", set_aside.rows)
-    merged = merge_orders(read_export(spark, data_dir, "shop_orders"), passing(records))
     return save_as_table(merged, f"{folder}/merged_orders")
 
 

@@ -5,6 +5,8 @@ the stored events there. Stream events describe the same orders as batch events,
 event facts use one `source`.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from ordertrail.events.rules import HIGHEST_SCORE, LOWEST_SCORE
 from ordertrail.folders import output_folder
 from ordertrail.functions.money import from_cents, mean_amount, sum_amounts, sum_cents
 from ordertrail.functions.times import month_start, week_start
-from ordertrail.operators.frames import checkpoint, one_row
+from ordertrail.operators.frames import checkpoint, one_row, rows_of
 from ordertrail.operators.sequence import number_rows
 from ordertrail.schemas import BATCH, INT, PLACED
 from ordertrail.stores.table import save_as_table
@@ -146,20 +148,30 @@ def dashboard_revenue_cube(
         "customer_state": "all_states",
         "category": "all_categories",
     }
-    # The cube repeats each row eight times, so an order's lines are summed first.
-    per_order = (
+    filter_settings = rows_of(
+        dict(zip(flags.values(), unset))
+        | {name: F.when(~F.lit(is_unset), F.col(name)) for name, is_unset in zip(flags, unset)}
+        for unset in product([False, True], repeat=len(flags))
+    )
+    cell = [*flags.values(), *flags]
+    # `cube` would shuffle every order eight times to count it once per cell. Here an order's few
+    # subtotals are brought together first, so that it is counted where it lies.
+    cube = (
         ITEM_FACTS.read(spark, data_dir)
         .withColumn("order_month", month_start("occurred_at"))
         .groupBy("order_id", *flags)
         .agg(F.count("*").alias("items"), sum_cents("price").alias("cents"))
+        .repartition("order_id")
+        .select("order_id", "items", "cents", filter_settings)
+        .groupBy("order_id", *cell)
+        .agg(F.sum("items").alias("items"), F.sum("cents").alias("cents"))
+        .groupBy(*cell)
+        .agg(
+            F.sum("items").alias("items_sold"),
+            F.count("*").alias("order_count"),
+            from_cents(F.sum("cents")).alias("revenue"),
+        )
     )
-    cube = per_order.cube(*flags).agg(
-        *[(F.grouping(dimension) == 1).alias(flag) for dimension, flag in flags.items()],
-        F.sum("items").alias("items_sold"),
-        F.count_distinct("order_id").alias("order_count"),
-        from_cents(F.sum("cents")).alias("revenue"),
-    )
-    cube = cube.select(*flags.values(), *flags, "items_sold", "order_count", "revenue")
     return save_as_table(cube, f"{output_folder(spark, out_dir)}/revenue_cube")
 
 

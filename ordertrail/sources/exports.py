@@ -1,6 +1,7 @@
 """The shop's five exports, as `<name>.parquet` or `<name>.csv` in one folder.
 
-Either may be a single file or a folder of parts.
+Either may be a single file or a folder of parts. A CSV export may also keep a longer name that it
+came with, such as `acme_orders_2025.csv`.
 """
 
 import logging
@@ -75,13 +76,24 @@ def write_csv_export(rows: DataFrame, folder: str, name: str) -> None:
 
 def _open(spark: SparkSession, folder: str, name: str) -> DataFrame:
     prepare(spark)
-    if Folder(spark, folder).has(f"{name}.csv"):
+    path = f"{folder}/{_file_name(Folder(spark, folder), name)}"
+    if path.endswith(".csv"):
         # Jobs read an export several times, and the text is parsed only once.
-        return materialize(_parse_csv(spark, f"{folder}/{name}.csv", name))
-    rows = spark.read.schema(EXPORTS[name]).parquet(f"{folder}/{name}.parquet")
+        return materialize(_parse_csv(spark, path, name))
+    rows = spark.read.schema(EXPORTS[name]).parquet(path)
     return rows.withColumn(_MALFORMED, F.lit(None).cast(TEXT))
 
 
+def _file_name(folder: Folder, name: str) -> str:
+    for exact in (f"{name}.csv", f"{name}.parquet"):
+        if folder.has(exact):
+            return exact
+    similar = folder.names(f"*{name.removeprefix('shop_')}*.csv")
+    if len(similar) != 1:
+        raise FileNotFoundError(f"{folder.uri()} needs one export of {name}, but has {similar}")
+    return similar[0]
+
+
 def _parse_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Find the declared columns by the header, since real exports carry more and in any order."""
     declared = {column.name: column.dataType for column in EXPORTS[name]}

@@ -23,7 +23,7 @@ from ordertrail.session import parquet_settings, prepare
 
 LOAD_NO = "load_no"
 
-# Upserts are merged on reading. After this many, they are folded into the table.
+# Upserts are merged on reading. After this many, they are folded together.
 MAX_PENDING_UPSERTS = 32
 
 _DEFINITION = "table.json"
@@ -148,7 +148,7 @@ class Table:
     def upsert(self, rows: DataFrame, **notes: object) -> Commit:
         """Add the rows in place of those with the same key, writing only the given rows."""
         if len(self.last_commit().upserts) >= MAX_PENDING_UPSERTS:
-            self.compact()
+            self._fold_upserts()
         last = self.last_commit()
         count, notes, written = self._write(rows, last.load_no + 1, notes)
         return self._commit(last, count, notes, last.base, last.upserts + written)
@@ -169,6 +169,19 @@ class Table:
         names = Folder(self.spark, self.path).names("load=*")
         return [f"{self.path}/{name}" for name in names if name not in in_use]
 
+    def _fold_upserts(self) -> None:
+        """Merge the upserts into one load, and into the whole table once they rival it in size."""
+        last = self.last_commit()
+        if 4 * self._bytes(last.upserts) >= self._bytes(last.base):
+            self.compact()
+        else:
+            newest = first_per_key(self._scan(last.upserts), self.key, [F.desc(LOAD_NO)])
+            count, notes, written = self._write(newest, last.load_no + 1, last.notes)
+            self._commit(last, count, notes, last.base, written)
+
+    def _bytes(self, folders: Sequence[str]) -> int:
+        return sum(Folder(self.spark, f"{self.path}/{name}").extent()[1] for name in folders)
+
     def _commits(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_commits")
 

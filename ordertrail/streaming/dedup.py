@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordertrail.events.messages import has_credible_time, stream_parsed
 from ordertrail.folders import output_folder
 from ordertrail.operators.copies import thin_copies
-from ordertrail.streaming.runner import drain
+from ordertrail.streaming.runner import drain, sized_state
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,8 @@ def stream_dedup_bounded_lateness(
         .withWatermark("occurred_at", f"{lateness_hours} hours")
         .dropDuplicates(_EVENT)
     )
-    batches = drain(unique.writeStream.format("parquet").option("path", path), folder, "dedup")
+    with sized_state(spark):
+        batches = drain(unique.writeStream.format("parquet").option("path", path), folder, "dedup")
     states = [state for batch in batches for state in batch.stateOperators]
     late = sum(state.numRowsDroppedByWatermark for state in states)
     log.info("messages dropped as late: %d", late)

@@ -14,7 +14,7 @@ from ordertrail.schemas import TEXT, TIME, record
 from ordertrail.sources.deliveries import DELIVERY_ORDER, order_records, stream_deliveries
 from ordertrail.sources.exports import read_export
 from ordertrail.stores.table import Table
-from ordertrail.streaming.runner import drain, each_batch
+from ordertrail.streaming.runner import drain_batches
 
 log = logging.getLogger(__name__)
 
@@ -49,5 +49,5 @@ def stream_order_file_events(
             inserted = table.insert_absent_batch(steps.join(known, _EVENT, "left_anti"))
         log.info("new lifecycle events: %d", inserted.rows)
 
-    drain(each_batch(stream_deliveries(spark, data_dir, batch_size), append), folder, "file_events")
+    drain_batches(stream_deliveries(spark, data_dir, batch_size), append, folder, "file_events")
     return table.read()

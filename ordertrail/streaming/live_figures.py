@@ -28,7 +28,7 @@ from ordertrail.schemas import (
     record,
 )
 from ordertrail.stores.table import Table
-from ordertrail.streaming.runner import drain, each_batch, each_update
+from ordertrail.streaming.runner import drain_batches, drain_updates
 
 SPAN_DAYS = 7
 
@@ -75,7 +75,7 @@ def stream_hourly_event_counts(
             F.count_if(~F.col("is_event")).alias("message_count"),
         )
     )
-    drain(each_update(counts, table.upsert), folder, "hourly_event_counts")
+    drain_updates(counts, table.upsert, folder, "hourly_event_counts")
     return table.read().select("cell.*", "event_count", "message_count")
 
 
@@ -128,7 +128,7 @@ def stream_live_state_kpis(
         .where((F.col("event_type") == PLACED) & rules.first_broken(rules.serving_rules()).isNull())
         .select(*COUNTED_ORDER.names, *ARRIVAL_ORDER)
     )
-    drain(each_batch(placements, kpis.add), folder, "state_kpis")
+    drain_batches(placements, kpis.add, folder, "state_kpis")
     return kpis.totals.read().drop("valued_orders")
 
 
@@ -167,7 +167,7 @@ def stream_trending_categories(
         .groupBy("span_start", "category")
         .agg(F.count("*").alias("order_count"))
     )
-    drain(each_update(counts, rerank), folder, "trending_categories")
+    drain_updates(counts, rerank, folder, "trending_categories")
     return table.read()
 
 

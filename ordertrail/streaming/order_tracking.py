@@ -23,7 +23,7 @@ from ordertrail.schemas import (
     record,
 )
 from ordertrail.stores.table import Table
-from ordertrail.streaming.runner import drain, each_update
+from ordertrail.streaming.runner import drain_updates
 
 STEP_TIMES = {
     "placed_at": PLACED,
@@ -63,7 +63,7 @@ def stream_order_state(
         )
         .withColumn("stage", F.coalesce(*stages))
     )
-    drain(each_update(orders, table.upsert), folder, "order_state")
+    drain_updates(orders, table.upsert, folder, "order_state")
     return table.read()
 
 
@@ -133,7 +133,7 @@ def stream_overdue_shipments(
         )
         .withColumn("due_at", F.timestamp_add("HOUR", F.lit(allowed_hours), "approved_at"))
     )
-    drain(each_update(orders, watch.update), folder, "overdue_shipments")
+    drain_updates(orders, watch.update, folder, "overdue_shipments")
     return watch.current_alerts()
 
 

@@ -33,7 +33,7 @@ from ordertrail.sources.topic import open_topic
 from ordertrail.stores.event_store import EventStore
 from ordertrail.stores.table import Table
 from ordertrail.streaming.positions import unseen_messages
-from ordertrail.streaming.runner import drain, each_batch
+from ordertrail.streaming.runner import drain_batches
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ def stream_fact_events(
 
     candidates = judge_order_events(stream_parsed(spark, data_dir, batch_size))
     candidates = candidates.select(*EVENT_FACTS.schema.names, *ARRIVAL_ORDER, "reason")
-    drain(each_batch(candidates, insert), folder, "fact_events")
+    drain_batches(candidates, insert, folder, "fact_events")
     return facts.read()
 
 
@@ -84,7 +84,7 @@ def stream_into_event_store(
         .where(F.col("event_id").isNotNull())
         .select(RECEIVED_EVENT.names)
     )
-    drain(each_batch(messages, insert), folder, "event_store")
+    drain_batches(messages, insert, folder, "event_store")
     return rules.with_payload_fields(store.read()).select(STREAM_EVENT.names)
 
 
@@ -109,7 +109,7 @@ def stream_dead_letters(
             failed = dead.append(rules.failing(routed).hint("rebalance"))
         log.info("clean events: %d, dead letters: %d", passed.rows, failed.rows)
 
-    drain(each_batch(open_topic(spark, data_dir).stream(batch_size), route), folder, "dead_letters")
+    drain_batches(open_topic(spark, data_dir).stream(batch_size), route, folder, "dead_letters")
     return dead.read().select(*POSITION.names, "appended_at", "msg_key", "msg_value", "reason")
 
 
@@ -152,7 +152,7 @@ def stream_customer_enrichment(
             enriched.append(complete_from_customers(batch, on_file))
 
     messages = open_topic(spark, topic or data_dir).stream(batch_size)
-    drain(each_batch(messages, append), folder, "customer_enrichment")
+    drain_batches(messages, append, folder, "customer_enrichment")
     return enriched.read().select(
         *POSITION.names,
         "event_id",

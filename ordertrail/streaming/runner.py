@@ -1,11 +1,20 @@
 """Running a streaming query until nothing more is waiting."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from ordertrail.session import temporary_settings
+
+Write = Callable[[DataFrame], object]
+
+# A stream keeps the number that it had in its first run.
+STATE_PARTITIONS = "spark.ordertrail.statePartitions"
+
+_FEWEST_STATE_PARTITIONS = 8
 _POLL_SECONDS = 5
 
 
@@ -31,15 +40,30 @@ def drain(writer: DataStreamWriter, folder: str, name: str) -> list[StreamingQue
     return list(reports.values())
 
 
-def each_batch(rows: DataFrame, write: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """A writer that hands each batch of new rows to a function."""
+def drain_batches(rows: DataFrame, write: Write, folder: str, name: str) -> None:
+    """Drain a stream without state, handing each batch of new rows to a function."""
+    drain(_each_batch(rows, write), folder, name)
+
+
+def drain_updates(aggregates: DataFrame, write: Write, folder: str, name: str) -> None:
+    """Drain an aggregation, handing the groups that each batch touched to a function."""
+    with sized_state(aggregates.sparkSession):
+        drain(_each_batch(aggregates, write).outputMode("update"), folder, name)
+
 
+def sized_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give a new stream one state partition per core, unless `STATE_PARTITIONS` is set.
+
+    Spark would take the number of shuffle partitions, which is chosen generously because batch
+    jobs merge them. State partitions are never merged, and each is saved after every batch.
+    """
+    per_core = max(spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS)
+    partitions = spark.conf.get(STATE_PARTITIONS, str(per_core))
+    return temporary_settings(spark, {"spark.sql.shuffle.partitions": partitions})
+
+
+def _each_batch(rows: DataFrame, write: Write) -> DataStreamWriter:
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
         write(batch)
 
     return rows.writeStream.foreachBatch(write_batch)
-
-
-def each_update(aggregates: DataFrame, write: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """A writer that hands the current values of the groups each batch touched to a function."""
-    return each_batch(aggregates, write).outputMode("update")

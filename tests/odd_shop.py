@@ -230,6 +230,8 @@ _VALUES = [
     event_json("cut")[:-1],
     event_json("trailing") + " and more",
     event_json("twice") * 2,
+    '{"event_id": "inner part"}, "source": "stream"',
+    "{}, {}",
     ' { "payload" : 7, "event_\\u0069d" : "spaced" } ',
     "{'event_id': 'single quotes'}",
     *["{}", "[]", f"[{event_json('listed')}]", "null", "NaN", "12", '"text"', "", None],

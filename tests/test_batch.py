@@ -74,6 +74,11 @@ def test_a_load_stores_every_event_once(spark, odd_data, folder):
     assert len(mapping(events, "store_seq", "event_id")) == len(set(column(events, "event_id")))
 
 
+def test_an_order_without_an_id_is_not_loaded_twice(spark, make_data, folder):
+    data_dir = make_data(shop_orders=[order(None)])
+    assert [batch.load_event_store(spark, data_dir, folder).count() for _ in range(2)] == [4, 4]
+
+
 def test_a_newer_export_adds_its_new_events_and_changes_none(spark, make_data, folder):
     earlier = make_data(
         shop_orders=[order("o1", times=[day(0)], status="created")],

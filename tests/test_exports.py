@@ -26,6 +26,15 @@ def test_columns_are_found_by_name_among_others(spark, tmp_path):
     assert rows(products) == [{"product_id": "p1", "product_category_name": "toys"}]
 
 
+def test_an_export_may_have_a_longer_name_if_that_leaves_no_doubt(spark, tmp_path):
+    text = "product_id,product_category_name\np1,toys\n"
+    (tmp_path / "acme_products_may.csv").write_text(text)
+    assert read_export(spark, str(tmp_path), "shop_products").count() == 1
+    (tmp_path / "acme_products_june.csv").write_text(text)
+    with pytest.raises(FileNotFoundError, match="june"):
+        read_export(spark, str(tmp_path), "shop_products")
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "shop_products.csv").write_text("product_id\np1\n")
     with pytest.raises(ValueError, match="product_category_name"):

@@ -67,6 +67,16 @@ def test_the_newest_upsert_wins_before_and_after_folding(table, labelled, monkey
     assert len(table.last_commit().folders) == 2
 
 
+def test_a_few_upserts_do_not_make_a_large_table_be_rewritten(spark, table, labelled, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    base = table.append(spark.range(5_000).selectExpr("id", "md5(string(id)) AS label")).base
+    for label, ids in {"b": (1, 2), "c": (2, 3), "d": (3,)}.items():
+        table.upsert(labelled(label, *ids))
+    assert content(table.read().where("length(label) = 1")) == {1: "b", 2: "c", 3: "d"}
+    assert table.read().count() == 5_000
+    assert (table.last_commit().base, len(table.last_commit().upserts)) == (base, 2)
+
+
 def test_differing_rows_are_the_new_and_the_changed(table, labelled):
     table.append(labelled(None, 1, 2))
     offered = labelled(None, 1, 3).union(labelled("changed", 2))
