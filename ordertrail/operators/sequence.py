@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertrail.operators.frames import checkpoint
+from ordertrail.operators.frames import checkpoint, materialize
+
+SHORT_SEQUENCE_ROWS = 1_000
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -56,24 +58,66 @@ def in_sequence(
     ranges = checkpoint(
         rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
     )
-    whole_piece = Window.partitionBy(key, "_range")
+    carried = F.broadcast(_carried_over(ranges, key, order, previous, running))
+    pieces = _within_pieces(ranges, [key, "_range"], order, previous, running)
+    continued = {
+        "position": F.col("position") + F.zeroifnull("_rows_before"),
+        "is_last": F.col("is_last") & F.isnull("_next_range"),
+    }
+    for name in previous:
+        inherited = F.when(F.col("position") == 1, F.col(f"_{name}_last"))
+        continued[f"previous_{name}"] = inherited.otherwise(F.col(f"previous_{name}"))
+    for name in running:
+        continued[f"running_{name}"] = F.col(f"running_{name}") + F.zeroifnull(f"_{name}_before")
+        continued[f"total_{name}"] = F.coalesce(f"_{name}_total", f"total_{name}")
+    with_carried = pieces.join(carried, [key, "_range"], "left")
+    return with_carried.withColumns(continued).select(*rows.columns, *continued)
+
+
+def in_short_sequence(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    *,
+    previous: Sequence[str] = (),
+    running: Sequence[str] = (),
+    longest: int = SHORT_SEQUENCE_ROWS,
+) -> DataFrame:
+    """Like `in_sequence`, for rows that are cheap to read again and seldom form a long sequence.
+
+    Only sequences of more than `longest` rows are cut into ranges. The others need one shuffle.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    long_keys = materialize(hashed.groupBy("_hash").count().where(F.col("count") > longest))
+    if long_keys.isEmpty():
+        return _within_pieces(rows, [key], order, previous, running)
+    short, long = (hashed.join(long_keys, "_hash", how).drop("_hash") for how in ("anti", "semi"))
+    return _within_pieces(short, [key], order, previous, running).unionByName(
+        in_sequence(long, key, order, previous=previous, running=running)
+    )
+
+
+def _within_pieces(
+    rows: DataFrame,
+    piece_key: Sequence[str],
+    order: Sequence[str],
+    previous: Sequence[str],
+    running: Sequence[str],
+) -> DataFrame:
+    """The columns of `in_sequence`, as if each piece were a whole sequence."""
+    whole_piece = Window.partitionBy(*piece_key)
     piece = whole_piece.orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    number = F.row_number().over(piece)
     added = {
-        "position": number + F.zeroifnull("_rows_before"),
-        "is_last": F.lead("_range").over(piece).isNull() & F.isnull("_next_range"),
+        "position": F.row_number().over(piece).cast("long"),
+        "is_last": F.lead(piece_key[0]).over(piece).isNull(),
     }
     for name in previous:
-        inherited = F.when(number == 1, F.col(f"_{name}_last"))
-        added[f"previous_{name}"] = inherited.otherwise(F.lag(name).over(piece))
+        added[f"previous_{name}"] = F.lag(name).over(piece)
     for name in running:
-        added[f"running_{name}"] = F.sum(name).over(so_far) + F.zeroifnull(f"_{name}_before")
-        added[f"total_{name}"] = F.coalesce(f"_{name}_total", F.sum(name).over(whole_piece))
-
-    carried = F.broadcast(_carried_over(ranges, key, order, previous, running))
-    pieces = ranges.join(carried, [key, "_range"], "left")
-    return pieces.withColumns(added).select(*rows.columns, *added)
+        added[f"running_{name}"] = F.sum(name).over(so_far)
+        added[f"total_{name}"] = F.sum(name).over(whole_piece)
+    return rows.withColumns(added)
 
 
 def _carried_over(

@@ -7,7 +7,7 @@ from ordertrail.defaults import AS_OF
 from ordertrail.functions.text import non_empty
 from ordertrail.functions.times import instant, seconds_between
 from ordertrail.operators.ranking import top_per_large_group
-from ordertrail.operators.sequence import in_sequence
+from ordertrail.operators.sequence import in_short_sequence
 from ordertrail.schemas import ENVELOPE, INT
 from ordertrail.stores.event_store import EventFilter, read_stored_events
 
@@ -19,7 +19,7 @@ def order_timelines(spark: SparkSession, data_dir: str, order_id: str | None = N
         .select("store_seq", "payload.order_id", "event_type", "source", "occurred_at")
         .where(non_empty("order_id") & F.col("occurred_at").isNotNull())
     )
-    timelines = in_sequence(
+    timelines = in_short_sequence(
         events, "order_id", ["occurred_at", "store_seq"], previous=["event_type", "occurred_at"]
     )
     return timelines.select(

@@ -1,6 +1,7 @@
 """Parquet inputs that come in too few pieces."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordertrail.folders import Folder
 
@@ -11,13 +12,15 @@ MIN_TASK_BYTES = 2**20
 
 
 def spread(rows: DataFrame, path: str) -> DataFrame:
-    """Share out the rows read from `path` if its few files would leave most cores idle.
+    """Share out the rows read or streamed from `path` if most cores would get none of them.
 
     Spark cannot split a row group, so a shuffle pays before costly work such as parsing. An input
-    with enough files or bytes for all cores is returned as it is.
+    with enough files, bytes or row groups for all cores is returned as it is.
     """
     spark = rows.sparkSession
     files, size = Folder(spark, path).extent()
-    pieces = max(files, size // _ROW_GROUP_BYTES, 1)
     tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 2 * pieces else rows
+    if tasks <= 2 * max(files, size // _ROW_GROUP_BYTES):
+        return rows
+    busy_tasks = spark.read.schema(rows.schema).parquet(path).select(F.spark_partition_id())
+    return rows if tasks <= 2 * busy_tasks.distinct().count() else rows.repartition(tasks)

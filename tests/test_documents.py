@@ -36,7 +36,8 @@ def test_one_connection_per_task_takes_all_chunks_and_is_closed(spark, tmp_path)
     assert [json.loads(path.read_text()) for path in tmp_path.iterdir()] == [[10, 10, 5]] * 2
 
 
-def test_a_second_bulk_load_is_refused_whole(spark, odd_data, folder):
+def test_a_second_bulk_load_is_refused_whole(spark, odd_data, tmp_path):
+    folder = str(tmp_path / "trial store")
     first = documents.write_documents_in_chunks(spark, odd_data, folder, chunk_size=2).first()
     second = documents.write_documents_in_chunks(spark, odd_data, folder, chunk_size=2).first()
     assert first.largest_chunk == 2

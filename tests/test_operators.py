@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations, pairwise
 
 import pytest
@@ -14,7 +15,7 @@ from ordertrail.operators.lookups import narrowed_to, unmatched
 from ordertrail.operators.pairs import Baskets
 from ordertrail.operators.percentiles import exact_percentiles
 from ordertrail.operators.ranking import first_per_key, top_per_large_group
-from ordertrail.operators.sequence import in_sequence, number_rows, repeat_rows
+from ordertrail.operators.sequence import in_sequence, in_short_sequence, number_rows, repeat_rows
 from ordertrail.session import temporary_settings
 from tests.comparison import assert_same_rows, column, mapping, rows
 
@@ -59,7 +60,12 @@ def test_lanes_are_numbered_apart(frame):
     assert mapping(numbered, "turn", "position") == {turn: turn // 3 for turn in range(2000)}
 
 
-def test_sequences_continue_across_ranges(frame, by_key):
+@pytest.mark.parametrize(
+    "place",
+    [in_sequence, *[partial(in_short_sequence, longest=longest) for longest in (4, 2_000)]],
+    ids=["all in ranges", "some in ranges", "none in ranges"],
+)
+def test_sequences_continue_across_ranges(frame, by_key, place):
     expected = [
         row
         | {
@@ -72,12 +78,13 @@ def test_sequences_continue_across_ranges(frame, by_key):
         for group in by_key.values()
         for index, row in enumerate(group)
     ]
-    placed = in_sequence(frame, "key", ["turn"], previous=["note"], running=["amount"])
+    placed = place(frame, "key", ["turn"], previous=["note"], running=["amount"])
     assert_same_rows(rows(placed), expected)
 
 
-def test_a_long_sequence_is_shared_between_tasks(frame):
-    placed = in_sequence(frame, "key", ["turn"]).withColumn("task", F.spark_partition_id())
+@pytest.mark.parametrize("place", [in_sequence, in_short_sequence])
+def test_a_long_sequence_is_shared_between_tasks(frame, place):
+    placed = place(frame, "key", ["turn"]).withColumn("task", F.spark_partition_id())
     assert len({row["task"] for row in rows(placed) if row["key"] == "hot"}) >= 3
 
 
