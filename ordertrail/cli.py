@@ -14,6 +14,15 @@ from pyspark.sql import DataFrame
 from ordertrail.catalog import GROUPS, JOBS, Job
 from ordertrail.session import build_session
 
+# The parameters that many jobs share. A job's docstring explains its own.
+_HINTS = {
+    "data_dir": "the folder that holds the job's inputs",
+    "out_dir": "the folder for the job's tables; without it nothing is kept",
+    "topic": "a folder or kafka://servers/name",
+    "batch_size": "files, or Kafka messages, per batch; without it a batch takes all that waits",
+    "as_of": "the UTC time that stands for the present, or 'now'",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then save or show its result."""
@@ -47,12 +56,14 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     _session, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
+        hint = _HINTS.get(parameter.name, "")
         if parameter.default is parameter.empty:
-            command.add_argument(parameter.name, type=kind)
-        else:
-            flag = f"--{parameter.name.replace('_', '-')}"
-            hint = None if parameter.default is None else "default: %(default)s"
-            command.add_argument(flag, type=kind, default=parameter.default, help=hint)
+            command.add_argument(parameter.name, type=kind, help=hint)
+            continue
+        if parameter.default is not None:
+            hint += " (default: %(default)s)"
+        flag = f"--{parameter.name.replace('_', '-')}"
+        command.add_argument(flag, type=kind, default=parameter.default, help=hint)
     command.add_argument("--save-to", metavar="FOLDER", help="write the result there as Parquet")
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
 
