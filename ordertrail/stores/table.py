@@ -6,7 +6,7 @@ changed nor removed, so readers are not disturbed. A table takes one writer at a
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -74,9 +74,14 @@ class Table:
 
     def last_commit(self) -> Commit:
         """The newest commit; its `load_no` is 0 if nothing was ever loaded."""
+        return next(self.history(), Commit())
+
+    def history(self) -> Iterator[Commit]:
+        """The commits, newest first. Each is read only when it is asked for."""
         commits = self._commits()
-        name = commits.last_name("[0-9]*.json")
-        return Commit(**json.loads(commits.read_text(name))) if name else Commit()
+        newest = commits.last_name("[0-9]*.json") or _commit_name(0)
+        for load_no in range(int(newest.removesuffix(".json")), 0, -1):
+            yield Commit(**json.loads(commits.read_text(_commit_name(load_no))))
 
     def exists(self) -> bool:
         """Whether a load, even an empty one, has been committed."""
@@ -224,7 +229,7 @@ class Table:
             }
             commits.publish_text(_DEFINITION, json.dumps(definition))
         commit = Commit(last.load_no + 1, rows, notes, base, upserts)
-        commits.publish_text(f"{commit.load_no:010d}.json", json.dumps(asdict(commit)))
+        commits.publish_text(_commit_name(commit.load_no), json.dumps(asdict(commit)))
         return commit
 
 
@@ -235,5 +240,9 @@ def save_as_table(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def _commit_name(load_no: int) -> str:
+    return f"{load_no:010d}.json"
+
+
 def _folder_prefix(load_no: int) -> str:
     return f"load={load_no:010d}"

@@ -10,8 +10,7 @@ from ordertrail.folders import output_folder
 from ordertrail.schemas import FLAG, MESSAGE, POSITION, STREAM_EVENT, record
 from ordertrail.sources.exports import ORDER_EXPORTS, Exports
 from ordertrail.sources.topic import Topic, open_topic
-from ordertrail.stores.table import Table
-from ordertrail.streaming.positions import unseen_messages
+from ordertrail.streaming.positions import MessageTable, unseen_messages
 from ordertrail.streaming.producer import publish
 from ordertrail.streaming.runner import drain
 
@@ -30,7 +29,7 @@ class Consumer:
     def __init__(self, spark: SparkSession, folder: str, topic: Topic):
         self.folder = folder
         self.topic = topic
-        self.store = Table(
+        self.store = MessageTable(
             spark, f"{folder}/stream_store", RECEIVED_MESSAGE, partition_by=["is_readable"]
         )
         self.inserted = 0

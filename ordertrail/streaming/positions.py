@@ -1,26 +1,47 @@
-"""Recognising messages that a table already holds, by their position in the topic."""
+"""Tables that take each message once, recognising it by its position in the topic.
+
+A redelivered message keeps its append time, and every load notes the latest such time so far. So a
+batch is looked up only in the last few loads, and no state has to remember every position.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.operators.frames import stack
-from ordertrail.schemas import LONG
 from ordertrail.sources.topic import POSITION_KEY, once_per_position
-from ordertrail.stores.table import Table
+from ordertrail.stores.table import Commit, Table
+
+_LATEST = "latest_arrival"
+
 
+class MessageTable(Table):
+    """A table whose rows have a position and `appended_at`, and which is only appended to."""
 
-def unseen_messages(deliveries: DataFrame, *tables: Table) -> DataFrame:
-    """Each delivered message once, unless its position is in one of the tables.
+    def append(self, rows: DataFrame, **notes: object) -> Commit:
+        so_far = F.lit(self.last_commit().notes.get(_LATEST))
+        latest = F.greatest(F.max(F.unix_micros("appended_at")), so_far)
+        return super().append(rows, **notes, **{_LATEST: latest})
 
-    A redelivered message keeps its append time. So only the files that overlap the batch in
-    `appended_at` are searched, and no state has to remember every position ever seen.
-    """
+    def positions_between(self, first_micros: int, last_micros: int) -> DataFrame:
+        """The positions of the messages that reached the topic in a span of time."""
+        older_loads = (
+            commit.load_no
+            for commit in self.history()
+            if commit.notes[_LATEST] is None or commit.notes[_LATEST] < first_micros
+        )
+        first, last = (F.timestamp_micros(F.lit(end)) for end in (first_micros, last_micros))
+        recent = self.read_loads(after=next(older_loads, 0))
+        return recent.where(F.col("appended_at").between(first, last)).select(POSITION_KEY)
+
+
+def unseen_messages(deliveries: DataFrame, *tables: MessageTable) -> DataFrame:
+    """Each delivered message once, unless its position is in one of the tables."""
     messages = once_per_position(deliveries)
     if all(table.is_empty() for table in tables):
         return messages
     micros = F.unix_micros("appended_at")
-    span = deliveries.agg(F.min(micros), F.max(micros)).first()
-    first, last = (F.timestamp_micros(F.lit(end).cast(LONG)) for end in span)
-    overlaps = F.col("appended_at").between(first, last)
-    seen = stack(table.read().where(overlaps).select(POSITION_KEY) for table in tables)
+    first, last = deliveries.agg(F.min(micros), F.max(micros)).first()
+    if first is None:
+        return messages
+    seen = stack(table.positions_between(first, last) for table in tables)
     return messages.join(seen, POSITION_KEY, "left_anti")

@@ -31,8 +31,7 @@ from ordertrail.schemas import (
 from ordertrail.sources.exports import read_export
 from ordertrail.sources.topic import open_topic
 from ordertrail.stores.event_store import EventStore
-from ordertrail.stores.table import Table
-from ordertrail.streaming.positions import unseen_messages
+from ordertrail.streaming.positions import MessageTable, unseen_messages
 from ordertrail.streaming.runner import drain_batches
 
 log = logging.getLogger(__name__)
@@ -96,8 +95,8 @@ def stream_dead_letters(
     Returns the dead letters. An event lies in the future if it is dated after its own arrival.
     """
     folder = output_folder(spark, out_dir)
-    clean = Table(spark, f"{folder}/clean_events", RECEIVED_EVENT)
-    dead = Table(spark, f"{folder}/dead_letters", record(MESSAGE, reason=TEXT))
+    clean = MessageTable(spark, f"{folder}/clean_events", RECEIVED_EVENT)
+    dead = MessageTable(spark, f"{folder}/dead_letters", record(MESSAGE, reason=TEXT))
 
     def route(deliveries: DataFrame) -> None:
         messages = parse_messages(unseen_messages(deliveries, clean, dead))
@@ -141,7 +140,7 @@ def stream_customer_enrichment(
     """
     folder = output_folder(spark, out_dir)
     schema = record(RECEIVED_EVENT, customer_known=FLAG, state_conflict=FLAG)
-    enriched = Table(spark, f"{folder}/enriched_events", schema)
+    enriched = MessageTable(spark, f"{folder}/enriched_events", schema)
     customers = read_export(spark, data_dir, "shop_customers")
 
     # Joined per batch, where Spark can split the partition of a hot customer.

@@ -1,12 +1,13 @@
 """Streams over several batches and runs, with redeliveries, late messages and crashes."""
 
 import os
+from datetime import UTC
 from pathlib import Path
 
 import pytest
 
 from ordertrail.definitions import sql_definition
-from ordertrail.plans.maintenance import read_table
+from ordertrail.plans.maintenance import compact_table, read_table
 from ordertrail.plans.serving import sync_fact_events
 from ordertrail.schemas import APPROVED, MESSAGE, SHIPPED
 from ordertrail.sources.topic import open_topic
@@ -88,6 +89,21 @@ def test_the_consumer_resumes_and_keeps_what_it_cannot_read(spark, feed, folder)
     assert rows(start().unreadable()) == [message(1, '{"event_id": "m')]
 
 
+def test_a_batch_is_looked_up_only_in_the_loads_that_can_hold_it(spark, feed, folder):
+    for offset, appended in enumerate([1, 3, 2]):
+        feed.add(message(offset, "{}", day(appended)))
+    reader = consumer.Consumer(spark, folder, open_topic(spark, feed.folder))
+    reader.consume(batch_size=1)
+    span = [int(day(number).replace(tzinfo=UTC).timestamp()) * 10**6 for number in (2, 3)]
+    recent = reader.store.positions_between(*span)
+    assert (column(recent, "msg_offset"), len(recent.inputFiles())) == ([1, 2], 2)
+
+    compact_table(spark, reader.store.path)
+    feed.add()
+    feed.add(message(1, "{}", day(3)), message(3, "{}", day(3)))
+    assert reader.consume(batch_size=1) == 1
+
+
 def test_each_message_is_either_clean_or_a_dead_letter(spark, feed, folder):
     feed.add(message(0, event_json("m1")), message(1, event_json("m2", order_value=-1)))
     feed.run(routing.stream_dead_letters, spark)
