@@ -3,7 +3,6 @@ SELECT
     event_type, occurred_at, order_id, customer_id, customer_state, customer_city, order_status,
     order_value, freight_value, item_count, product_category
 FROM {{order_steps}}
-JOIN shop_orders USING (order_id)
 LEFT JOIN shop_customers USING (customer_id)
 LEFT JOIN {{order_totals}} USING (order_id)
 LEFT JOIN (

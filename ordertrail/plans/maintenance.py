@@ -63,6 +63,7 @@ def compact_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rewrite a table that a stream has filled in many small loads; return it.
 
     The folders that this leaves unused are logged, to be removed when no reader needs them.
+    For the event store use `compact_event_store`, which also restores its sorted layout.
     """
     table = Table.open(spark, table_dir)
     log.info("rows rewritten: %d, unused: %s", table.compact().rows, table.unused_folders())

@@ -9,8 +9,7 @@ durations AS (
     FROM stages
     JOIN {{order_steps}} AS began ON began.step_no = first_step
     JOIN {{order_steps}} AS ended ON ended.step_no = last_step AND ended.order_id = began.order_id
-    JOIN shop_orders ON shop_orders.order_id = began.order_id
-    LEFT JOIN shop_customers USING (customer_id)
+    LEFT JOIN shop_customers ON shop_customers.customer_id = began.customer_id
     WHERE ended.occurred_at BETWEEN began.occurred_at AND TIMESTAMP '2025-03-01'
     GROUP BY customer_state, stage
 )

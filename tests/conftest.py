@@ -1,9 +1,7 @@
 """The session and the data folders that all tests share."""
 
-import inspect
 import logging
 import os
-from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,24 +10,7 @@ from ordertrail.session import build_session
 from tests import odd_shop
 from tests.shop import write_tables
 
-_CASES_AT_ONCE = 6
-_OUTCOME = pytest.StashKey[Future]()
-
-
-@pytest.hookimpl(tryfirst=True)
-def pytest_pyfunc_call(pyfuncitem):
-    """Run the cases of a test marked `concurrent` together: one small job leaves cores idle."""
-    if not pyfuncitem.get_closest_marker("concurrent"):
-        return None
-    if _OUTCOME not in pyfuncitem.stash:
-        test = pyfuncitem.function
-        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
-        with ThreadPoolExecutor(_CASES_AT_ONCE) as pool:
-            for case in pyfuncitem.session.items:
-                if case.function is test:
-                    case.stash[_OUTCOME] = pool.submit(test, **shared | case.callspec.params)
-    pyfuncitem.stash[_OUTCOME].result()
-    return True
+pytest_plugins = ["tests.concurrency"]
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,8 @@ from ordertrail.plans.maintenance import read_table
 from ordertrail.reports import estimates
 from tests.comparison import rows, sql_rows
 
+pytestmark = pytest.mark.concurrent
+
 BUYERS = """
 SELECT customer_state, date_trunc('month', order_purchase_timestamp)::DATE AS month, customer_id
 FROM shop_orders
@@ -38,7 +40,6 @@ UNITS = "SELECT product_id, count(*) AS n FROM order_items WHERE product_id NOTN
 every_data_set = pytest.mark.parametrize("data_set", ["large", "odd", "empty"])
 
 
-@pytest.mark.concurrent
 @every_data_set
 def test_customer_counts_are_within_five_percent(spark, data_sets, data_set):
     counts = sql_rows(data_sets[data_set], CUSTOMER_COUNTS)
@@ -58,7 +59,6 @@ def test_saved_sketches_answer_for_any_set_of_cells(spark, data, folder):
     assert estimate == pytest.approx(len(sql_rows(data, query)), rel=0.05)
 
 
-@pytest.mark.concurrent
 @every_data_set
 def test_percentiles_are_within_half_a_percent_of_their_rank(spark, data_sets, data_set):
     data_dir = data_sets[data_set]
@@ -73,7 +73,6 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, data_sets, d
         assert bisect_right(amounts, value) >= rank - slack
 
 
-@pytest.mark.concurrent
 @every_data_set
 def test_best_sellers_are_within_one_in_ten_thousand(spark, data_sets, data_set):
     units = {row["product_id"]: row["n"] for row in sql_rows(data_sets[data_set], UNITS)}

@@ -17,6 +17,8 @@ from tests import odd_shop
 from tests.comparison import assert_same_rows, mapping, rows, sql_rows
 from tests.shop import customer, day, order, review
 
+pytestmark = pytest.mark.concurrent
+
 OUTCOMES = """
 SELECT
     order_id,
@@ -71,7 +73,6 @@ def held_out(data_dir, outcome):
     return sql_rows(data_dir, f"SELECT order_id, {outcome} FROM ({OUTCOMES}) WHERE is_held_out")
 
 
-@pytest.mark.concurrent
 @every_data_set
 def test_delivery_times_beat_the_median(spark, data_sets, data_set):
     data_dir = data_sets[data_set]
@@ -86,7 +87,6 @@ def test_delivery_times_beat_the_median(spark, data_sets, data_set):
         assert error <= 0.85 * mean(abs(usual - row["actual_days"]) for row in known)
 
 
-@pytest.mark.concurrent
 @every_data_set
 def test_badly_reviewed_orders_rank_above_the_others(spark, data_sets, data_set):
     result = rows(predict_low_review(spark, data_sets[data_set]))
@@ -100,7 +100,6 @@ def test_badly_reviewed_orders_rank_above_the_others(spark, data_sets, data_set)
         assert np.greater.outer(low, fine).mean() >= 0.75
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("job", "prediction", "change"),
     [
@@ -137,7 +136,6 @@ def best_cost(points, tries=10):
     return min(costs)
 
 
-@pytest.mark.concurrent
 @every_data_set
 def test_segments_are_compact_and_can_be_assigned_again(spark, data_sets, folder, data_set):
     model_dir = f"{folder}/{data_set}"
@@ -156,7 +154,6 @@ def test_segments_are_compact_and_can_be_assigned_again(spark, data_sets, folder
         assert distances[range(len(labels)), labels.astype(int)].sum() <= 1.1 * best_cost(points)
 
 
-@pytest.mark.concurrent
 @every_data_set
 def test_the_forecast_is_within_thirty_percent(spark, data_sets, data_set):
     result = rows(forecast_weekly_orders(spark, data_sets[data_set]))
@@ -180,7 +177,6 @@ def test_a_sale_week_does_not_tilt_the_trend():
     assert fit_trend(totals) == (500, 4)
 
 
-@pytest.mark.concurrent
 @every_data_set
 def test_suggestions_are_new_to_the_customer_and_beat_popularity(spark, data_sets, data_set):
     past, later = defaultdict(set), defaultdict(set)

@@ -35,11 +35,6 @@ class Feed:
         return job(spark, self.folder, f"{self.folder}/out", batch_size=1)
 
 
-@pytest.fixture
-def feed(tmp_path):
-    return Feed(tmp_path)
-
-
 @pytest.fixture(scope="module")
 def arrivals(data):
     in_order = "SELECT * FROM order_messages ORDER BY appended_at, msg_partition, msg_offset"
@@ -76,7 +71,10 @@ def test_batches_redeliveries_and_a_crash_change_nothing(spark, data, arrivals,
     assert_matches_sql(feed.run(job, spark), feed.folder, definition)
 
 
-def test_the_consumer_resumes_and_keeps_what_it_cannot_read(spark, feed, folder):
+@pytest.mark.concurrent
+def test_the_consumer_resumes_and_keeps_what_it_cannot_read(spark, tmp_path, folder):
+    feed = Feed(tmp_path)
+
     def start():
         return consumer.Consumer(spark, folder, open_topic(spark, feed.folder))
 
@@ -89,7 +87,9 @@ def test_the_consumer_resumes_and_keeps_what_it_cannot_read(spark, feed, folder)
     assert rows(start().unreadable()) == [message(1, '{"event_id": "m')]
 
 
-def test_a_batch_is_looked_up_only_in_the_loads_that_can_hold_it(spark, feed, folder):
+@pytest.mark.concurrent
+def test_a_batch_is_looked_up_only_in_the_loads_that_can_hold_it(spark, tmp_path, folder):
+    feed = Feed(tmp_path)
     for offset, appended in enumerate([1, 3, 2]):
         feed.add(message(offset, "{}", day(appended)))
     reader = consumer.Consumer(spark, folder, open_topic(spark, feed.folder))
@@ -104,7 +104,9 @@ def test_a_batch_is_looked_up_only_in_the_loads_that_can_hold_it(spark, feed, fo
     assert reader.consume(batch_size=1) == 1
 
 
-def test_each_message_is_either_clean_or_a_dead_letter(spark, feed, folder):
+@pytest.mark.concurrent
+def test_each_message_is_either_clean_or_a_dead_letter(spark, tmp_path, folder):
+    feed = Feed(tmp_path)
     feed.add(message(0, event_json("m1")), message(1, event_json("m2", order_value=-1)))
     feed.run(routing.stream_dead_letters, spark)
     # As if the job had stopped between writing the two tables.
@@ -116,7 +118,9 @@ def test_each_message_is_either_clean_or_a_dead_letter(spark, feed, folder):
     assert column(read_table(spark, f"{folder}/clean_events"), "msg_offset") == [0]
 
 
-def test_bounded_deduplication_drops_only_repeats_and_late_events(spark, feed, job_log):
+def test_bounded_deduplication_drops_only_repeats_and_late_events(spark, tmp_path, job_log):
+    feed = Feed(tmp_path)
+
     def sent(offset, event_id, occurred):
         return message(offset, event_json(event_id, occurred_at=day(occurred)))
 
@@ -128,7 +132,10 @@ def test_bounded_deduplication_drops_only_repeats_and_late_events(spark, feed, j
     assert job_log.messages[-1] == "messages dropped as late: 1"
 
 
-def test_alerts_rise_with_the_clock_and_follow_late_news(spark, feed):
+@pytest.mark.concurrent
+def test_alerts_rise_with_the_clock_and_follow_late_news(spark, tmp_path):
+    feed = Feed(tmp_path)
+
     def alerts():
         found = feed.run(order_tracking.stream_overdue_shipments, spark)
         return mapping(found, "order_id", "alert_state")
@@ -146,7 +153,9 @@ def test_alerts_rise_with_the_clock_and_follow_late_news(spark, feed):
     assert alerts() == {"silent": "open", "slow": "shipped_late"}
 
 
-def test_the_monitor_records_each_batch_once_with_its_lag(spark, feed, folder):
+@pytest.mark.concurrent
+def test_the_monitor_records_each_batch_once_with_its_lag(spark, tmp_path, folder):
+    feed = Feed(tmp_path)
     feed.add(message(0, event_json("m1")), message(1, None))
     feed.add(message(1, None), message(2, event_json("m2")), message(7, "{}", partition=1))
     feed.run(monitor.stream_progress_monitor, spark)
@@ -164,7 +173,9 @@ def test_the_monitor_records_each_batch_once_with_its_lag(spark, feed, folder):
     assert all(row["rows_per_second"] > 0 for row in progress if row["rows_read"])
 
 
-def test_streamed_events_reach_the_facts_beside_batch_events(spark, make_data, feed, folder):
+@pytest.mark.concurrent
+def test_streamed_events_reach_the_facts_beside_batch_events(spark, make_data, tmp_path, folder):
+    feed = Feed(tmp_path)
     loaded = read_stored_events(spark, make_data(stored_events=stored(event("e1"))))
     EventStore(spark, folder).append(loaded)
     feed.add(message(0, event_json("m1")))

@@ -3,6 +3,7 @@
 import json
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordertrail.events.messages import order_messages, parse_messages
@@ -36,6 +37,7 @@ def test_messages_written_by_many_tasks_are_in_time_order(spark, small_data):
     assert_keyed_and_in_time_order(messages)
 
 
+@pytest.mark.concurrent
 def test_messages_name_every_field_and_a_later_run_continues_the_offsets(spark, odd_data, folder):
     publish_order_messages(spark, odd_data, folder)
     messages = rows(publish_order_messages(spark, odd_data, folder))
@@ -48,6 +50,7 @@ def test_messages_name_every_field_and_a_later_run_continues_the_offsets(spark,
         assert list(value["payload"]) == MESSAGE_PAYLOAD.names
 
 
+@pytest.mark.concurrent
 def test_kafka_records_carry_the_same_messages(spark, odd_data):
     records = to_kafka_records(order_messages(Exports(spark, odd_data)), partitions=3)
     assert records.dtypes == [("key", "binary"), ("value", "binary"), ("partition", "int")]
@@ -67,6 +70,7 @@ def test_a_kafka_address_gives_the_source_options(spark):
     }
 
 
+@pytest.mark.concurrent
 def test_republishing_closes_the_gaps_in_the_topic_and_opens_no_others(spark, odd_data, folder):
     def findings():
         return column(reconcile_batch_and_stream(spark, odd_data, topic=folder), "finding")
