@@ -8,9 +8,10 @@ import pytest
 
 from ordertrail.session import build_session
 from tests import odd_shop
+from tests.concurrency import pytest_pyfunc_call, run_concurrent_tests
 from tests.shop import write_tables
 
-pytest_plugins = ["tests.concurrency"]
+__all__ = ["pytest_pyfunc_call", "run_concurrent_tests"]
 
 
 @pytest.fixture(scope="session")

@@ -138,11 +138,10 @@ def best_cost(points, tries=10):
 
 @every_data_set
 def test_segments_are_compact_and_can_be_assigned_again(spark, data_sets, folder, data_set):
-    model_dir = f"{folder}/{data_set}"
-    segmented = customer_segments(spark, data_sets[data_set], model_dir)
+    segmented = customer_segments(spark, data_sets[data_set], folder)
     result = rows(segmented)
     assert_same_rows(result, sql_rows(data_sets[data_set], CUSTOMER_FIGURES))
-    saved = Segmentation.load(spark, model_dir)
+    saved = Segmentation.load(spark, folder)
     assert_same_rows(rows(saved.assign(segmented.drop("segment_no"))), result)
     if data_set == "large":
         recency, orders, spend, labels = np.array([list(row.values())[1:] for row in result]).T

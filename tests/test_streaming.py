@@ -13,6 +13,7 @@ from ordertrail.schemas import APPROVED, MESSAGE, SHIPPED
 from ordertrail.sources.topic import open_topic
 from ordertrail.stores.event_store import EventStore, read_stored_events
 from ordertrail.streaming import consumer, dedup, live_figures, monitor, order_tracking, routing
+from ordertrail.streaming.runner import STATE_PARTITIONS
 from tests.comparison import assert_matches_sql, column, mapping, rows, sql_rows
 from tests.restarts import forget_last_batch
 from tests.shop import day, event, event_json, message, stored, write_rows
@@ -58,7 +59,7 @@ def arrivals(data):
     ],
 )
 def test_batches_redeliveries_and_a_crash_change_nothing(spark, data, arrivals, tmp_path, job):
-    feed = Feed(tmp_path / job.__name__)
+    feed = Feed(tmp_path)
     third = len(arrivals) // 3
     feed.add(*arrivals[:third])
     feed.add(*arrivals[third - 50 : 2 * third])
@@ -182,3 +183,13 @@ def test_streamed_events_reach_the_facts_beside_batch_events(spark, make_data, t
     feed.run(routing.stream_into_event_store, spark)
     facts = sync_fact_events(spark, folder, folder)
     assert mapping(facts, "event_id", "source") == {"e1": "batch", "m1": "stream"}
+
+
+@pytest.mark.concurrent
+def test_state_is_partitioned_by_its_own_setting(spark, odd_data, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    session.conf.set(STATE_PARTITIONS, "2")
+    order_tracking.stream_order_state(session, odd_data, folder)
+    assert len(list(Path(folder).glob("_progress/order_state/state/0/[0-9]*"))) == 2
+    assert session.conf.get("spark.sql.shuffle.partitions") == "500"
