@@ -1,6 +1,6 @@
 """Small ways of combining, counting and pinning DataFrames."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -66,7 +66,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows now and keep them as Parquet in the shared folder.
 
     Unlike after `checkpoint`, later steps read only the columns they need, and the planner knows
@@ -75,7 +75,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     with parquet_settings(spark):
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -6,19 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.events.rules import failing, passing
 from ordertrail.folders import output_folder
 from ordertrail.functions.csv_text import read_field
 from ordertrail.functions.text import has_form
-from ordertrail.operators.frames import rows_of, stack
+from ordertrail.operators.frames import materialize, rows_of
 from ordertrail.schemas import EXPORTS, INT, LONG, TEXT, TIME, record
-from ordertrail.session import at_once
+from ordertrail.session import side_by_side
 from ordertrail.sources import deliveries
 from ordertrail.sources.deliveries import raw_records, read_deliveries, typed_records
 from ordertrail.stores.table import Table
 
 log = logging.getLogger(__name__)
 
+_QUARANTINE = "quarantine"
+
 _RECORD_KEY = record(file_name=TEXT, record_no=INT)
 
 _LEDGER = record(
@@ -50,23 +51,31 @@ class LandingZone:
         The ledger is written last. After a stop, each table skips the files it already has.
         """
         new_files = self.ledger.absent(files)
-        writes = [partial(self._land_good, new_files, name) for name in self.tables]
-        at_once(self.spark, *writes, partial(self._land_bad, new_files))
-        return self.ledger.append(self._tally(new_files)).rows
-
-    def _land_good(self, files: DataFrame, name: str) -> None:
-        _add_new_files(self.tables[name], passing(typed_records(files, name)))
-
-    def _land_bad(self, files: DataFrame) -> None:
-        judged = raw_records(files).withColumn("reason", deliveries.record_fault())
-        _add_new_files(self.quarantine, failing(judged).hint("rebalance"))
-
-    def _tally(self, files: DataFrame) -> DataFrame:
-        """The ledger rows of the files, counted from what was written."""
-        good = [table.read().select("file_name") for table in self.tables.values()]
+        is_good = F.col("reason").isNull()
+        routing = {
+            "destination": F.when(is_good, F.col("table_name")).otherwise(_QUARANTINE),
+            "record_text": F.when(~is_good, F.col("record_text")),
+        }
+        # The files are parsed once, and each table then reads only its own records.
+        judged = raw_records(new_files).withColumn("reason", deliveries.record_fault())
+        records = materialize(judged.withColumns(routing), partition_by=["destination"])
+        side_by_side(self.spark, partial(self._add, records), [*self.tables, _QUARANTINE])
+        return self.ledger.append(self._tally(new_files, records)).rows
+
+    def _add(self, records: DataFrame, destination: str) -> None:
+        own = records.where(F.col("destination") == destination)
+        if destination == _QUARANTINE:
+            table, rows = self.quarantine, own.hint("rebalance")
+        else:
+            table, rows = self.tables[destination], deliveries.with_values(own, destination)
+        landed = table.read().select("file_name").distinct()
+        table.append(rows.join(landed, "file_name", "left_anti"))
+
+    @staticmethod
+    def _tally(files: DataFrame, records: DataFrame) -> DataFrame:
+        """The ledger rows of the files."""
         counts = (
-            stack([*good, self.quarantine.read().select("file_name", "reason")])
-            .groupBy("file_name")
+            records.groupBy("file_name")
             .agg(F.count("*").alias("record_count"), F.count("reason").alias("bad_records"))
             .withColumn("good_records", F.col("record_count") - F.col("bad_records"))
         )
@@ -148,8 +157,3 @@ def infer_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna(0)
         .withColumn("inferred_type", inferred)
     )
-
-
-def _add_new_files(table: Table, records: DataFrame) -> None:
-    landed = table.read().select("file_name").distinct()
-    table.append(records.join(landed, "file_name", "left_anti"))

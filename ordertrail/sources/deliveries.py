@@ -54,16 +54,21 @@ def raw_records(files: DataFrame) -> DataFrame:
 
 
 def typed_records(files: DataFrame, table: str) -> DataFrame:
-    """The raw records delivered for `table`, with its typed columns and a `reason` if malformed.
+    """The records delivered for `table`, with its typed columns and a `reason` if malformed."""
+    records = raw_records(files.where(F.col("table_name") == table))
+    return with_values(records, table).withColumn("reason", _fault(table))
+
+
+def with_values(records: DataFrame, table: str) -> DataFrame:
+    """Add the columns of `table` to raw records.
 
     An unreadable value is null. A record with the wrong number of fields has only nulls.
     """
-    records = raw_records(files.where(F.col("table_name") == table))
     values = [
         F.when(has_all_fields(table), read_field(F.get("fields", index), column.dataType))
         for index, column in enumerate(EXPORTS[table])
     ]
-    return records.withColumns(dict(zip(EXPORTS[table].names, values), reason=_fault(table)))
+    return records.withColumns(dict(zip(EXPORTS[table].names, values)))
 
 
 def has_all_fields(table: str) -> Column:
