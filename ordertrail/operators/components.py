@@ -63,13 +63,13 @@ def _connect_shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes[ends] = np.concatenate([edges["hash_a"], edges["hash_b"]])
         by_hash = np.argsort(hashes)
         a, b = np.argsort(by_hash)[ends].reshape(2, -1)
-        lowest = by_hash[_roots(a, b, len(nodes))]
+        lowest = by_hash[lowest_connected(a, b, len(nodes))]
         yield pd.DataFrame(
             {"node": nodes[by_hash], "member": nodes[lowest], "hash": hashes[lowest]}
         )
 
 
-def _roots(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
     """For each of `count` numbered nodes, the lowest number that the edges connect it to."""
     root = np.arange(count)
     while (root[a] != root[b]).any():
