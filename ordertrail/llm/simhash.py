@@ -153,7 +153,8 @@ def _compare_tiles(batches: Batches, radius: int) -> Iterator[Columns]:
 
 def _close_pairs(tile_pairs: pa.RecordBatch, radius: int) -> Iterator[np.ndarray]:
     for left, right in zip(arrays_of(tile_pairs["left"]), arrays_of(tile_pairs["right"])):
-        distances = np.bitwise_count(left[:, None] ^ right)
+        # Unsigned, since numpy counts the bits of a signed number's absolute value.
+        distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
         if distances.min() <= radius:
             rows, columns = np.nonzero(distances <= radius)
             yield np.stack([left[rows], right[columns]])
