@@ -106,9 +106,11 @@ def _templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
         )
     )
     overall = F.zeroifnull(F.try_divide(F.sum("unwanted"), F.sum("labelled")))
-    purity, deepest = shapes.agg(overall, F.zeroifnull(F.max(F.size("shape")))).first()
+    sizes = map(F.zeroifnull, [F.sum("labelled"), F.max(F.size("shape"))])
+    purity, labelled, deepest = shapes.agg(overall, *sizes).first()
 
-    roots = shapes.withColumns({"template": F.lit(""), "purity": F.lit(purity)})
+    crawl = {"template": F.lit(""), "purity": F.lit(purity), "node_labelled": F.lit(labelled)}
+    roots = shapes.withColumns(crawl)
     levels = [_with_node_statistics(roots, settings)]
     for depth in range(deepest):
         going_on = levels[-1].where(F.size("shape") > depth)
@@ -127,8 +129,11 @@ def _with_node_statistics(shapes: DataFrame, settings: TreeSettings) -> DataFram
     """Add the counts of each shape's node, and turn its parent's `purity` into the node's own."""
     nodes = shapes.groupBy("host", "template").agg(*_sums("node"))
     prior = settings.prior_labels
-    purity = (F.col("node_unwanted") + prior * F.col("purity")) / (F.col("node_labelled") + prior)
-    return settle(shapes.join(nodes, ["host", "template"]).withColumn("purity", purity))
+    smoothed = (F.col("node_unwanted") + prior * F.col("purity")) / (F.col("node_labelled") + prior)
+    # A node with all its parent's labels has no new evidence, and must not count the old twice.
+    purity = F.when(F.col("node_labelled") < F.col("inherited"), smoothed).otherwise(F.col("purity"))
+    below = shapes.withColumnRenamed("node_labelled", "inherited").join(nodes, ["host", "template"])
+    return settle(below.withColumn("purity", purity))
 
 
 def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
