@@ -1,34 +1,45 @@
 """Looking a batch of new rows up in a table that has grown for years.
 
 Spark would shuffle the whole table for an anti or outer join, however few rows look for a match.
-Here the table is first filtered, where it lies, by the keys of the batch.
+Here the table is first filtered, where it lies, by a Bloom filter of the batch's keys.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+# The filter is broadcast as at most this many pairs of numbers, whatever the size of the batch.
+# With ten million keys it still holds back 99 in 100 of the table's other rows.
+FILTER_WORDS = 2**21
 
-# What a row takes in a broadcast hash table beside its text.
-_ROW_OVERHEAD_BYTES = 64
+_BITS_PER_KEY = 5
 
 
-def narrowed_to(
-    table: DataFrame, batch: DataFrame, key: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """At least those rows of `table` that share a key with `batch`.
+def split_by_keys(
+    table: DataFrame, batch: DataFrame, key: Sequence[str], filter_words: int = FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of `table` that may share a key with `batch`, and those that certainly do not."""
+    kinds = dict(table.dtypes)
+    hashed = F.xxhash64(*[F.col(name).cast(kinds[name]) for name in key])
+    word = F.shiftrightunsigned(hashed, 32) % filter_words
+    bits = reduce(lambda a, b: a.bitwiseOR(b), [_bit(hashed, n) for n in range(_BITS_PER_KEY)])
+    words = F.broadcast(batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(words, passes, "left_semi"), table.join(words, passes, "left_anti")
 
-    The batch's keys are measured now and broadcast only if they fit into `max_bytes`. Otherwise
-    all rows are returned, and the join that follows is an ordinary one.
-    """
-    row_bytes = F.octet_length(F.concat_ws("", *key)) + _ROW_OVERHEAD_BYTES
-    if batch.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] > max_bytes:
-        return table
-    return table.join(F.broadcast(batch.select(*key)), list(key), "left_semi")
+
+def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of `table` that share a key with `batch`, and by chance a few more."""
+    return split_by_keys(table, batch, key)[0]
 
 
 def unmatched(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of `batch` whose key is not in `table`. The batch is read three times."""
+    """The rows of `batch` whose key is not in `table`. The batch is read twice."""
     return batch.join(narrowed_to(table.select(*key), batch, key), list(key), "left_anti")
+
+
+def _bit(hashed: Column, number: int) -> Column:
+    place = F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)

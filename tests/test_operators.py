@@ -10,8 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertrail.operators.components import connected_components
-from ordertrail.operators.copies import thin_copies
-from ordertrail.operators.lookups import narrowed_to, unmatched
+from ordertrail.operators.lookups import split_by_keys, unmatched
 from ordertrail.operators.pairs import Baskets
 from ordertrail.operators.percentiles import exact_percentiles
 from ordertrail.operators.ranking import first_per_key, top_per_large_group
@@ -117,16 +116,14 @@ def test_rows_are_repeated_across_chunks(spark):
     assert column(copies.where("name = 'often'"), "copy") == list(range(1, 25_002))
 
 
-def test_copies_are_thinned_within_each_task(spark):
-    keys = spark.range(9_000, numPartitions=3).selectExpr("nullif(id % 2, 0) AS k")
-    assert Counter(column(thin_copies(keys, ["k"]), "k")) == {None: 3, 1: 3}
-
-
-def test_a_table_is_narrowed_only_by_a_batch_that_fits_a_broadcast(spark):
-    table, batch = spark.range(100), spark.range(95, 105)
-    assert narrowed_to(table, batch, ["id"]).count() == 5
-    assert narrowed_to(table, batch, ["id"], max_bytes=100).count() == 100
-    assert column(unmatched(batch, table, ["id"]), "id") == list(range(100, 105))
+@pytest.mark.parametrize(("filter_words", "most"), [(2**21, 500), (200, 600), (1, 10_000)])
+def test_a_crowded_filter_lets_more_rows_through_and_loses_none(spark, filter_words, most):
+    table, batch = spark.range(10_000), spark.range(9_500, 10_500).selectExpr("int(id) AS id")
+    parts = split_by_keys(table, batch, ["id"], filter_words)
+    maybe, never = (column(part, "id") for part in parts)
+    assert sorted(maybe + never) == list(range(10_000))
+    assert maybe[-500:] == list(range(9_500, 10_000)) and len(maybe) <= most
+    assert column(unmatched(batch, table, ["id"]), "id") == list(range(10_000, 10_500))
 
 
 @pytest.mark.concurrent

@@ -9,6 +9,7 @@ from ordertrail.events.enrichment import enrich_orders
 from ordertrail.events.envelopes import lifecycle_steps
 from ordertrail.events.facts import FACTS
 from ordertrail.events.messages import has_credible_time, read_parsed
+from ordertrail.operators.lookups import unmatched
 from ordertrail.reports import dashboard, event_reads
 from ordertrail.schemas import LIFECYCLE, REVIEWED
 from ordertrail.session import temporary_settings
@@ -106,3 +107,11 @@ def test_joins_split_the_partitions_of_a_hot_customer_and_a_best_seller(spark, p
         enriched = enrich_orders(tables)
         assert enriched.toArrow().num_rows == 60_000
     assert len(lines(plan(enriched), r"\(\d+\) \w+Join\(skew=true\)")) == 2
+
+
+def test_a_large_batch_filters_its_table_before_any_shuffle(spark, capsys):
+    table, batch = (spark.range(n).selectExpr("md5(string(id)) AS k") for n in (10**12, 10**7))
+    unmatched(batch, table, ["k"]).explain()
+    down_to_the_table = capsys.readouterr().out.partition(f"Range (0, {10**12}")[0]
+    _, filtered, below_the_filter = down_to_the_table.rpartition("BroadcastHashJoin")
+    assert filtered and "Exchange" not in below_the_filter
