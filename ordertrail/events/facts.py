@@ -19,7 +19,7 @@ from ordertrail.schemas import (
     PLACED,
     REVIEWED,
 )
-from ordertrail.stores.event_store import EventFilter, read_stored_events
+from ordertrail.stores.event_store import EventFilter, has_stored_events, read_stored_events
 from ordertrail.stores.table import Table
 
 
@@ -48,11 +48,16 @@ class Fact:
         return Table(spark, f"{folder}/{self.name}", self.schema, self.key)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The synced table if `data_dir` holds it, or else the facts of its stored events."""
+        """The synced table if `data_dir` holds it, or else the facts of its stored events.
+
+        A table that only a stream has filled so far is read as the first sync will leave it.
+        """
         table = self.table(spark, data_dir)
-        if table.exists():
+        last = table.last_commit()
+        if last.notes.get("synced") or (last.load_no and not has_stored_events(spark, data_dir)):
             return table.read()
-        return self.rows(read_stored_events(spark, data_dir, EventFilter(self.event_type)))
+        derived = self.rows(read_stored_events(spark, data_dir, EventFilter(self.event_type)))
+        return table.read().unionByName(table.absent(derived)) if last.folders else derived
 
 
 def judge_order_events(flat_events: DataFrame) -> DataFrame:

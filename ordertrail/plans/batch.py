@@ -90,7 +90,7 @@ def load_event_store(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     folder = output_folder(spark, out_dir)
     exports = Exports(spark, data_dir)
-    store = EventStore(spark, folder)
+    store = EventStore.for_adding(spark, folder)
     malformed = exports.malformed_records().hint("rebalance")
     quarantine = Table(spark, f"{folder}/malformed_export_records", malformed.schema)
     inserted, kept, _ = at_once(
@@ -100,7 +100,7 @@ def load_event_store(spark: SparkSession, data_dir: str, out_dir: str | None = N
         exports.report_sizes,
     )
     log.info("events inserted: %d, malformed records: %d", inserted.rows, kept.rows)
-    _report_types(store.read())
+    _log_types(store.type_counts())
     return store.read()
 
 
@@ -110,5 +110,8 @@ def _json_order_events(exports: Exports) -> DataFrame:
 
 
 def _report_types(events: DataFrame) -> None:
-    counts = count_by(events, "event_type")
+    _log_types(count_by(events, "event_type"))
+
+
+def _log_types(counts: dict[str, int]) -> None:
     log.info("events: %d in all, by type %s", sum(counts.values()), counts)

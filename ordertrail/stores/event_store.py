@@ -3,12 +3,12 @@
 | read by          | served by                                            |
 |------------------|------------------------------------------------------|
 | type             | one folder per known type                            |
-| time             | sorting by day, newest first, hence page statistics  |
-| source and state | sorting within a day, likewise                       |
+| time             | one stretch of time per file, sorted by day          |
+| source and state | sorting within a day, hence page statistics          |
 | order            | a Bloom filter on the order id                       |
 
-A load sorts within each file, which needs no shuffle. Compaction also sorts across files, so that
-each covers one short stretch and most reads skip it whole.
+Every load is cut into ranges of time, so that a read skips most of its files whole. Compaction does
+the same across loads.
 """
 
 from dataclasses import dataclass
@@ -16,12 +16,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertrail.folders import Folder
 from ordertrail.functions.times import instant
-from ordertrail.schemas import EVENT_TYPES, STORED_EVENT, TEXT, record
+from ordertrail.schemas import EVENT, EVENT_TYPES, STORED_EVENT, TEXT, record
 from ordertrail.session import prepare
 from ordertrail.stores.table import Commit, Table
 
+_DUMP = "stored_events.parquet"
 _OTHER_TYPES = "other"
+_TYPE_FOLDERS = [*EVENT_TYPES, _OTHER_TYPES]
 
 _ORDER_ID_BLOOM_FILTER = {
     "parquet.bloom.filter.enabled#payload.order_id": "true",
@@ -78,6 +81,21 @@ class EventStore:
             options=_ORDER_ID_BLOOM_FILTER,
         )
 
+    @classmethod
+    def for_adding(
+        cls, spark: SparkSession, folder: str, history: str | None = None
+    ) -> "EventStore":
+        """The store in `folder`. A new one first takes over the events stored so far.
+
+        These are the folder's dump, which the store would hide from readers, or else the store or
+        dump in `history`.
+        """
+        store = cls(spark, folder)
+        for source in filter(None, [folder, history]):
+            if not store.table.exists() and has_stored_events(spark, source):
+                store.replace(read_stored_events(spark, source))
+        return store
+
     def read(self, wanted: EventFilter = EventFilter(), since: str | None = None) -> DataFrame:
         """The stored events that pass the filter; with a bookmark, only those loaded after it."""
         events = self.table.appended_since(since)
@@ -85,25 +103,30 @@ class EventStore:
             events = events.where(F.col("type_folder") == _type_folder(F.lit(wanted.event_type)))
         return events.where(wanted.condition()).drop("type_folder")
 
-    def append(self, events: DataFrame) -> Commit:
+    def append(self, events: DataFrame, **notes: object) -> Commit:
         """Store the events, with a `store_seq` above all earlier ones."""
-        store_seq = F.monotonically_increasing_id() + self.last_store_seq() + 1
-        numbered = _with_type_folder(events).withColumn("store_seq", store_seq)
-        return self.table.append(numbered, last_store_seq=self._highest_store_seq())
+        so_far = self.table.last_commit().notes
+        store_seq = F.monotonically_increasing_id() + so_far.get("last_store_seq", 0) + 1
+        # The id lets a range end even in the middle of one crowded moment.
+        ranges = events.select(EVENT.names).repartitionByRange("occurred_at", "event_id")
+        numbered = _with_type_folder(ranges).withColumn("store_seq", store_seq)
+        return self.table.append(numbered, **notes, **_tallies(so_far, kept=so_far))
 
     def replace(self, stored_events: DataFrame) -> Commit:
         """Make events that already have a `store_seq` the store's content, sorted across files."""
-        # The last column lets a range end even in the middle of one crowded moment.
         order = ["type_folder", *self.table.sort_by, "store_seq"]
         ranges = _with_type_folder(stored_events).repartitionByRange(*order)
-        return self.table.replace(ranges, last_store_seq=self._highest_store_seq())
+        return self.table.replace(ranges, **_tallies(self.table.last_commit().notes, kept={}))
+
+    def type_counts(self) -> dict[str, int]:
+        """The stored events of each known type, and of all `other` ones. No event is read."""
+        notes = self.table.last_commit().notes
+        return {name: notes[name] for name in _TYPE_FOLDERS if notes.get(name)}
 
-    def last_store_seq(self) -> int:
-        """The highest `store_seq` ever given out, 0 in a new store."""
-        return self.table.last_commit().notes.get("last_store_seq", 0)
 
-    def _highest_store_seq(self) -> Column:
-        return F.greatest(F.max("store_seq"), F.lit(self.last_store_seq()))
+def has_stored_events(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the folder holds an event store or a dump of one."""
+    return EventStore(spark, data_dir).table.exists() or Folder(spark, data_dir).has(_DUMP)
 
 
 def read_stored_events(
@@ -113,10 +136,18 @@ def read_stored_events(
     store = EventStore(spark, data_dir)
     if store.table.exists():
         return store.read(wanted)
-    dump = prepare(spark).read.schema(STORED_EVENT).parquet(f"{data_dir}/stored_events.parquet")
+    dump = prepare(spark).read.schema(STORED_EVENT).parquet(f"{data_dir}/{_DUMP}")
     return dump.where(wanted.condition())
 
 
+def _tallies(so_far: dict, kept: dict) -> dict[str, Column]:
+    """Notes of the highest `store_seq` ever given out, and the written and kept events by type."""
+    highest = F.greatest(F.max("store_seq"), F.lit(so_far.get("last_store_seq", 0)))
+    return {"last_store_seq": highest} | {
+        name: F.count_if(F.col("type_folder") == name) + kept.get(name, 0) for name in _TYPE_FOLDERS
+    }
+
+
 def _with_type_folder(events: DataFrame) -> DataFrame:
     return events.withColumn("type_folder", _type_folder(F.col("event_type")))
 

@@ -66,25 +66,24 @@ class ServingLayer:
         finished and reports the outcome they had then.
         """
 
-        def sync_table(fact: Fact, table: Table) -> Commit:
-            last = table.last_commit()
-            if run_id is not None and last.notes.get("run_id") == run_id:
-                return last
-            return table.insert_absent(fact.rows(events), run_id=run_id, **self._vet(fact, events))
+        def sync_table(fact: Fact, table: Table, **notes: object) -> Commit:
+            return table.insert_absent(fact.rows(events), **notes, **self._vet(fact, events))
 
-        return self._fill(facts, sync_table)
+        return self._fill(facts, run_id, sync_table)
 
-    def catch_up(self, store: EventStore, facts: Sequence[Fact] = FACTS) -> Outcomes:
+    def catch_up(
+        self, store: EventStore, facts: Sequence[Fact] = FACTS, run_id: str | None = None
+    ) -> Outcomes:
         """Like `sync`, but each table reads only what the store gained since it last did so."""
         bookmark = store.table.bookmark()
 
-        def catch_up_table(fact: Fact, table: Table) -> Commit:
+        def catch_up_table(fact: Fact, table: Table, **notes: object) -> Commit:
             since = table.last_commit().notes.get("bookmark")
             events = store.read(EventFilter(fact.event_type), since)
-            counts = self._vet(fact, events)
-            return table.insert_absent_batch(fact.rows(events), bookmark=bookmark, **counts)
+            notes |= self._vet(fact, events)
+            return table.insert_absent_batch(fact.rows(events), bookmark=bookmark, **notes)
 
-        return self._fill(facts, catch_up_table)
+        return self._fill(facts, run_id, catch_up_table)
 
     def breakdown(self) -> DataFrame:
         """Rows per event type of `fct_events` and per other table, largest first."""
@@ -100,12 +99,18 @@ class ServingLayer:
             .orderBy(F.desc("row_count"), "fact_table", "event_type")
         )
 
-    def _fill(self, facts: Sequence[Fact], load: Callable[[Fact, Table], Commit]) -> Outcomes:
-        commits = side_by_side(self.spark, lambda fact: load(fact, self._table(fact)), facts)
-        outcomes = {
-            fact.name: SyncOutcome(commit.notes["offered"], commit.notes["skipped"], commit.rows)
-            for fact, commit in commits.items()
-        }
+    def _fill(
+        self, facts: Sequence[Fact], run_id: str | None, load: Callable[..., Commit]
+    ) -> Outcomes:
+        def fill(fact: Fact) -> SyncOutcome:
+            table = self._table(fact)
+            notes = table.last_commit().notes
+            if run_id is None or notes.get("run_id") != run_id:
+                notes = load(fact, table, run_id=run_id, inserted=F.count("*"), synced=True).notes
+            return SyncOutcome(notes["offered"], notes["skipped"], notes["inserted"])
+
+        filled = side_by_side(self.spark, fill, facts)
+        outcomes = {fact.name: outcome for fact, outcome in filled.items()}
         for name, outcome in outcomes.items():
             log.info("%s: %s", name, outcome)
         return outcomes

@@ -6,8 +6,10 @@ changed nor removed, so readers are not disturbed. A table takes one writer at a
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import takewhile
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,18 +28,23 @@ LOAD_NO = "load_no"
 # Upserts are merged on reading. After this many, they are folded together.
 MAX_PENDING_UPSERTS = 32
 
+# After every so many loads, the last ones are merged as far back as they are small.
+LOADS_PER_MERGE = 32
+SMALL_LOAD_BYTES = 256 * 2**20
+
 _DEFINITION = "table.json"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A finished load: its row count, the writer's notes, and the table's folders after it."""
+    """A finished load: its row count, the writers' notes, and the table's folders after it."""
 
     load_no: int = 0
     rows: int = 0
     notes: dict = field(default_factory=dict)
     base: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
+    table_id: str = ""
 
     @property
     def folders(self) -> list[str]:
@@ -53,6 +60,7 @@ class Table:
     method must differ in it. `partition_by`, `sort_by` and `options` shape the Parquet files.
 
     A load can leave `notes` in its commit: plain values, or aggregates over the rows it writes.
+    A note stays in all later commits until a load gives it another value.
     """
 
     spark: SparkSession
@@ -79,8 +87,7 @@ class Table:
     def history(self) -> Iterator[Commit]:
         """The commits, newest first. Each is read only when it is asked for."""
         commits = self._commits()
-        newest = commits.last_name("[0-9]*.json") or _commit_name(0)
-        for load_no in range(int(newest.removesuffix(".json")), 0, -1):
+        for load_no in range(_newest_load_no(commits), 0, -1):
             yield Commit(**json.loads(commits.read_text(_commit_name(load_no))))
 
     def exists(self) -> bool:
@@ -111,20 +118,22 @@ class Table:
             rows = newest.unionByName(rows)
         return rows.where(F.col(LOAD_NO) > after) if after else rows
 
-    def bookmark(self) -> str | None:
+    def bookmark(self) -> str:
         """A name for what has been appended so far, to be given to `appended_since` later."""
-        base = self.last_commit().base
-        return base[-1] if base else None
+        last = self.last_commit()
+        return f"{last.table_id}:{last.load_no}"
 
     def appended_since(self, bookmark: str | None) -> DataFrame:
-        """The rows appended after the bookmark, or all if the table has since been rewritten."""
-        base = self.last_commit().base
-        seen = base.index(bookmark) + 1 if bookmark in base else 0
-        return self._scan(base[seen:]).drop(LOAD_NO)
+        """The rows written after the bookmark, or all if it is not one of this table."""
+        table_id, _, load_no = (bookmark or "").partition(":")
+        is_own = load_no and table_id == self.last_commit().table_id
+        return self.read_loads(after=int(load_no) if is_own else 0).drop(LOAD_NO)
 
     def append(self, rows: DataFrame, **notes: object) -> Commit:
         """Add the rows."""
         last = self.last_commit()
+        if last.load_no % LOADS_PER_MERGE == 0:
+            last = self._merge_small_loads(last)
         count, notes, written = self._write(rows, last.load_no + 1, notes)
         return self._commit(last, count, notes, last.base + written, last.upserts)
 
@@ -137,14 +146,14 @@ class Table:
         return self.append(self.absent(rows), **notes)
 
     def insert_absent_batch(self, batch: DataFrame, **notes: object) -> Commit:
-        """Like `insert_absent`, but the table is not shuffled for a batch with few keys."""
+        """Like `insert_absent`, but of the table only about the batch's keys are shuffled."""
         if self.is_empty():
             return self.append(batch, **notes)
         with cached(batch.select(self.schema.names)) as rows:
             return self.append(unmatched(rows, self.read(), self.key), **notes)
 
     def differing(self, rows: DataFrame) -> DataFrame:
-        """The rows that the table lacks or holds with other values. They are read three times."""
+        """The rows that the table lacks or holds with other values. They are read twice."""
         whole = F.struct(*self.schema.names).alias("_whole")
         stored = narrowed_to(self.read(), rows, self.key).select(*self.key, whole)
         changed = rows.select("*", whole).join(stored, [*self.key, "_whole"], "left_anti")
@@ -152,9 +161,9 @@ class Table:
 
     def upsert(self, rows: DataFrame, **notes: object) -> Commit:
         """Add the rows in place of those with the same key, writing only the given rows."""
-        if len(self.last_commit().upserts) >= MAX_PENDING_UPSERTS:
-            self._fold_upserts()
         last = self.last_commit()
+        if len(last.upserts) >= MAX_PENDING_UPSERTS:
+            last = self._fold_upserts(last)
         count, notes, written = self._write(rows, last.load_no + 1, notes)
         return self._commit(last, count, notes, last.base, last.upserts + written)
 
@@ -165,8 +174,8 @@ class Table:
         return self._commit(last, count, notes, written, [])
 
     def compact(self) -> Commit:
-        """Rewrite many small loads as one, keeping rows, load numbers and the last notes."""
-        return self.replace(self.read_loads().hint("rebalance"), **self.last_commit().notes)
+        """Rewrite all loads as one, keeping the rows and their load numbers."""
+        return self.replace(self.read_loads().hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced and stopped loads. They can be removed while no job is running."""
@@ -174,15 +183,22 @@ class Table:
         names = Folder(self.spark, self.path).names("load=*")
         return [f"{self.path}/{name}" for name in names if name not in in_use]
 
-    def _fold_upserts(self) -> None:
+    def _merge_small_loads(self, last: Commit) -> Commit:
+        newest_first = reversed(last.base)
+        small = list(takewhile(lambda name: self._bytes([name]) < SMALL_LOAD_BYTES, newest_first))
+        if len(small) < 2:
+            return last
+        rows = self._scan(small).repartitionByRange(*self.partition_by, *self.sort_by, LOAD_NO)
+        count, notes, written = self._write(rows, last.load_no + 1, {})
+        return self._commit(last, count, notes, last.base[: -len(small)] + written, last.upserts)
+
+    def _fold_upserts(self, last: Commit) -> Commit:
         """Merge the upserts into one load, and into the whole table once they rival it in size."""
-        last = self.last_commit()
         if 4 * self._bytes(last.upserts) >= self._bytes(last.base):
-            self.compact()
-        else:
-            newest = first_per_key(self._scan(last.upserts), self.key, [F.desc(LOAD_NO)])
-            count, notes, written = self._write(newest, last.load_no + 1, last.notes)
-            self._commit(last, count, notes, last.base, written)
+            return self.compact()
+        newest = first_per_key(self._scan(last.upserts), self.key, [F.desc(LOAD_NO)])
+        count, notes, written = self._write(newest, last.load_no + 1, {})
+        return self._commit(last, count, notes, last.base, written)
 
     def _bytes(self, folders: Sequence[str]) -> int:
         return sum(Folder(self.spark, f"{self.path}/{name}").extent()[1] for name in folders)
@@ -228,7 +244,8 @@ class Table:
                 "partition_by": self.partition_by,
             }
             commits.publish_text(_DEFINITION, json.dumps(definition))
-        commit = Commit(last.load_no + 1, rows, notes, base, upserts)
+        table_id = last.table_id or uuid4().hex
+        commit = Commit(last.load_no + 1, rows, last.notes | notes, base, upserts, table_id)
         commits.publish_text(_commit_name(commit.load_no), json.dumps(asdict(commit)))
         return commit
 
@@ -240,6 +257,15 @@ def save_as_table(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def _newest_load_no(commits: Folder) -> int:
+    """Commits are numbered without gaps, so a few probes find the last without listing them."""
+    beyond = 1
+    while commits.has(_commit_name(beyond)):
+        beyond *= 2
+    numbers = range(1, beyond)
+    return bisect_left(numbers, True, beyond // 2, key=lambda n: not commits.has(_commit_name(n)))
+
+
 def _commit_name(load_no: int) -> str:
     return f"{load_no:010d}.json"
 

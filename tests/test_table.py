@@ -95,15 +95,35 @@ def test_notes_can_measure_the_written_rows(table, labelled):
     assert table.last_commit().notes == {"highest": 9, "by": "test"}
 
 
-def test_a_bookmark_holds_until_the_table_is_rewritten(table, labelled):
+def test_a_note_outlasts_the_loads_of_other_writers(table, labelled):
+    table.append(labelled("a", 1), through=7, by="first")
+    table.upsert(labelled("b", 1), by="second")
+    assert table.last_commit().notes == {"through": 7, "by": "second"}
+
+
+def test_a_bookmark_holds_until_the_rows_are_replaced(spark, table, labelled, tmp_path):
     table.append(labelled("a", 1))
     bookmark = table.bookmark()
     table.append(labelled("b", 2))
     assert column(table.appended_since(bookmark), "id") == [2]
     table.compact()
+    assert column(table.appended_since(bookmark), "id") == [2]
+    other = Table(spark, str(tmp_path / "other"), SCHEMA)
+    other.append(table.read())
+    assert column(other.appended_since(bookmark), "id") == [1, 2]
+    table.replace(table.read())
     assert column(table.appended_since(bookmark), "id") == [1, 2]
 
 
+def test_small_loads_are_merged_and_large_ones_left_alone(spark, table, labelled, monkeypatch):
+    monkeypatch.setattr(tables, "LOADS_PER_MERGE", 3)
+    monkeypatch.setattr(tables, "SMALL_LOAD_BYTES", 50_000)
+    large = table.append(spark.range(-5_000, 0).selectExpr("id", "md5(string(id)) AS label")).base
+    loads = {number: table.append(labelled("a", number)).load_no for number in range(7)}
+    assert mapping(table.read_loads(after=1), "id", "load_no") == loads
+    assert (table.last_commit().base[:1], len(table.last_commit().base)) == (large, 3)
+
+
 def test_compaction_keeps_rows_load_numbers_and_notes(spark, table, labelled):
     table.append(labelled("a", 1))
     table.append(labelled("b", 2), through=7)
