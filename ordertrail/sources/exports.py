@@ -1,7 +1,8 @@
-"""The shop's five exports, as `<name>.parquet` or `<name>.csv` in one folder.
+"""The shop's five exports in one folder: `<name>.parquet`, `<name>.csv` or a saved table.
 
-Either may be a single file or a folder of parts. A CSV export may also keep a longer name that it
-came with, such as `acme_orders_2025.csv`.
+The first two may be a single file or a folder of parts. A CSV export may also keep a longer name
+that it came with, such as `acme_orders_2025.csv`. Since its records may span lines, each CSV file
+is read by one task, so a large export should come in parts.
 """
 
 import logging
@@ -14,6 +15,7 @@ from ordertrail.folders import Folder
 from ordertrail.operators.frames import count_each, materialize, stack
 from ordertrail.schemas import EXPORTS, TEXT, record
 from ordertrail.session import prepare, side_by_side
+from ordertrail.stores.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -28,17 +30,20 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A CSV file beyond this size is too much for one task.
-LARGE_FILE_BYTES = 256 * 2**20
-
 _MALFORMED = "malformed_record"
 
 
 class Exports(Mapping[str, DataFrame]):
-    """Some of the exports in `folder`, by name."""
+    """Some of the exports in `folder`, by name. Files go before saved tables unless `saved`."""
 
-    def __init__(self, spark: SparkSession, folder: str, names: Collection[str] = tuple(EXPORTS)):
-        self._tables = side_by_side(spark, lambda name: _open(spark, folder, name), names)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        names: Collection[str] = tuple(EXPORTS),
+        saved: bool = False,
+    ):
+        self._tables = side_by_side(spark, lambda name: _open(spark, folder, name, saved), names)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._tables[name].drop(_MALFORMED)
@@ -74,13 +79,30 @@ def write_csv_export(rows: DataFrame, folder: str, name: str) -> None:
     writer.option("quoteAll", "true").csv(f"{folder}/{name}.csv")
 
 
-def _open(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    prepare(spark)
-    path = f"{folder}/{_file_name(Folder(spark, folder), name)}"
-    if path.endswith(".csv"):
+def save_exports(tables: Mapping[str, DataFrame], folder: str) -> Exports:
+    """Make each frame the content of the export table of its name, and read them back."""
+    spark = next(iter(tables.values())).sparkSession
+
+    def save(name: str) -> int:
+        return _saved(spark, folder, name).replace(tables[name]).rows
+
+    log.info("rows written per export: %s", side_by_side(spark, save, tables))
+    return Exports(spark, folder, tables, saved=True)
+
+
+def _saved(spark: SparkSession, folder: str, name: str) -> Table:
+    return Table(spark, f"{folder}/{name}", EXPORTS[name])
+
+
+def _open(spark: SparkSession, folder: str, name: str, saved: bool = False) -> DataFrame:
+    file_name = name if saved else _file_name(Folder(prepare(spark), folder), name)
+    if file_name.endswith(".csv"):
         # Jobs read an export several times, and the text is parsed only once.
-        return materialize(_parse_csv(spark, path, name))
-    rows = spark.read.schema(EXPORTS[name]).parquet(path)
+        return materialize(_parse_csv(spark, f"{folder}/{file_name}", name))
+    if file_name == name:
+        rows = _saved(spark, folder, name).read()
+    else:
+        rows = spark.read.schema(EXPORTS[name]).parquet(f"{folder}/{file_name}")
     return rows.withColumn(_MALFORMED, F.lit(None).cast(TEXT))
 
 
@@ -89,31 +111,26 @@ def _file_name(folder: Folder, name: str) -> str:
         if folder.has(exact):
             return exact
     similar = folder.names(f"*{name.removeprefix('shop_')}*.csv")
+    if not similar and folder.has(f"{name}/_commits"):
+        return name
     if len(similar) != 1:
         raise FileNotFoundError(f"{folder.uri()} needs one export of {name}, but has {similar}")
     return similar[0]
 
 
 def _parse_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Find the declared columns by the header, since real exports carry more and in any order."""
+    """Find the declared columns by the header, since real exports carry more and in any order.
+
+    All parts must have the same header. One that differs fails the read.
+    """
     declared = {column.name: column.dataType for column in EXPORTS[name]}
     header = spark.read.options(**CSV_DIALECT).csv(path).columns or list(declared)
     if missing := [column for column in declared if column not in header]:
         raise ValueError(f"{path} lacks the columns {missing}")
     schema = record(**{column: declared.get(column, TEXT) for column in [*header, _MALFORMED]})
     reader = spark.read.schema(schema).options(**CSV_DIALECT, columnNameOfCorruptRecord=_MALFORMED)
-    rows = reader.csv(path, multiLine=not _can_split_lines(spark, path))
+    rows = reader.csv(path, enforceSchema=False)
+    if declared.get(header[-1]) == TEXT:
+        # The first line sets a file's line end. Where others end in CRLF, their CR is left over.
+        rows = rows.withColumn(header[-1], F.regexp_replace(header[-1], r"\r\z", ""))
     return rows.select(*declared, _MALFORMED)
-
-
-def _can_split_lines(spark: SparkSession, path: str) -> bool:
-    """Whether some file is large and no record spans lines.
-
-    Spark gives each file to a single task if records may span lines. For large files it pays to
-    rule that out first: such a record leaves a line with an odd number of quotes.
-    """
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).isEmpty()

@@ -3,7 +3,6 @@
 import pytest
 
 from ordertrail.schemas import EXPORTS
-from ordertrail.sources import exports
 from ordertrail.sources.exports import Exports, read_export, write_csv_export
 from tests import odd_shop
 from tests.comparison import assert_same_rows, column, mapping, rows
@@ -50,12 +49,20 @@ def test_an_unreadable_value_is_null_and_its_record_is_kept(spark, tmp_path):
     assert tables.report_sizes() == {"order_items": 2}
 
 
-@pytest.mark.parametrize("category", ["one, line", "two\nlines"])
-def test_a_large_file_is_read_right_with_or_without_line_breaks(
-    spark, tmp_path, monkeypatch, category
-):
-    monkeypatch.setattr(exports, "LARGE_FILE_BYTES", 10)
-    records = "".join(f'p{number},"{category}"\n' for number in range(50))
-    (tmp_path / "shop_products.csv").write_text(f"product_id,product_category_name\n{records}")
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_line_ends_may_be_mixed_and_quoted(spark, tmp_path, header_end):
+    records = 'p1,Alpha\r\np2,"two\nlines"\r\np3,"one, line"\np4,Gamma\r\n'
+    text = f"product_id,product_category_name{header_end}{records}"
+    (tmp_path / "shop_products.csv").write_bytes(text.encode())
     products = read_export(spark, str(tmp_path), "shop_products")
-    assert column(products, "product_category_name") == [category] * 50
+    categories = column(products, "product_category_name")
+    assert categories == ["Alpha", "Gamma", "one, line", "two\nlines"]
+
+
+def test_a_part_with_reordered_columns_is_refused(spark, tmp_path):
+    parts = tmp_path / "shop_products.csv"
+    parts.mkdir()
+    (parts / "1.csv").write_text("product_id,product_category_name\np1,toys\n")
+    (parts / "2.csv").write_text("product_category_name,product_id\ntools,p2\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|header does not conform"):
+        read_export(spark, str(tmp_path), "shop_products")
