@@ -1,14 +1,14 @@
 """Forecasting weekly orders.
 
 Most states are too small to show a trend of their own. So one line is fitted to the weekly totals
-of the last year, and each state gets its share of it. The line rests on medians (Theil-Sen), which
-keeps a sale week from tilting it.
+of the whole history, and each state gets its share of it. Recent weeks weigh more in both. The line
+rests on weighted medians (after Theil and Sen), which keeps a sale week from tilting it.
 """
 
-from itertools import combinations
-from statistics import median
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.events.enrichment import read_orders_with_place
@@ -16,18 +16,23 @@ from ordertrail.functions.times import instant, week_start
 from ordertrail.operators.frames import checkpoint, rows_of
 from ordertrail.schemas import INT, PURCHASE_TIME
 
-HISTORY_WEEKS = 52
+HALF_LIFE_WEEKS = 26
 
-# A shorter history gives a level but no slope.
-_FEWEST_WEEKS_FOR_TREND = 12
+# The weight of the assumption that there is no trend. About three months of history outweigh it.
+_WEIGHT_OF_NO_TREND = 80
 
 
 def forecast_weekly_orders(
-    spark: SparkSession, data_dir: str, start: str = "2024-11-04", weeks: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2024-11-04",
+    weeks: int = 8,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
 ) -> DataFrame:
     """Each state's forecast and actual orders for `weeks` weeks, from the week of `start` on.
 
-    The forecast uses only the orders of earlier weeks.
+    The forecast uses all earlier weeks and no others. A week's weight halves every
+    `half_life_weeks`.
     """
     first_monday = week_start(instant(start))
     week_no = (F.datediff(week_start(PURCHASE_TIME), first_monday) / 7).cast(INT)
@@ -38,19 +43,19 @@ def forecast_weekly_orders(
         .count()
     )
     week = F.col("week")
-    is_recent = week.between(-HISTORY_WEEKS, -1)
-    totals = dict(map(tuple, weekly.where(is_recent).groupBy(week).sum("count").collect()))
-    level, slope = fit_trend(totals)
+    totals = dict(map(tuple, weekly.where(week < 0).groupBy(week).sum("count").collect()))
+    level, slope = fit_trend(totals, half_life_weeks)
+    weighted_total = sum(orders * _weight(past, half_life_weeks) for past, orders in totals.items())
 
     states = weekly.groupBy("customer_state").agg(
         F.min(week).alias("first_week"),
-        F.sum(F.when(is_recent, F.col("count")).otherwise(0)).alias("recent"),
+        F.sum(F.when(week < 0, F.col("count") * _weight(week, half_life_weeks))).alias("weighted"),
         *[
             F.sum(F.when(week == ahead, F.col("count")).otherwise(0)).alias(f"actual_{ahead}")
             for ahead in range(weeks)
         ],
     )
-    share = F.col("recent") / max(sum(totals.values()), 1)
+    share = F.round(F.zeroifnull(F.try_divide("weighted", F.lit(weighted_total))), 12)
     horizon = rows_of(
         {
             "week_start": F.date_add(first_monday, 7 * ahead),
@@ -62,13 +67,27 @@ def forecast_weekly_orders(
     return states.where(F.col("first_week") < 0).select("customer_state", horizon)
 
 
-def fit_trend(totals: dict[int, int]) -> tuple[float, float]:
+def fit_trend(totals: dict[int, int], half_life: float = HALF_LIFE_WEEKS) -> tuple[float, float]:
     """The level in week 0 and the weekly change, from orders by negative week number.
 
-    A week after the first that has no entry had no orders.
+    A week after the first that has no entry had no orders. Each week is compared with those 1, 2,
+    4, ... weeks later, and a longer distance weighs more.
     """
-    series = [(week, totals.get(week, 0)) for week in range(min(totals, default=-1), 0)]
-    slope = 0.0
-    if len(series) >= _FEWEST_WEEKS_FOR_TREND:
-        slope = median((y2 - y1) / (x2 - x1) for (x1, y1), (x2, y2) in combinations(series, 2))
-    return median(orders - slope * week for week, orders in series), slope
+    series = {week: totals.get(week, 0) for week in range(min(totals, default=-1), 0)}
+    slopes = [
+        ((series[week + 2**power] - orders) / 2**power, 2**power * _weight(week, half_life))
+        for week, orders in series.items()
+        for power in range((-week - 1).bit_length())
+    ]
+    slope = _weighted_median([(0.0, _WEIGHT_OF_NO_TREND), *slopes])
+    levels = [(orders - slope * week, _weight(week, half_life)) for week, orders in series.items()]
+    return _weighted_median(levels), slope
+
+
+def _weight(week: int | Column, half_life: float) -> float | Column:
+    return 2 ** (week / half_life)
+
+
+def _weighted_median(pairs: Iterable[tuple[float, float]]) -> float:
+    values, weights = zip(*pairs)
+    return float(np.quantile(values, 0.5, weights=weights, method="inverted_cdf"))

@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from ordertrail.events.enrichment import read_orders_with_place, with_totals
 from ordertrail.events.rules import LOW_SCORE, has_valid_score
 from ordertrail.folders import output_folder
 from ordertrail.functions.times import days_between, instant
-from ordertrail.operators.frames import checkpoint, stack
+from ordertrail.operators.frames import checkpoint
 from ordertrail.schemas import DELIVERY_TIME, DOUBLE, PURCHASE_TIME, SHIPPING_TIME
 from ordertrail.sources.exports import read_export
 
@@ -31,9 +31,6 @@ log = logging.getLogger(__name__)
 # A delivery that seems to take longer than this is a fault in the data.
 MAX_DELIVERY_DAYS = 180
 
-# Beyond this, customers are as displeased as they will get.
-_PATIENCE_DAYS = 45
-
 _FEATURE_SLOTS = 512
 
 
@@ -42,7 +39,8 @@ def predict_delivery_days(
 ) -> DataFrame:
     """Predict the days to delivery of the orders from `cutoff` on, from what is known at purchase.
 
-    Logs the mean absolute error beside that of always predicting the training median.
+    Logs the mean absolute error beside that of always predicting the training median. With nothing
+    to learn from, no model is saved and every prediction is 0.
     """
     days = days_between(PURCHASE_TIME, DELIVERY_TIME)
     orders = _read_orders(spark, data_dir, cutoff).withColumn(
@@ -50,11 +48,13 @@ def predict_delivery_days(
     )
     examples = _with_features(orders, _purchase_features(), "actual_days")
     training = examples.where(F.col("is_training") & F.col("actual_days").isNotNull())
+    if training.isEmpty():
+        return _untrained(examples, "actual_days", F.lit(0.0).alias("predicted_days"))
 
     # A fit to logarithms predicts the typical time, which a few stuck parcels do not move.
     regression = LinearRegression(solver="normal", regParam=1e-3)
     path = _model_path(spark, out_dir, "delivery_days_model")
-    regression.fit(_labelled(training, F.log1p("actual_days"))).save(path)
+    regression.fit(training.withColumn("label", F.log1p("actual_days"))).save(path)
 
     predicted = _clip(F.expm1("prediction"), MAX_DELIVERY_DAYS).alias("predicted_days")
     scored = LinearRegressionModel.load(path).transform(examples.where(~F.col("is_training")))
@@ -70,11 +70,16 @@ def predict_delivery_days(
 
 
 def predict_low_review(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = HOLDOUT_START
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: str = HOLDOUT_START,
+    patience_days: int = 45,
 ) -> DataFrame:
     """Predict from their lifecycle how likely the orders from `cutoff` on get a bad review.
 
-    Logs the area under the ROC curve over those of them that were reviewed.
+    A wait beyond `patience_days` displeases no further. Logs the area under the ROC curve over the
+    reviewed orders. With nothing to learn from, no model is saved and every probability is 0.5.
     """
     verdicts = (
         read_export(spark, data_dir, "order_reviews")
@@ -83,13 +88,16 @@ def predict_low_review(
         .agg((F.min("review_score") <= LOW_SCORE).alias("is_low"))
     )
     orders = _read_orders(spark, data_dir, cutoff).join(verdicts, "order_id", "left")
-    examples = _with_features(orders, _purchase_features() | _lifecycle_features(), "is_low")
+    features = _purchase_features() | _lifecycle_features(patience_days)
+    examples = _with_features(orders, features, "is_low")
     label = F.col("is_low").cast(DOUBLE)
     training = examples.where(F.col("is_training") & label.isNotNull())
+    if training.isEmpty():
+        return _untrained(examples, "is_low", F.lit(0.5).alias("low_probability"))
 
     regression = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4)
     path = _model_path(spark, out_dir, "low_review_model")
-    regression.fit(_labelled(training, label)).save(path)
+    regression.fit(training.withColumn("label", label)).save(path)
 
     scored = LogisticRegressionModel.load(path).transform(examples.where(~F.col("is_training")))
     probability = vector_to_array(F.col("probability"))[1].alias("low_probability")
@@ -120,13 +128,13 @@ def _purchase_features() -> dict[str, Column]:
     }
 
 
-def _lifecycle_features() -> dict[str, Column]:
-    waited = _clip(days_between(PURCHASE_TIME, DELIVERY_TIME), _PATIENCE_DAYS)
+def _lifecycle_features(patience_days: int) -> dict[str, Column]:
+    waited = _clip(days_between(PURCHASE_TIME, DELIVERY_TIME), patience_days)
     return {
         "status": F.col("order_status"),
         "unshipped": F.isnull(SHIPPING_TIME).cast(DOUBLE),
         "undelivered": F.isnull(DELIVERY_TIME).cast(DOUBLE),
-        "days_to_ship": _clip(days_between(PURCHASE_TIME, SHIPPING_TIME), _PATIENCE_DAYS),
+        "days_to_ship": _clip(days_between(PURCHASE_TIME, SHIPPING_TIME), patience_days),
         "days_to_deliver": waited,
         "log_days_to_deliver": F.log1p(waited),
     }
@@ -141,13 +149,10 @@ def _with_features(orders: DataFrame, features: Mapping[str, Column], outcome: s
     return hasher.transform(checkpoint(inputs))
 
 
-def _labelled(training: DataFrame, label: Column) -> DataFrame:
-    """The examples and two without features, so that even no orders at all give a model."""
-    padding = training.sparkSession.range(2, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), _FEATURE_SLOTS)).alias("features"),
-        F.col("id").cast(DOUBLE).alias("label"),
-    )
-    return stack([training.select("features", label.alias("label")), padding])
+def _untrained(examples: DataFrame, outcome: str, guess: Column) -> DataFrame:
+    """The orders to be scored, when none before the cut-off has an outcome to learn from."""
+    log.warning("no model was trained, since no earlier order has a known %s", outcome)
+    return examples.where(~F.col("is_training")).select("order_id", outcome, guess)
 
 
 def _model_path(spark: SparkSession, out_dir: str | None, name: str) -> str:

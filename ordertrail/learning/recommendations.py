@@ -22,20 +22,25 @@ from ordertrail.sources.exports import read_export
 
 log = logging.getLogger(__name__)
 
-MIN_SHARED_ORDERS = 2
-MIN_CONFIDENCE = 0.05
-
 # Added to a product's orders, so that a rule seen in two orders out of two is not certain.
 _SMOOTHING_ORDERS = 5
 
+_BROADCAST_RANKS = 10_000
+
 _PURCHASE = ["customer_id", "product_id"]
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_START, limit: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = HOLDOUT_START,
+    limit: int = 5,
+    min_shared_orders: int = 2,
+    min_confidence: float = 0.05,
 ) -> DataFrame:
     """Suggest `limit` products to each customer, from the purchases before `cutoff`.
 
+    A rule needs `min_shared_orders` that hold both products, and `min_confidence`.
     Logs how many were bought from then on, and the same for suggesting the most popular products.
     """
     lines = materialize(
@@ -51,7 +56,9 @@ def recommend_products(
             {"method": "baseline", "score": F.when(F.col("is_popular"), F.col("popularity"))},
         ]
     )
-    scores = _candidates(lines.where("is_past"), limit).select(*_PURCHASE, contests).dropna()
+    past = lines.where("is_past")
+    rules = _association_rules(past, min_shared_orders).where(F.col("confidence") >= min_confidence)
+    scores = _candidates(past, rules, limit).select(*_PURCHASE, contests).dropna()
     best_first = [F.desc("score"), "product_id"]
     picks = materialize(
         top_per_key(scores, ["customer_id", "method"], best_first, limit, "suggestion_rank")
@@ -62,14 +69,17 @@ def recommend_products(
     return suggestions.select("customer_id", "suggestion_rank", "product_id", "score")
 
 
-def _candidates(lines: DataFrame, limit: int) -> DataFrame:
+def _candidates(lines: DataFrame, rules: DataFrame, limit: int) -> DataFrame:
     """Each unbought product that can be in a customer's top `limit`, with what speaks for it."""
-    bought, rules = materialize_all(lines.select(*_PURCHASE).distinct(), _association_rules(lines))
+    bought, rules = materialize_all(lines.select(*_PURCHASE).distinct(), rules)
     # That far down the ranking, `limit` products remain whichever the customer has bought.
     depths = materialize(bought.groupBy("customer_id").agg((F.count("*") + limit).alias("depth")))
     ranking = _popularity_ranking(bought, customers=depths.count())
 
-    popular = repeat_rows(depths, "depth", "rank").join(ranking, "rank")
+    # Nearly every customer needs the first ranks, so those are broadcast instead of shuffled.
+    places, is_top = repeat_rows(depths, "depth", "rank"), F.col("rank") <= _BROADCAST_RANKS
+    top = places.where(is_top).join(F.broadcast(ranking.where(is_top)), "rank")
+    popular = top.unionByName(places.where(~is_top).join(ranking, "rank"))
     rules = rules.join(ranking.drop("rank"), "product_id")
     related = bought.toDF("customer_id", "given").join(rules, "given")
     return (
@@ -97,7 +107,7 @@ def _popularity_ranking(bought: DataFrame, customers: int) -> DataFrame:
     )
 
 
-def _association_rules(lines: DataFrame) -> DataFrame:
+def _association_rules(lines: DataFrame, min_shared_orders: int) -> DataFrame:
     both_ways = rows_of(
         {
             "given": F.col(f"product_{given}"),
@@ -106,5 +116,4 @@ def _association_rules(lines: DataFrame) -> DataFrame:
         }
         for given, implied in (("a", "b"), ("b", "a"))
     )
-    rules = OrderBaskets(lines).pairs(MIN_SHARED_ORDERS).select(both_ways)
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+    return OrderBaskets(lines).pairs(min_shared_orders).select(both_ways)

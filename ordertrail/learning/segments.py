@@ -1,7 +1,8 @@
 """Customer segments by recency, frequency and spend.
 
-Customers are first counted into a fine grid, whose size does not depend on their number. K-means
-then runs on the weighted cells, so its iterations and restarts never read the customers again.
+Customers are first counted into a fine grid, whose size does not depend on their number. A few
+customers of each cell stand for all in it. K-means runs on these weighted points, so its iterations
+and restarts never read the customers again.
 """
 
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ from ordertrail.sources.exports import read_export
 from ordertrail.stores.table import Table
 
 _CELLS_PER_DEVIATION = 20
-_FEWEST_CELLS = 100
+_POINTS_PER_CELL = 8
 _RESTARTS = 4
 
 _POINT = ArrayType(DOUBLE)
@@ -113,12 +114,9 @@ def _scaled(means: list[float], deviations: list[float]) -> list[Column]:
 
 
 def _centres(customers: DataFrame, point: list[Column], segments: int) -> list[list[float]]:
-    cells = _weighted_cells(customers, point, [F.floor(x * _CELLS_PER_DEVIATION) for x in point])
-    cell_count = cells.count()
-    if cell_count == 0:
+    cells = _weighted_points(customers, point)
+    if cells.isEmpty():
         return [[0.0] * len(point)]
-    if cell_count < _FEWEST_CELLS:
-        cells = _weighted_cells(customers, point, point)
     kmeans = KMeans(k=segments, weightCol="customers", maxIter=60, tol=5e-3)
     models = side_by_side(
         cells.sparkSession, lambda seed: kmeans.fit(cells, {kmeans.seed: seed}), range(_RESTARTS)
@@ -127,10 +125,13 @@ def _centres(customers: DataFrame, point: list[Column], segments: int) -> list[l
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
-def _weighted_cells(customers: DataFrame, point: list[Column], cell: list[Column]) -> DataFrame:
-    middle = array_to_vector(F.array(*[F.avg(x) for x in point]))
+def _weighted_points(customers: DataFrame, point: list[Column]) -> DataFrame:
+    draw = F.xxhash64(*_coordinates())
+    cell = [F.floor(x * _CELLS_PER_DEVIATION) for x in point]
+    cell.append(F.pmod(draw, F.lit(_POINTS_PER_CELL)))
+    member = array_to_vector(F.array(*[F.min_by(x, draw) for x in point]))
     cells = customers.groupBy(F.array(*cell).alias("cell"))
-    return checkpoint(cells.agg(middle.alias("features"), F.count("*").alias("customers")))
+    return checkpoint(cells.agg(member.alias("features"), F.count("*").alias("customers")))
 
 
 def _model_table(spark: SparkSession, folder: str) -> Table:

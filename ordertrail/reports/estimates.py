@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordertrail.events.enrichment import order_totals, read_orders_with_place
 from ordertrail.folders import output_folder
 from ordertrail.functions.times import month_start
-from ordertrail.operators.frames import checkpoint, rows_of
+from ordertrail.operators.frames import rows_of, stack
 from ordertrail.schemas import PURCHASE_TIME
 from ordertrail.sources.exports import read_export
 from ordertrail.stores.table import save_as_table
@@ -22,6 +22,7 @@ _RANK_ACCURACY = 2_000
 # With this many counters, a product's units are off by less than one in 10,000 of all units.
 _TRACKED_PRODUCTS = 40_000
 _MERGE_TASKS = 256
+_SLOTS_PER_FILLER = 8
 
 
 def customer_figures() -> list[Column]:
@@ -77,45 +78,42 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_best_selling_products(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
-    """The `limit` products with the most units sold, as estimated by a frequent-items sketch."""
+    """The `limit` products with the most units sold, as found by a frequent-items sketch."""
     lines = read_export(spark, data_dir, "order_items")
     return best_sellers(lines.where(F.col("product_id").isNotNull()), limit)
 
 
 def best_sellers(units: DataFrame, limit: int, tracked: int = _TRACKED_PRODUCTS) -> DataFrame:
-    """Rank the most frequent values of `product_id` with at most `tracked` counters per task."""
-    # Sketches merge in two steps, so that no task receives one from every input partition.
-    summary = checkpoint(
-        units.groupBy(F.spark_partition_id() % _MERGE_TASKS)
-        .agg(
-            F.expr(f"approx_top_k_accumulate(product_id, {tracked:d})").alias("sketch"),
-            F.count("*").alias("units"),
-        )
-        # Grouped, so that no units give no row. Spark fails on combining no sketches.
-        .groupBy(F.lit("all"))
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {tracked:d})").alias("sketch"),
-            F.sum("units").alias("total_units"),
-        )
-        .select(F.expr(f"approx_top_k_estimate(sketch, {limit:d})").alias("top"), "total_units")
+    """Rank the most frequent values of `product_id` with at most `tracked` counters per task.
+
+    A sketch forgets products that do not stand out, so any `limit` products join its favourites to
+    fill the list. Only these candidates, at most twice `limit`, are broadcast and counted.
+    """
+    slots = units.groupBy(F.pmod(F.xxhash64("product_id"), F.lit(_SLOTS_PER_FILLER * limit)))
+    fillers = slots.agg(F.min("product_id").alias("item")).orderBy("item").limit(limit)
+    candidates = stack([_favourites(units, limit, tracked), fillers]).select("item").distinct()
+    # All other products fall into one group without an item.
+    marked = units.join(F.broadcast(candidates), F.col("product_id") == F.col("item"), "left")
+    entry = F.when(F.isnotnull("item"), F.struct(-F.col("count"), "item", "count"))
+    summary = marked.groupBy("item").count().agg(
+        F.slice(F.sort_array(F.collect_list(entry)), 1, limit).alias("top"),
+        F.sum("count").alias("total_units"),
     )
-    if summary.where(F.size("top") == limit).isEmpty():
-        # A sketch forgets products that do not stand out. If too few do, only counting helps.
-        summary = _counted_summary(units, limit)
-    keyed = F.transform("top", lambda entry: F.struct(-entry["count"], entry.alias("entry")))
-    return summary.select(F.posexplode(F.array_sort(keyed)), "total_units").select(
-        F.col("col.entry.item").alias("product_id"),
+    return summary.select(F.posexplode("top"), "total_units").select(
+        F.col("col.item").alias("product_id"),
         (F.col("pos") + 1).alias("sales_rank"),
-        F.col("col.entry.count").alias("approx_units"),
+        F.col("col.count").alias("approx_units"),
         "total_units",
     )
 
 
-def _counted_summary(units: DataFrame, limit: int) -> DataFrame:
-    counts = units.groupBy(F.col("product_id").alias("item")).count()
+def _favourites(units: DataFrame, limit: int, tracked: int) -> DataFrame:
+    # Sketches merge in two steps, so that no task receives one from every input partition.
     return (
-        counts.orderBy(F.desc("count"), "item")
-        .limit(limit)
-        .agg(F.collect_list(F.struct("item", "count")).alias("top"))
-        .withColumn("total_units", units.agg(F.count("*")).scalar())
+        units.groupBy(F.spark_partition_id() % _MERGE_TASKS)
+        .agg(F.expr(f"approx_top_k_accumulate(product_id, {tracked:d})").alias("sketch"))
+        # Grouped, so that no units give no row. Spark fails on combining no sketches.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked:d})").alias("sketch"))
+        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {limit:d})")))
     )

@@ -171,6 +171,24 @@ def test_the_forecast_does_not_see_the_weeks_it_is_for(spark, make_data):
     assert [tuple(row) for row in forecast.collect()] == [("AA", date(2024, 5, 20), 30, 1.0)]
 
 
+def test_a_state_with_only_old_orders_keeps_a_share(spark, make_data):
+    steady = [order(f"o{week}", times=[day(7 * week)]) for week in range(-100, 20)]
+    data_dir = make_data(
+        shop_orders=[*steady, order("old", "c2", [day(-600)])],
+        shop_customers=[customer("c1"), customer("c2", "BB")],
+    )
+    forecast = forecast_weekly_orders(spark, data_dir, start="2024-05-20", weeks=1)
+    orders = mapping(forecast, "customer_state", "forecast_orders")
+    assert 0 < orders["BB"] < 0.01 and sum(orders.values()) == pytest.approx(1)
+
+
+def test_customers_crowded_into_one_cell_still_fill_all_segments(spark):
+    recency = "int(if(id = 0, 700000, id % 120)) AS recency_days"
+    customers = spark.range(500).selectExpr(recency, "1 AS order_count", "5d AS spend")
+    segmented = Segmentation.learn(customers, segments=5).assign(customers)
+    assert {row["segment_no"] for row in rows(segmented)} == set(range(5))
+
+
 def test_a_sale_week_does_not_tilt_the_trend():
     totals = {week: 500 + 4 * week for week in range(-52, 0)} | {-3: 5_000}
     assert fit_trend(totals) == (500, 4)
