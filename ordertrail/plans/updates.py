@@ -72,27 +72,36 @@ def refresh_order_totals(
 ) -> DataFrame:
     """Bring `order_totals` up to date with delivered lines that the export lacks.
 
-    The first run builds the table from the export. Late lines are collected in `late_order_lines`,
-    once per key. Only their orders are summed again, and from their lines instead of their stored
-    totals, so no rerun counts a line twice. Returns the old and new figures of those orders.
+    The table is built from the export, and again whenever the export's content has changed. Late
+    lines are remembered in `late_order_lines`, once per key, and count as long as the export lacks
+    them. Only their orders are summed again, and from their lines instead of their stored totals,
+    so no line counts twice. Returns the old and new figures of those orders.
     """
     folder = output_folder(spark, out_dir)
     lines = read_export(spark, data_dir, "order_items")
     totals = totals_table(spark, folder)
-    if not totals.exists():
-        totals.append(order_totals(lines))
+    export = _checksum(lines)
+    if totals.last_commit().notes.get("export") != export:
+        totals.replace(order_totals(lines), export=export)
 
     late_lines = Table(spark, f"{folder}/late_order_lines", EXPORTS["order_items"], LINE_KEY)
     records = passing(deliveries.typed_records(read_deliveries(spark, data_dir), "order_items"))
     delivered = first_per_key(records.dropna(subset=LINE_KEY), LINE_KEY, DELIVERY_ORDER)
-    with cached(delivered.select(lines.columns)) as candidates:
-        late_lines.insert_absent(unmatched(candidates, lines, LINE_KEY))
+    known = stack([late_lines.read(), late_lines.absent(delivered).select(lines.columns)])
+    with cached(known):
+        late_lines.replace(unmatched(known, lines, LINE_KEY))
 
     refreshed = materialize(_totals_with_late_lines(lines, late_lines.read()))
     log.info("order totals changed: %d", totals.upsert(totals.differing(refreshed)).rows)
     return refreshed
 
 
+def _checksum(rows: DataFrame) -> str:
+    """Equal for equal rows in any order. A hash skips nulls, so their places are hashed too."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return str(rows.agg(F.sum(row_hash.cast("decimal(38)"))).first()[0])
+
+
 def _totals_with_late_lines(lines: DataFrame, late_lines: DataFrame) -> DataFrame:
     old_lines = lines.join(late_lines.select("order_id"), "order_id", "left_semi")
     return (
