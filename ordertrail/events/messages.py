@@ -39,8 +39,9 @@ def as_messages(events: DataFrame) -> Outgoing:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add `is_readable` and the typed fields of envelope and payload. Works on streams too.
 
-    A message is readable if its value is one whole JSON object. A field that is missing, NaN or
-    not of its type is null.
+    A message is readable if its value is one whole JSON object. Fields are read by their text and
+    not by their JSON type: a quoted "-5" is the number -5, and a number or list in a text field is
+    its JSON text. A field that is missing, NaN or unreadable as its type is null.
     """
     text = json_text.replace_bare_nan(F.col("msg_value"), "null")
     event = F.col("_event")
@@ -58,12 +59,6 @@ def read_parsed(spark: SparkSession, location: str) -> DataFrame:
     return parse_messages(topic.for_parsing(topic.read()))
 
 
-def stream_parsed(spark: SparkSession, location: str, batch_size: int | None) -> DataFrame:
-    """The messages of the topic at `location` as a stream, parsed."""
-    topic = open_topic(spark, location)
-    return parse_messages(topic.for_parsing(topic.stream(batch_size)))
-
-
 def has_credible_time() -> Column:
     """Whether a parsed message's event has a time, and one before it reached the topic."""
     return F.col("occurred_at") <= F.col("appended_at")

@@ -25,10 +25,6 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._fs.exists(self._child(name))
 
-    def is_file(self) -> bool:
-        """Whether the path is in fact a single file."""
-        return self._fs.isFile(self._root)
-
     def extent(self) -> tuple[int, int]:
         """How many files there are at any depth, and their total bytes."""
         summary = self._fs.getContentSummary(self._root)
@@ -38,10 +34,9 @@ class Folder:
         """The entries that match a glob pattern, sorted."""
         return [entry.getPath().getName() for entry in self._fs.globStatus(self._child(pattern))]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last entry, by name, that matches a glob pattern."""
-        entries = self._fs.globStatus(self._child(pattern))
-        return entries[-1].getPath().getName() if entries else None
+    def count(self, pattern: str) -> int:
+        """The number of entries that match a glob pattern."""
+        return len(self._fs.globStatus(self._child(pattern)))
 
     def create(self, *, remove_on_exit: bool = False) -> None:
         """Make the folder and its parents."""
@@ -68,10 +63,6 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self._child(name)} was written by someone else")
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set a file's modification time."""
-        self._fs.setTimes(self._child(name), epoch_millis, -1)
-
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share, named by `spark.checkpoint.dir`.
@@ -84,6 +75,7 @@ def shared_root(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="ordertrail-")
+        Folder(spark, root).create(remove_on_exit=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")

@@ -5,12 +5,14 @@ or as a folder of files named `<table>_<anything>.csv`. Either way the files are
 and split into records there.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.folders import Folder
 from ordertrail.functions.csv_text import read_field, split_fields, split_records
-from ordertrail.operators.frames import compute_once
+from ordertrail.operators.frames import compute_once, stack
 from ordertrail.schemas import DELIVERED_FILE, EXPORTS, TEXT
 from ordertrail.session import prepare
 from ordertrail.sources.file_stream import file_reader, parquet_stream
@@ -28,18 +30,21 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     if Folder(spark, folder).has(_FILE_TABLE):
         path = f"{folder}/{_FILE_TABLE}"
         return spread(reader.schema(DELIVERED_FILE).parquet(path), path)
-    return _as_deliveries(reader.text(folder, wholetext=True, pathGlobFilter="*.csv"))
+    texts = reader.text(folder, wholetext=True, pathGlobFilter="*.csv")
+    # Spark lists files of no bytes, but reads no row from them.
+    names = [(unquote(uri.rpartition("/")[2]),) for uri in texts.inputFiles()]
+    files = _whole_files(texts)
+    empty = spark.createDataFrame(names, "file_name string").join(files, "file_name", "left_anti")
+    return _with_table_name(stack([files, empty]))
 
 
-def stream_deliveries(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The delivered files in `folder` as a stream, oldest first."""
+def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered files in `folder` as a stream."""
     if Folder(spark, folder).has(_FILE_TABLE):
         path = f"{folder}/{_FILE_TABLE}"
-        return spread(parquet_stream(spark, path, DELIVERED_FILE, files_per_batch), path)
-    reader = file_reader(spark, files_per_batch)
-    return _as_deliveries(reader.text(folder, wholetext=True, pathGlobFilter="*.csv"))
+        return spread(parquet_stream(spark, path, DELIVERED_FILE), path)
+    texts = file_reader(spark).text(folder, wholetext=True, pathGlobFilter="*.csv")
+    return _with_table_name(_whole_files(texts))
 
 
 def raw_records(files: DataFrame) -> DataFrame:
@@ -100,11 +105,13 @@ def _fault(table: str) -> Column:
     return fault
 
 
-def _as_deliveries(whole_files: DataFrame) -> DataFrame:
-    name = F.col("_metadata.file_name")
-    return whole_files.select(
-        name.alias("file_name"),
-        F.regexp_extract(name, f"^({'|'.join(EXPORTS)})[_.]", 1).alias("table_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("file_text"),
+def _whole_files(texts: DataFrame) -> DataFrame:
+    files = texts.select("_metadata.file_name", "_metadata.file_modification_time", "value")
+    return files.toDF("file_name", "landed_at", "file_text").withColumn(
+        "file_name", F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
     )
+
+
+def _with_table_name(files: DataFrame) -> DataFrame:
+    table = F.regexp_extract("file_name", f"^({'|'.join(EXPORTS)})[_.]", 1)
+    return files.withColumn("table_name", table).select(DELIVERED_FILE.names)

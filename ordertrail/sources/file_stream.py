@@ -11,18 +11,16 @@ from ordertrail.session import prepare
 _ANY_AGE = "36500d"
 
 
-def file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A stream reader that takes at most the given number of new files per batch."""
-    reader = prepare(spark).readStream.option("maxFileAge", _ANY_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def file_reader(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every new file, whatever its date."""
+    return prepare(spark).readStream.option("maxFileAge", _ANY_AGE)
 
 
-def parquet_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream a folder of Parquet files, oldest first, or a single such file."""
-    if Folder(spark, path).is_file():
-        # A stream source must be a folder or a pattern; this one matches just the file.
-        parent, name = path.rsplit("/", 1)
-        path = f"{parent}/{{{name}}}"
-    return file_reader(spark, files_per_batch).schema(schema).parquet(path)
+def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stream a folder of Parquet files, or a single such file."""
+    parent, name = path.rsplit("/", 1)
+    if not Folder(spark, parent).has(name):
+        raise FileNotFoundError(f"there is nothing at {path}")
+    # A pattern that matches just the path. Unlike a path it may name a file, and it lets a stream
+    # finish a batch that it began on other files.
+    return file_reader(spark).schema(schema).parquet(f"{parent}/{{{name}}}")

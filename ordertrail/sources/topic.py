@@ -3,7 +3,7 @@
 Both give messages the same columns (`schemas.MESSAGE`), so every streaming job runs on either.
 """
 
-import time
+import json
 from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import urlsplit
@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.folders import Folder
+from ordertrail.operators.frames import count_by
 from ordertrail.operators.ranking import first_per_key
 from ordertrail.operators.sequence import number_rows
 from ordertrail.schemas import INT, MESSAGE, TEXT
-from ordertrail.session import parquet_settings, prepare
+from ordertrail.session import at_once, parquet_settings, prepare
 from ordertrail.sources.file_stream import parquet_stream
 from ordertrail.sources.parquet import spread
 
@@ -24,6 +25,8 @@ DEFAULT_PARTITIONS = 3
 # The offset leads, as sorting is fastest when the first column tells most rows apart.
 POSITION_KEY = ["msg_offset", "msg_partition"]
 
+_DATA_FILES = "[^_.]*"
+
 
 @dataclass(frozen=True)
 class Outgoing:
@@ -49,8 +52,11 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
 
-    def stream(self, batch_size: int | None = None) -> DataFrame:
-        """The messages from the earliest on. Without a size, a batch takes all that is waiting."""
+    def stream(self) -> DataFrame:
+        """The messages from the earliest on. A batch takes all that is waiting."""
+
+    def exists(self) -> bool:
+        """Whether the topic can be read."""
 
     def for_parsing(self, messages: DataFrame) -> DataFrame:
         """Messages from `read` or `stream`, in enough partitions to be parsed on all cores."""
@@ -70,7 +76,7 @@ def open_topic(spark: SparkSession, location: str, partitions: int = DEFAULT_PAR
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in Parquet files. Streams take the oldest files first, `batch_size` at a time."""
+    """Messages in Parquet files. Their order is in their columns, not in the files' dates."""
 
     spark: SparkSession
     path: str
@@ -79,40 +85,61 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE).parquet(self.path)
 
-    def stream(self, batch_size: int | None = None) -> DataFrame:
-        return parquet_stream(self.spark, self.path, MESSAGE, batch_size)
+    def stream(self) -> DataFrame:
+        return parquet_stream(self.spark, self.path, MESSAGE)
+
+    def exists(self) -> bool:
+        return Folder(self.spark, self.path).has(".")
 
     def for_parsing(self, messages: DataFrame) -> DataFrame:
         return spread(messages, self.path)
 
     def send(self, messages: Outgoing) -> int:
-        Folder(self.spark, self.path).create()
         routed = messages.routed(self.partitions)
         numbered = number_rows(routed, messages.order, "_position", per="msg_partition")
-        # One row per topic partition.
-        ends = self.read().groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("_end"))
+        ends = self.next_offsets()
+        firsts = F.lit([ends.get(number, 0) for number in range(self.partitions)])
         placed = {
             "msg_key": messages.key,
             "msg_value": messages.value,
-            "msg_offset": F.col("_position") + F.zeroifnull("_end"),
+            "msg_offset": F.col("_position") + F.get(firsts, "msg_partition"),
             "appended_at": F.current_timestamp(),
         }
-        with_ends = numbered.join(F.broadcast(ends), "msg_partition", "left")
-        return self.append(with_ends.withColumns(placed))
+        sent, counts = at_once(
+            self.spark,
+            lambda: self.append(numbered.withColumns(placed)),
+            lambda: count_by(numbered, "msg_partition"),
+        )
+        self._save_offsets(ends | {number: ends.get(number, 0) + n for number, n in counts.items()})
+        return sent
 
     def append(self, messages: DataFrame) -> int:
-        """Add messages that already have a position, as one file per partition of the frame."""
-        folder = Folder(self.spark, self.path)
-        earlier = set(folder.names("part-*"))
+        """Add messages that already have a position."""
         counted, sent = _counted(messages.select(MESSAGE.names))
         with parquet_settings(self.spark):
             counted.write.mode("append").parquet(self.path)
-        # Streams order files by age, and parallel tasks finish in any order.
-        files = [name for name in folder.names("part-*") if name not in earlier]
-        for stamp, name in enumerate(files, start=time.time_ns() // 1_000_000 - len(files)):
-            folder.set_modified(name, stamp)
         return sent.get["messages"]
 
+    def next_offsets(self) -> dict[int, int]:
+        """Where each partition goes on. Messages are read only if files came since a send."""
+        folder, note = self._offsets_note()
+        if folder.has(note):
+            return dict(json.loads(folder.read_text(note)))
+        if not self.exists():
+            return {}
+        ends = self.read().groupBy("msg_partition").agg(F.max("msg_offset") + 1)
+        return dict(map(tuple, ends.collect()))
+
+    def _save_offsets(self, ends: dict[int, int]) -> None:
+        folder, note = self._offsets_note()
+        if not folder.has(note):
+            folder.publish_text(note, json.dumps(sorted(ends.items())))
+
+    def _offsets_note(self) -> tuple[Folder, str]:
+        """Files are only ever added, so their number tells whether saved offsets still hold."""
+        folder = Folder(self.spark, self.path)
+        return folder, f"_offsets-after-{folder.count(_DATA_FILES)}-files.json"
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -140,6 +167,9 @@ class KafkaTopic:
         records = self.spark.readStream.load(format="kafka", **self.read_options(batch_size))
         return from_kafka_records(records)
 
+    def exists(self) -> bool:
+        return True
+
     def for_parsing(self, messages: DataFrame) -> DataFrame:
         return messages
 

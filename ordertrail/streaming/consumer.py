@@ -1,18 +1,19 @@
 """Consuming the topic into the stream store."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.events.messages import parse_messages
+from ordertrail.events.envelopes import order_events
+from ordertrail.events.messages import order_messages, parse_messages
 from ordertrail.folders import output_folder
-from ordertrail.schemas import FLAG, MESSAGE, POSITION, STREAM_EVENT, record
+from ordertrail.schemas import FLAG, MESSAGE, POSITION, STREAM, STREAM_EVENT, record
 from ordertrail.sources.exports import ORDER_EXPORTS, Exports
 from ordertrail.sources.topic import Topic, open_topic
 from ordertrail.streaming.positions import MessageTable, unseen_messages
-from ordertrail.streaming.producer import publish
-from ordertrail.streaming.runner import drain
+from ordertrail.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +46,8 @@ class Consumer:
     def consume(self, batch_size: int | None = None) -> int:
         """Drain the topic from the saved position, or from its start; return the events stored."""
         self.inserted = 0
-        writer = self.topic.stream(batch_size).writeStream.foreachBatch(self.store_batch)
-        drain(writer, self.folder, "consumer")
+        job = StreamJob(self.store.spark, self.folder, "consumer", batch_size)
+        job.drain_batches(job.messages(self.topic), self.store_batch)
         log.info("consumer finished, events inserted: %d", self.inserted)
         return self.inserted
 
@@ -76,13 +77,26 @@ def exports_to_stream_store(
 ) -> DataFrame:
     """Publish the exports, consume the messages, and check that all arrived; return the store.
 
-    The topic is kept in `out_dir` unless `topic` gives its location.
+    The topic is kept in `out_dir` unless `topic` gives its location. Only events that it lacks are
+    sent, so the job can be run again, also on a newer export.
     """
     folder = output_folder(spark, out_dir)
-    sent = publish(Exports(spark, data_dir, ORDER_EXPORTS), open_topic(spark, topic or folder))
     consumer = Consumer(spark, folder, open_topic(spark, topic or folder))
-    stored = consumer.consume(batch_size)
-    # More than were sent means that an earlier run had left messages waiting.
-    if stored < sent:
-        raise RuntimeError(f"{sent} messages were sent but only {stored} stored")
+    # Once nothing is waiting, the store tells what the topic holds.
+    if consumer.topic.exists():
+        consumer.consume(batch_size)
+    before = consumer.store.last_commit().load_no
+
+    exports = Exports(spark, data_dir, ORDER_EXPORTS)
+    messages = order_messages(exports)
+    lacking = messages.rows.join(consumer.events(), "event_id", "left_anti")
+    sent = consumer.topic.send(replace(messages, rows=lacking))
+    consumer.consume(batch_size)
+
+    # Other senders may use the topic too.
+    own = order_events(exports["shop_orders"], STREAM)
+    stored = consumer.store.read_loads(after=before).join(own, "event_id", "left_semi").count()
+    if stored != sent:
+        raise RuntimeError(f"{sent} messages were sent but {stored} stored")
+    log.info("messages sent and stored: %d", sent)
     return consumer.events().select(*STREAM_EVENT.names)

@@ -5,15 +5,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.events.messages import has_credible_time, stream_parsed
-from ordertrail.folders import output_folder
-from ordertrail.operators.copies import thin_copies
-from ordertrail.streaming.runner import drain, sized_state
+from ordertrail.events.messages import has_credible_time
+from ordertrail.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
 
 _EVENT = ["event_id", "occurred_at"]
 
+# A streaming `dropDuplicates` has no map-side step, so the copies of one event first meet in this
+# many separate lanes. Late messages are dropped, and counted, before that.
+_LANES = 256
+
 
 def stream_dedup_bounded_lateness(
     spark: SparkSession,
@@ -27,19 +29,20 @@ def stream_dedup_bounded_lateness(
     Events are remembered for `lateness_hours` of event time. The price is that a message further
     behind than that may be dropped although it is new; their number is logged.
     """
-    folder = output_folder(spark, out_dir)
-    path = f"{folder}/unique_events"
+    job = StreamJob.open(spark, out_dir, "dedup", batch_size)
+    path = f"{job.folder}/unique_events"
     unique = (
-        stream_parsed(spark, data_dir, batch_size)
+        job.parsed(data_dir)
         # Before the watermark: one event dated years ahead would make all others late.
         .where(F.col("event_id").isNotNull() & has_credible_time())
         .select(*_EVENT, "event_type", "order_id", "order_value")
-        .transform(thin_copies, _EVENT)
+        .withColumn("lane", F.spark_partition_id() % _LANES)
         .withWatermark("occurred_at", f"{lateness_hours} hours")
+        .dropDuplicates([*_EVENT, "lane"])
         .dropDuplicates(_EVENT)
+        .drop("lane")
     )
-    with sized_state(spark):
-        batches = drain(unique.writeStream.format("parquet").option("path", path), folder, "dedup")
+    batches = job.drain(unique.writeStream.format("parquet").option("path", path), has_state=True)
     states = [state for batch in batches for state in batch.stateOperators]
     late = sum(state.numRowsDroppedByWatermark for state in states)
     log.info("messages dropped as late: %d", late)

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.events.envelopes import lifecycle_steps
 from ordertrail.events.rules import passing
-from ordertrail.folders import output_folder
-from ordertrail.operators.frames import cached
+from ordertrail.operators.frames import materialize
 from ordertrail.operators.lookups import narrowed_to
-from ordertrail.operators.ranking import first_per_key
 from ordertrail.schemas import TEXT, TIME, record
 from ordertrail.sources.deliveries import DELIVERY_ORDER, order_records, stream_deliveries
 from ordertrail.sources.exports import read_export
-from ordertrail.stores.table import Table
-from ordertrail.streaming.runner import drain_batches
+from ordertrail.stores.table import Commit, Table
+from ordertrail.streaming.runner import StreamJob, first_sightings, once_per_batch
 
 log = logging.getLogger(__name__)
 
@@ -35,19 +33,23 @@ def stream_order_file_events(
 ) -> DataFrame:
     """Append to `file_events` the steps in new order files that nothing had reported before.
 
-    A step is known if the order export has a time for it, or if an earlier record gave one.
+    A step is known if the order export has a time for it, or if an earlier record gave one. Files
+    are taken by their landing time and then their name, `batch_size` at a time.
     """
-    folder = output_folder(spark, out_dir)
-    table = Table(spark, f"{folder}/file_events", FILE_EVENT, key=_EVENT)
+    job = StreamJob.open(spark, out_dir, "order_files", batch_size)
+    table = Table(spark, f"{job.folder}/file_events", FILE_EVENT, key=_EVENT)
     exported = read_export(spark, data_dir, "shop_orders")
 
-    def append(files: DataFrame) -> None:
-        usable = passing(order_records(files))
-        with cached(usable.select(*exported.columns, *DELIVERY_ORDER)) as orders:
-            steps = first_per_key(lifecycle_steps(orders), _EVENT, DELIVERY_ORDER)
-            known = lifecycle_steps(narrowed_to(exported, orders, ["order_id"]))
-            inserted = table.insert_absent_batch(steps.join(known, _EVENT, "left_anti"))
+    def append(steps: DataFrame, **notes: object) -> Commit:
+        # Written out, since each further use of the batch would go through the state store again.
+        steps = materialize(steps)
+        known = lifecycle_steps(narrowed_to(exported, steps, ["order_id"]))
+        inserted = table.append(steps.join(known, _EVENT, "left_anti"), **notes)
         log.info("new lifecycle events: %d", inserted.rows)
+        return inserted
 
-    drain_batches(stream_deliveries(spark, data_dir, batch_size), append, folder, "file_events")
+    files = job.in_batches(stream_deliveries(spark, data_dir), ["landed_at", "file_name"])
+    reported = lifecycle_steps(passing(order_records(files)))
+    steps = reported.select(*FILE_EVENT.names, "landed_at", "record_no")
+    job.drain_updates(first_sightings(steps, _EVENT, DELIVERY_ORDER), once_per_batch(table, append))
     return table.read()

@@ -1,20 +1,19 @@
 """Dashboard figures kept current from the topic.
 
-A late message still corrects its own hour or span, so these jobs set no watermark. What they have
-seen is kept in the state store or in a table, so a batch never reads earlier messages again.
+A late message still corrects its own hour or span, so these jobs set no watermark. A batch adds
+what is new in it to the stored figures, and never reads earlier messages again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.events import rules
-from ordertrail.events.messages import has_credible_time, stream_parsed
-from ordertrail.folders import output_folder
+from ordertrail.events.messages import has_credible_time, parse_messages
 from ordertrail.functions.money import from_cents, sum_cents
 from ordertrail.functions.text import non_empty
-from ordertrail.operators.copies import thin_copies
-from ordertrail.operators.frames import rows_of, stack
-from ordertrail.operators.ranking import first_per_key, top_per_key
+from ordertrail.operators.frames import cached, materialize, stack
+from ordertrail.operators.lookups import narrowed_to, unmatched
+from ordertrail.operators.ranking import top_per_key
 from ordertrail.schemas import (
     ARRIVAL_ORDER,
     DATE,
@@ -27,17 +26,18 @@ from ordertrail.schemas import (
     TIME,
     record,
 )
-from ordertrail.stores.table import Table
-from ordertrail.streaming.runner import drain_batches, drain_updates
+from ordertrail.sources.topic import open_topic
+from ordertrail.stores.table import LOAD_NO, Commit, Table
+from ordertrail.streaming.positions import MessageTable, unseen_messages
+from ordertrail.streaming.runner import StreamJob, first_sightings, once_per_batch
 
 SPAN_DAYS = 7
 
-# The key is one struct because its `event_type` may be null.
-HOURLY_COUNTS = record(
-    cell=record(hour_start=TIME, event_type=TEXT), event_count=LONG, message_count=LONG
-)
+# One struct, so that it can be a key although its `event_type` may be null.
+_CELL = record(hour_start=TIME, event_type=TEXT)
 
-COUNTED_ORDER = record(order_id=TEXT, customer_state=TEXT, order_value=DOUBLE, freight_value=DOUBLE)
+COUNTED_MESSAGE = record(POSITION, appended_at=TIME, cell=_CELL, event_id=TEXT)
+HOURLY_COUNTS = record(cell=_CELL, event_count=LONG, message_count=LONG)
 
 STATE_KPIS = record(
     customer_state=TEXT,
@@ -48,70 +48,58 @@ STATE_KPIS = record(
     valued_orders=LONG,
 )
 
+SPAN_COUNTS = record(span_start=DATE, category=TEXT, order_count=LONG)
 TRENDING = record(span_start=DATE, category_rank=INT, category=TEXT, order_count=LONG)
 
 
-def stream_hourly_event_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_size: int | None = None
-) -> DataFrame:
-    """Keep `hourly_event_counts`: distinct events and messages per hour of event time and type."""
-    folder = output_folder(spark, out_dir)
-    table = Table(spark, f"{folder}/hourly_event_counts", HOURLY_COUNTS, key=["cell"])
-    # Streams have no distinct count, so ids and positions are deduplicated and then counted.
-    identities = rows_of(
-        [
-            {"is_event": True, "identity": F.col("event_id")},
-            {"is_event": False, "identity": F.concat_ws(":", *POSITION.names)},
-        ]
-    )
-    counts = (
-        stream_parsed(spark, data_dir, batch_size)
-        .where(F.col("event_id").isNotNull() & has_credible_time())
-        .select(F.date_trunc("hour", "occurred_at").alias("hour_start"), "event_type", identities)
-        .transform(_first_sightings)
-        .groupBy(F.struct("hour_start", "event_type").alias("cell"))
-        .agg(
-            F.count_if("is_event").alias("event_count"),
-            F.count_if(~F.col("is_event")).alias("message_count"),
-        )
-    )
-    drain_updates(counts, table.upsert, folder, "hourly_event_counts")
-    return table.read().select("cell.*", "event_count", "message_count")
-
+class HourlyCounts:
+    """`counted_messages` holds each usable message once, and `hourly_event_counts` their counts.
 
-class StateKpis:
-    """`counted_orders` holds each order's first placement, and `state_kpis` their totals."""
+    There is no streaming state. Redeliveries are looked up by their time of arrival and repeated
+    ids by their hour, so file statistics spare a batch all history before its latest message.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.orders = Table(spark, f"{folder}/counted_orders", COUNTED_ORDER, key=["order_id"])
-        self.totals = Table(spark, f"{folder}/state_kpis", STATE_KPIS)
+        self.messages = MessageTable(spark, f"{folder}/counted_messages", COUNTED_MESSAGE)
+        self.counts = Table(spark, f"{folder}/hourly_event_counts", HOURLY_COUNTS, key=["cell"])
 
-    def add(self, placements: DataFrame) -> None:
-        """Count the orders that are new.
+    def add(self, deliveries: DataFrame, _batch_no: int) -> None:
+        """Count the messages that are new.
 
-        The totals note the last load of orders that they include, so no stop between the two
-        writes can make them miss an order or count it twice.
+        The counts note the last load of messages that they include, so no stop between the two
+        writes can make them miss a message or count it twice.
         """
-        firsts = first_per_key(placements, ["order_id"], ARRIVAL_ORDER)
-        loaded = self.orders.insert_absent_batch(firsts)
-        uncounted = self.orders.read_loads(after=self.totals.last_commit().notes.get("through", 0))
-        additions = uncounted.select(
-            "customer_state",
-            F.lit(1).alias("order_count"),
-            F.col("order_value").alias("revenue"),
-            F.col("freight_value").alias("freight"),
-            F.isnotnull("order_value").cast(LONG).alias("valued_orders"),
+        cell = F.struct(F.date_trunc("hour", "occurred_at"), "event_type")
+        usable = parse_messages(unseen_messages(deliveries, self.messages)).where(
+            F.col("event_id").isNotNull() & has_credible_time()
         )
-        totals = (
-            stack([self.totals.read(), additions])
-            .groupBy("customer_state")
-            .agg(
-                *[F.sum(name).alias(name) for name in ("order_count", "valued_orders")],
-                *[from_cents(sum_cents(name)).alias(name) for name in ("revenue", "freight")],
-            )
-            .withColumn("avg_order_value", F.try_divide("revenue", "valued_orders"))
+        loaded = self.messages.append(usable.withColumn("cell", cell))
+
+        through = self.counts.last_commit().notes.get("through", 0)
+        uncounted = self.messages.read_loads(after=through)
+        events = self._new_events(uncounted.select("cell", "event_id").distinct(), through)
+        additions = stack([events, uncounted.select("cell", "msg_offset")]).groupBy("cell").agg(
+            F.count("event_id").alias("event_count"), F.count("msg_offset").alias("message_count")
         )
-        self.totals.replace(totals, through=loaded.load_no)
+        _add_counts(self.counts, additions, through=loaded.load_no)
+
+    def _new_events(self, events: DataFrame, through: int) -> DataFrame:
+        if not through:
+            return events
+        hour = F.col("cell.hour_start")
+        first = F.lit(events.agg(F.min(F.unix_micros(hour))).first()[0]).cast(LONG)
+        counted = self.messages.read_loads().where(F.col(LOAD_NO) <= through)
+        return unmatched(events, counted.where(hour >= F.timestamp_micros(first)), events.columns)
+
+
+def stream_hourly_event_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_size: int | None = None
+) -> DataFrame:
+    """Keep `hourly_event_counts`: distinct events and messages per hour of event time and type."""
+    job = StreamJob.open(spark, out_dir, "hourly_counts", batch_size)
+    hourly = HourlyCounts(spark, job.folder)
+    job.drain_batches(job.messages(open_topic(spark, data_dir)), hourly.add)
+    return hourly.counts.read().select("cell.*", "event_count", "message_count")
 
 
 def stream_live_state_kpis(
@@ -119,17 +107,36 @@ def stream_live_state_kpis(
 ) -> DataFrame:
     """Keep `state_kpis`: orders, revenue, freight and average order value per state.
 
-    An order counts once, with the values of its first valid `order_placed` message.
+    An order counts once, with the values of its first valid `order_placed` message. The stream's
+    state has one row per order.
     """
-    folder = output_folder(spark, out_dir)
-    kpis = StateKpis(spark, folder)
+    job = StreamJob.open(spark, out_dir, "state_kpis", batch_size)
+    table = Table(spark, f"{job.folder}/state_kpis", STATE_KPIS)
+
+    def add(orders: DataFrame, **notes: object) -> Commit:
+        totals = stack([table.read(), orders]).groupBy("customer_state").agg(
+            *[F.sum(name).alias(name) for name in ("order_count", "valued_orders")],
+            *[from_cents(sum_cents(name)).alias(name) for name in ("revenue", "freight")],
+        )
+        average = F.try_divide("revenue", "valued_orders")
+        return table.replace(totals.withColumn("avg_order_value", average), **notes)
+
     placements = (
-        stream_parsed(spark, data_dir, batch_size)
+        job.parsed(data_dir)
         .where((F.col("event_type") == PLACED) & rules.first_broken(rules.serving_rules()).isNull())
-        .select(*COUNTED_ORDER.names, *ARRIVAL_ORDER)
+        .select(
+            *ARRIVAL_ORDER,
+            "order_id",
+            "customer_state",
+            F.lit(1).alias("order_count"),
+            F.col("order_value").alias("revenue"),
+            F.col("freight_value").alias("freight"),
+            F.isnotnull("order_value").cast(LONG).alias("valued_orders"),
+        )
     )
-    drain_batches(placements, kpis.add, folder, "state_kpis")
-    return kpis.totals.read().drop("valued_orders")
+    new_orders = first_sightings(placements, ["order_id"], ARRIVAL_ORDER)
+    job.drain_updates(new_orders, once_per_batch(table, add))
+    return table.read().drop("valued_orders")
 
 
 def stream_trending_categories(
@@ -139,37 +146,58 @@ def stream_trending_categories(
     batch_size: int | None = None,
     limit: int = 3,
 ) -> DataFrame:
-    """Keep `trending_categories`: the `limit` most ordered categories of every seven-day span."""
-    folder = output_folder(spark, out_dir)
-    table = Table(spark, f"{folder}/trending_categories", TRENDING)
+    """Keep `trending_categories`: the `limit` most ordered categories of every seven-day span.
+
+    The stream's state has one row per order and category, with the days on which it was placed.
+    """
+    job = StreamJob.open(spark, out_dir, "trending", batch_size)
+    counts = Table(spark, f"{job.folder}/span_counts", SPAN_COUNTS, key=["span_start", "category"])
+    leaders = Table(spark, f"{job.folder}/trending_categories", TRENDING)
+
+    def add(orders: DataFrame, **notes: object) -> Commit:
+        entered = orders.select("category", F.explode("new_spans").alias("span_start"))
+        additions = entered.groupBy(*counts.key).agg(F.count("*").alias("order_count"))
+        # Written out, since each further use of the batch would go through the state store again.
+        return _add_counts(counts, materialize(additions), **notes)
 
     # Counts only grow, so a span's new leaders are among its old ones and its changed categories.
-    def rerank(changed: DataFrame) -> None:
-        contenders = (
-            stack([changed, table.read()])
-            .groupBy("span_start", "category")
-            .agg(F.max("order_count").alias("order_count"))
-        )
+    def update(orders: DataFrame, batch_no: int) -> None:
+        once_per_batch(counts, add)(orders, batch_no)
+        changed = counts.read_loads(after=leaders.last_commit().notes.get("through", 0))
+        contenders = stack([changed, leaders.read()]).groupBy(*counts.key)
+        latest = contenders.agg(F.max("order_count").alias("order_count"))
         best_first = [F.desc("order_count"), "category"]
-        table.replace(top_per_key(contenders, ["span_start"], best_first, limit, "category_rank"))
-
-    day = F.to_date("occurred_at")
-    counts = (
-        stream_parsed(spark, data_dir, batch_size)
+        ranked = top_per_key(latest, ["span_start"], best_first, limit, "category_rank")
+        leaders.replace(ranked, through=counts.last_commit().load_no)
+
+    # Within a stream, the current time is fixed for each batch.
+    sighting = F.struct(F.to_date("occurred_at").alias("day"), F.current_timestamp().alias("batch"))
+    earlier = F.filter("sightings", lambda seen: seen.batch != F.current_timestamp())
+    new_spans = F.array_except(_spans(F.col("sightings")), _spans(earlier))
+    orders = (
+        job.parsed(data_dir)
         .where((F.col("event_type") == PLACED) & has_credible_time())
         .where(non_empty("order_id") & non_empty("product_category"))
-        .select(
-            "order_id",
-            F.col("product_category").alias("category"),
-            F.explode(F.sequence(F.date_sub(day, SPAN_DAYS - 1), day)).alias("span_start"),
-        )
-        .transform(_first_sightings)
-        .groupBy("span_start", "category")
-        .agg(F.count("*").alias("order_count"))
+        .select("order_id", F.col("product_category").alias("category"), sighting.alias("seen"))
+        .groupBy("order_id", "category")
+        .agg(F.collect_set("seen").alias("sightings"))
+        .select("category", new_spans.alias("new_spans"))
     )
-    drain_updates(counts, rerank, folder, "trending_categories")
-    return table.read()
+    job.drain_updates(orders, update)
+    return leaders.read()
+
+
+def _spans(sightings: Column) -> Column:
+    """The first days of all spans that hold one of the sightings."""
+    each = F.transform(sightings.day, lambda day: F.sequence(F.date_sub(day, SPAN_DAYS - 1), day))
+    return F.flatten(each)
 
 
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    return thin_copies(rows, rows.columns).dropDuplicates()
+def _add_counts(table: Table, additions: DataFrame, **notes: object) -> Commit:
+    """Raise the table's counts by rows that differ in its key."""
+    if table.is_empty():
+        return table.append(additions, **notes)
+    sums = [F.sum(name).alias(name) for name in table.schema.names if name not in table.key]
+    with cached(additions):
+        stored = narrowed_to(table.read(), additions, table.key)
+        return table.upsert(stack([additions, stored]).groupBy(*table.key).agg(*sums), **notes)

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.folders import output_folder
-from ordertrail.operators.frames import checkpoint, stack
-from ordertrail.schemas import DOUBLE, INT, LONG, record
+from ordertrail.operators.frames import stack
+from ordertrail.schemas import DOUBLE, INT, LONG, POSITION, record
 from ordertrail.sources.topic import Topic, open_topic
 from ordertrail.stores.table import Table
 from ordertrail.streaming.consumer import Consumer
+from ordertrail.streaming.runner import StreamJob
+
+TOPIC_ENDS = record(msg_partition=INT, first_offset=LONG, end_offset=LONG)
 
 PROGRESS = record(
     batch_id=LONG,
@@ -41,12 +44,21 @@ class MonitoredConsumer(Consumer):
         )
         if not self.progress.exists():
             self.progress.append(self.progress.read(), through=self.store.last_commit().load_no)
-        # A run stops at the messages that were there when it began, so the ends are read once.
-        self._ends = checkpoint(
-            topic.read()
-            .groupBy("msg_partition")
-            .agg(F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("end_offset"))
+        self.ends = Table(spark, f"{folder}/topic_ends", TOPIC_ENDS)
+
+    def consume(self, batch_size: int | None = None) -> int:
+        # A run stops at the messages that were there when it began. So one look at the positions
+        # of those that are new since the last run gives the ends.
+        look_ahead = StreamJob(self.store.spark, self.folder, "look_ahead/consumer")
+        look_ahead.drain_batches(self.topic.stream().select(POSITION.names), self._extend_ends)
+        return super().consume(batch_size)
+
+    def _extend_ends(self, waiting: DataFrame, _batch_id: int) -> None:
+        ends = stack([waiting, self.ends.read()]).groupBy("msg_partition").agg(
+            F.min(F.coalesce("msg_offset", "first_offset")).alias("first_offset"),
+            F.max(F.coalesce("msg_offset", "end_offset")).alias("end_offset"),
         )
+        self.ends.replace(ends)
 
     def store_batch(self, deliveries: DataFrame, batch_id: int) -> None:
         # Counting from the last recorded load also covers a batch that was stored and then stopped.
@@ -68,7 +80,7 @@ class MonitoredConsumer(Consumer):
         reached = self.progress.read().select("msg_partition", "last_offset")
         position = F.coalesce("last_offset", F.col("first_offset") - 1)
         return (
-            stack([read, written.select("msg_partition", "is_readable"), reached, self._ends])
+            stack([read, written.select("msg_partition", "is_readable"), reached, self.ends.read()])
             .groupBy("msg_partition")
             .agg(
                 F.count("msg_offset").alias("rows_read"),

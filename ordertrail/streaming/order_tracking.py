@@ -7,8 +7,7 @@ repeat can change. Each batch writes only the orders it touched.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.events.messages import has_credible_time, stream_parsed
-from ordertrail.folders import output_folder
+from ordertrail.events.messages import has_credible_time
 from ordertrail.functions.text import non_empty
 from ordertrail.operators.frames import materialize, stack
 from ordertrail.schemas import (
@@ -23,7 +22,7 @@ from ordertrail.schemas import (
     record,
 )
 from ordertrail.stores.table import Table
-from ordertrail.streaming.runner import drain_updates
+from ordertrail.streaming.runner import StreamJob
 
 STEP_TIMES = {
     "placed_at": PLACED,
@@ -49,11 +48,11 @@ def stream_order_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
     """Keep `order_state`: each order's furthest stage, its step times and its latest status."""
-    folder = output_folder(spark, out_dir)
-    table = Table(spark, f"{folder}/order_state", ORDER_STATE, key=["order_id"])
+    job = StreamJob.open(spark, out_dir, "order_state", batch_size)
+    table = Table(spark, f"{job.folder}/order_state", ORDER_STATE, key=["order_id"])
     stages = [F.when(F.isnotnull(time), stage) for time, stage in reversed(STEP_TIMES.items())]
     orders = (
-        stream_parsed(spark, data_dir, batch_size)
+        job.parsed(data_dir)
         .where(_is_about_an_order(*LIFECYCLE_TYPES))
         .groupBy("order_id")
         .agg(
@@ -63,7 +62,7 @@ def stream_order_state(
         )
         .withColumn("stage", F.coalesce(*stages))
     )
-    drain_updates(orders, table.upsert, folder, "order_state")
+    job.drain_updates(orders, lambda touched, _batch_no: table.upsert(touched))
     return table.read()
 
 
@@ -84,7 +83,7 @@ class ShipmentWatch:
         """The alerts that stand."""
         return self.alerts.read().where(F.col("alert_state") != WITHDRAWN)
 
-    def update(self, touched: DataFrame) -> None:
+    def update(self, touched: DataFrame, _batch_no: int) -> None:
         """Advance the clock to the batch's last arrival; raise, update and withdraw alerts."""
         # Written out, since each further use of the batch would go through the state store again.
         touched = materialize(touched)
@@ -119,12 +118,12 @@ def stream_overdue_shipments(
     Time is that of the topic: the latest arrival of any message. A late message that proves
     timely shipping withdraws the alert.
     """
-    folder = output_folder(spark, out_dir)
-    watch = ShipmentWatch(spark, folder)
+    job = StreamJob.open(spark, out_dir, "overdue_shipments", batch_size)
+    watch = ShipmentWatch(spark, job.folder)
     # All other messages fall into one group without an id, which only moves the clock.
     order_id = F.when(_is_about_an_order(APPROVED, SHIPPED, DELIVERED), F.col("order_id"))
     orders = (
-        stream_parsed(spark, data_dir, batch_size)
+        job.parsed(data_dir)
         .groupBy(order_id.alias("order_id"))
         .agg(
             _earliest(APPROVED).alias("approved_at"),
@@ -133,7 +132,7 @@ def stream_overdue_shipments(
         )
         .withColumn("due_at", F.timestamp_add("HOUR", F.lit(allowed_hours), "approved_at"))
     )
-    drain_updates(orders, watch.update, folder, "overdue_shipments")
+    job.drain_updates(orders, watch.update)
     return watch.current_alerts()
 
 

@@ -9,18 +9,11 @@ from ordertrail.events.messages import order_messages
 from ordertrail.folders import output_folder
 from ordertrail.schemas import MESSAGE, TIME
 from ordertrail.sources.exports import ORDER_EXPORTS, Exports
-from ordertrail.sources.topic import DEFAULT_PARTITIONS, Topic, open_topic
+from ordertrail.sources.topic import DEFAULT_PARTITIONS, open_topic
 
 log = logging.getLogger(__name__)
 
 
-def publish(exports: Exports, topic: Topic) -> int:
-    """Send one message per order and reached step, and return how many."""
-    sent = topic.send(order_messages(exports))
-    log.info("messages sent: %d", sent)
-    return sent
-
-
 def publish_order_messages(
     spark: SparkSession,
     data_dir: str,
@@ -32,7 +25,8 @@ def publish_order_messages(
     `out_dir` is the topic's location: a folder, or `kafka://servers/name`.
     """
     topic = open_topic(spark, output_folder(spark, out_dir), partitions)
-    publish(Exports(spark, data_dir, ORDER_EXPORTS), topic)
+    sent = topic.send(order_messages(Exports(spark, data_dir, ORDER_EXPORTS)))
+    log.info("messages sent: %d", sent)
     envelope = ["event_id", "event_type", "occurred_at"]
     return (
         topic.read()

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from ordertrail.events import rules
 from ordertrail.events.envelopes import stored_payload
 from ordertrail.events.facts import EVENT_FACTS, judge_order_events
-from ordertrail.events.messages import parse_messages, stream_parsed
-from ordertrail.folders import output_folder
+from ordertrail.events.messages import parse_messages
 from ordertrail.functions.text import non_empty
 from ordertrail.operators.frames import cached, count_by
 from ordertrail.operators.lookups import narrowed_to, unmatched
@@ -29,10 +28,10 @@ from ordertrail.schemas import (
     record,
 )
 from ordertrail.sources.exports import read_export
-from ordertrail.sources.topic import open_topic
+from ordertrail.sources.topic import FolderTopic, open_topic
 from ordertrail.stores.event_store import EventStore
 from ordertrail.streaming.positions import MessageTable, unseen_messages
-from ordertrail.streaming.runner import drain_batches
+from ordertrail.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -43,10 +42,10 @@ def stream_fact_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
     """Feed `fct_events` from the topic with the first valid message of each event; return it."""
-    folder = output_folder(spark, out_dir)
-    facts = EVENT_FACTS.table(spark, folder)
+    job = StreamJob.open(spark, out_dir, "fact_events", batch_size)
+    facts = EVENT_FACTS.table(spark, job.folder)
 
-    def insert(batch: DataFrame) -> None:
+    def insert(batch: DataFrame, _batch_no: int) -> None:
         with cached(batch):
             skipped = count_by(batch, "reason")
             valid = skipped.pop(None, 0)
@@ -54,9 +53,9 @@ def stream_fact_events(
             inserted = facts.insert_absent_batch(firsts).rows
         log.info("fct_events: %d valid, %d inserted, skipped %s", valid, inserted, skipped)
 
-    candidates = judge_order_events(stream_parsed(spark, data_dir, batch_size))
+    candidates = judge_order_events(job.parsed(data_dir))
     candidates = candidates.select(*EVENT_FACTS.schema.names, *ARRIVAL_ORDER, "reason")
-    drain_batches(candidates, insert, folder, "fact_events")
+    job.drain_batches(candidates, insert)
     return facts.read()
 
 
@@ -66,24 +65,22 @@ def stream_into_event_store(
     """Add the first message of each event id to the event store, beside the batch events.
 
     Reads of the store, replays and fact syncs then cover both layers. Nothing is validated, but a
-    message needs an event id. Returns the store's events with the fields that messages carry.
+    message needs an event id. A new store starts with the stored events beside the topic, if there
+    are any. Returns the store's events with the fields that messages carry.
     """
-    folder = output_folder(spark, out_dir)
-    store = EventStore(spark, folder)
+    job = StreamJob.open(spark, out_dir, "event_store", batch_size)
+    history = data_dir if isinstance(open_topic(spark, data_dir), FolderTopic) else None
+    store = EventStore.for_adding(spark, job.folder, history)
 
-    def insert(batch: DataFrame) -> None:
+    def insert(batch: DataFrame, _batch_no: int) -> None:
         with cached(first_per_key(batch, ["event_id"], ARRIVAL_ORDER)) as firsts:
             events = unmatched(firsts, store.read(), ["event_id"])
             payload = stored_payload(MESSAGE_PAYLOAD.names)
             inserted = store.append(events.withColumn("payload", payload))
         log.info("events inserted: %d", inserted.rows)
 
-    messages = (
-        stream_parsed(spark, data_dir, batch_size)
-        .where(F.col("event_id").isNotNull())
-        .select(RECEIVED_EVENT.names)
-    )
-    drain_batches(messages, insert, folder, "event_store")
+    messages = job.parsed(data_dir).where(F.col("event_id").isNotNull())
+    job.drain_batches(messages.select(RECEIVED_EVENT.names), insert)
     return rules.with_payload_fields(store.read()).select(STREAM_EVENT.names)
 
 
@@ -94,11 +91,11 @@ def stream_dead_letters(
 
     Returns the dead letters. An event lies in the future if it is dated after its own arrival.
     """
-    folder = output_folder(spark, out_dir)
-    clean = MessageTable(spark, f"{folder}/clean_events", RECEIVED_EVENT)
-    dead = MessageTable(spark, f"{folder}/dead_letters", record(MESSAGE, reason=TEXT))
+    job = StreamJob.open(spark, out_dir, "dead_letters", batch_size)
+    clean = MessageTable(spark, f"{job.folder}/clean_events", RECEIVED_EVENT)
+    dead = MessageTable(spark, f"{job.folder}/dead_letters", record(MESSAGE, reason=TEXT))
 
-    def route(deliveries: DataFrame) -> None:
+    def route(deliveries: DataFrame, _batch_no: int) -> None:
         messages = parse_messages(unseen_messages(deliveries, clean, dead))
         judged = rules.with_reason(messages, rules.message_rules())
         # Only dead letters keep their text, so the others need not be cached with it.
@@ -108,7 +105,7 @@ def stream_dead_letters(
             failed = dead.append(rules.failing(routed).hint("rebalance"))
         log.info("clean events: %d, dead letters: %d", passed.rows, failed.rows)
 
-    drain_batches(open_topic(spark, data_dir).stream(batch_size), route, folder, "dead_letters")
+    job.drain_batches(job.messages(open_topic(spark, data_dir)), route)
     return dead.read().select(*POSITION.names, "appended_at", "msg_key", "msg_value", "reason")
 
 
@@ -138,20 +135,19 @@ def stream_customer_enrichment(
 
     The topic is looked for in `data_dir` unless `topic` gives its location.
     """
-    folder = output_folder(spark, out_dir)
+    job = StreamJob.open(spark, out_dir, "customer_enrichment", batch_size)
     schema = record(RECEIVED_EVENT, customer_known=FLAG, state_conflict=FLAG)
-    enriched = MessageTable(spark, f"{folder}/enriched_events", schema)
+    enriched = MessageTable(spark, f"{job.folder}/enriched_events", schema)
     customers = read_export(spark, data_dir, "shop_customers")
 
     # Joined per batch, where Spark can split the partition of a hot customer.
-    def append(deliveries: DataFrame) -> None:
+    def append(deliveries: DataFrame, _batch_no: int) -> None:
         events = parse_messages(unseen_messages(deliveries, enriched)).select(RECEIVED_EVENT.names)
         with cached(events.where(non_empty("customer_id"))) as batch:
             on_file = narrowed_to(customers, batch, ["customer_id"])
             enriched.append(complete_from_customers(batch, on_file))
 
-    messages = open_topic(spark, topic or data_dir).stream(batch_size)
-    drain_batches(messages, append, folder, "customer_enrichment")
+    job.drain_batches(job.messages(open_topic(spark, topic or data_dir)), append)
     return enriched.read().select(
         *POSITION.names,
         "event_id",

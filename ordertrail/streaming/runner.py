@@ -1,69 +1,152 @@
-"""Running a streaming query until nothing more is waiting."""
+"""Running a streaming job until nothing more is waiting."""
 
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from ordertrail.session import temporary_settings
+from ordertrail.events.messages import parse_messages
+from ordertrail.folders import output_folder
+from ordertrail.operators.frames import materialize
+from ordertrail.operators.sequence import number_rows
+from ordertrail.schemas import ARRIVAL_ORDER
+from ordertrail.session import parquet_settings, temporary_settings
+from ordertrail.sources.file_stream import file_reader
+from ordertrail.sources.topic import KafkaTopic, Topic, open_topic
+from ordertrail.stores.table import Commit, Table
 
-Write = Callable[[DataFrame], object]
+# Takes a batch and its number.
+Write = Callable[[DataFrame, int], object]
 
 # A stream keeps the number that it had in its first run.
 STATE_PARTITIONS = "spark.ordertrail.statePartitions"
 
 _FEWEST_STATE_PARTITIONS = 8
 _POLL_SECONDS = 5
+_ROWS_PER_TASK = 5_000
 
 
-def drain(writer: DataStreamWriter, folder: str, name: str) -> list[StreamingQueryProgress]:
-    """Process all waiting input, then stop. Returns Spark's report on each batch.
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream that saves its position and state in `folder` under its `name`.
 
-    Position and state are saved under `folder` after each batch has been written, and the next
-    run of the same name goes on from there. A batch that was written but not yet recorded is
-    written again, so every writer in this package is idempotent.
+    They are saved after each batch has been written, and the next run goes on from there. A batch
+    that was written but not yet recorded is written again, so every writer must be idempotent.
+    Without a `batch_size`, one batch takes all that is waiting.
     """
-    saved_at = f"{folder}/_progress/{name}"
-    query = writer.option("checkpointLocation", saved_at).trigger(availableNow=True).start()
-    reports = {}
-    try:
-        finished = False
-        # Spark keeps only the latest reports, so they are gathered while the query runs.
-        while not finished:
-            finished = query.awaitTermination(_POLL_SECONDS)
-            for report in query.recentProgress:
-                reports.setdefault(report.batchId, report)
-    finally:
-        query.stop()
-    return list(reports.values())
 
-
-def drain_batches(rows: DataFrame, write: Write, folder: str, name: str) -> None:
-    """Drain a stream without state, handing each batch of new rows to a function."""
-    drain(_each_batch(rows, write), folder, name)
-
-
-def drain_updates(aggregates: DataFrame, write: Write, folder: str, name: str) -> None:
-    """Drain an aggregation, handing the groups that each batch touched to a function."""
-    with sized_state(aggregates.sparkSession):
-        drain(_each_batch(aggregates, write).outputMode("update"), folder, name)
-
-
-def sized_state(spark: SparkSession) -> AbstractContextManager[None]:
-    """Give a new stream one state partition per core, unless `STATE_PARTITIONS` is set.
-
-    Spark would take the number of shuffle partitions, which is chosen generously because batch
-    jobs merge them. State partitions are never merged, and each is saved after every batch.
+    spark: SparkSession
+    folder: str
+    name: str
+    batch_size: int | None = None
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, out_dir: str | None, name: str, batch_size: int | None
+    ) -> "StreamJob":
+        """The job that keeps its tables in `out_dir`, or in scratch space without one."""
+        return cls(spark, output_folder(spark, out_dir), name, batch_size)
+
+    def messages(self, topic: Topic) -> DataFrame:
+        """The topic's messages in order of arrival, at most `batch_size` in a batch."""
+        if isinstance(topic, KafkaTopic):
+            return topic.stream(self.batch_size)
+        return self.in_batches(topic.stream(), ARRIVAL_ORDER)
+
+    def parsed(self, location: str) -> DataFrame:
+        """The messages of the topic at `location`, parsed."""
+        topic = open_topic(self.spark, location)
+        messages = self.messages(topic)
+        return parse_messages(messages if self.batch_size else topic.for_parsing(messages))
+
+    def in_batches(self, files: DataFrame, order: Sequence[str]) -> DataFrame:
+        """A stream of files as a stream that takes `batch_size` rows at a time, in `order`.
+
+        Files say nothing about the order of their rows. So the waiting rows are first cut along
+        that order into a queue with one file per batch, written one after the other.
+        """
+        if not self.batch_size:
+            return files
+        queue = f"{self.folder}/batch_queues/{self.name}"
+
+        def enqueue(waiting: DataFrame, run_no: int) -> None:
+            batch_no = F.call_function("div", F.col("_position"), F.lit(self.batch_size))
+            numbered = number_rows(waiting, order, "_position").select(*files.columns, batch_no)
+            batches = materialize(numbered.toDF(*files.columns, "batch"), partition_by=["batch"])
+            with parquet_settings(waiting.sparkSession):
+                for number in range(ceil(batches.count() / self.batch_size)):
+                    rows = batches.where(F.col("batch") == number).coalesce(1)
+                    rows.write.mode("append").parquet(f"{queue}/{run_no:010d}-{number:010d}")
+
+        replace(self, name=f"queues/{self.name}").drain_batches(files, enqueue)
+        queued = file_reader(self.spark).option("maxFilesPerTrigger", 1).schema(files.schema)
+        tasks = min(self.spark.sparkContext.defaultParallelism, self.batch_size // _ROWS_PER_TASK)
+        rows = queued.parquet(f"{queue}/*")
+        return rows.repartition(tasks) if tasks > 1 else rows
+
+    def drain(self, writer: DataStreamWriter, has_state: bool) -> list[StreamingQueryProgress]:
+        """Process all waiting input, then stop. Returns Spark's report on each batch."""
+        writer = writer.option("checkpointLocation", f"{self.folder}/_progress/{self.name}")
+        # A query copies the session's settings when it starts.
+        with temporary_settings(self.spark, self._state_settings() if has_state else {}):
+            query = writer.trigger(availableNow=True).start()
+        reports = {}
+        try:
+            finished = False
+            # Spark keeps only the latest reports, so they are gathered while the query runs.
+            while not finished:
+                finished = query.awaitTermination(_POLL_SECONDS)
+                for report in query.recentProgress:
+                    reports.setdefault(report.batchId, report)
+        finally:
+            query.stop()
+        return list(reports.values())
+
+    def drain_batches(self, rows: DataFrame, write: Write) -> None:
+        """Drain a stream without state, handing each batch of new rows to a function."""
+        self.drain(rows.writeStream.foreachBatch(write), has_state=False)
+
+    def drain_updates(self, aggregates: DataFrame, write: Write) -> None:
+        """Drain an aggregation, handing the groups that each batch touched to a function."""
+        self.drain(aggregates.writeStream.foreachBatch(write).outputMode("update"), has_state=True)
+
+    def _state_settings(self) -> dict[str, str]:
+        """One state partition per core, unless `STATE_PARTITIONS` is set.
+
+        Spark would take the number of shuffle partitions, which is chosen generously because batch
+        jobs merge them. State partitions are never merged, and each is saved after every batch.
+        """
+        per_core = max(self.spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS)
+        partitions = self.spark.conf.get(STATE_PARTITIONS, str(per_core))
+        return {"spark.sql.shuffle.partitions": partitions}
+
+
+def first_sightings(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For `drain_updates`: each key's first row, in the one batch in which the key is new.
+
+    Unlike `dropDuplicates`, this chooses by `order` and reduces copies before the shuffle.
     """
-    per_core = max(spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS)
-    partitions = spark.conf.get(STATE_PARTITIONS, str(per_core))
-    return temporary_settings(spark, {"spark.sql.shuffle.partitions": partitions})
-
-
-def _each_batch(rows: DataFrame, write: Write) -> DataStreamWriter:
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        write(batch)
-
-    return rows.writeStream.foreachBatch(write_batch)
+    # Within a stream, the current time is fixed for each batch.
+    keys = rows.withColumn("_batch", F.current_timestamp()).groupBy(*key)
+    firsts = keys.agg(
+        F.min_by(F.struct(*rows.columns), F.struct(*order)).alias("_first"),
+        (F.min("_batch") == F.max("_batch")).alias("_is_new"),
+    )
+    return firsts.where("_is_new").select("_first.*")
+
+
+def once_per_batch(table: Table, write: Callable[..., Commit]) -> Write:
+    """Make a write idempotent. It must pass the note `batch_no` on to its commit in `table`."""
+
+    def write_unless_done(batch: DataFrame, batch_no: int) -> None:
+        if table.last_commit().notes.get("batch_no") == batch_no:
+            # Spark saves a batch's state only if all its rows are read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            write(batch, batch_no=batch_no)
+
+    return write_unless_done

@@ -10,7 +10,7 @@ import pytest
 from ordertrail.audits.topic import message_field_census
 from ordertrail.events.messages import read_parsed
 from tests.comparison import mapping, rows
-from tests.shop import message
+from tests.shop import event_json, message
 
 JSON_TYPES = {
     str: "string",
@@ -66,3 +66,10 @@ def test_the_census_counts_every_field_of_every_object(spark, topic, texts):
     census = rows(message_field_census(spark, topic))
     counts = {(row["field_path"], row["json_type"]): row["message_count"] for row in census}
     assert counts == expected
+
+
+def test_fields_are_read_by_their_text_whatever_their_json_type(spark, make_data):
+    value = event_json(7, order_value="-5", freight_value="free", item_count=True, customer_id=[])
+    (parsed,) = rows(read_parsed(spark, make_data(order_messages=[message(0, value)])))
+    names = ["event_id", "order_value", "freight_value", "item_count", "customer_id"]
+    assert [parsed[name] for name in names] == ["7", -5.0, None, None, "[]"]

@@ -9,18 +9,20 @@ import pytest
 from ordertrail.definitions import sql_definition
 from ordertrail.plans.maintenance import compact_table, read_table
 from ordertrail.plans.serving import sync_fact_events
+from ordertrail.reports.dashboard import dashboard_headline_kpis
 from ordertrail.schemas import APPROVED, MESSAGE, SHIPPED
 from ordertrail.sources.topic import open_topic
 from ordertrail.stores.event_store import EventStore, read_stored_events
 from ordertrail.streaming import consumer, dedup, live_figures, monitor, order_tracking, routing
-from ordertrail.streaming.runner import STATE_PARTITIONS
+from ordertrail.streaming.runner import STATE_PARTITIONS, StreamJob
+from tests import odd_shop
 from tests.comparison import assert_matches_sql, column, mapping, rows, sql_rows
 from tests.restarts import forget_last_batch
-from tests.shop import day, event, event_json, message, stored, write_rows
+from tests.shop import day, event, event_json, message, order, stored, write_rows
 
 
 class Feed:
-    """A topic in a folder that gains one file at a time."""
+    """A topic in a folder that gains one file at a time. All files have the same date."""
 
     def __init__(self, folder: Path):
         self.folder = str(folder)
@@ -30,10 +32,14 @@ class Feed:
         self._files += 1
         path = Path(self.folder, "order_messages.parquet", f"part-{self._files}.parquet")
         write_rows(path, MESSAGE, list(messages))
-        os.utime(path, (1e9 + self._files,) * 2)
+        os.utime(path, (1e9, 1e9))
 
-    def run(self, job, spark):
-        return job(spark, self.folder, f"{self.folder}/out", batch_size=1)
+    def run(self, job, spark, batch_size=None):
+        return job(spark, self.folder, f"{self.folder}/out", batch_size=batch_size)
+
+    def link(self, data_dir: str, *tables: str) -> None:
+        for table in tables:
+            Path(self.folder, f"{table}.parquet").symlink_to(f"{data_dir}/{table}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -63,13 +69,73 @@ def test_batches_redeliveries_and_a_crash_change_nothing(spark, data, arrivals,
     third = len(arrivals) // 3
     feed.add(*arrivals[:third])
     feed.add(*arrivals[third - 50 : 2 * third])
-    Path(feed.folder, "shop_customers.parquet").symlink_to(f"{data}/shop_customers.parquet")
+    feed.link(data, "shop_customers", "stored_events")
     definition = sql_definition(job.__name__)
-    assert_matches_sql(feed.run(job, spark), feed.folder, definition)
+    assert_matches_sql(feed.run(job, spark, third + 100), feed.folder, definition)
 
     forget_last_batch(f"{feed.folder}/out")
     feed.add(*arrivals[2 * third :], *arrivals[:50])
-    assert_matches_sql(feed.run(job, spark), feed.folder, definition)
+    assert_matches_sql(feed.run(job, spark, third + 100), feed.folder, definition)
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("batch_size", [900, 10_000, None])
+@pytest.mark.parametrize(
+    "job",
+    [
+        routing.stream_fact_events,
+        routing.stream_into_event_store,
+        live_figures.stream_live_state_kpis,
+    ],
+)
+def test_the_first_arrival_wins_however_the_files_interleave(
+    spark, data, arrivals, tmp_path, job, batch_size
+):
+    feed = Feed(tmp_path)
+    for start in (2, 1, 0):
+        feed.add(*arrivals[start::3])
+    feed.link(data, "stored_events")
+    assert_matches_sql(feed.run(job, spark, batch_size), data, sql_definition(job.__name__))
+
+
+@pytest.mark.concurrent
+def test_the_batch_size_may_change_between_runs(spark, tmp_path, folder):
+    feed = Feed(tmp_path)
+    feed.add()
+    assert feed.run(consumer.consume_order_messages, spark, 1).isEmpty()
+    for offset, batch_size in enumerate([None, 1, None]):
+        feed.add(message(offset, "{}"))
+        assert feed.run(consumer.consume_order_messages, spark, batch_size).count() == offset + 1
+        forget_last_batch(folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "state_rows"),
+    [
+        (live_figures.stream_hourly_event_counts, 0),
+        (live_figures.stream_trending_categories, 2),
+        (live_figures.stream_live_state_kpis, 2),
+    ],
+)
+def test_state_has_at_most_one_row_per_order(spark, tmp_path, monkeypatch, job, state_rows):
+    reports, drain = [], StreamJob.drain
+    monkeypatch.setattr(StreamJob, "drain", lambda *args, **kw: reports.extend(drain(*args, **kw)))
+    feed = Feed(tmp_path)
+    for number in range(6):
+        fields = {"order_id": f"o{number % 2}", "occurred_at": day(number), "product_category": "a"}
+        feed.add(message(number, event_json(f"m{number}", **fields)))
+    feed.run(job, spark)
+    assert sum(state.numRowsTotal for state in reports[-1].stateOperators) == state_rows
+
+
+@pytest.mark.concurrent
+def test_publishing_and_consuming_again_sends_only_what_is_new(spark, make_data, folder):
+    earlier = make_data(shop_orders=[order("o1", times=[day(0)])])
+    later = make_data(shop_orders=[order("o1")])
+    exports = [earlier, later, later]
+    runs = [consumer.exports_to_stream_store(spark, export, folder) for export in exports]
+    assert [len(mapping(events, "event_id", "event_type")) for events in runs] == [1, 4, 4]
+    assert open_topic(spark, folder).read().count() == 4
 
 
 @pytest.mark.concurrent
@@ -91,10 +157,10 @@ def test_the_consumer_resumes_and_keeps_what_it_cannot_read(spark, tmp_path, fol
 @pytest.mark.concurrent
 def test_a_batch_is_looked_up_only_in_the_loads_that_can_hold_it(spark, tmp_path, folder):
     feed = Feed(tmp_path)
+    reader = consumer.Consumer(spark, folder, open_topic(spark, feed.folder))
     for offset, appended in enumerate([1, 3, 2]):
         feed.add(message(offset, "{}", day(appended)))
-    reader = consumer.Consumer(spark, folder, open_topic(spark, feed.folder))
-    reader.consume(batch_size=1)
+        reader.consume()
     span = [int(day(number).replace(tzinfo=UTC).timestamp()) * 10**6 for number in (2, 3)]
     recent = reader.store.positions_between(*span)
     assert (column(recent, "msg_offset"), len(recent.inputFiles())) == ([1, 2], 2)
@@ -127,10 +193,11 @@ def test_bounded_deduplication_drops_only_repeats_and_late_events(spark, tmp_pat
 
     feed.add(sent(0, "first", 5), sent(1, "first", 5), sent(2, "future", 9_000))
     feed.run(dedup.stream_dedup_bounded_lateness, spark)
-    feed.add(sent(3, "first", 5), sent(4, "just in time", 4.001), sent(5, "late", 3))
+    feed.add(sent(3, "first", 5), sent(4, "just in time", 4.001))
+    feed.add(*[sent(offset, "late", 3) for offset in (5, 6, 7)])
     events = feed.run(dedup.stream_dedup_bounded_lateness, spark)
     assert column(events, "event_id") == ["first", "just in time"]
-    assert job_log.messages[-1] == "messages dropped as late: 1"
+    assert job_log.messages[-1] == "messages dropped as late: 3"
 
 
 @pytest.mark.concurrent
@@ -159,16 +226,16 @@ def test_the_monitor_records_each_batch_once_with_its_lag(spark, tmp_path, folde
     feed = Feed(tmp_path)
     feed.add(message(0, event_json("m1")), message(1, None))
     feed.add(message(1, None), message(2, event_json("m2")), message(7, "{}", partition=1))
-    feed.run(monitor.stream_progress_monitor, spark)
+    feed.run(monitor.stream_progress_monitor, spark, batch_size=3)
     forget_last_batch(folder)
-    progress = rows(feed.run(monitor.stream_progress_monitor, spark))
+    progress = rows(feed.run(monitor.stream_progress_monitor, spark, batch_size=3))
 
     figures = ["rows_read", "rows_stored", "rows_rejected", "rows_repeated", "offset_lag"]
     lines = [[row[name] for name in ("batch_id", "msg_partition", *figures)] for row in progress]
     assert sorted(lines) == [
-        [0, 0, 2, 1, 1, 0, 1],
+        [0, 0, 3, 1, 1, 1, 1],
         [0, 1, 0, 0, 0, 0, 1],
-        [1, 0, 2, 1, 0, 1, 0],
+        [1, 0, 1, 1, 0, 0, 0],
         [1, 1, 1, 1, 0, 0, 0],
     ]
     assert all(row["rows_per_second"] > 0 for row in progress if row["rows_read"])
@@ -185,6 +252,15 @@ def test_streamed_events_reach_the_facts_beside_batch_events(spark, make_data, t
     assert mapping(facts, "event_id", "source") == {"e1": "batch", "m1": "stream"}
 
 
+@pytest.mark.concurrent
+def test_streaming_into_a_dumps_folder_leaves_the_batch_dashboard_as_it_was(spark, make_data):
+    data_dir = make_data(**odd_shop.TABLES)
+    before = rows(dashboard_headline_kpis(spark, data_dir))
+    events = routing.stream_into_event_store(spark, data_dir, data_dir)
+    assert_matches_sql(events, data_dir, sql_definition("stream_into_event_store"))
+    assert rows(dashboard_headline_kpis(spark, data_dir)) == before
+
+
 @pytest.mark.concurrent
 def test_state_is_partitioned_by_its_own_setting(spark, odd_data, folder):
     session = spark.newSession()

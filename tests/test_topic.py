@@ -11,9 +11,10 @@ from ordertrail.plans.layers import reconcile_batch_and_stream, republish_lost_e
 from ordertrail.schemas import ENVELOPE, LIFECYCLE_TYPES, MESSAGE, MESSAGE_PAYLOAD
 from ordertrail.session import temporary_settings
 from ordertrail.sources.exports import Exports
-from ordertrail.sources.topic import from_kafka_records, open_topic, to_kafka_records
+from ordertrail.sources.topic import FolderTopic, from_kafka_records, open_topic, to_kafka_records
 from ordertrail.streaming.producer import publish_order_messages
 from tests.comparison import column, rows
+from tests.restarts import crash
 
 
 def grouped(messages, key, value):
@@ -81,3 +82,14 @@ def test_republishing_closes_the_gaps_in_the_topic_and_opens_no_others(spark, od
     assert sent.count() == before.count("batch_only") > 0
     assert findings() == [finding for finding in before if finding != "batch_only"]
     assert republish_lost_events(spark, odd_data, out_dir=folder, topic=folder).isEmpty()
+
+
+def test_offsets_are_read_from_messages_only_after_files_of_others(
+    spark, odd_data, folder, monkeypatch
+):
+    topic, messages = open_topic(spark, folder), order_messages(Exports(spark, odd_data))
+    with monkeypatch.context() as patch:
+        patch.setattr(FolderTopic, "read", crash)
+        assert topic.send(messages) + topic.send(messages) == sum(topic.next_offsets().values())
+    topic.append(topic.read().withColumn("msg_offset", F.lit(10**12)))
+    assert set(topic.next_offsets().values()) == {10**12 + 1}
