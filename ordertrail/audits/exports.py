@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from ordertrail.defaults import AS_OF
+from ordertrail.defaults import NOW
 from ordertrail.functions.money import cents, from_cents
 from ordertrail.functions.times import instant
 from ordertrail.operators.frames import materialize, rows_of, stack
@@ -95,7 +95,7 @@ def audit_item_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def audit_lifecycle_times(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+def audit_lifecycle_times(spark: SparkSession, data_dir: str, as_of: str = NOW) -> DataFrame:
     """Lifecycle steps that were skipped, lie before the step before them, or lie in the future."""
     times = [F.col(name) for name in LIFECYCLE]
     never = F.lit(None).cast(TIME)

@@ -15,6 +15,8 @@ from ordertrail.plans import (
     landing,
     layers,
     maintenance,
+    recovery,
+    recurring,
     serving,
     updates,
     validation,
@@ -51,9 +53,11 @@ GROUPS: dict[str, list[Job]] = {
         validation.validate_order_events,
         validation.validate_review_events,
         validation.validation_report,
+        validation.release_quarantined_events,
         end_to_end.exports_to_dashboard,
     ],
     "Delivered files": [
+        recurring.deliveries_to_event_store,
         landing.land_export_files,
         landing.read_review_files,
         landing.infer_export_schemas,
@@ -68,6 +72,7 @@ GROUPS: dict[str, list[Job]] = {
         event_reads.events_in_time_range,
         maintenance.compact_event_store,
         maintenance.replay_event_store,
+        recovery.rebuild_exports_from_events,
         documents.event_documents_json_round_trip,
         documents.write_documents_in_chunks,
     ],
@@ -92,6 +97,7 @@ GROUPS: dict[str, list[Job]] = {
         serving.sync_fact_events,
         serving.sync_fact_reviews,
         serving.sync_fact_order_items,
+        serving.sync_facts_to_database,
         serving.reprocess_corrected_facts,
         layers.merge_batch_and_stream,
         layers.reconcile_batch_and_stream,

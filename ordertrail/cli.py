@@ -7,19 +7,22 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from pkgutil import resolve_name
 from typing import get_args
 
 from pyspark.sql import DataFrame
 
 from ordertrail.catalog import GROUPS, JOBS, Job
 from ordertrail.session import build_session
+from ordertrail.stores.documents import Connect
 
 # The parameters that many jobs share. A job's docstring explains its own.
 _HINTS = {
     "data_dir": "the folder that holds the job's inputs",
     "out_dir": "the folder for the job's tables; without it nothing is kept",
     "topic": "a folder or kafka://servers/name",
-    "batch_size": "files, or Kafka messages, per batch; without it a batch takes all that waits",
+    "batch_size": "messages per batch; without it a batch takes all that waits",
+    "connect": "a function that opens a connection, as package.module:function",
     "as_of": "the UTC time that stands for the present, or 'now'",
 }
 
@@ -55,7 +58,8 @@ def summary(job: Job) -> str:
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     _session, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
-        kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
+        stated = parameter.annotation
+        kind = resolve_name if stated == Connect else (get_args(stated) or [stated])[0]
         hint = _HINTS.get(parameter.name, "")
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name, type=kind, help=hint)

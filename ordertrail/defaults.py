@@ -1,10 +1,10 @@
-"""Default dates of the jobs, in UTC. Each is a parameter wherever it is used.
+"""Default dates of the jobs, in UTC. Each is a parameter wherever it is used."""
 
-They are fixed, and not taken from the clock, so that a rerun gives the same result.
-"""
+# The present by the clock. Anything later lies in the future.
+NOW = "now"
 
-# The moment that stands for the present: anything later lies in the future.
-AS_OF = "2025-03-01 00:00:00"
+# When the books were closed: the present for figures that must not change on a rerun.
+CLOSING_TIME = "2025-03-01 00:00:00"
 
 # The day on which the exports were taken.
 EXPORT_DATE = "2025-01-01"

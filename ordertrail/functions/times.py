@@ -5,6 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ordertrail.defaults import NOW
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -12,7 +14,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 def instant(text: str) -> Column:
     """A literal time from `YYYY-MM-DD`, `YYYY-MM-DD HH:MM:SS` or `now`."""
-    return F.lit(datetime.now(UTC) if text == "now" else text).cast("timestamp")
+    return F.lit(datetime.now(UTC) if text == NOW else text).cast("timestamp")
 
 
 def month_start(time: Column | str) -> Column:

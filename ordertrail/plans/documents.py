@@ -8,10 +8,14 @@ from pyspark.sql.types import StructType
 
 from ordertrail.events.rules import stored_score
 from ordertrail.folders import output_folder
-from ordertrail.schemas import ENVELOPE, INT, LONG, PAYLOAD, record
+from ordertrail.schemas import ENVELOPE, LONG, PAYLOAD, record
 from ordertrail.session import prepare
-from ordertrail.stores.document_folder import DocumentFolder
-from ordertrail.stores.documents import DEFAULT_CHUNK_SIZE, JSON_TIME_FORMAT, write_in_chunks
+from ordertrail.stores.documents import (
+    DEFAULT_CHUNK_SIZE,
+    JSON_TIME_FORMAT,
+    Connect,
+    write_in_chunks,
+)
 from ordertrail.stores.event_store import read_stored_events
 
 _HEADER = record(record(store_seq=LONG), ENVELOPE)
@@ -52,26 +56,10 @@ def event_documents_json_round_trip(
 
 
 def write_documents_in_chunks(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    chunk_size: int = DEFAULT_CHUNK_SIZE,
+    spark: SparkSession, data_dir: str, connect: Connect, chunk_size: int = DEFAULT_CHUNK_SIZE
 ) -> DataFrame:
-    """Bulk-load the stored events into a folder that acts as a document store; return the counts.
+    """Bulk-load the stored events into your own document store; return the counts.
 
-    To load a real store, pass a function that connects to it to `write_in_chunks`.
+    `connect` opens a `stores.documents.Connection`. Documents that it refuses do not fail the load.
     """
-    events = read_stored_events(spark, data_dir)
-    path = f"{output_folder(spark, out_dir)}/document_store"
-    store = DocumentFolder.open(spark, path, events.count())
-    firsts, rest = (
-        write_in_chunks(wave, store.connector(), chunk_size) for wave in store.in_waves(events)
-    )
-    tally = firsts + rest
-    return spark.range(1, numPartitions=1).select(
-        F.lit(tally.offered).cast(LONG).alias("offered"),
-        F.lit(tally.inserted).cast(LONG).alias("inserted"),
-        F.lit(tally.offered - tally.inserted).cast(LONG).alias("refused"),
-        F.lit(store.count(spark)).cast(LONG).alias("store_documents"),
-        F.lit(tally.largest_chunk).cast(INT).alias("largest_chunk"),
-    )
+    return write_in_chunks(read_stored_events(spark, data_dir), connect, chunk_size).as_row(spark)

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.defaults import AS_OF
+from ordertrail.defaults import NOW
 from ordertrail.events.facts import EVENT_FACTS, ITEM_FACTS, REVIEW_FACTS
 from ordertrail.events.increments import NewEvents
 from ordertrail.folders import output_folder
@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 
 def exports_to_dashboard(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = NOW
 ) -> DataFrame:
     """Run every stage from the five exports to the fact tables; return the dashboard's figures.
 
@@ -30,7 +30,7 @@ def exports_to_dashboard(
     """
     folder = output_folder(spark, out_dir)
     exports = Exports(spark, data_dir)
-    store = EventStore(spark, folder)
+    store = EventStore.for_adding(spark, folder)
     new, _ = at_once(
         spark, lambda: NewEvents.find(exports, store).materialized(), exports.report_sizes
     )

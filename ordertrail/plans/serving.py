@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from ordertrail.events import rules
 from ordertrail.events.facts import EVENT_FACTS, FACTS, ITEM_FACTS, REVIEW_FACTS, Fact
 from ordertrail.folders import output_folder
-from ordertrail.operators.frames import materialize
+from ordertrail.operators.frames import count_by, materialize, stack
 from ordertrail.preview import log_rows
-from ordertrail.stores.event_store import EventStore, read_stored_events
+from ordertrail.stores.documents import Connect
+from ordertrail.stores.event_store import EventFilter, EventStore, read_stored_events
+from ordertrail.stores.relational import copy_to_database
 from ordertrail.stores.serving import ServingLayer
 
 log = logging.getLogger(__name__)
@@ -52,6 +54,29 @@ def sync_fact_order_items(
     return _synced(spark, [ITEM_FACTS], data_dir, out_dir).read(ITEM_FACTS)
 
 
+def sync_facts_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    connect: Connect,
+    placeholder: str = "%s",
+    connections: int = 16,
+) -> DataFrame:
+    """Create and fill the three fact tables in your own database; return the counts per table.
+
+    `connect` opens a DB-API connection, and `placeholder` is that client's mark for a parameter. At
+    most `connections` send at once. Keys that the database has keep their rows.
+    """
+    tallies = []
+    for fact in FACTS:
+        events = read_stored_events(spark, data_dir, EventFilter(fact.event_type))
+        rows = fact.rows(events).coalesce(connections)
+        tally = copy_to_database(fact, rows, connect, placeholder)
+        skipped = count_by(rules.failing(fact.candidates(events)), "reason")
+        log.info("%s: %s, skipped %s", fact.name, tally, skipped)
+        tallies.append(tally.as_row(spark).select(F.lit(fact.name).alias("fact_table"), "*"))
+    return stack(tallies)
+
+
 def reprocess_corrected_facts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -65,7 +90,7 @@ def reprocess_corrected_facts(
     rewritten = versions.where(F.col("later").isNotNull())
 
     table = EVENT_FACTS.table(spark, output_folder(spark, out_dir))
-    inserted = table.insert_absent(versions.select("first.*"))
+    inserted = table.insert_absent(versions.select("first.*"), synced=True)
     replaced = table.upsert(table.differing(rewritten.select("later.*")))
     log.info("fct_events: %d rows inserted, %d replaced", inserted.rows, replaced.rows)
 
@@ -98,7 +123,7 @@ def _synced(
     layer = ServingLayer(spark, output_folder(spark, out_dir))
     store = EventStore(spark, data_dir)
     if store.table.exists():
-        layer.catch_up(store, facts)
+        layer.catch_up(store, facts, run_id)
     else:
         layer.sync(read_stored_events(spark, data_dir), facts, run_id)
     return layer

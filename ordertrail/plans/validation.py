@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.defaults import AS_OF
+from ordertrail.defaults import NOW
 from ordertrail.events import rules
 from ordertrail.folders import output_folder
 from ordertrail.functions.times import instant
 from ordertrail.operators.frames import rows_of, stack
-from ordertrail.schemas import REVIEWED, TEXT, record
+from ordertrail.schemas import REVIEWED, STORED_EVENT, TEXT, record
 from ordertrail.session import at_once
 from ordertrail.stores.event_store import EventFilter, read_stored_events
 from ordertrail.stores.table import Table
@@ -43,7 +43,7 @@ class Validation:
         return stack([self.rejected, self.valid]).withColumn("is_valid", F.isnull("reason"))
 
 
-def judge_events(events: DataFrame, as_of: str = AS_OF) -> DataFrame:
+def judge_events(events: DataFrame, as_of: str = NOW) -> DataFrame:
     """Add `reason`, by the review rules for reviews and by the order rules for all others."""
     reason = F.when(rules.is_review(), rules.first_broken(rules.review_rules())).otherwise(
         rules.first_broken(rules.order_rules(instant(as_of)))
@@ -51,7 +51,7 @@ def judge_events(events: DataFrame, as_of: str = AS_OF) -> DataFrame:
     return rules.with_payload_fields(events).select(*events.columns, reason.alias("reason"))
 
 
-def validate_events(events: DataFrame, quarantine_path: str, as_of: str = AS_OF) -> Validation:
+def validate_events(events: DataFrame, quarantine_path: str, as_of: str = NOW) -> Validation:
     """Split events into valid and rejected ones, which become the quarantine table's content."""
     judged = judge_events(events, as_of)
     quarantine = Table(events.sparkSession, quarantine_path, record(events.schema, reason=TEXT))
@@ -69,7 +69,7 @@ def validate_events(events: DataFrame, quarantine_path: str, as_of: str = AS_OF)
 
 
 def validate_order_events(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = NOW
 ) -> DataFrame:
     """The verdict on every stored order event. Failures go to `quarantine_order_events`."""
     events = read_stored_events(spark, data_dir).where(~rules.is_review())
@@ -104,7 +104,65 @@ def validate_review_events(
     )
 
 
-def validation_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+class ValidatedEvents:
+    """Stored order events, each in either `valid_order_events` or `held_order_events`."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.valid = Table(spark, f"{folder}/valid_order_events", STORED_EVENT, key=["store_seq"])
+        self.held = Table(spark, f"{folder}/held_order_events", record(STORED_EVENT, reason=TEXT))
+
+    def admit(self, events: DataFrame, now: Column) -> None:
+        """Judge the order events that were stored after all those judged before.
+
+        The held ones are written last, with how far the events reach. After a stop, the valid
+        events that were already written are passed over.
+        """
+        if (judged_through := self.held.last_commit().notes.get("through")) is not None:
+            events = events.where(F.col("store_seq") > judged_through)
+        through = events.agg(F.max("store_seq")).first()[0]
+        if through is not None:
+            judged = _judge_orders(events.where(~rules.is_review()), now)
+            self.valid.insert_absent_batch(rules.passing(judged))
+            self.held.append(rules.failing(judged).hint("rebalance"), through=through)
+
+    def release(self, now: Column) -> DataFrame:
+        """Move the held events that now pass to the valid ones; return all with both reasons."""
+        judged = _judge_orders(self.held.read().withColumnRenamed("reason", "first_reason"), now)
+        released = self.valid.insert_absent_batch(rules.passing(judged))
+        still_held = self.held.replace(rules.failing(judged))
+        log.info("events released: %d, still held: %d", released.rows, still_held.rows)
+        return judged
+
+
+def _judge_orders(events: DataFrame, now: Column) -> DataFrame:
+    return rules.with_reason(rules.with_payload_fields(events), rules.order_rules(now))
+
+
+def release_quarantined_events(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = NOW
+) -> DataFrame:
+    """Hand on the held order events whose time has come, then judge the newly stored ones.
+
+    Keeps the tables of `ValidatedEvents` across runs. Returns the events that were held when this
+    run began, with the reason then and now.
+    """
+    validated, now = ValidatedEvents(spark, output_folder(spark, out_dir)), instant(as_of)
+    rejudged = validated.release(now)
+    validated.admit(read_stored_events(spark, data_dir), now)
+    return rejudged.select(
+        "store_seq",
+        "event_id",
+        "event_type",
+        "occurred_at",
+        "order_id",
+        "first_reason",
+        "reason",
+        F.isnull("reason").alias("released"),
+        now.alias("checked_at"),
+    )
+
+
+def validation_report(spark: SparkSession, data_dir: str, as_of: str = NOW) -> DataFrame:
     """How many stored events break each rule, and any rule, of their set. One pass."""
     rule_sets = {
         "orders": (~rules.is_review(), rules.order_rules(instant(as_of))),

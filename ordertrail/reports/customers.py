@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordertrail.defaults import AS_OF
+from ordertrail.defaults import NOW
 from ordertrail.events.enrichment import with_totals
 from ordertrail.functions.money import cents, from_cents
 from ordertrail.functions.text import non_empty
@@ -22,7 +22,7 @@ def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, data_dir: str, as_of: str = NOW) -> DataFrame:
     """Of the customers who first bought in a month, how many ordered in each month since."""
     # Orders are counted per customer and month first, so both windows see only months.
     active_months = (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.defaults import AS_OF
+from ordertrail.defaults import NOW
 from ordertrail.functions.text import non_empty
 from ordertrail.functions.times import instant, seconds_between
 from ordertrail.operators.ranking import top_per_large_group
@@ -36,7 +36,7 @@ def order_timelines(spark: SparkSession, data_dir: str, order_id: str | None = N
 
 
 def latest_events_per_type(
-    spark: SparkSession, data_dir: str, limit: int = 100, as_of: str = AS_OF
+    spark: SparkSession, data_dir: str, limit: int = 100, as_of: str = NOW
 ) -> DataFrame:
     """The newest `limit` events of each type that are not dated after `as_of`."""
     events = (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordertrail.defaults import AS_OF, EXPORT_DATE
+from ordertrail.defaults import EXPORT_DATE, NOW
 from ordertrail.events.enrichment import read_orders_with_place
 from ordertrail.events.rules import LOW_SCORE, has_valid_score
 from ordertrail.functions.text import non_empty
@@ -38,7 +38,7 @@ CLOSED_STATUSES = ["canceled", "out_of_stock"]
 LONGEST_DELIVERY_DAYS = 60
 
 
-def order_funnel_by_month(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+def order_funnel_by_month(spark: SparkSession, data_dir: str, as_of: str = NOW) -> DataFrame:
     """Of each month's placed orders, how many were approved, shipped, delivered and reviewed."""
     steps = {"approved": APPROVED, "shipped": SHIPPED, "delivered": DELIVERED, "reviewed": REVIEWED}
     event_type = F.col("event_type")
@@ -63,7 +63,7 @@ def order_funnel_by_month(spark: SparkSession, data_dir: str, as_of: str = AS_OF
     )
 
 
-def stage_durations_by_state(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+def stage_durations_by_state(spark: SparkSession, data_dir: str, as_of: str = NOW) -> DataFrame:
     """Mean, exact median and exact 90th percentile of each stage's hours, per state.
 
     A stage counts if it ended neither before it began nor after `as_of`.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordertrail.defaults import AS_OF
+from ordertrail.defaults import NOW
 from ordertrail.events.enrichment import with_category
 from ordertrail.events.rules import LOW_SCORE, has_valid_score
 from ordertrail.functions.money import from_cents, sum_cents
@@ -68,7 +68,7 @@ def top_products_per_category(spark: SparkSession, data_dir: str, limit: int = 1
     )
 
 
-def daily_revenue_trend(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+def daily_revenue_trend(spark: SparkSession, data_dir: str, as_of: str = NOW) -> DataFrame:
     """Revenue per category and day, with its totals over 7 days, 28 days and all time."""
     order_dates = (
         read_export(spark, data_dir, "shop_orders")

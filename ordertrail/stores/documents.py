@@ -7,14 +7,14 @@ from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import islice
-from typing import Protocol
+from typing import Any, Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.schemas import TIME
+from ordertrail.schemas import INT, LONG, TIME
 
 # Tasks run code of this module, and executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,6 +24,9 @@ DEFAULT_CHUNK_SIZE = 1_000
 # Spark's default format stops at milliseconds.
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Opens a connection. It is sent to the executors and called there.
+Connect = Callable[[], Any]
+
 
 class Connection(Protocol):
     """A connection to a store."""
@@ -50,6 +53,15 @@ class LoadTally:
             max(self.largest_chunk, other.largest_chunk),
         )
 
+    def as_row(self, spark: SparkSession) -> DataFrame:
+        """The figures as a frame of one row."""
+        return spark.range(1, numPartitions=1).select(
+            F.lit(self.offered).cast(LONG).alias("offered"),
+            F.lit(self.inserted).cast(LONG).alias("inserted"),
+            F.lit(self.offered - self.inserted).cast(LONG).alias("refused"),
+            F.lit(self.largest_chunk).cast(INT).alias("largest_chunk"),
+        )
+
 
 def write_in_chunks(
     rows: DataFrame, connect: Callable[[], Connection], chunk_size: int = DEFAULT_CHUNK_SIZE

@@ -5,16 +5,17 @@ only append, so that a rerun or a retried task would fail on the primary key.
 """
 
 import sys
-from collections.abc import Callable
 from contextlib import closing
+from dataclasses import replace
 from typing import Any
+from uuid import uuid4
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from ordertrail.events.facts import Fact
 from ordertrail.schemas import DOUBLE, INT, TEXT, TIME
-from ordertrail.stores.documents import LoadTally, write_in_chunks
+from ordertrail.stores.documents import Connect, LoadTally, write_in_chunks
 
 # Tasks run code of this module, and executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,30 +28,46 @@ _SQL_TYPES = {
 }
 
 
-def create_statement(fact: Fact) -> str:
-    """The SQL that creates a fact table unless it exists."""
+def create_statement(fact: Fact, table: str | None = None) -> str:
+    """The SQL that creates a fact's table, or one like it, unless it exists."""
     columns = [f"{column.name} {_SQL_TYPES[column.dataType]}" for column in fact.schema]
     key = f"PRIMARY KEY ({', '.join(fact.key)})"
-    return f"CREATE TABLE IF NOT EXISTS {fact.name} ({', '.join([*columns, key])})"
+    return f"CREATE TABLE IF NOT EXISTS {table or fact.name} ({', '.join([*columns, key])})"
 
 
 def copy_to_database(
-    fact: Fact, rows: DataFrame, connect: Callable[[], Any], placeholder: str = "%s"
+    fact: Fact, rows: DataFrame, connect: Connect, placeholder: str = "%s"
 ) -> LoadTally:
-    """Create the fact's table if need be, and insert the rows whose key it lacks.
+    """Create the fact's table if need be, and insert all the rows whose key it lacks, or none.
 
+    Tasks fill a staging table of this load's own, and one transaction then moves its rows over.
     Each task opens one connection, so `rows.coalesce(n)` limits their number. `placeholder` is
     the client's mark for a parameter.
     """
+    staging = f"{fact.name}_load_{uuid4().hex[:12]}"
+    columns, marks = ", ".join(fact.schema.names), ", ".join([placeholder] * len(fact.schema))
+    stage = f"INSERT INTO {staging} ({columns}) VALUES ({marks}) ON CONFLICT DO NOTHING"
+    # Without a WHERE, some databases take the ON for part of a join.
+    publish = (
+        f"INSERT INTO {fact.name} ({columns}) SELECT {columns} FROM {staging} WHERE TRUE "
+        "ON CONFLICT DO NOTHING"
+    )
+    _run(connect, create_statement(fact), create_statement(fact, staging))
+    try:
+        sent = write_in_chunks(rows.select(fact.schema.names), lambda: _Inserter(connect(), stage))
+        return replace(sent, inserted=_run(connect, publish))
+    finally:
+        _run(connect, f"DROP TABLE {staging}")
+
+
+def _run(connect: Connect, *statements: str) -> int:
+    """Run statements in one transaction, and return how many rows the last one changed."""
     with closing(connect()) as database:
-        database.cursor().execute(create_statement(fact))
+        cursor = database.cursor()
+        for statement in statements:
+            cursor.execute(statement)
         database.commit()
-    names = fact.schema.names
-    insert = (
-        f"INSERT INTO {fact.name} ({', '.join(names)}) "
-        f"VALUES ({', '.join([placeholder] * len(names))}) ON CONFLICT DO NOTHING"
-    )
-    return write_in_chunks(rows.select(names), lambda: _Inserter(connect(), insert))
+        return cursor.rowcount
 
 
 class _Inserter:

@@ -80,4 +80,6 @@ def job_log(caplog):
 
 
 def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)

@@ -1,21 +1,23 @@
 """The batch layer: from exports to events in the store, and on to the dashboard."""
 
 import json
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from ordertrail.defaults import CLOSING_TIME
 from ordertrail.definitions import sql_definition
 from ordertrail.events.enrichment import enrich_orders
 from ordertrail.events.envelopes import ORDER_FIELDS, REVIEW_FIELDS
 from ordertrail.plans import batch
 from ordertrail.plans.end_to_end import exports_to_dashboard
 from ordertrail.plans.maintenance import read_table
-from ordertrail.plans.validation import validate_events
+from ordertrail.plans.validation import ValidatedEvents, release_quarantined_events, validate_events
 from ordertrail.schemas import APPROVED, ITEM, PLACED, REVIEWED
 from ordertrail.sources.exports import Exports
 from ordertrail.stores.event_store import EventStore, read_stored_events
 from tests.comparison import assert_matches_sql, assert_same_rows, column, mapping, rows
-from tests.shop import customer, day, line, order, product, review
+from tests.shop import customer, day, event, line, order, product, review, stored
 
 
 @pytest.fixture(scope="module")
@@ -105,7 +107,7 @@ def test_a_newer_export_adds_its_new_events_and_changes_none(spark, make_data, f
 @pytest.mark.concurrent
 def test_validation_splits_the_input_into_whole_events(spark, odd_data, folder):
     events = read_stored_events(spark, odd_data)
-    result = validate_events(events, folder)
+    result = validate_events(events, folder, CLOSING_TIME)
     quarantined = rows(read_table(spark, folder))
     assert_same_rows(rows(result.valid) + quarantined, rows(events))
     assert (result.total, result.dropped) == (events.count(), len(quarantined))
@@ -143,3 +145,20 @@ def test_the_whole_path_takes_up_a_rejected_order_once_it_is_repaired(spark, mak
     assert run(repaired) == run(repaired) == (5, 1, 2, 2, 1, 40.0, 20.0)
     assert quarantine() == {}
     assert EventStore(spark, folder).read().count() == 6
+
+
+@pytest.mark.concurrent
+def test_events_are_released_once_when_the_clock_reaches_them(spark, make_data, folder):
+    now, hour = datetime.now(UTC).replace(tzinfo=None), timedelta(hours=1)
+    events = event("old"), event("due", occurred_at=now - hour), event("anonymous", customer_id="")
+    data_dir = make_data(stored_events=stored(*events, event("ahead", occurred_at=now + hour)))
+
+    def run(**present):
+        judged = release_quarantined_events(spark, data_dir, folder, **present)
+        return mapping(judged, "event_id", "reason")
+
+    held = {"anonymous": "missing_customer_id", "ahead": "future_time"}
+    assert [run(as_of="2024-07-01"), run(), run()] == [{}, held | {"due": None}, held]
+    at_once = validate_events(read_stored_events(spark, data_dir), f"{folder}/direct")
+    assert_same_rows(rows(ValidatedEvents(spark, folder).valid.read()), rows(at_once.valid))
+    assert_same_rows(rows(ValidatedEvents(spark, folder).held.read()), rows(at_once.rejected))

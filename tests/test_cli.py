@@ -1,5 +1,6 @@
 """The command line."""
 
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,8 @@ from ordertrail.cli import build_parser, main, summary
 
 @pytest.mark.parametrize("name", JOBS)
 def test_every_job_has_a_command_and_a_line_in_the_readme(name):
-    assert build_parser().parse_args([name, "folder"]).job == name
+    connector = ["sqlite3:connect"] * ("connect" in signature(JOBS[name]).parameters)
+    assert build_parser().parse_args([name, "folder", *connector]).job == name
     assert summary(JOBS[name]).endswith(".")
     assert f"`{name}`" in (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
 
@@ -20,6 +22,11 @@ def test_options_take_the_types_and_defaults_of_the_jobs_parameters():
     assert (options.batch_size, options.allowed_hours, options.out_dir) == (500, 120, None)
 
 
+def test_a_connector_is_named_by_module_and_function():
+    options = build_parser().parse_args(["sync_facts_to_database", "in", "pathlib:Path"])
+    assert options.connect is Path
+
+
 def test_a_result_is_saved_and_shown(spark, odd_data, folder, capsys, job_log):
     main(["events_in_time_range", odd_data, "--start", "2024-01-08", "--save-to", folder])
     assert "wide" in capsys.readouterr().out

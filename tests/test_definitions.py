@@ -4,6 +4,7 @@ import pytest
 
 from ordertrail.catalog import JOBS
 from ordertrail.definitions import has_sql_definition, sql_definition
+from ordertrail.plans import closing
 from tests.comparison import assert_matches_sql
 
 
@@ -12,4 +13,5 @@ from tests.comparison import assert_matches_sql
 @pytest.mark.parametrize("data_set", ["sample", "odd", "empty"])
 def test_job_matches_its_definition(spark, data_sets, data_set, job):
     data_dir = data_sets[data_set]
-    assert_matches_sql(JOBS[job](spark, data_dir), data_dir, sql_definition(job))
+    result = getattr(closing, job, JOBS[job])(spark, data_dir)
+    assert_matches_sql(result, data_dir, sql_definition(job))

@@ -8,14 +8,15 @@ from ordertrail.definitions import sql_definition
 from ordertrail.events.enrichment import order_totals
 from ordertrail.plans.landing import LandingZone, land_export_files
 from ordertrail.plans.maintenance import read_table
+from ordertrail.plans.recurring import deliveries_to_event_store
 from ordertrail.plans.updates import merge_order_updates, merge_orders, refresh_order_totals
-from ordertrail.schemas import APPROVED, PLACED
+from ordertrail.schemas import APPROVED, PLACED, REVIEWED
 from ordertrail.sources.deliveries import order_records, read_deliveries
 from ordertrail.sources.exports import read_export
 from ordertrail.streaming.file_events import stream_order_file_events
 from tests.comparison import assert_matches_sql, assert_same_rows, column, mapping, rows
 from tests.restarts import Crash, crash, forget_last_batch
-from tests.shop import SCHEMAS, delivered_file, write_rows
+from tests.shop import SCHEMAS, customer, day, delivered_file, line, order, write_rows
 
 
 def deliver(folder, name, table, *records):
@@ -29,9 +30,12 @@ def test_a_folder_of_files_is_landed_once_per_file(spark, tmp_path_factory, fold
     land_export_files(spark, str(inbox), folder)
     deliver(inbox, "order_items_2.csv", "order_items", "o2,1", "o3,1,p1,,")
     deliver(inbox, "notes.csv", "notes", "1,2")
+    deliver(inbox, "50% of é+.csv", "notes")
+    (inbox / "no bytes.csv").touch()
     ledger = land_export_files(spark, str(inbox), folder)
 
     good = {"order_items_1.csv": 1, "order_items_2.csv": 1, "notes.csv": 0}
+    good |= {"50% of é+.csv": 0, "no bytes.csv": 0}
     assert mapping(ledger, "file_name", "good_records") == good
     zone = LandingZone(spark, folder)
     lines = zone.tables["order_items"].read()
@@ -86,3 +90,53 @@ def test_the_file_watch_takes_each_new_file_whatever_its_date(spark, tmp_path_fa
     events = stream_order_file_events(spark, str(inbox), folder)
     origins = {PLACED: "shop_orders_1.csv", APPROVED: "shop_orders_2.csv"}
     assert mapping(events, "event_type", "file_name") == origins
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("batch_size", [1, 2, None])
+def test_files_that_land_together_are_taken_by_name(spark, tmp_path, folder, batch_size):
+    inbox = tmp_path / "inbox"
+    write_rows(inbox / "shop_orders.parquet", SCHEMAS["shop_orders"], [])
+    for letter in "cadb":
+        deliver(inbox, f"shop_orders_{letter}.csv", "shop_orders", f"o1,c1,created,{day(370)},,,")
+        os.utime(inbox / f"shop_orders_{letter}.csv", (1e9, 1e9))
+    events = stream_order_file_events(spark, str(inbox), folder, batch_size)
+    assert column(events, "file_name") == ["shop_orders_a.csv"]
+
+
+@pytest.mark.concurrent
+def test_a_late_line_counts_once_after_the_next_export_absorbs_it(spark, make_data, folder):
+    late = [delivered_file("late.csv", "order_items", "o1,2,p1,5.00,1.00", "o3,1,p1,2.00,")]
+
+    def totals(*lines, files=()):
+        refresh_order_totals(spark, make_data(order_items=lines, export_files=files), folder)
+        return sorted(map(tuple, read_table(spark, f"{folder}/order_totals").collect()))
+
+    first, third = ("o1", 15.0, 2.0, 2), ("o3", 2.0, None, 1)
+    assert totals(line("o1"), line("gone"), files=late) == [("gone", 10.0, 1.0, 1), first, third]
+    newer = [line("o1"), line("o1", 2, price=5.0), line("o2", price=7.0)]
+    assert totals(*newer) == totals(*newer, files=late) == [first, ("o2", 7.0, 1.0, 1), third]
+
+
+@pytest.mark.concurrent
+def test_deliveries_reach_exports_store_and_facts_once(spark, make_data, tmp_path, folder):
+    data_dir = make_data(
+        shop_orders=[order("o1", times=[day(0)])],
+        order_items=[line("o1")],
+        shop_customers=[customer("c1")],
+    )
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    deliver(inbox, "shop_orders_1.csv", "shop_orders", f"o1,c1,approved,{day(3)},{day(4)},,")
+    deliver(inbox, "order_items_1.csv", "order_items", "o1,1,p1,99.00,", "o1,2,p1,5.00,", ",3,p1,,")
+    deliver(inbox, "shop_customers_1.csv", "shop_customers", "c1,BB,Birch")
+    deliver(inbox, "order_reviews_1.csv", "order_reviews", f"r1,o1,4,,{day(9)}")
+
+    for _ in range(2):
+        added = deliveries_to_event_store(spark, data_dir, folder, str(inbox))
+        assert mapping(added, "event_type", "order_value") == {APPROVED: 15.0, REVIEWED: None}
+        facts = read_table(spark, f"{folder}/fct_events")
+        assert mapping(facts, "event_type", "customer_state") == {PLACED: "AA", APPROVED: "BB"}
+        assert column(read_export(spark, folder, "order_items"), "price") == [5.0, 10.0]
+        skipped = read_table(spark, f"{folder}/quarantine_deliveries")
+        assert mapping(skipped, "file_name", "reason") == {"order_items_1.csv": "missing_key"}

@@ -8,14 +8,16 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
-from ordertrail.events.facts import ITEM_FACTS
+from ordertrail.events.facts import FACTS, ITEM_FACTS
 from ordertrail.plans import documents
-from ordertrail.stores.document_folder import DocumentFolder
+from ordertrail.plans.serving import sync_facts_to_database
+from ordertrail.schemas import REVIEWED, TIME
 from ordertrail.stores.documents import LoadTally, write_in_chunks
 from ordertrail.stores.event_store import read_stored_events
 from ordertrail.stores.relational import copy_to_database
-from tests.comparison import assert_same_rows, rows
+from tests.comparison import assert_same_rows, mapping, rows
 
 
 @pytest.mark.concurrent
@@ -38,20 +40,16 @@ def test_one_connection_per_task_takes_all_chunks_and_is_closed(spark, tmp_path)
 
 
 @pytest.mark.concurrent
-def test_a_second_bulk_load_is_refused_whole(spark, odd_data, tmp_path):
-    folder = str(tmp_path / "trial store")
-    first = documents.write_documents_in_chunks(spark, odd_data, folder, chunk_size=2).first()
-    second = documents.write_documents_in_chunks(spark, odd_data, folder, chunk_size=2).first()
-    assert first.largest_chunk == 2
-    assert (second.refused, second.store_documents) == (first.offered, first.inserted)
+def test_the_callers_store_gets_every_event_as_a_nested_document(spark, odd_data):
+    class TakesReviews:
+        def insert_many(self, chunk):
+            return sum(document["event_type"] == REVIEWED for document in chunk)
 
+        def close(self):
+            pass
 
-@pytest.mark.concurrent
-def test_a_retried_task_replaces_what_its_earlier_attempt_stored(spark, odd_data, folder):
-    store = DocumentFolder.open(spark, folder, expected_documents=100)
-    wave, connect = store.in_waves(read_stored_events(spark, odd_data))[0], store.connector()
-    attempts = [write_in_chunks(wave, connect).inserted for _ in range(2)]
-    assert attempts == [store.count(spark)] * 2
+    counts = documents.write_documents_in_chunks(spark, odd_data, TakesReviews, chunk_size=2)
+    assert rows(counts) == [{"offered": 37, "inserted": 9, "refused": 28, "largest_chunk": 2}]
 
 
 @pytest.mark.concurrent
@@ -63,20 +61,41 @@ def test_a_damaged_dump_fails_the_restore(spark, odd_data, folder):
         documents.restore_documents(spark, folder).collect()
 
 
-@pytest.mark.concurrent
-def test_facts_reach_a_database_once(spark, odd_data, tmp_path):
+def sqlite_connector(path: Path):
     def connect():
         sqlite3.register_adapter(datetime, datetime.isoformat)
-        return sqlite3.connect(tmp_path / "facts.sqlite", timeout=60)
+        database = sqlite3.connect(path / "facts.sqlite", timeout=60)
+        database.row_factory = sqlite3.Row
+        return database
+
+    return connect
+
 
-    facts = ITEM_FACTS.read(spark, odd_data)
-    tallies = [copy_to_database(ITEM_FACTS, facts, connect, placeholder="?") for _ in range(2)]
-    assert [tally.inserted for tally in tallies] == [facts.count(), 0]
+def select(connect, query: str) -> list[dict]:
     with closing(connect()) as database:
-        database.row_factory = sqlite3.Row
-        copied = [dict(row) for row in database.execute("SELECT * FROM fct_order_items")]
-    expected = [
-        row | {"occurred_at": row["occurred_at"] and f"{row['occurred_at'].isoformat()}+00:00"}
-        for row in rows(facts)
-    ]
-    assert_same_rows(copied, expected)
+        return [dict(row) for row in database.execute(query)]
+
+
+@pytest.mark.concurrent
+def test_all_facts_reach_a_database_once(spark, odd_data, tmp_path):
+    connect = sqlite_connector(tmp_path)
+    runs = [sync_facts_to_database(spark, odd_data, connect, placeholder="?") for _ in range(2)]
+    first, second = (mapping(run, "fact_table", "inserted") for run in runs)
+    for fact in FACTS:
+        times = [column.name for column in fact.schema if column.dataType == TIME]
+        expected = [
+            row | {name: row[name] and f"{row[name].isoformat()}+00:00" for name in times}
+            for row in rows(fact.read(spark, odd_data))
+        ]
+        assert (first[fact.name], second[fact.name]) == (len(expected), 0)
+        assert_same_rows(select(connect, f"SELECT * FROM {fact.name}"), expected)
+
+
+@pytest.mark.concurrent
+def test_a_copy_that_fails_midway_shows_no_row(spark, odd_data, tmp_path):
+    connect, facts = sqlite_connector(tmp_path), ITEM_FACTS.read(spark, odd_data)
+    failing = facts.union(facts.withColumn("category", F.raise_error("disk full").cast("string")))
+    with pytest.raises(Exception, match="disk full"):
+        copy_to_database(ITEM_FACTS, failing, connect, placeholder="?")
+    assert select(connect, "SELECT * FROM fct_order_items") == []
+    assert len(select(connect, "SELECT name FROM sqlite_master WHERE type = 'table'")) == 1

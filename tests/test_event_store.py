@@ -6,13 +6,14 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from ordertrail.plans import maintenance
+from ordertrail.plans import batch, maintenance
+from ordertrail.plans.recovery import rebuild_exports_from_events
 from ordertrail.reports.event_reads import events_in_time_range, order_timelines
-from ordertrail.schemas import PLACED, REVIEWED
+from ordertrail.schemas import LIFECYCLE_TYPES, PLACED, REVIEWED
 from ordertrail.session import temporary_settings
 from ordertrail.stores.event_store import EventFilter, EventStore, read_stored_events
 from tests.comparison import assert_same_rows, column, rows
-from tests.shop import event, stored
+from tests.shop import event, order, stored
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +92,33 @@ def test_replay_batches_follow_each_other_in_time(spark, small_data, folder):
     events = [event for batch in batches for event in batch]
     assert [event["replay_position"] for event in events] == list(range(index.count()))
     assert all(a["occurred_at"] <= b["occurred_at"] for a, b in pairwise(events))
+
+
+def test_a_months_read_can_skip_most_files_of_a_plain_load(spark, data, folder):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        batch.load_event_store(spark, data, folder)
+    query = f"""SELECT count(*), count_if(stats_min < '2024-04' AND stats_max >= '2024-03')
+        FROM parquet_metadata('{folder}/event_store/*/type_folder={PLACED}/*.parquet')
+        WHERE path_in_schema = 'occurred_at'"""
+    [(files, needed)] = duckdb.sql(query).fetchall()
+    assert files == 8 and 1 <= needed <= 2
+
+
+@pytest.mark.concurrent
+def test_a_load_into_a_dumps_folder_keeps_the_dumped_events(spark, make_data):
+    data_dir = make_data(stored_events=stored(event("e1", "odd")), shop_orders=[order("o2")])
+    events = batch.load_event_store(spark, data_dir, data_dir)
+    assert [row["event_id"] for row in rows(events.orderBy("store_seq"))][0] == "e1"
+    one_each = dict.fromkeys([*LIFECYCLE_TYPES, "other"], 1)
+    assert EventStore(spark, data_dir).type_counts() == one_each
+
+
+@pytest.mark.concurrent
+def test_rebuilt_exports_give_the_same_order_events_again(spark, small_data, tmp_path):
+    def order_events(exports, store):
+        events = batch.load_event_store(spark, exports, str(tmp_path / store))
+        return rows(events.where(events.event_type != REVIEWED).drop("store_seq", "ingested_at"))
+
+    originals = order_events(small_data, "first")
+    rebuild_exports_from_events(spark, str(tmp_path / "first"), str(tmp_path / "rebuilt"))
+    assert_same_rows(order_events(str(tmp_path / "rebuilt"), "second"), originals)

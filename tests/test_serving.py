@@ -9,8 +9,9 @@ from ordertrail.reports import dashboard
 from ordertrail.schemas import REVIEWED
 from ordertrail.stores.event_store import EventStore, read_stored_events
 from ordertrail.stores.serving import ServingLayer, SyncOutcome
+from ordertrail.streaming.routing import stream_fact_events
 from tests.comparison import assert_matches_sql, column, mapping
-from tests.shop import event, item, stored
+from tests.shop import event, event_json, item, message, stored
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +72,26 @@ def test_catching_up_reads_only_new_loads_unless_the_store_was_rewritten(spark,
     assert mapping(facts, "order_item_id", "price") == {1: 10.0, 2: 10.0, 3: 10.0, 4: 1.0}
 
 
+@pytest.mark.concurrent
+def test_other_writers_neither_hide_facts_nor_cause_a_rescan(spark, events, make_data, folder):
+    store, layer = EventStore(spark, folder), ServingLayer(spark, folder)
+    store.append(events(event("e1"), event("e1", order_value=3.0)))
+
+    def stream(event_id):
+        topic = make_data(order_messages=[message(0, event_json(event_id))])
+        stream_fact_events(spark, topic, folder)
+
+    def offered(run_id=None):
+        return layer.catch_up(store, [EVENT_FACTS], run_id)[EVENT_FACTS.name].offered
+
+    stream("m1")
+    assert column(EVENT_FACTS.read(spark, folder), "event_id") == ["e1", "m1"]
+    assert offered("night") == 2
+    stream("m2")
+    serving.reprocess_corrected_facts(spark, folder, folder)
+    assert [offered("night"), offered()] == [2, 0]
+
+
 def test_a_correction_outlasts_later_syncs_and_is_applied_once(spark, odd_data, folder, job_log):
     def value_of_e1(job):
         return mapping(job(spark, odd_data, folder), "event_id", "order_value")["e1"]
