@@ -15,7 +15,7 @@ from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
-# Symbols are 16-bit numbers from 1. This one ends every string and matches nothing, not even itself.
+# Symbols are 16-bit numbers from 1. This one ends every string and does not even match itself.
 END = 0
 
 _BLOCK_ROWS = 2**16
@@ -33,7 +33,7 @@ class SuffixIndex(NamedTuple):
 
 
 class _Insertions(NamedTuple):
-    """The suffixes that a pass adds, by rising `row`, and their prefixes in common with each side."""
+    """The suffixes that a pass adds, by rising `row`, and what they share with each neighbour."""
 
     string: np.ndarray
     row: np.ndarray

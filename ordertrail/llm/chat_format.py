@@ -93,7 +93,7 @@ def _messages(
 
 
 def _place(behind: Column, steps: Column, slot: int, call: str = "logged") -> Column:
-    """A sort key: so many `steps` behind a logged turn, with slot 0 for a call and 1 for its result."""
+    """A sort key: so many `steps` behind a logged turn. A call has slot 0 and its result 1."""
     parts = {"behind": behind, "steps": steps, "call": F.col(call), "slot": F.lit(slot)}
     return F.struct(*[value.alias(name) for name, value in parts.items()])
 
@@ -119,7 +119,8 @@ def _tool_messages(rows: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     links = _ordered_calls(settle(calls)).join(results.hint("shuffle_hash"), _CALL_KEY, "left")
     linked = named.join(settle(links).hint("shuffle_hash"), _CALL_KEY, "left")
 
-    counts = F.col("logged").eqNullSafe(F.when(is_call, F.col("called")).otherwise(F.col("answered")))
+    first_of_its_kind = F.when(is_call, F.col("called")).otherwise(F.col("answered"))
+    counts = F.col("logged").eqNullSafe(first_of_its_kind)
 
     def place(slot: int) -> Column:
         as_ordered = _place(F.col("behind"), F.col("steps"), slot, call="called")

@@ -145,7 +145,8 @@ class ChunkPairs:
         keys, counts = np.unique(keys, return_counts=True)
         codes, nodes = keys >> 32, keys & (2**32 - 1)
         frequent = tree.node_after(chunk.vocabulary) >= 0
-        shard = extend_hashes(tree.branch[nodes] * frequent[codes], chunk.vocabulary[codes]) % shards
+        salt = tree.branch[nodes] * frequent[codes]
+        shard = extend_hashes(salt, chunk.vocabulary[codes]) % shards
         order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
         self._keys, self._shard = keys[order], shard[order]
         self._counts = Counts(chunk.vocabulary[codes[order]], nodes[order], counts[order])
@@ -160,6 +161,6 @@ class ChunkPairs:
             yield self._shard[start], Counts(*[column[start:stop] for column in self._counts])
 
     def spread(self, values: np.ndarray) -> Iterator[np.ndarray]:
-        """Given a value for each pair in the order of `by_shard`, those of each level's positions."""
+        """From a value for each pair in the order of `by_shard`, one for each level's positions."""
         index = pd.Index(self._keys)
         return (values[index.get_indexer(self._keys_at(*level))] for level in self.levels)

@@ -44,7 +44,7 @@ class ConvNet(NamedTuple):
         return self._output(self._responses(self._winners(texts)))
 
     def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The winning rows, then the mean log loss's slopes for their vectors and all later fields."""
+        """The winning rows, then the mean log loss's slopes for their vectors and later fields."""
         winners = self._winners(texts)
         responses = self._responses(winners)
         errors = (self._output(responses) - labels) / len(labels)
@@ -82,7 +82,9 @@ class ConvNet(NamedTuple):
         return (1 + np.tanh(((responses * self.weights).sum(axis=1) + self.bias) / 2)) / 2
 
 
-def train(texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = 3, seed: int = 0) -> ConvNet:
+def train(
+    texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = 3, seed: int = 0
+) -> ConvNet:
     """Fit a network to texts of hashed words. Without both labels it learns only their ratio."""
     random = np.random.default_rng(seed)
     net = _initial(texts, labels, random)
@@ -115,7 +117,9 @@ def _filter_shapes() -> np.ndarray:
     return (np.arange(_SPAN) < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None])[:, :, None]
 
 
-def _initial(texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> ConvNet:
+def _initial(
+    texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator
+) -> ConvNet:
     buckets, evidence = _word_evidence(texts, labels)
     vectors = random.normal(0, 0.01, (len(buckets) + 1, DIMENSIONS))
     vectors[1:, 0], vectors[0] = evidence, 0

@@ -25,6 +25,10 @@ MIN_ITEM_TOKENS = 5
 _FILTER_WORDS = 2**18
 _FILTER_PROBES = 3
 
+_DOCUMENT_WINDOW = f"key {KEY}, at int, hash long, found array<long>"
+_ITEM_WINDOW = f"""item {KEY}, item_tokens int, item_at int, hash long, original array<long>,
+    word int, bits long"""
+
 
 def find_contamination(
     docs: DataFrame,
@@ -34,8 +38,8 @@ def find_contamination(
 ) -> DataFrame:
     """Every row's `doc_id`, whether it is `contaminated`, and by which `item_ids`.
 
-    `benchmark` has `item_id` and `text`. A passage must cover `passage_tokens` of an item, or all of
-    a shorter one. Items under `MIN_ITEM_TOKENS` cannot be told from ordinary text and match nothing.
+    `benchmark` has `item_id` and `text`. A passage must cover `passage_tokens` of an item, or all
+    of a shorter one. Items under `MIN_ITEM_TOKENS` look like ordinary text and match nothing.
     `matched_tokens` is the longest passage's length, and `reparameterised` says whether any passage
     has other values in its slots. Null and empty texts are clean, repeated rows each get a row, and
     an item with a null id contaminates without being listed.
@@ -67,12 +71,12 @@ def drop_contaminated(
 def _passages(docs: DataFrame, benchmark: DataFrame, width: int, passage_tokens: int) -> DataFrame:
     """One row for each place where the document `key` holds enough of an `item`."""
     items = keyed_texts(benchmark.select(benchmark["item_id"].alias("doc_id"), text_of(benchmark)))
-    schema = f"item {KEY}, item_tokens int, item_at int, hash long, original array<long>, word int, bits long"
-    item_windows = settle(map_batches(items, partial(_item_windows, width=width), schema).distinct())
+    listed = map_batches(items, partial(_item_windows, width=width), _ITEM_WINDOW)
+    item_windows = settle(listed.distinct())
 
     widths = [row[0] for row in item_windows.select(F.size("original")).distinct().collect()]
     probe = partial(_document_windows, widths=widths, bit_filter=_bit_filter(item_windows))
-    windows = map_batches(keyed_texts(docs), probe, f"key {KEY}, at int, hash long, found array<long>")
+    windows = map_batches(keyed_texts(docs), probe, _DOCUMENT_WINDOW)
 
     aligned = windows.join(item_windows.hint("shuffle_hash"), "hash").select(
         "key",

@@ -31,7 +31,7 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
     """
     if unknown := set(schema) - _KNOWN:
         raise ValueError(f"{path}: cannot check {', '.join(sorted(unknown))}")
-    own = [F.when(broken, f"{where}: {word}") for where, word, broken in _tests(value, schema, path)]
+    own = [F.when(broken, f"{at}: {word}") for at, word, broken in _tests(value, schema, path)]
     nested = [F.coalesce(found, F.array()) for found in _nested(value, schema, path)]
     found = F.concat(F.array(*own).cast("array<string>"), *nested)
     return F.array_distinct(F.array_compact(found))
@@ -72,7 +72,8 @@ def _nested(value: Column, schema: Mapping, path: str) -> Iterator[Column]:
         yield violations(F.try_element_at(_fields(value), F.lit(name)), part, f"{path}.{name}")
     if "items" in schema:
         items = F.try_variant_get(value, "$", "array<variant>")
-        yield F.flatten(F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]")))
+        each = F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]"))
+        yield F.flatten(each)
 
 
 def _canonical(value: object) -> Column:

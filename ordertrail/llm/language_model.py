@@ -24,7 +24,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.llm.batches import Batches, Columns, map_batches, map_groups, records, text_chunks
-from ordertrail.llm.contexts import END, ROOT, ChunkPairs, Counts, CountTable, History, TokenChunk, Tree
+from ordertrail.llm.contexts import (
+    END,
+    ROOT,
+    ChunkPairs,
+    Counts,
+    CountTable,
+    History,
+    TokenChunk,
+    Tree,
+)
 from ordertrail.llm.corpus import settle, text_of
 from ordertrail.llm.packing import pack, unpack
 from ordertrail.llm.words import hash_words, split_words
@@ -36,7 +45,9 @@ _TOKENS_PER_SHARD = 2_000_000
 _ENTRIES_PER_MERGE = 2**20
 
 _BLOCK = "block array<binary>"
-_SCORES = "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double"
+_REPORTS = "context long, up long, depth int, n long"
+_SCORES = """doc_id long, training boolean, n_tokens long, n_known long,
+    base_score double, score double"""
 
 
 class Smoothing(NamedTuple):
@@ -98,7 +109,8 @@ def fit(
     smoothing = Smoothing(*_sum_per_node(counts, _followers, size, ["total", "distinct"]))
     gains = partial(_gains, tree=tree, smoothing=smoothing)
     (gain,) = _sum_per_node(counts, gains, size, ["gain"])
-    retained = (smoothing.total >= min_share * train_tokens) & (gain >= min_divergence * smoothing.total)
+    is_frequent = smoothing.total >= min_share * train_tokens
+    retained = is_frequent & (gain >= min_divergence * smoothing.total)
     retained[ROOT] = True
     for _ in range(max_depth):
         retained[tree.parent[retained]] = True
@@ -145,11 +157,11 @@ def _candidates(chunks: DataFrame, max_depth: int, min_share: float, train_token
     half the share overall, so a true candidate's reports add up to the other half.
     """
     report = partial(_frequent_contexts, max_depth=max_depth, share=min_share / 2)
-    reports = map_batches(chunks.select("block"), report, "context long, up long, depth int, n long")
+    reports = map_batches(chunks.select("block"), report, _REPORTS)
     totals = reports.groupBy("depth", "context", "up").agg(F.sum("n").alias("n"))
     found = totals.where(F.col("n") >= min_share / 2 * train_tokens).toArrow().sort_by("context")
 
-    context, up, depth = (np.append(0, found[name].to_numpy()) for name in ("context", "up", "depth"))
+    depth, context, up, _ = (np.append(0, column.to_numpy()) for column in found.columns)
     parent = pd.Index(context).get_indexer(up)
     branch = context
     for _ in range(max_depth):

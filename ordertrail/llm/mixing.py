@@ -34,7 +34,7 @@ def measure(docs: DataFrame, seed: int = 0) -> DataFrame:
 def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A `weight` for each `source`: the cycle, repeated over them by code point with null last."""
     sources = number_rows(sizes.select("source").distinct(), [F.asc_nulls_last("source")], "place")
-    weight = F.get(F.lit([float(weight) for weight in cycle]), (F.col("place") % len(cycle)).cast("int"))
+    weight = F.get(F.lit(list(map(float, cycle))), (F.col("place") % len(cycle)).cast("int"))
     return sources.select("source", weight.alias("weight"))
 
 
@@ -109,7 +109,7 @@ def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _refined(sizes: DataFrame, searches: DataFrame, shift: int) -> DataFrame:
-    """Split each search's bucket into buckets of `2**shift` hashes, and move to the boundary one."""
+    """Split each search's bucket into buckets of `2**shift` hashes, and go to the boundary one."""
     bucket = F.shiftright(F.col("hash") - F.col("threshold"), shift)
     inside = _by_source(sizes, searches).where(bucket.between(0, 2**_BUCKET_BITS - 1))
     histogram = inside.groupBy(*searches.columns, bucket.alias("bucket")).agg(

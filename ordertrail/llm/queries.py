@@ -37,7 +37,9 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def token_counts(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
     """Each document's bytes and tokens, by default with `TOKENIZER` from `$TOKENIZER_DIR`."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file)
@@ -55,16 +57,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     chunks = language_model.tokenize(read_table(spark, data_dir, "documents"), ~_held_out(10))
     scores = language_model.score(language_model.fit(chunks), chunks)
     held_out = (~F.col("training")).alias("held_out")
-    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scores.select("doc_id", held_out, *figures)
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is repeated anywhere, and a digest of the rest."""
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start)
+    removed = F.aggregate("spans", F.lit(0), lambda n, span: n + (span.stop - span.start))
     return remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
-        removed.alias("n_removed"),
+        removed.cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )

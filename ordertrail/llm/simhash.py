@@ -100,7 +100,8 @@ def _members(docs: DataFrame, shingle_words: int, radius: int, tile_rows: int) -
 
     links = settle(close_links(prints, radius, tile_rows))
     linked = settle(connected_components(links).toDF("fingerprint", "component"))
-    winners = linked.join(prints, "fingerprint").groupBy("component").agg(F.min("rank").alias("top"))
+    components = linked.join(prints, "fingerprint").groupBy("component")
+    winners = settle(components.agg(F.min("rank").alias("top")))
     firsts = prints.join(linked.join(winners, "component"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("top.key", "rank.key").alias("first")
     )

@@ -74,7 +74,8 @@ def _splice(chunks: DataFrame) -> DataFrame:
     distinct = chunks.groupBy("key", "n_bytes", "number", "n_tokens").agg(
         F.count("*").alias("copies"), F.first("head").alias("head"), F.first("tail").alias("tail")
     )
-    seams = distinct.withColumn("left", F.lag("tail").over(Window.partitionBy("key").orderBy("number")))
+    in_order = Window.partitionBy("key").orderBy("number")
+    seams = distinct.withColumn("left", F.lag("tail").over(in_order))
     common = F.array_min(F.array_intersect(F.map_keys("left"), F.map_keys("head")))
     # The left chunk's tokens before the boundary take the place of this chunk's.
     gained = F.try_element_at("left", common) - F.try_element_at("head", common)

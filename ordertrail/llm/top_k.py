@@ -22,6 +22,7 @@ from ordertrail.llm.batches import Batches, Columns, map_batches
 from ordertrail.llm.corpus import settle
 
 _FAN_IN = 16
+_TILE = ["shard", "queries", "candidates"]
 _EXACT_IN_DOUBLES = 2**53
 _LONG_RANGE = (-(2**63) + 1, 2**63 - 1)
 
@@ -45,7 +46,7 @@ def top_k(
 
     Both inputs have `vec_id` and `embedding`. Ties go to the smaller id. Rows take no part if their
     id or vector is null, or a component is null or not finite. A repeated id counts once, with its
-    lowest vector. A shorter vector, an empty one included, counts as padded with zeros. If both sides
+    lowest vector. A shorter or empty vector counts as padded with zeros. If both sides
     hold integers, scores are exact integers, and saturate at the ends of the `long` range.
     """
     whole = all(
@@ -60,17 +61,20 @@ def top_k(
     every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1).cast("long")))
     left = blocks.toDF("block", "queries").withColumn("lane", every_lane)
     right = shards.toDF("shard", "candidates").withColumn("lane", F.col("shard") % lanes)
-    tiles = left.repartition(lanes, "lane").join(right.repartition(lanes, "lane").hint("merge"), "lane")
+    left, right = (side.repartition(lanes, "lane") for side in (left, right))
+    tiles = left.join(right.hint("merge"), "lane")
 
     # One more than k, so that k are left if the query's own row is among them.
     search = partial(_search, k=k + skip_own_id)
     schema = f"query_id long, branch long, best array<struct<loss: {kind}, vec_id: long>>"
     lists = map_batches(tiles, search, schema)
     if skip_own_id:
-        lists = lists.withColumn("best", F.filter("best", lambda hit: hit.vec_id != F.col("query_id")))
+        others = F.filter("best", lambda hit: hit.vec_id != F.col("query_id"))
+        lists = lists.withColumn("best", others)
     while True:
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
-        lists = lists.groupBy("query_id", F.floor(F.col("branch") / _FAN_IN).alias("branch")).agg(merged)
+        parent = F.floor(F.col("branch") / _FAN_IN).alias("branch")
+        lists = lists.groupBy("query_id", parent).agg(merged)
         branches = ceil(branches / _FAN_IN)
         if branches == 1:
             break
@@ -101,7 +105,7 @@ def _search(batches: Batches, k: int) -> Iterator[Columns]:
     tiles = (
         tile
         for batch in batches
-        for tile in zip(batch["block"].to_pylist(), batch["shard"], batch["queries"], batch["candidates"])
+        for tile in zip(batch["block"].to_pylist(), *batch.select(_TILE).columns)
     )
     for _, run in groupby(tiles, itemgetter(0)):
         _, branch, packed_queries, packed = next(run)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.llm.batches import Batches, Columns, arrays_of, map_batches, text_chunks
@@ -39,7 +39,9 @@ class Classifier(NamedTuple):
     fitted_on: DataFrame
 
 
-def judge_toxicity(docs: DataFrame, labels: DataFrame, classifier: Classifier | None = None) -> DataFrame:
+def judge_toxicity(
+    docs: DataFrame, labels: DataFrame, classifier: Classifier | None = None
+) -> DataFrame:
     """Every row's `doc_id`, `lang`, `score` from 0 to 1, `threshold`, and whether it is `rejected`.
 
     `labels` has `doc_id` and `toxic`. Labels with a null are ignored, and where one id has several,
@@ -47,10 +49,13 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, classifier: Classifier |
     own, and repeated rows each get a row. Without labels of both kinds every text gets the same
     score, which is below 0.5 if there are none at all.
     """
-    return _verdicts(docs, labels, classifier).select("key.doc_id", "lang", "score", "threshold", "rejected")
+    verdicts = _verdicts(docs, labels, classifier)
+    return verdicts.select("key.doc_id", "lang", "score", "threshold", "rejected")
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, classifier: Classifier | None = None) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, labels: DataFrame, classifier: Classifier | None = None
+) -> DataFrame:
     """The documents, unchanged, that `judge_toxicity` does not reject."""
     return without(docs, _verdicts(docs, labels, classifier).where("rejected"))
 
@@ -65,22 +70,22 @@ def fit_classifier(
     draw = F.xxhash64("doc_id").alias("draw")
     eligible = _clean(labels).select("*", draw).where(F.col("draw") % _CALIBRATING_ONE_IN != 0)
     sample = F.broadcast(eligible.orderBy("draw").limit(max_rows))
-    texts = keyed_texts(docs).withColumn("doc_id", F.col("key.doc_id")).join(sample, "doc_id")
-    schema = f"key {KEY}, draw long, toxic int, words array<int>"
+    texts = keyed_texts(docs).select("key.*", "text").join(sample, "doc_id")
+    schema = "doc_id long, text_hash long, draw long, toxic int, words array<int>"
     hashed = settle(map_batches(texts, _hash_examples, schema))
 
-    distinct = first_per_key(hashed, ["key.text_hash"], ["draw"]).where(F.size("words") <= max_words)
-    in_order = Window.partitionBy(F.isnull("draw")).orderBy("draw", "key")
-    sizes = distinct.select("key", "draw", F.size("words").alias("size"))
-    fits = (F.sum("size").over(in_order) <= max_words) & (F.rank().over(in_order) <= max_rows)
-    chosen = F.broadcast(sizes.withColumn("fits", fits).where("fits").select("key"))
-    examples = distinct.join(chosen, "key", "left_semi").select("draw", "toxic", "words").toArrow()
+    distinct = first_per_key(hashed.where(F.size("words") <= max_words), ["text_hash"], ["draw"])
+    sizes = distinct.select("draw", "text_hash", F.size("words").alias("size"))
+    sizes = sizes.orderBy("draw", "text_hash").limit(max_rows).toArrow()
+    fitting = sizes.filter(np.cumsum(sizes["size"].to_numpy()) <= max_words)
+    chosen = F.broadcast(docs.sparkSession.createDataFrame(fitting))
+    examples = distinct.join(chosen, "text_hash", "left_semi").toArrow()
 
     words = [text for part in examples["words"].chunks for text in arrays_of(part)]
-    order = np.argsort(examples["draw"].to_numpy())
+    order = np.argsort(examples["text_hash"].to_numpy())
     net = train([words[row] for row in order], examples["toxic"].to_numpy()[order])
-    seen = hashed.join(chosen.select("key.text_hash"), F.expr("key.text_hash = text_hash"), "left_semi")
-    return Classifier(net, seen.select("key.doc_id"))
+    seen = hashed.join(chosen, "text_hash", "left_semi")
+    return Classifier(net, seen.select("doc_id"))
 
 
 def calibrate(examples: DataFrame, min_examples: int = 20) -> DataFrame:
@@ -109,7 +114,8 @@ def _verdicts(docs: DataFrame, labels: DataFrame, classifier: Classifier | None)
     net, fitted_on = classifier or fit_classifier(docs, labels)
     lang = docs["lang"] if "lang" in docs.columns else F.lit(None)
     texts = docs.select(key_of(docs), lang.cast("string").alias("lang"), text_of(docs))
-    scores = settle(map_batches(texts, partial(_score, net=net), f"key {KEY}, lang string, score double"))
+    schema = f"key {KEY}, lang string, score double"
+    scores = settle(map_batches(texts, partial(_score, net=net), schema))
 
     unseen = _clean(labels).join(fitted_on, "doc_id", "left_anti")
     examples = scores.withColumn("doc_id", F.col("key.doc_id")).join(unseen, "doc_id")
@@ -138,7 +144,7 @@ def _hash_examples(batches: Batches) -> Iterator[Columns]:
         words = _hashed_words(chunk["text"])
         offsets = np.cumulative_sum(words.lengths, include_initial=True)
         lists = pa.ListArray.from_arrays(offsets, words.vocabulary[words.codes])
-        yield {name: chunk[name] for name in ("key", "draw", "toxic")} | {"words": lists}
+        yield dict(zip(chunk.column_names, chunk.columns), words=lists)
 
 
 def _score(batches: Batches, net: ConvNet) -> Iterator[Columns]:

@@ -49,17 +49,21 @@ class TreeSettings(NamedTuple):
 
 
 def judge_urls(
-    pages: DataFrame, unwanted: Column, rules: Sequence[Rule] = (), settings: TreeSettings = TreeSettings()
+    pages: DataFrame,
+    unwanted: Column,
+    rules: Sequence[Rule] = (),
+    settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Every row's `page_id`, `host`, `path`, `rule`, `verdict`, and its `template` and `purity`.
 
-    `unwanted` labels a page, or is null. The host follows the first `://`, with A-Z lower-cased, and
+    `unwanted` labels a page, or is null. The host follows the first `://`, A-Z lower-cased, and
     the path ends before `?` or `#`. Without `://`, or for a null URL, both are empty and are judged
     like any others. The longest fitting rule wins, and the first listed among equally long ones.
     Repeated rows each count and each get a row. Without any label, only rules block.
     """
     host, path = (
-        F.regexp_extract(F.coalesce(pages["url"], F.lit("")), _HOST_AND_PATH, part) for part in (1, 2)
+        F.regexp_extract(F.coalesce(pages["url"], F.lit("")), _HOST_AND_PATH, part)
+        for part in (1, 2)
     )
     urls = settle(
         pages.select(
@@ -70,7 +74,8 @@ def judge_urls(
             unwanted.cast("boolean").alias("label"),
         )
     )
-    judged = urls.join(_templates(urls, settings), ["host", "shape"]).withColumn("fit", _best_rule(rules))
+    templated = urls.join(settle(_templates(urls, settings)), ["host", "shape"])
+    judged = templated.withColumn("fit", _best_rule(rules))
     learned = F.when(F.col("purity") >= settings.block_purity, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("fit.verdict", learned).alias("verdict")
     return judged.select("page_id", "host", "path", "fit.rule", verdict, "template", "purity")
@@ -81,7 +86,9 @@ def _best_rule(rules: Sequence[Rule]) -> Column:
     fits = [
         F.when(
             dotted.endswith(f".{rule.host.lower()}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
@@ -131,7 +138,8 @@ def _with_node_statistics(shapes: DataFrame, settings: TreeSettings) -> DataFram
     prior = settings.prior_labels
     smoothed = (F.col("node_unwanted") + prior * F.col("purity")) / (F.col("node_labelled") + prior)
     # A node with all its parent's labels has no new evidence, and must not count the old twice.
-    purity = F.when(F.col("node_labelled") < F.col("inherited"), smoothed).otherwise(F.col("purity"))
+    has_fewer = F.col("node_labelled") < F.col("inherited")
+    purity = F.when(has_fewer, smoothed).otherwise(F.col("purity"))
     below = shapes.withColumnRenamed("node_labelled", "inherited").join(nodes, ["host", "template"])
     return settle(below.withColumn("purity", purity))
 

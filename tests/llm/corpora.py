@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own working columns and results.
-CLASHING_NAMES = """key row hash size score spans rest first fingerprint copies copy threshold budget
+CLASHING_NAMES = """key row hash size score spans rest first fingerprint copies threshold budget
     training rejected n_bytes item offset host path shape label tile place problems""".split()
 
 _SYLLABLES = "ba ko ri tu ne sa mé lo gi da fu ße vi po".split()
@@ -39,7 +39,7 @@ ODD_DOCUMENTS = [
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = "") -> DataFrame:
-    """Rows of an id, a text and what `schema` adds, in several partitions, with clashing columns."""
+    """An id, a text and what `schema` adds, in several partitions and with clashing columns."""
     frame = spark.createDataFrame(list(rows), f"doc_id long, text string{schema}")
     return with_clashing_columns(frame.repartition(3))
 

@@ -42,7 +42,7 @@ def test_variants_are_found_if_their_slots_are_consistent(spark):
     texts = [f"{prose(name, 30)} {text} {prose(text, 30)}" for name, text in passages.items()]
     found = find_contamination(documents(spark, enumerate(texts)), benchmark_of(spark, ITEMS))
     verdicts = {
-        list(passages)[row["doc_id"]]: (row["item_ids"], row["matched_tokens"], row["reparameterised"])
+        list(passages)[row["doc_id"]]: tuple(row.values())[2:]
         for row in rows(found.where("contaminated"))
     }
     assert verdicts == {
@@ -88,7 +88,7 @@ def test_only_contaminated_rows_of_an_odd_table_go(spark):
     assert column(kept, "text") == column(documents(spark, ODD_DOCUMENTS), "text")
 
 
-@pytest.mark.parametrize(("docs", "items"), [([(1, SHORT)], []), ([], ITEMS)], ids=["items", "docs"])
+@pytest.mark.parametrize(("docs", "items"), [([(1, SHORT)], []), ([], ITEMS)])
 def test_an_empty_table_finds_nothing(spark, docs, items):
     found = find_contamination(documents(spark, docs), benchmark_of(spark, items))
     assert column(found, "contaminated") == [False] * len(docs)

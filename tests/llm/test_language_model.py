@@ -37,7 +37,8 @@ class PlainTree:
                 self.totals[suffix] += 1
         self.states = {()}
         for context, total in self.totals.items():
-            if context and total >= min_share * self.totals[()] and self.divergence(context) >= 0.01:
+            is_candidate = context and total >= min_share * self.totals[()]
+            if is_candidate and self.divergence(context) >= 0.01:
                 self.states.update(suffixes(context))
 
     def chance(self, context, token, left_out=0):
@@ -81,7 +82,9 @@ def test_the_sample_matches_the_plain_tree_and_beats_the_base_when_held_out(spar
 
 
 @pytest.mark.parametrize(
-    ("docs", "last_id"), [(ODD_DOCUMENTS, 8), (ODD_DOCUMENTS[:6], 0), ([], 0)], ids=str.split("odd untrained empty")
+    ("docs", "last_id"),
+    [(ODD_DOCUMENTS, 8), (ODD_DOCUMENTS[:6], 0), ([], 0)],
+    ids=["odd", "untrained", "empty"],
 )
 def test_odd_tables_match_the_plain_tree(spark, docs, last_id):
     plain = PlainTree([text for doc_id, text in docs if doc_id is not None and doc_id <= last_id])

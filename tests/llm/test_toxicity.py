@@ -61,7 +61,7 @@ def test_wider_filters_learn_word_order():
 def test_held_out_documents_of_the_sample(spark, large_data):
     scores = toxicity_scores(spark, large_data)
     judged = scores.where("held_out").join(read_table(spark, large_data, "labels"), "doc_id")
-    flagged = mapping(judged.groupBy("toxic").agg(F.avg("predicted").alias("rate")), "toxic", "rate")
+    flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.8 and flagged[0] < 0.01
     assert scores.count() == read_table(spark, large_data, "documents").count()
 
@@ -96,6 +96,6 @@ def test_the_sample_is_bounded_and_repeatable(spark):
 
 def test_each_language_gets_the_threshold_that_separates_it(spark):
     scores = {"en": (0.1, 0.9), "de": (0.705, 0.9), None: (0.1, 0.305)}
-    examples = [(lang, pair[toxic], toxic) for lang, pair in scores.items() for toxic in (0, 1)] * 20
-    frame = spark.createDataFrame([*examples, ("fr", 0.2, 1)], "lang string, score double, toxic int")
+    examples = [(lang, pair[toxic], toxic) for lang, pair in scores.items() for toxic in (0, 1)]
+    frame = spark.createDataFrame([*examples * 20, ("fr", 0.2, 1)], ["lang", "score", "toxic"])
     assert mapping(calibrate(frame), "lang", "threshold") == {"en": 0.5, "de": 0.71, None: 0.3}
