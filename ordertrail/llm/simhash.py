@@ -4,7 +4,11 @@ Fingerprints that differ in at most `radius` bits have population counts that di
 that, and the same holds for the summed differences of their four quarters. Distinct fingerprints
 are therefore tiled by their quarters' population counts. Tile pairs whose counts are too far apart,
 about 96% of all work, are never formed. The others are compared in full, by exclusive-or and bit
-count. Shuffles grow in proportion to the fingerprints; comparisons grow with their square.
+count.
+
+That work grows with the square of the fingerprints, so they are dealt into lanes of about
+`LANE_ROWS`, each tiled on its own. Of `radius + 1` blocks of bits, two close fingerprints agree in
+at least one. Each block names a lane, so they always share a lane and no link is lost.
 """
 
 from collections.abc import Iterator
@@ -25,6 +29,7 @@ from ordertrail.operators.ranking import first_per_key
 SHINGLE_WORDS = 3
 RADIUS = 3
 TILE_ROWS = 1024
+LANE_ROWS = 2**22
 
 _SEED = 42
 _QUARTER_BITS = 16
@@ -76,15 +81,18 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return np.packbits(2 * votes > len(hashes)).view(np.int64).item()
 
 
-def close_links(prints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -> DataFrame:
+def close_links(
+    prints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS, lane_rows: int = LANE_ROWS
+) -> DataFrame:
     """Edges `a`-`b` that connect just what the pairs within `radius` bits connect.
 
     `prints` holds distinct values of `fingerprint`. A task reduces the pairs that it finds to a
     spanning forest, so a dense group yields about as many edges as it has members.
     """
-    tiles = settle(_tiles(prints, tile_rows))
+    tiles = settle(_tiles(_in_lanes(prints, radius + 1, lane_rows), tile_rows))
     shifted = tiles.withColumn("step", F.explode(F.lit(_profile_steps(radius)))).alias("left")
     in_reach = F.col("left.profile") + F.col("step") == F.col("right.profile")
+    in_reach &= F.col("left.lane") == F.col("right.lane")
     once = (F.col("step") > 0) | (F.col("left.tile") <= F.col("right.tile"))
     pairs = shifted.join(tiles.alias("right").hint("merge"), in_reach & once)
     pairs = pairs.select("left.prints", "right.prints").toDF("left", "right")
@@ -114,16 +122,24 @@ def _fingerprints(batches: Batches, shingle_words: int) -> Iterator[Columns]:
         yield {"key": chunk["key"], "fingerprint": prints}
 
 
+def _in_lanes(prints: DataFrame, blocks: int, lane_rows: int) -> DataFrame:
+    """Each `fingerprint` once in each `lane` that one of its blocks names."""
+    lanes = 1 + prints.count() * blocks // lane_rows
+    masks = [(np.int64(1) << np.arange(block, 64, blocks)).sum() for block in range(blocks)]
+    hashes = [F.xxhash64(F.col("fingerprint").bitwiseAND(int(mask))) for mask in masks]
+    named = F.array_distinct(F.array(*[F.pmod(hashed, F.lit(lanes)) for hashed in hashes]))
+    return prints.select("fingerprint", F.explode(named).alias("lane"))
+
+
 def _tiles(prints: DataFrame, tile_rows: int) -> DataFrame:
     counts = [
         F.bit_count(F.shiftrightunsigned("fingerprint", shift).bitwiseAND(2**_QUARTER_BITS - 1))
         for shift in range(0, 64, _QUARTER_BITS)
     ]
-    profiled = prints.select("fingerprint", _as_profile(counts).alias("profile"))
-    # There are at most 17**4 profiles.
-    sizes = F.broadcast(profiled.groupBy("profile").count())
+    profiled = prints.withColumn("profile", _as_profile(counts))
+    sizes = profiled.groupBy("lane", "profile").count()
     tile = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / tile_rows)).alias("tile")
-    members = profiled.join(sizes, "profile").groupBy("profile", tile)
+    members = profiled.join(settle(sizes), ["lane", "profile"]).groupBy("lane", "profile", tile)
     return members.agg(F.collect_list("fingerprint").alias("prints"))
 
 

@@ -60,8 +60,9 @@ def test_odd_tables_match_all_pairs(spark, docs):
     assert_same_rows(in_hex, expected_groups(docs))
 
 
+@pytest.mark.parametrize("lane_rows", [50, 10**6])
 @pytest.mark.parametrize(("radius", "tile_rows"), [(3, 2), (3, 1024), (1, 3), (5, 4)])
-def test_no_link_is_lost_between_tiles(spark, radius, tile_rows):
+def test_no_link_is_lost_between_tiles_or_lanes(spark, radius, tile_rows, lane_rows):
     draw = random.Random(radius)
     prints = [0, 2**64 - 1, *[draw.getrandbits(64) for _ in range(5)]]
     while len(prints) < 700:
@@ -69,7 +70,7 @@ def test_no_link_is_lost_between_tiles(spark, radius, tile_rows):
         prints.append(draw.choice(prints) ^ sum(1 << bit for bit in flipped))
     signed = {(value + 2**63) % 2**64 - 2**63 for value in prints}
     frame = spark.createDataFrame([(value,) for value in signed], "fingerprint long")
-    links = close_links(frame, radius, tile_rows).collect()
+    links = close_links(frame, radius, tile_rows, lane_rows).collect()
     assert groups_of(signed, links) == groups_of(signed, close_pairs(signed, radius))
 
 
