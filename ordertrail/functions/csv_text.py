@@ -33,6 +33,11 @@ def split_fields(record: Column) -> Column:
     return F.transform(fields, _unquote)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a record's first line stops inside a quoted field."""
+    return line.rlike(rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z')
+
+
 def read_field(field: Column, kind: DataType) -> Column:
     """A field as a value of `kind`, null if it is unreadable."""
     return convert(field, kind, _FORMS)

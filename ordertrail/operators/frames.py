@@ -4,13 +4,20 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordertrail.folders import scratch_folder, shared_root
 from ordertrail.session import parquet_settings, side_by_side
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the planner knows to be empty."""
+    nothing = spark.range(1).where(F.lit(False))
+    return nothing.select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. Missing columns are null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

@@ -1,8 +1,7 @@
 """The shop's five exports in one folder: `<name>.parquet`, `<name>.csv` or a saved table.
 
 The first two may be a single file or a folder of parts. A CSV export may also keep a longer name
-that it came with, such as `acme_orders_2025.csv`. Since its records may span lines, each CSV file
-is read by one task, so a large export should come in parts.
+that it came with, such as `acme_orders_2025.csv`.
 """
 
 import logging
@@ -12,20 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.folders import Folder
-from ordertrail.operators.frames import count_each, materialize, stack
+from ordertrail.operators.frames import count_each, materialize, no_rows, stack
 from ordertrail.schemas import EXPORTS, TEXT, record
 from ordertrail.session import prepare, side_by_side
+from ordertrail.sources.csv_files import read_records
 from ordertrail.stores.table import Table
 
 log = logging.getLogger(__name__)
 
 ORDER_EXPORTS = ("shop_orders", "order_items", "shop_customers", "shop_products")
 
-# RFC 4180: quotes are doubled, white space is content, and quoted fields may span lines.
+# RFC 4180: quotes are doubled, and white space is content.
 CSV_DIALECT = {
-    "header": "true",
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -76,7 +74,7 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_csv_export(rows: DataFrame, folder: str, name: str) -> None:
     """Write a new CSV export that `read_export` restores, except that '' becomes null."""
     writer = rows.write.options(**CSV_DIALECT, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
-    writer.option("quoteAll", "true").csv(f"{folder}/{name}.csv")
+    writer.csv(f"{folder}/{name}.csv", header=True, quoteAll=True)
 
 
 def save_exports(tables: Mapping[str, DataFrame], folder: str) -> Exports:
@@ -119,18 +117,18 @@ def _file_name(folder: Folder, name: str) -> str:
 
 
 def _parse_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Find the declared columns by the header, since real exports carry more and in any order.
-
-    All parts must have the same header. One that differs fails the read.
-    """
+    """Find the declared columns by each file's header, which may name more and in any order."""
     declared = {column.name: column.dataType for column in EXPORTS[name]}
-    header = spark.read.options(**CSV_DIALECT).csv(path).columns or list(declared)
-    if missing := [column for column in declared if column not in header]:
-        raise ValueError(f"{path} lacks the columns {missing}")
-    schema = record(**{column: declared.get(column, TEXT) for column in [*header, _MALFORMED]})
-    reader = spark.read.schema(schema).options(**CSV_DIALECT, columnNameOfCorruptRecord=_MALFORMED)
-    rows = reader.csv(path, enforceSchema=False)
-    if declared.get(header[-1]) == TEXT:
-        # The first line sets a file's line end. Where others end in CRLF, their CR is left over.
-        rows = rows.withColumn(header[-1], F.regexp_replace(header[-1], r"\r\z", ""))
-    return rows.select(*declared, _MALFORMED)
+    records, layouts = read_records(spark, path)
+    parsed = [no_rows(spark, record(EXPORTS[name], **{_MALFORMED: TEXT}))]
+    for layout, header in layouts.items():
+        if missing := [column for column in declared if column not in header]:
+            raise ValueError(f"{path} lacks the columns {missing}")
+        names = [f"_unused{at}" for at in range(len(header))]
+        for column in declared:
+            names[header.index(column)] = column
+        schema = record(**{column: declared.get(column, TEXT) for column in [*names, _MALFORMED]})
+        options = CSV_DIALECT | {"columnNameOfCorruptRecord": _MALFORMED}
+        fields = F.inline(F.array(F.from_csv("text", schema.toDDL(), options)))
+        parsed.append(records.where(F.col("layout") == layout).select(fields))
+    return stack(parsed).select(*declared, _MALFORMED)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordertrail.folders import Folder
-from ordertrail.operators.frames import cached
+from ordertrail.operators.frames import cached, no_rows
 from ordertrail.operators.lookups import narrowed_to, unmatched
 from ordertrail.operators.ranking import first_per_key
 from ordertrail.schemas import INT, record
@@ -210,8 +210,7 @@ class Table:
         spark = prepare(self.spark)
         schema = record(self.schema, **{LOAD_NO: INT})
         if not folders:
-            nothing = spark.range(1).where(F.lit(False))
-            return nothing.select(F.lit(None).cast(schema).alias("row")).select("row.*")
+            return no_rows(spark, schema)
         reader = spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{name}" for name in folders]).select(schema.names)
 

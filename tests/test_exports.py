@@ -1,5 +1,7 @@
 """Reading exports from CSV. The damaged records are made up for the tests."""
 
+import random
+
 import pytest
 
 from ordertrail.schemas import EXPORTS
@@ -59,10 +61,30 @@ def test_line_ends_may_be_mixed_and_quoted(spark, tmp_path, header_end):
     assert categories == ["Alpha", "Gamma", "one, line", "two\nlines"]
 
 
-def test_a_part_with_reordered_columns_is_refused(spark, tmp_path):
+def test_each_part_is_read_by_its_own_header(spark, tmp_path):
     parts = tmp_path / "shop_products.csv"
     parts.mkdir()
-    (parts / "1.csv").write_text("product_id,product_category_name\np1,toys\n")
-    (parts / "2.csv").write_text("product_category_name,product_id\ntools,p2\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE|header does not conform"):
-        read_export(spark, str(tmp_path), "shop_products")
+    (parts / "1.csv").write_text("\ufeffproduct_id,product_category_name\np1,toys\n  \n")
+    (parts / "2.csv").write_text('\n"product_category_name",,product_id\ntools,9,p2')
+    (parts / "3.csv").touch()
+    products = read_export(spark, str(tmp_path), "shop_products")
+    assert mapping(products, "product_id", "product_category_name") == {"p1": "toys", "p2": "tools"}
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("block_bytes", [64, 1_000, 10**8])
+def test_the_same_bytes_give_the_same_rows_however_the_file_is_split(spark, tmp_path, block_bytes):
+    chance = random.Random(4)
+    pieces = ['"', ",", "\n", "\r\n", "\r", " ", "é", "\\", "plain\n" * 30]
+    names = {f"p{number}": "".join(chance.choices(pieces, k=number % 7)) for number in range(120)}
+    records = [f'{key},"{name.replace(chr(34), 2 * chr(34))}"' for key, name in names.items()]
+    records.insert(60, 'stray,a 5" disk')
+    lines = ["product_id,product_category_name", *records]
+    text = "".join(line + chance.choice(["\n", "\r\n", "\n  \n"]) for line in lines)
+    (tmp_path / "shop_products.csv").write_bytes(text.encode())
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    products = read_export(session, str(tmp_path), "shop_products")
+    expected = {key: name or None for key, name in names.items()} | {"stray": 'a 5" disk'}
+    assert mapping(products, "product_id", "product_category_name") == expected
