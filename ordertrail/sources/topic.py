@@ -4,6 +4,7 @@ Both give messages the same columns (`schemas.MESSAGE`), so every streaming job
 """
 
 import json
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import urlsplit
@@ -65,13 +66,16 @@ class Topic(Protocol):
         """Append the messages, and return how many."""
 
 
-def open_topic(spark: SparkSession, location: str, partitions: int = DEFAULT_PARTITIONS) -> Topic:
-    """The topic at `kafka://servers/name`, or `order_messages.parquet` in the given folder."""
+def open_topic(spark: SparkSession, location: str, partitions: int | None = None) -> Topic:
+    """The topic at `kafka://servers/name`, or `order_messages.parquet` in the given folder.
+
+    Unless told how many `partitions` to send to, it uses all that a Kafka topic has, or three.
+    """
     prepare(spark)
     address = urlsplit(location)
     if address.scheme == "kafka":
         return KafkaTopic(spark, address.netloc, address.path.strip("/"), partitions)
-    return FolderTopic(spark, f"{location}/order_messages.parquet", partitions)
+    return FolderTopic(spark, f"{location}/order_messages.parquet", partitions or DEFAULT_PARTITIONS)
 
 
 @dataclass(frozen=True)
@@ -148,7 +152,7 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str
-    partitions: int = DEFAULT_PARTITIONS
+    partitions: int | None = None
 
     def read_options(self, batch_size: int | None = None) -> dict[str, str]:
         """The options of Spark's Kafka source."""
@@ -174,11 +178,18 @@ class KafkaTopic:
         return messages
 
     def send(self, messages: Outgoing) -> int:
-        records, sent = _counted(to_kafka_records(messages, self.partitions))
+        partitions = self.partitions or self._partition_count()
+        records, sent = _counted(to_kafka_records(messages, partitions))
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         records.write.save(format="kafka", **options)
         return sent.get["messages"]
 
+    def _partition_count(self) -> int:
+        clients = getattr(self.spark._jvm, "org.apache.kafka.clients.admin.AdminClient")
+        with closing(clients.create({"bootstrap.servers": self.servers})) as admin:
+            described = admin.describeTopics([self.name]).allTopicNames().get()
+            return len(described[self.name].partitions())
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages."""

@@ -9,7 +9,7 @@ from ordertrail.events.messages import order_messages
 from ordertrail.folders import output_folder
 from ordertrail.schemas import MESSAGE, TIME
 from ordertrail.sources.exports import ORDER_EXPORTS, Exports
-from ordertrail.sources.topic import DEFAULT_PARTITIONS, open_topic
+from ordertrail.sources.topic import open_topic
 
 log = logging.getLogger(__name__)
 
@@ -18,11 +18,12 @@ def publish_order_messages(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    partitions: int = DEFAULT_PARTITIONS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Publish the order events as JSON, keyed by order and in time order; return the topic.
 
-    `out_dir` is the topic's location: a folder, or `kafka://servers/name`.
+    `out_dir` is the topic's location: a folder, or `kafka://servers/name`. Without `partitions`, a
+    folder gets three and a Kafka topic uses all that it has.
     """
     topic = open_topic(spark, output_folder(spark, out_dir), partitions)
     sent = topic.send(order_messages(Exports(spark, data_dir, ORDER_EXPORTS)))
