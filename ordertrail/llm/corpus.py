@@ -8,7 +8,8 @@ operator names them, and never mixed with its working columns, so their names ca
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.operators.frames import materialize
+from ordertrail.operators.frames import materialize, stack
+from ordertrail.operators.lookups import split_by_keys
 from ordertrail.session import prepare, temporary_settings
 from ordertrail.sources.parquet import spread
 
@@ -44,6 +45,12 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(key_of(docs), F.struct("*").alias("row"))
 
 
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """A left join on `key` that spares the shuffle to rows that are sure to have no finding."""
+    maybe, never = split_by_keys(rows, findings, ["key"])
+    return stack([maybe.join(findings, "key", "left"), never])
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, unchanged, whose key is not a `key` of `unwanted`."""
     return keyed_rows(docs).join(unwanted.select("key"), "key", "left_anti").select("row.*")

@@ -25,9 +25,10 @@ from xxhash import xxh3_64_intdigest
 
 from ordertrail.llm.batches import Batches, Columns, map_batches, records, text_chunks, utf8
 from ordertrail.llm.bwt import build_index, suffix_array
-from ordertrail.llm.corpus import keyed_rows, keyed_texts, settle
+from ordertrail.llm.corpus import keyed_rows, keyed_texts, settle, with_findings
 from ordertrail.llm.words import MULTIPLIER
-from ordertrail.operators.frames import stack
+from ordertrail.operators.frames import compute_once, stack
+from ordertrail.operators.lookups import narrowed_to
 
 WINDOW_BYTES = 400
 STRINGS_PER_INDEX = 512
@@ -53,7 +54,7 @@ def remove_repeats(
     runs, in order, as byte offsets `start` (from 0) and `stop` (exclusive). A null text is empty.
     """
     texts = _byte_texts(docs)
-    found = texts.join(_spans_by_key(texts, window_bytes, strings_per_index), "key", "left")
+    found = with_findings(texts, _spans_by_key(texts, window_bytes, strings_per_index))
     return found.select(
         "key.doc_id",
         F.length("text").cast("long").alias("n_bytes"),
@@ -70,7 +71,7 @@ def drop_repeats(docs: DataFrame, window_bytes: int = WINDOW_BYTES) -> DataFrame
     """
     spans = _spans_by_key(_byte_texts(docs), window_bytes, STRINGS_PER_INDEX)
     rest = _kept(F.col("row.text").cast("binary"), whole_characters=True)
-    cut = keyed_rows(docs).join(spans, "key", "left").select("row", F.explode(F.array(rest)).alias("rest"))
+    cut = compute_once(with_findings(keyed_rows(docs), spans), "rest", rest)
     shorter = F.col("row").withField("text", F.col("rest"))
     if "n_chars" in docs.columns:
         shorter = shorter.withField("n_chars", F.length("rest").cast(docs.schema["n_chars"].dataType))
@@ -150,7 +151,8 @@ def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
     cuts = chosen.groupBy("place.key").agg(
         F.collect_list(F.struct("segment", "variants", "place.offset", "size", "lead")).alias("cuts")
     )
-    holders = texts.join(cuts, "key").select("text", F.inline("cuts"))
+    cuts = settle(cuts)
+    holders = narrowed_to(texts, cuts, ["key"]).join(cuts, "key").select("text", F.inline("cuts"))
     text = F.substring("text", F.col("offset") + 1, F.col("size")).alias("text")
     return holders.select("segment", "variants", "lead", text).distinct()
 
