@@ -112,9 +112,11 @@ def _spans_by_key(texts: DataFrame, window: int, capacity: int) -> DataFrame:
 def _repeated_spans(texts: DataFrame, window: int, reach: int, capacity: int) -> DataFrame:
     """The `spans` of each `key` whose `text` has repeats, from segments of `reach` windows."""
     places = _segments_with_shared_anchors(texts, window, reach)
-    segments = settle(places.groupBy("segment").agg(F.count("*").alias("copies")))
-    anchors = segments.groupBy("segment.anchor").agg(F.count("*").alias("variants"))
-    contested = settle(_with_text(places.join(anchors.where("variants > 1"), "anchor"), texts))
+    one_place = F.min(F.struct("key", "offset", "size", "lead")).alias("place")
+    segments = settle(places.groupBy("segment").agg(F.count("*").alias("copies"), one_place))
+    by_anchor = segments.select("segment", "segment.anchor", "place.*")
+    anchors = by_anchor.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
+    contested = settle(_with_text(by_anchor.join(settle(anchors), "anchor"), texts))
 
     is_crowded = (F.col("variants") > capacity) & F.lit(reach > 1)
     found = _search_indexes(contested.where(~is_crowded), window, reach, capacity)
@@ -143,15 +145,10 @@ def _segments_with_shared_anchors(texts: DataFrame, window: int, reach: int) ->
     return settle(kept).withColumn("segment", F.struct("anchor", "digest"))
 
 
-def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each distinct segment once, with its `text` cut from one of the documents that hold it."""
-    chosen = places.groupBy("segment", "variants", "size", "lead").agg(
-        F.min(F.struct("key", "offset")).alias("place")
-    )
-    cuts = chosen.groupBy("place.key").agg(
-        F.collect_list(F.struct("segment", "variants", "place.offset", "size", "lead")).alias("cuts")
-    )
-    cuts = settle(cuts)
+def _with_text(segments: DataFrame, texts: DataFrame) -> DataFrame:
+    """The segments with their `text`, cut from the document at the place given for each."""
+    cut = F.struct("segment", "variants", "offset", "size", "lead")
+    cuts = settle(segments.groupBy("key").agg(F.collect_list(cut).alias("cuts")))
     holders = narrowed_to(texts, cuts, ["key"]).join(cuts, "key").select("text", F.inline("cuts"))
     text = F.substring("text", F.col("offset") + 1, F.col("size")).alias("text")
     return holders.select("segment", "variants", "lead", text).distinct()
