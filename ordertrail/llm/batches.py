@@ -3,10 +3,12 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -65,6 +67,12 @@ def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Batches:
             yield batch.slice(start, stop - start)
 
 
+def arrow_folder(uri: str) -> fs.FileSystem:
+    """A shared folder as a task can reach it, given the address that Spark has for it."""
+    files, path = fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://"), safe="/:@"))
+    return fs.SubTreeFileSystem(path, files)
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The texts' bytes. Spark does not promise that they are valid UTF-8."""
     return texts.cast(pa.large_binary()).to_pylist()

@@ -9,11 +9,12 @@ back. Memory holds a few numbers per string and one block of the files.
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack
-from tempfile import TemporaryFile
+from itertools import pairwise
 from typing import BinaryIO, NamedTuple
+from uuid import uuid4
 
 import numpy as np
+from pyarrow import fs
 
 # Symbols are 16-bit numbers from 1. This one ends every string and does not even match itself.
 END = 0
@@ -41,26 +42,33 @@ class _Insertions(NamedTuple):
     below: np.ndarray
 
 
-def build_index(strings: Sequence[np.ndarray], block_rows: int = _BLOCK_ROWS) -> SuffixIndex:
+def build_index(
+    strings: Sequence[np.ndarray], folder: fs.FileSystem, block_rows: int = _BLOCK_ROWS
+) -> SuffixIndex:
     """Index strings of fewer than 65,535 symbols each.
 
-    The two files are private to this call and have no name, so a task that dies leaves nothing.
+    The passes' files in `folder` have names of this call's own, so a retried task starts afresh.
+    Each is removed once it has been read.
     """
     columns = _columns_from_the_end(strings)
     alphabet = int(columns.max(initial=END)) + 1
     everyone, nothing = np.arange(len(strings)), np.zeros(len(strings), np.uint16)
-    new = _Insertions(everyone, everyone, nothing, nothing)
-    size = 0
-    with ExitStack() as files:
-        source, target = (files.enter_context(TemporaryFile()) for _ in range(2))
-        for column in columns:
-            size += len(new.row)
-            symbols = column[new.string]
+    new, size = _Insertions(everyone, everyone, nothing, nothing), 0
+
+    own = uuid4().hex
+    names = [f"{own}-{number}" for number in range(len(columns) + 1)]
+    folder.open_output_stream(names[0]).close()
+    for column, (before, after) in zip(columns, pairwise(names)):
+        size += len(new.row)
+        symbols = column[new.string]
+        with folder.open_input_stream(before) as source, folder.open_output_stream(after) as target:
             blocks = _insert(source, target, size, new, symbols, block_rows)
             new = _extended(blocks, new, symbols, alphabet)
-            source, target = target, source
-        source.seek(0)
-        return _as_block(np.frombuffer(source.read(4 * size), np.uint32))
+        folder.delete_file(before)
+    with folder.open_input_stream(names[-1]) as source:
+        records = np.frombuffer(source.read(), np.uint32)
+    folder.delete_file(names[-1])
+    return _as_block(records)
 
 
 def suffix_array(index: SuffixIndex, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,8 +100,6 @@ def _insert(
     source: BinaryIO, target: BinaryIO, size: int, new: _Insertions, symbols: np.ndarray, step: int
 ) -> Iterator[tuple[int, SuffixIndex]]:
     """Copy `source` to `target` with the new rows in place; yield each block and its first row."""
-    source.seek(0)
-    target.seek(0)
     for start in range(0, size, step):
         stop = min(size, start + step)
         own = slice(*np.searchsorted(new.row, [start, stop]))

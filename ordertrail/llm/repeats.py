@@ -1,9 +1,9 @@
 """Removing long repeated strings with suffix arrays (the task of Lee et al., 2022).
 
 A *window* is a string of `window_bytes`. One index over a whole corpus would need a shuffle for
-every column, so the windows are first dealt into small collections that keep equal windows together:
+every column, so the windows are first dealt into small collections that keep equal ones together:
 
-1. A window's *anchor* is its substring of a fixed length with the lowest hash, so equal windows have
+1. A window's *anchor* is its fixed-length substring with the lowest hash, so equal windows have
    equal anchors. The consecutive windows that share an anchor form a *segment*.
 2. A segment whose anchor occurs nowhere else repeats nothing. Copies of a segment, known by a
    digest, repeat each other whole and enter the index as one string.
@@ -19,11 +19,21 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ordertrail.llm.batches import Batches, Columns, map_batches, records, text_chunks, utf8
+from ordertrail.folders import Folder, scratch_folder
+from ordertrail.llm.batches import (
+    Batches,
+    Columns,
+    arrow_folder,
+    map_batches,
+    records,
+    text_chunks,
+    utf8,
+)
 from ordertrail.llm.bwt import build_index, suffix_array
 from ordertrail.llm.corpus import keyed_rows, keyed_texts, settle, with_findings
 from ordertrail.llm.words import MULTIPLIER
@@ -31,7 +41,10 @@ from ordertrail.operators.frames import compute_once, stack
 from ordertrail.operators.lookups import narrowed_to
 
 WINDOW_BYTES = 400
-STRINGS_PER_INDEX = 512
+SEGMENTS_PER_ANCHOR = 512
+
+# An index takes whole anchors until it has this many strings.
+_STRINGS_PER_INDEX = 2048
 
 # A segment holds at most this many windows, and that many times fewer whenever it is dealt again.
 _SEGMENT_WINDOWS = 128
@@ -45,7 +58,9 @@ _SEGMENT = "struct<anchor: long, digest: long>"
 
 
 def remove_repeats(
-    docs: DataFrame, window_bytes: int = WINDOW_BYTES, strings_per_index: int = STRINGS_PER_INDEX
+    docs: DataFrame,
+    window_bytes: int = WINDOW_BYTES,
+    segments_per_anchor: int = SEGMENTS_PER_ANCHOR,
 ) -> DataFrame:
     """Every row's `doc_id`, its `n_bytes`, the `spans` removed from it and the bytes `kept`.
 
@@ -54,7 +69,7 @@ def remove_repeats(
     runs, in order, as byte offsets `start` (from 0) and `stop` (exclusive). A null text is empty.
     """
     texts = _byte_texts(docs)
-    found = with_findings(texts, _spans_by_key(texts, window_bytes, strings_per_index))
+    found = with_findings(texts, _spans_by_key(texts, window_bytes, segments_per_anchor))
     return found.select(
         "key.doc_id",
         F.length("text").cast("long").alias("n_bytes"),
@@ -69,12 +84,13 @@ def drop_repeats(docs: DataFrame, window_bytes: int = WINDOW_BYTES) -> DataFrame
     A character that loses some of its bytes goes whole, and so does a document that loses all but
     white space. Documents without repeats are unchanged, empty and null ones included.
     """
-    spans = _spans_by_key(_byte_texts(docs), window_bytes, STRINGS_PER_INDEX)
+    spans = _spans_by_key(_byte_texts(docs), window_bytes, SEGMENTS_PER_ANCHOR)
     rest = _kept(F.col("row.text").cast("binary"), whole_characters=True)
     cut = compute_once(with_findings(keyed_rows(docs), spans), "rest", rest)
     shorter = F.col("row").withField("text", F.col("rest"))
     if "n_chars" in docs.columns:
-        shorter = shorter.withField("n_chars", F.length("rest").cast(docs.schema["n_chars"].dataType))
+        n_chars = F.length("rest").cast(docs.schema["n_chars"].dataType)
+        shorter = shorter.withField("n_chars", n_chars)
     left_over = cut.where(F.isnull("rest") | F.col("rest").rlike(r"\S"))
     return left_over.select(F.inline(F.array(F.nvl2("rest", shorter, "row"))))
 
@@ -119,7 +135,7 @@ def _repeated_spans(texts: DataFrame, window: int, reach: int, capacity: int) ->
     contested = settle(_with_text(by_anchor.join(settle(anchors), "anchor"), texts))
 
     is_crowded = (F.col("variants") > capacity) & F.lit(reach > 1)
-    found = _search_indexes(contested.where(~is_crowded), window, reach, capacity)
+    found = _search_indexes(contested.where(~is_crowded), window, reach)
     crowded = contested.where(is_crowded).select(F.col("segment").alias("key"), "text")
     if not crowded.isEmpty():
         deeper = _repeated_spans(crowded, window, max(1, reach // _NARROWING), capacity)
@@ -136,7 +152,7 @@ def _repeated_spans(texts: DataFrame, window: int, reach: int, capacity: int) ->
 
 
 def _segments_with_shared_anchors(texts: DataFrame, window: int, reach: int) -> DataFrame:
-    """The `key`, `offset` and `size` of each such `segment`, and its bytes of `lead` to the anchor."""
+    """The `key`, `offset` and `size` of each such `segment`, and the `lead` before its anchor."""
     key_type = texts.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, offset int, size int, lead int, anchor long, digest long"
     places = settle(map_batches(texts, partial(_cut, window=window, reach=reach), schema))
@@ -154,11 +170,13 @@ def _with_text(segments: DataFrame, texts: DataFrame) -> DataFrame:
     return holders.select("segment", "variants", "lead", text).distinct()
 
 
-def _search_indexes(segments: DataFrame, window: int, reach: int, capacity: int) -> DataFrame:
+def _search_indexes(segments: DataFrame, window: int, reach: int) -> DataFrame:
+    spark = segments.sparkSession
+    folder_uri = Folder(spark, scratch_folder(spark)).uri()
     # The work per byte is high, so the number of tasks is not left to depend on the bytes.
-    tasks = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_anchor = segments.withColumn("anchor", F.col("segment.anchor")).repartition(tasks, "anchor")
-    search = partial(_search, window=window, reach=reach, capacity=capacity)
+    search = partial(_search, window=window, reach=reach, folder_uri=folder_uri)
     schema = f"segment {_SEGMENT}, start int, stop int"
     return map_batches(by_anchor.sortWithinPartitions("anchor"), search, schema)
 
@@ -167,12 +185,13 @@ def _merged(spans: DataFrame) -> DataFrame:
     """Each key's spans in order, with those that touch or overlap joined."""
     sets = spans.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     edges = sets.select(
-        "key", F.sort_array("spans.start").alias("starts"), F.sort_array("spans.stop").alias("stops")
+        "key", *[F.sort_array(f"spans.{edge}").alias(f"{edge}s") for edge in ("start", "stop")]
     )
     # With both sorted, a gap lies wherever a start exceeds the stop before it.
     opens = F.filter("starts", lambda start, i: (i == 0) | (start > F.get("stops", i - 1)))
-    closes = F.filter("stops", lambda stop, i: F.coalesce(F.get("starts", i + 1) > stop, F.lit(True)))
-    return edges.select("key", F.arrays_zip(opens.alias("start"), closes.alias("stop")).alias("spans"))
+    closes = F.filter("stops", lambda stop, i: ~(F.get("starts", i + 1) <= stop).eqNullSafe(True))
+    joined = F.arrays_zip(opens.alias("start"), closes.alias("stop"))
+    return edges.select("key", joined.alias("spans"))
 
 
 def _cut(batches: Batches, window: int, reach: int) -> Iterator[Columns]:
@@ -234,21 +253,21 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _search(batches: Batches, window: int, reach: int, capacity: int) -> Iterator[Columns]:
-    collection = []
+def _search(batches: Batches, window: int, reach: int, folder_uri: str) -> Iterator[Columns]:
+    folder, collection = arrow_folder(folder_uri), []
     for _, segments in groupby(records(batches), itemgetter("anchor")):
         collection += segments
-        if len(collection) >= capacity:
-            yield _repeats_within(collection, window, reach)
+        if len(collection) >= _STRINGS_PER_INDEX:
+            yield _repeats_within(collection, window, reach, folder)
             collection = []
     if collection:
-        yield _repeats_within(collection, window, reach)
+        yield _repeats_within(collection, window, reach, folder)
 
 
-def _repeats_within(segments: list[dict], window: int, reach: int) -> Columns:
+def _repeats_within(segments: list[dict], window: int, reach: int, folder: FileSystem) -> Columns:
     """The span that repeats in each segment that has one. All its windows overlap, so it is one."""
     strings = _as_symbols(segments, window - reach + 1)
-    index = build_index(strings)
+    index = build_index(strings, folder)
     owners, starts = suffix_array(index, np.array(list(map(len, strings))))
     like_above = index.lcp >= reach
     repeats = like_above | np.roll(like_above, -1)

@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ordertrail.llm.batches import arrow_folder
 from ordertrail.llm.bwt import END, build_index, suffix_array
 from ordertrail.llm.queries import repeated_spans
 from ordertrail.llm.repeats import drop_repeats, remove_repeats
@@ -24,8 +25,11 @@ from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, sample_documents
     strings=st.lists(st.lists(st.sampled_from([1, 2, 3, 300]), max_size=12), max_size=6),
     block_rows=st.sampled_from([1, 3, 7, 1000]),
 )
-def test_the_index_equals_sorted_suffixes(strings, block_rows):
-    index = build_index([np.array(string, np.uint16) for string in strings], block_rows)
+def test_the_index_equals_sorted_suffixes(tmp_path_factory, strings, block_rows):
+    folder = tmp_path_factory.mktemp("index")
+    symbols = [np.array(string, np.uint16) for string in strings]
+    index = build_index(symbols, arrow_folder(str(folder)), block_rows)
+    assert not any(folder.iterdir())
     suffixes = sorted(
         (string[start:], number, start)
         for number, string in enumerate(strings)
