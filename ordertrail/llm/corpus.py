@@ -53,7 +53,9 @@ def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, unchanged, whose key is not a `key` of `unwanted`."""
-    return keyed_rows(docs).join(unwanted.select("key"), "key", "left_anti").select("row.*")
+    keys = settle(unwanted.select("key").distinct())
+    maybe, never = split_by_keys(keyed_rows(docs), keys, ["key"])
+    return stack([maybe.join(keys, "key", "left_anti"), never]).select("row.*")
 
 
 def settle(rows: DataFrame) -> DataFrame:
