@@ -6,9 +6,9 @@ every column, so the windows are first dealt into small collections that keep eq
 1. A window's *anchor* is its fixed-length substring with the lowest hash, so equal windows have
    equal anchors. The consecutive windows that share an anchor form a *segment*.
 2. A segment whose anchor occurs nowhere else repeats nothing. Copies of a segment, known by a
-   digest, repeat each other whole and enter the index as one string.
-3. The differing segments of an anchor go to one task, which indexes them column by column (see
-   `bwt`). A window repeats if its suffix has a whole window in common with a neighbouring row.
+   digest, repeat each other whole, and are reduced to one before any text is moved.
+3. Where an anchor's segments differ, one task indexes them column by column (see `bwt`). A window
+   repeats if its suffix has a whole window in common with a neighbouring row.
 4. The segments of an anchor that has too many for one index are dealt again, by longer anchors.
 """
 
@@ -74,7 +74,7 @@ def remove_repeats(
         "key.doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
-        F.nvl2("spans", _kept(F.col("text")).cast("binary"), "text").alias("kept"),
+        F.coalesce(_kept(F.col("text")), "text").alias("kept"),
     )
 
 
@@ -85,7 +85,7 @@ def drop_repeats(docs: DataFrame, window_bytes: int = WINDOW_BYTES) -> DataFrame
     white space. Documents without repeats are unchanged, empty and null ones included.
     """
     spans = _spans_by_key(_byte_texts(docs), window_bytes, SEGMENTS_PER_ANCHOR)
-    rest = _kept(F.col("row.text").cast("binary"), whole_characters=True)
+    rest = _kept(F.col("row.text"), whole_characters=True).cast("string")
     cut = compute_once(with_findings(keyed_rows(docs), spans), "rest", rest)
     shorter = F.col("row").withField("text", F.col("rest"))
     if "n_chars" in docs.columns:
@@ -100,25 +100,21 @@ def _byte_texts(docs: DataFrame) -> DataFrame:
 
 
 def _kept(text: Column, whole_characters: bool = False) -> Column:
-    """The bytes of `text` between its `spans` as a string, or null if it has no spans."""
+    """The bytes of `text` between its `spans`, or null if it has no spans."""
 
-    def piece(start: Column, stop: Column) -> Column:
+    def between(data: bytes, spans: list[dict]) -> bytes:
+        edges = [0, *[edge for span in spans for edge in span.values()], len(data)]
+        pieces = [data[start:stop] for start, stop in zip(edges[::2], edges[1::2])]
         if whole_characters:
-            start, stop = _character_edge(text, start, 1), _character_edge(text, stop, -1)
-        return F.substring(text, start + 1, F.greatest(stop - start, F.lit(0))).cast("string")
+            pieces = [piece.decode(errors="ignore").encode() for piece in pieces]
+        return b"".join(pieces)
 
-    starts = F.concat(F.array(F.lit(0)), "spans.stop")
-    stops = F.concat("spans.start", F.array(F.length(text)))
-    return F.array_join(F.zip_with(starts, stops, piece), "")
+    @F.arrow_udf("binary")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = zip(utf8(texts), spans.to_pylist())
+        return pa.array([spans and between(data, spans) for data, spans in rows], pa.binary())
 
-
-def _character_edge(text: Column, offset: Column, direction: int) -> Column:
-    """The nearest offset in one direction that does not point at a UTF-8 continuation byte."""
-    edge = offset + 3 * direction
-    for steps in (2, 1, 0):
-        at = offset + steps * direction
-        edge = F.when(F.substring(text, at + 1, 1).between(b"\x80", b"\xbf"), edge).otherwise(at)
-    return edge
+    return cut(F.when(F.isnotnull("spans"), text), "spans")
 
 
 def _spans_by_key(texts: DataFrame, window: int, capacity: int) -> DataFrame:
