@@ -75,7 +75,8 @@ def open_topic(spark: SparkSession, location: str, partitions: int | None = None
     address = urlsplit(location)
     if address.scheme == "kafka":
         return KafkaTopic(spark, address.netloc, address.path.strip("/"), partitions)
-    return FolderTopic(spark, f"{location}/order_messages.parquet", partitions or DEFAULT_PARTITIONS)
+    path = f"{location}/order_messages.parquet"
+    return FolderTopic(spark, path, partitions or DEFAULT_PARTITIONS)
 
 
 @dataclass(frozen=True)
