@@ -53,7 +53,7 @@ def format_conversations(
         text.alias("text"),
     )
     uses_tool = F.col("logged.role").isin(CALL, RESULT)
-    spoken = _messages(rows.where(~uses_tool).distinct(), [], content=F.col("text"))
+    spoken = _messages(rows.where(~uses_tool).distinct(), _where_logged(), [], content=rows.text)
     messages = settle(stack([spoken, _tool_messages(rows.where(uses_tool).distinct(), tools)]))
 
     numbered = in_short_sequence(messages, "conversation", ["place"])
@@ -76,92 +76,101 @@ def format_conversations(
 
 
 def _messages(
-    rows: DataFrame, problems: list[Column], place: Column | None = None, **fields: Column
+    rows: DataFrame, place: Column, problems: list[Column], **fields: Column
 ) -> DataFrame:
-    """Rows as canonical `json` with their sort key, which by default is where they were logged."""
+    """Rows as the canonical `json` of their role, `fields` and problems, with a sort key."""
     found = F.array_compact(F.concat(F.array().cast("array<string>"), *problems))
-    rows = compute_once(rows, "problems", found)
     fields |= {"role": F.col("logged.role"), "problems": F.nullif("problems", F.array())}
     in_order = F.struct(*[fields[name].alias(name) for name in sorted(fields)])
-    return rows.select(
+    return compute_once(rows, "problems", found).select(
         "conversation",
-        (_place(F.col("logged"), F.lit(0), 0) if place is None else place).alias("place"),
+        place.alias("place"),
         F.to_json(in_order, {"ignoreNullFields": "true"}).alias("json"),
-        (F.col("logged.role") == CALL).alias("is_call"),
+        _is_call().alias("is_call"),
         "problems",
     )
 
 
-def _place(behind: Column, steps: Column, slot: int, call: str = "logged") -> Column:
+def _place(behind: str, steps: Column, call: str, slot: int) -> Column:
     """A sort key: so many `steps` behind a logged turn. A call has slot 0 and its result 1."""
-    parts = {"behind": behind, "steps": steps, "call": F.col(call), "slot": F.lit(slot)}
+    parts = {"behind": F.col(behind), "steps": steps, "call": F.col(call), "slot": F.lit(slot)}
     return F.struct(*[value.alias(name) for name, value in parts.items()])
 
 
+def _where_logged() -> Column:
+    return _place("logged", F.lit(0), "logged", slot=0)
+
+
+def _is_call() -> Column:
+    return F.col("logged.role") == CALL
+
+
 def _flag(condition: Column, problem: str) -> Column:
     return F.array(F.when(condition, problem))
 
 
+def _with_body(rows: DataFrame) -> DataFrame:
+    return compute_once(rows, "body", F.try_parse_json("text"))
+
+
 def _tool_messages(rows: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    is_call = F.col("logged.role") == CALL
-    parsed = compute_once(rows, "body", F.try_parse_json("text"))
-    call_id = F.when(is_call, _field("id", "string")).otherwise(_field("call_id", "string"))
-    parsed = settle(parsed.withColumn("call_id", call_id).drop("body"))
-    parsed = compute_once(parsed, "body", F.try_parse_json("text"))
-    named = parsed.where("call_id IS NOT NULL")
-
-    # The first call and the first result of an id count. Later ones stay where they were logged.
-    calls = named.where(is_call).groupBy(_CALL_KEY).agg(
-        F.min("logged").alias("called"),
-        F.min_by(_field("depends_on", "array<string>"), "logged").alias("depends_on"),
-    )
-    results = named.where(~is_call).groupBy(_CALL_KEY).agg(F.min("logged").alias("answered"))
-    links = _ordered_calls(settle(calls)).join(results.hint("shuffle_hash"), _CALL_KEY, "left")
-    linked = named.join(settle(links).hint("shuffle_hash"), _CALL_KEY, "left")
-
-    first_of_its_kind = F.when(is_call, F.col("called")).otherwise(F.col("answered"))
-    counts = F.col("logged").eqNullSafe(first_of_its_kind)
-
-    def place(slot: int) -> Column:
-        as_ordered = _place(F.col("behind"), F.col("steps"), slot, call="called")
-        return F.when(counts, as_ordered).otherwise(_place(F.col("logged"), F.lit(0), 0))
-
-    call_problems = [
-        _flag(~counts, "duplicate_call"),
-        _flag(counts & F.isnull("answered"), "unanswered_call"),
-        _flag(counts & F.col("dangling"), "unknown_dependency"),
-        _flag(counts & F.col("circular"), "dependency_cycle"),
-        _argument_problems(tools),
-    ]
-    result_problems = [
-        _flag(F.isnull("called"), "orphan_result"),
-        _flag(F.isnotnull("called") & ~counts, "duplicate_result"),
-    ]
-    malformed = [_flag(is_call, "malformed_call"), _flag(~is_call, "malformed_result")]
-    call_fields = {name: _field(name) for name in ("name", "depends_on")}
-    with_arguments = compute_once(linked.where(is_call), "arguments", _arguments())
+    call_id = F.when(_is_call(), _field("id", "string")).otherwise(_field("call_id", "string"))
+    rows = settle(_with_body(rows).withColumn("call_id", call_id).drop("body"))
+    named, unnamed = rows.where("call_id IS NOT NULL"), rows.where("call_id IS NULL")
+    linked = _with_body(named.join(_links(named).hint("shuffle_hash"), _CALL_KEY, "left"))
+    malformed = [_flag(_is_call(), "malformed_call"), _flag(~_is_call(), "malformed_result")]
     return stack(
         [
-            _messages(
-                with_arguments,
-                call_problems,
-                place(0),
-                id=F.col("call_id"),
-                arguments=F.col("arguments"),
-                **call_fields,
-            ),
-            _messages(
-                linked.where(~is_call),
-                result_problems,
-                place(1),
-                call_id=F.col("call_id"),
-                content=_field("content"),
-            ),
-            _messages(parsed.where("call_id IS NULL"), malformed, content=F.col("text")),
+            _call_messages(linked.where(_is_call()), tools),
+            _result_messages(linked.where(~_is_call())),
+            _messages(unnamed, _where_logged(), malformed, content=F.col("text")),
         ]
     )
 
 
+def _links(rows: DataFrame) -> DataFrame:
+    """For each call id: where it was first `called` and `answered`, and where the call belongs."""
+    depends_on = F.min_by(_field("depends_on", "array<string>"), "logged").alias("depends_on")
+    calls = _with_body(rows.where(_is_call())).groupBy(_CALL_KEY)
+    ordered = _ordered_calls(settle(calls.agg(F.min("logged").alias("called"), depends_on)))
+    results = rows.where(~_is_call()).groupBy(_CALL_KEY).agg(F.min("logged").alias("answered"))
+    return settle(ordered.join(results.hint("shuffle_hash"), _CALL_KEY, "left"))
+
+
+def _call_messages(calls: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    is_first = F.col("logged") == F.col("called")
+    problems = [
+        _flag(~is_first, "duplicate_call"),
+        _flag(is_first & F.isnull("answered"), "unanswered_call"),
+        _flag(is_first & F.col("dangling"), "unknown_dependency"),
+        _flag(is_first & F.col("circular"), "dependency_cycle"),
+        _argument_problems(tools),
+    ]
+    return _messages(
+        compute_once(calls, "arguments", _arguments()),
+        _linked_place(is_first, slot=0),
+        problems,
+        id=F.col("call_id"),
+        name=_field("name"),
+        arguments=F.col("arguments"),
+        depends_on=_field("depends_on"),
+    )
+
+
+def _result_messages(results: DataFrame) -> DataFrame:
+    # Null for a result without a call.
+    is_first = F.col("logged") == F.col("answered")
+    problems = [_flag(F.isnull("called"), "orphan_result"), _flag(~is_first, "duplicate_result")]
+    place = _linked_place(is_first, slot=1)
+    return _messages(results, place, problems, call_id=F.col("call_id"), content=_field("content"))
+
+
+def _linked_place(is_first: Column, slot: int) -> Column:
+    """An id's first call and first result go together. Others stay where they were logged."""
+    together = _place("behind", F.col("steps"), "called", slot)
+    return F.when(is_first, together).otherwise(_where_logged())
+
+
 def _field(name: str, kind: str = "variant") -> Column:
     return F.try_variant_get("body", f"$.{name}", kind)
 
