@@ -62,7 +62,8 @@ def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Batches:
     """Cut batches between rows, so that each holds one `text` plus at most `chunk_bytes`."""
     for batch in filter(len, batches):
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
-        cuts = np.flatnonzero(np.diff(ends // chunk_bytes)) + 1
+        even_size = ends[-1] // (ends[-1] // chunk_bytes + 1) + 1
+        cuts = np.flatnonzero(np.diff(ends // even_size)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
 

@@ -22,6 +22,7 @@ _MIN_STEPS = 400
 _LEARNING_RATE = 0.02
 _EMBEDDING_RATE = 0.1
 _MIN_TEXTS_PER_WORD = 2
+_TEXTS_PER_TALLY = 1_000
 
 
 class ConvNet(NamedTuple):
@@ -134,8 +135,12 @@ def _initial(
 
 def _word_evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, ...]:
     """The words that get a vector, and their log odds ratio if it is positive beyond chance."""
-    uses = [np.unique(text) * 2 + label for text, label in zip(texts, labels.tolist())]
-    uses, counts = np.unique(np.concatenate([np.empty(0, np.int32), *uses]), return_counts=True)
+    uses, counts = np.empty(0, np.int64), np.empty(0)
+    for start in range(0, len(texts), _TEXTS_PER_TALLY):
+        part = zip(texts[start : start + _TEXTS_PER_TALLY], labels[start:])
+        more = np.concatenate([np.unique(text) * 2 + label for text, label in part])
+        uses, entry = np.unique(np.append(uses, more), return_inverse=True)
+        counts = np.bincount(entry, np.append(counts, np.ones(len(more))))
     buckets, word = np.unique(uses // 2, return_inverse=True)
     seen = np.zeros((len(buckets), 2))
     seen[word, uses % 2] = counts

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.llm.batches import Batches, Columns, map_batches, text_chunks
 from ordertrail.llm.corpus import KEY, key_of, keyed_texts, settle, text_of, without
-from ordertrail.llm.templates import KIND_MASK, NAME, WORD, template_reader
+from ordertrail.llm.templates import KIND_MASK, NAME, WORD, read_templates
 from ordertrail.llm.words import MULTIPLIER
 
 WINDOW_TOKENS = 8
@@ -125,9 +125,8 @@ def _filter_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _item_windows(batches: Batches, width: int) -> Iterator[Columns]:
-    read = template_reader()
     for chunk in text_chunks(batches):
-        items = read(chunk["text"])
+        items = read_templates(chunk["text"])
         for size in range(min(MIN_ITEM_TOKENS, width), width + 1):
             for starts, hashes in items.windows(size):
                 fitting = np.minimum(items.lengths[items.text[starts]], width) == size
@@ -147,9 +146,8 @@ def _item_windows(batches: Batches, width: int) -> Iterator[Columns]:
 def _document_windows(
     batches: Batches, widths: Sequence[int], bit_filter: np.ndarray
 ) -> Iterator[Columns]:
-    read = template_reader()
     for chunk in text_chunks(batches):
-        texts = read(chunk["text"])
+        texts = read_templates(chunk["text"])
         for width in widths:
             for starts, hashes in texts.windows(width):
                 words, bits = _filter_places(hashes)

@@ -6,16 +6,15 @@ every text has two readings: one in which capitalised words are names, and one i
 """
 
 import re
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
 
 from ordertrail.llm.batches import positions_within
-from ordertrail.llm.words import extend_hashes, split_words
+from ordertrail.llm.words import extend_hashes, hash_words, split_words
 
 # A token is the hash of its case-folded text, with its kind in the two lowest bits.
 WORD, NAME, NUMBER, UNIT = range(4)
@@ -41,7 +40,9 @@ UNITS = frozenset(
 )
 
 _TOKEN = re.compile(r"\d+(?:[.,:/]\d+)*|[^\W\d_]+|[$€£¥%°]")
-_REMEMBERED_WORDS = 2**18
+_SINGULARS = {f"{unit}s": unit for unit in UNITS}
+_LISTED_KINDS = dict.fromkeys(NUMBER_WORDS, NUMBER) | dict.fromkeys([*UNITS, *_SINGULARS], UNIT)
+_WINDOWS_AT_ONCE = 2**15
 
 
 class Templates(NamedTuple):
@@ -54,17 +55,18 @@ class Templates(NamedTuple):
 
     def windows(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each reading, the start and hash of each window of which half or more is literal."""
-        count = max(0, len(self.tokens) - width + 1)
-        kinds = self.tokens & KIND_MASK
-        within_a_text = self.position[width - 1 :] >= width - 1
-        for is_slot in (kinds >= NAME, kinds > NAME):
-            shapes = np.where(is_slot, kinds, self.tokens | KIND_MASK)
-            hashes, slots = np.full(count, width), np.zeros(count, np.uint8)
-            for offset in range(width):
-                hashes = extend_hashes(hashes, shapes[offset : offset + count])
-                slots += is_slot[offset : offset + count]
-            starts = np.flatnonzero(within_a_text & (slots <= width // 2))
-            yield starts, hashes[starts]
+        for origin in range(0, len(self.tokens) - width + 1, _WINDOWS_AT_ONCE):
+            tokens = self.tokens[origin : origin + _WINDOWS_AT_ONCE + width - 1]
+            count, kinds = len(tokens) - width + 1, tokens & KIND_MASK
+            within_a_text = self.position[origin + width - 1 :][:count] >= width - 1
+            for is_slot in (kinds >= NAME, kinds > NAME):
+                shapes = np.where(is_slot, kinds, tokens | KIND_MASK)
+                hashes, slots = np.full(count, width), np.zeros(count, np.uint8)
+                for offset in range(width):
+                    hashes = extend_hashes(hashes, shapes[offset : offset + count])
+                    slots += is_slot[offset : offset + count]
+                starts = np.flatnonzero(within_a_text & (slots <= width // 2))
+                yield origin + starts, hashes[starts]
 
     def tokens_at(self, starts: np.ndarray, width: int) -> pa.ListArray:
         """The tokens of the windows that start at these places."""
@@ -72,29 +74,20 @@ class Templates(NamedTuple):
         return pa.ListArray.from_arrays(np.arange(0, len(tokens) + 1, width), tokens)
 
 
-def template_reader() -> Callable[[pa.Array], Templates]:
-    """A function from texts to their templates, which remembers the words it has met lately."""
-    tokens_of = lru_cache(_REMEMBERED_WORDS)(_tokens_of)
+def read_templates(texts: pa.Array) -> Templates:
+    """The templates of the texts."""
+    words = split_words(texts).split_further(
+        lambda word: _TOKEN.findall(word.decode(errors="replace"))
+    )
+    tokens = _typed_tokens(words.vocabulary)[words.codes]
+    text = np.repeat(np.arange(len(texts)), words.lengths)
+    return Templates(tokens, text, positions_within(words.lengths), words.lengths)
 
-    def read(texts: pa.Array) -> Templates:
-        words = split_words(texts).split_further(tokens_of)
-        tokens = np.array(words.vocabulary, np.int64)[words.codes]
-        text = np.repeat(np.arange(len(texts)), words.lengths)
-        return Templates(tokens, text, positions_within(words.lengths), words.lengths)
 
-    return read
-
-
-def _tokens_of(word: bytes) -> tuple[int, ...]:
-    return tuple(map(_token, _TOKEN.findall(word.decode(errors="replace"))))
-
-
-def _token(text: str) -> int:
-    folded = text.casefold()
-    if text[0].isdigit() or folded in NUMBER_WORDS:
-        kind = NUMBER
-    elif folded in UNITS or folded.removesuffix("s") in UNITS:
-        kind, folded = UNIT, folded.removesuffix("s")
-    else:
-        kind = NAME if text[0].isupper() else WORD
-    return xxh3_64_intdigest(folded.encode()) >> 3 << 2 | kind
+def _typed_tokens(pieces: Sequence[str]) -> np.ndarray:
+    folded, initials = list(map(str.casefold, pieces)), [piece[0] for piece in pieces]
+    listed = np.fromiter(map(_LISTED_KINDS.get, folded, repeat(WORD)), np.int64)
+    names = NAME * np.fromiter(map(str.isupper, initials), bool)
+    numbers = NUMBER * np.fromiter(map(str.isdigit, initials), bool)
+    hashes = hash_words(map(str.encode, map(_SINGULARS.get, folded, folded)))
+    return hashes & ~KIND_MASK | np.maximum.reduce([listed, names, numbers])

@@ -1,7 +1,6 @@
 """The words of many texts as arrays, so that Python looks at each distinct word only once."""
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +23,13 @@ class Words(NamedTuple):
 
     def split_further(self, split: Callable[[bytes], Sequence]) -> "Words":
         """Replace every word by the pieces, possibly none, that `split` makes of it."""
-        pieces = list(map(split, self.vocabulary))
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        pieces, sizes = [], np.empty(len(self.vocabulary), np.int32)
+        for code, its_pieces in enumerate(map(split, self.vocabulary)):
+            pieces += its_pieces
+            sizes[code] = len(its_pieces)
         firsts, repeats = (np.cumsum(sizes) - sizes)[self.codes], sizes[self.codes]
         codes = np.repeat(firsts, repeats) + positions_within(repeats)
-        return Words(list(chain.from_iterable(pieces)), codes, sum_runs(repeats, self.lengths))
+        return Words(pieces, codes, sum_runs(repeats, self.lengths))
 
 
 def split_words(texts: pa.Array) -> Words:
