@@ -24,6 +24,8 @@ from xxhash import xxh64_intdigest
 from ordertrail.llm.batches import Batches, Columns, arrays_of, map_batches, text_chunks, utf8
 from ordertrail.llm.corpus import KEY, keyed_rows, keyed_texts, settle
 from ordertrail.operators.components import connected_components, lowest_connected
+from ordertrail.operators.frames import stack
+from ordertrail.operators.lookups import split_by_keys
 from ordertrail.operators.ranking import first_per_key
 
 SHINGLE_WORDS = 3
@@ -59,9 +61,12 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
     """Exactly one row of each group of near duplicates, unchanged: that with the smallest id."""
-    firsts = _members(docs, shingle_words, radius, TILE_ROWS).where("key = first").select("key")
-    rows = first_per_key(keyed_rows(docs), ["key"], [F.to_json(F.col("row").dropFields("text"))])
-    return rows.join(firsts, "key", "left_semi").select("row.*")
+    keys = _members(docs, shingle_words, radius, TILE_ROWS).groupBy("key", "first").count()
+    affected = settle(keys.where("key != first OR count > 1"))
+    maybe, never = split_by_keys(keyed_rows(docs), affected, ["key"])
+    firsts = maybe.join(affected.where("key != first"), "key", "left_anti")
+    once = first_per_key(firsts, ["key"], [F.to_json(F.col("row").dropFields("text"))])
+    return stack([once, never]).select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
