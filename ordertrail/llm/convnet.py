@@ -134,7 +134,7 @@ def _initial(
 
 
 def _word_evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The words that get a vector, and their log odds ratio if it is positive beyond chance."""
+    """The words that get a vector, and their positive log odds ratio as far as it is credible."""
     uses, counts = np.empty(0, np.int64), np.empty(0)
     for start in range(0, len(texts), _TEXTS_PER_TALLY):
         part = zip(texts[start : start + _TEXTS_PER_TALLY], labels[start:])
@@ -151,5 +151,6 @@ def _word_evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.
     expected = seen.sum(axis=1, keepdims=True) * shares
     surprise = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=1)
     ratio = np.diff(np.log(seen / shares + 1), axis=1).ravel()
-    # Among this many words, chance alone would surprise by about the logarithm of their number.
-    return buckets, np.where(surprise > np.log1p(len(buckets)), np.maximum(ratio, 0), 0)
+    # Among many words some surprise by chance, so the prior odds of an effect are one to all.
+    credibility = 1 / (1 + len(buckets) * np.exp(-surprise))
+    return buckets, credibility * np.maximum(ratio, 0)
