@@ -13,7 +13,10 @@ from ordertrail.stores.table import Table
 from ordertrail.streaming.consumer import Consumer
 from ordertrail.streaming.runner import StreamJob
 
-TOPIC_ENDS = record(msg_partition=INT, first_offset=LONG, end_offset=LONG)
+# Without a batch size, the waiting messages are taken in this many batches.
+DEFAULT_BATCHES = 3
+
+TOPIC_ENDS = record(msg_partition=INT, first_offset=LONG, end_offset=LONG, waiting=LONG)
 
 PROGRESS = record(
     batch_id=LONG,
@@ -51,14 +54,16 @@ class MonitoredConsumer(Consumer):
         # of those that are new since the last run gives the ends.
         look_ahead = StreamJob(self.store.spark, self.folder, "look_ahead/consumer")
         look_ahead.drain_batches(self.topic.stream().select(POSITION.names), self._extend_ends)
-        return super().consume(batch_size)
+        waiting = self.ends.last_commit().notes.get("waiting") or 0
+        return super().consume(batch_size or waiting // DEFAULT_BATCHES + 1)
 
     def _extend_ends(self, waiting: DataFrame, _batch_id: int) -> None:
         ends = stack([waiting, self.ends.read()]).groupBy("msg_partition").agg(
             F.min(F.coalesce("msg_offset", "first_offset")).alias("first_offset"),
             F.max(F.coalesce("msg_offset", "end_offset")).alias("end_offset"),
+            F.count("msg_offset").alias("waiting"),
         )
-        self.ends.replace(ends)
+        self.ends.replace(ends, waiting=F.sum("waiting"))
 
     def store_batch(self, deliveries: DataFrame, batch_id: int) -> None:
         # Counting from the last recorded load also covers a batch that was stored and then stopped.
@@ -98,7 +103,10 @@ class MonitoredConsumer(Consumer):
 def stream_progress_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Drain the topic into the stream store; return counts, throughput and lag of every batch."""
+    """Drain the topic into the stream store; return counts, throughput and lag of every batch.
+
+    One batch would show no progress, so without a `batch_size` there are `DEFAULT_BATCHES`.
+    """
     consumer = MonitoredConsumer(spark, output_folder(spark, out_dir), open_topic(spark, data_dir))
     consumer.consume(batch_size)
     return consumer.progress.read()
