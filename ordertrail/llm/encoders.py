@@ -4,6 +4,8 @@ A token starts at a *stable boundary* if the tokenizer cannot merge across it, w
 either side. From such a boundary on, the tokens do not depend on what came before.
 """
 
+import os
+import re
 from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
@@ -11,10 +13,15 @@ from typing import NamedTuple, Protocol
 
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # Split patterns and normalisers look this many characters ahead at most.
 _LOOKAHEAD_CHARS = 8
 
+# In the byte-level split pattern, no part runs from a visible character on into a space.
+_SPACE_AFTER_A_WORD = re.compile(r" (?<=[!-~\w] )")
+_REMEMBERED_CHARS = 4_000_000
+
 
 class Encoded(NamedTuple):
     """A text's token `ids`, the character at which each `starts`, and which ones are `stable`."""
@@ -50,6 +57,8 @@ class _SplittingEncoder:
     """The `tokenizers` library splits a text from left to right and encodes each part alone."""
 
     def __init__(self, definition: bytes):
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -57,7 +66,33 @@ class _SplittingEncoder:
         longest_special = max((len(token.content) for token in specials), default=0)
         self.guard_chars = longest_special + _LOOKAHEAD_CHARS
 
+        splitter = self._tokenizer.pre_tokenizer
+        self._words_are_independent = (
+            isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and self._tokenizer.normalizer is None
+            and not any(token.rstrip or " " in token.content for token in specials)
+        )
+        self._word_counts: dict[str, int] = {}
+        self._remembered_chars = 0
+
     def count(self, texts: list[str]) -> list[int]:
+        if not self._words_are_independent:
+            return self._lengths(texts)
+        split = list(map(_SPACE_AFTER_A_WORD.split, texts))
+        firsts = self._lengths([words.pop(0) for words in split])
+        self._remember(set().union(*split))
+        return [sum(map(self._word_counts.get, rest), first) for first, rest in zip(firsts, split)]
+
+    def _remember(self, words: set[str]) -> None:
+        """Encode the words that are not known yet, each with the space before it."""
+        if self._remembered_chars > _REMEMBERED_CHARS:
+            self._word_counts, self._remembered_chars = {}, 0
+        new = list(words.difference(self._word_counts))
+        self._word_counts.update(zip(new, self._lengths([f" {word}" for word in new])))
+        self._remembered_chars += sum(map(len, new))
+
+    def _lengths(self, texts: list[str]) -> list[int]:
         return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
     def encode(self, text: str) -> Encoded:

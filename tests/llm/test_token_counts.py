@@ -7,6 +7,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from ordertrail.llm.encoders import encoder_factory
 from ordertrail.llm.queries import TOKENIZER, token_counts
 from ordertrail.llm.token_counts import count_tokens
 from tests.comparison import assert_same_rows, rows
@@ -57,6 +58,14 @@ def test_seams_in_hard_places_are_exact_or_widened(spark, name):
     assert_same_rows(rows(counts), whole_counts(docs, name))
 
 
+def test_counting_word_by_word_equals_encoding_whole():
+    draw = random.Random(2)
+    pieces = [*_HARD_PIECES, "\u00a0", "\u180e", "\u3000", "\x1c", "\x85", "\t", "_", "a b"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(5_000)]
+    expected = [row["n_tokens"] for row in whole_counts(list(enumerate(texts)), TOKENIZER)]
+    assert encoder_factory(tokenizer_file(TOKENIZER))().count(texts) == expected
+
+
 def test_an_unknown_kind_of_file_is_refused(spark):
     with pytest.raises(ValueError, match="neither"):
         count_tokens(documents(spark, []), "vocabulary.txt")
