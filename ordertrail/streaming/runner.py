@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,9 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from ordertrail.events.messages import parse_messages
 from ordertrail.folders import output_folder
-from ordertrail.operators.frames import materialize
+from ordertrail.operators.frames import materialize, stack
 from ordertrail.operators.sequence import number_rows
-from ordertrail.schemas import ARRIVAL_ORDER
+from ordertrail.schemas import ARRIVAL_ORDER, INT, LONG, record
 from ordertrail.session import parquet_settings, temporary_settings
 from ordertrail.sources.file_stream import file_reader
 from ordertrail.sources.topic import KafkaTopic, Topic, open_topic
@@ -27,7 +27,6 @@ STATE_PARTITIONS = "spark.ordertrail.statePartitions"
 
 _FEWEST_STATE_PARTITIONS = 8
 _POLL_SECONDS = 5
-_ROWS_PER_TASK = 5_000
 
 
 @dataclass(frozen=True)
@@ -67,26 +66,32 @@ class StreamJob:
         """A stream of files as a stream that takes `batch_size` rows at a time, in `order`.
 
         Files say nothing about the order of their rows. So the waiting rows are first cut along
-        that order into a queue with one file per batch, written one after the other.
+        that order into a queue of batches. These are written one after the other, each as the same
+        number of files, which is how many the stream then takes at a time.
         """
         if not self.batch_size:
             return files
         queue = f"{self.folder}/batch_queues/{self.name}"
+        # Larger batches get both more and larger files: one for a thousand rows, 32 for a million.
+        parts = ceil(sqrt(self.batch_size) / 32)
+        batch_no = F.call_function("div", F.col("_position"), F.lit(self.batch_size))
+        part_no = F.coalesce(F.col("_position") % parts, "_filler").cast(INT)
 
         def enqueue(waiting: DataFrame, run_no: int) -> None:
-            batch_no = F.call_function("div", F.col("_position"), F.lit(self.batch_size))
-            numbered = number_rows(waiting, order, "_position").select(*files.columns, batch_no)
-            batches = materialize(numbered.toDF(*files.columns, "batch"), partition_by=["batch"])
-            with parquet_settings(waiting.sparkSession):
-                for number in range(ceil(batches.count() / self.batch_size)):
-                    rows = batches.where(F.col("batch") == number).coalesce(1)
-                    rows.write.mode("append").parquet(f"{queue}/{run_no:010d}-{number:010d}")
+            numbered = number_rows(waiting, order, "_position").withColumn("batch", batch_no)
+            batches = materialize(numbered, partition_by=["batch"])
+            # Spark writes no file for an empty partition.
+            fillers = waiting.sparkSession.range(parts, numPartitions=1).toDF("_filler")
+            for number in range(ceil(batches.count() / self.batch_size)):
+                rows = stack([batches.where(F.col("batch") == number), fillers])
+                writer = rows.repartitionById(parts, part_no).write.mode("append")
+                with parquet_settings(waiting.sparkSession):
+                    writer.parquet(f"{queue}/{run_no:010d}-{number:010d}")
 
         replace(self, name=f"queues/{self.name}").drain_batches(files, enqueue)
-        queued = file_reader(self.spark).option("maxFilesPerTrigger", 1).schema(files.schema)
-        tasks = min(self.spark.sparkContext.defaultParallelism, self.batch_size // _ROWS_PER_TASK)
-        rows = queued.parquet(f"{queue}/*")
-        return rows.repartition(tasks) if tasks > 1 else rows
+        reader = file_reader(self.spark).option("maxFilesPerTrigger", parts)
+        queued = reader.schema(record(files.schema, _position=LONG)).parquet(f"{queue}/*")
+        return queued.where(F.isnotnull("_position")).drop("_position")
 
     def drain(self, writer: DataStreamWriter, has_state: bool) -> list[StreamingQueryProgress]:
         """Process all waiting input, then stop. Returns Spark's report on each batch."""

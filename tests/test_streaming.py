@@ -79,7 +79,7 @@ def test_batches_redeliveries_and_a_crash_change_nothing(spark, data, arrivals,
 
 
 @pytest.mark.concurrent
-@pytest.mark.parametrize("batch_size", [900, 10_000, None])
+@pytest.mark.parametrize("batch_size", [1_100, 10_000, None])
 @pytest.mark.parametrize(
     "job",
     [
