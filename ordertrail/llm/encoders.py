@@ -6,8 +6,9 @@ either side. From such a boundary on, the tokens do not depend on what came befo
 
 import os
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple, Protocol
 
@@ -23,12 +24,19 @@ _SPACE_AFTER_A_WORD = re.compile(r" (?<=[!-~\w] )")
 _REMEMBERED_CHARS = 4_000_000
 
 
+class Boundary(NamedTuple):
+    """A token at a stable boundary: its first character, its id, and how many tokens precede it."""
+
+    start: int
+    token_id: int
+    tokens_before: int
+
+
 class Encoded(NamedTuple):
-    """A text's token `ids`, the character at which each `starts`, and which ones are `stable`."""
+    """A text's number of tokens, and stable boundaries in it."""
 
-    ids: Sequence[int]
-    starts: Sequence[int]
-    stable: Callable[[int], bool]
+    n_tokens: int
+    boundaries: list[Boundary]
 
 
 class Encoder(Protocol):
@@ -40,8 +48,8 @@ class Encoder(Protocol):
     def count(self, texts: list[str]) -> list[int]:
         """The number of tokens in each text."""
 
-    def encode(self, text: str) -> Encoded:
-        """The tokens of one text, with offsets."""
+    def encode(self, text: str, edge_chars: int) -> Encoded:
+        """One text with at least the boundaries that lie within `edge_chars` of either end."""
 
 
 def encoder_factory(tokenizer_file: str) -> Callable[[], Encoder]:
@@ -95,11 +103,23 @@ class _SplittingEncoder:
     def _lengths(self, texts: list[str]) -> list[int]:
         return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
-    def encode(self, text: str) -> Encoded:
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        parts = encoding.word_ids
-        starts = [start for start, _ in encoding.offsets]
-        return Encoded(encoding.ids, starts, lambda index: parts[index] != parts[index - 1])
+    def encode(self, text: str, edge_chars: int) -> Encoded:
+        start, stop = self._inner_words(text, edge_chars)
+        (inner_tokens,) = self.count([text[start:stop]])
+        edges = self._tokenizer.encode(text[:start] + text[stop:], add_special_tokens=False)
+        parts, boundaries = edges.word_ids, []
+        for index, (token_id, (at, _)) in enumerate(zip(edges.ids, edges.offsets)):
+            if index and parts[index] != parts[index - 1]:
+                chars, tokens = (stop - start, inner_tokens) if at >= start else (0, 0)
+                boundaries.append(Boundary(at + chars, token_id, index + tokens))
+        return Encoded(len(edges) + inner_tokens, boundaries)
+
+    def _inner_words(self, text: str, edge_chars: int) -> tuple[int, int]:
+        """A stretch between the edges, possibly empty, that can be counted without offsets."""
+        limit = len(text) - edge_chars
+        starts = edge_chars, max(edge_chars, limit - edge_chars)
+        first, last = (_SPACE_AFTER_A_WORD.search(text, start, limit) for start in starts)
+        return (first.start(), last.start()) if last and self._words_are_independent else (0, 0)
 
 
 class _PieceEncoder:
@@ -121,12 +141,12 @@ class _PieceEncoder:
     def count(self, texts: list[str]) -> list[int]:
         return list(map(len, self._model.encode(texts, num_threads=1)))
 
-    def encode(self, text: str) -> Encoded:
+    def encode(self, text: str, edge_chars: int) -> Encoded:
         encoding = self._model.encode_as_offset_mapping(text)
-        ids = encoding["ids"]
-
-        def stable(index: int) -> bool:
-            before, after = self._pieces.get(ids[index - 1]), self._pieces.get(ids[index])
-            return bool(before and after) and before[-1] + after[0] not in self._neighbours
-
-        return Encoded(ids, [start for start, _ in encoding["offsets"]], stable)
+        ids, offsets = encoding["ids"], encoding["offsets"]
+        boundaries = [
+            Boundary(offsets[index][0], ids[index], index)
+            for index, (before, after) in enumerate(pairwise(map(self._pieces.get, ids)), 1)
+            if before and after and before[-1] + after[0] not in self._neighbours
+        ]
+        return Encoded(len(ids), boundaries)

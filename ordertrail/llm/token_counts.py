@@ -8,7 +8,6 @@ the right chunk has them from there on. A document with a seam that has no such
 again with wider overlaps, until at worst it is one chunk.
 """
 
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -119,9 +118,9 @@ def _encode(
         reach = overlap - encoder.guard_chars
         found = {"n_tokens": [], "head": [], "tail": []}
         for number, text in zip(batch["number"].to_pylist(), batch["text"].to_pylist()):
-            encoded = encoder.encode(text)
+            encoded = encoder.encode(text, edge_chars=2 * overlap)
             origin = max(0, number * size - overlap)
-            found["n_tokens"].append(len(encoded.ids))
+            found["n_tokens"].append(encoded.n_tokens)
             found["head"].append(_boundaries(encoded, origin, number * size, reach))
             found["tail"].append(_boundaries(encoded, origin, (number + 1) * size, reach))
         yield {name: batch[name] for name in ("key", "n_bytes", "number")} | found
@@ -129,9 +128,8 @@ def _encode(
 
 def _boundaries(encoded: Encoded, origin: int, seam: int, reach: int) -> dict[int, int]:
     """The index of each token at a stable boundary near the seam, by its position and id."""
-    first, last = (bisect_left(encoded.starts, seam - origin + side) for side in (-reach, reach))
     return {
-        (origin + encoded.starts[index]) << 32 | encoded.ids[index]: index
-        for index in range(max(1, first), last)
-        if encoded.stable(index)
+        (origin + start) << 32 | token_id: tokens_before
+        for start, token_id, tokens_before in encoded.boundaries
+        if abs(origin + start - seam) <= reach
     }

@@ -48,13 +48,14 @@ def test_odd_tables_match_whole_encoding(spark, docs):
 
 
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json", "piece_bpe_32k.model"])
-def test_seams_in_hard_places_are_exact_or_widened(spark, name):
+@pytest.mark.parametrize("chunk_chars", [128, 400])
+def test_seams_in_hard_places_are_exact_or_widened(spark, name, chunk_chars):
     draw = random.Random(1)
     texts = ["".join(draw.choices([*_HARD_PIECES, "é", "word"], k=400)) for _ in range(150)]
     # No overlap of the first width holds a boundary within these runs.
     texts += [f"{prose(run, 30)}{run * 900}{prose(run, 30)}" for run in ("a", " ", "7", "漢", "\n")]
     docs = [*enumerate(texts), (0, texts[0]), (154, texts[154])]
-    counts = count_tokens(documents(spark, docs), tokenizer_file(name), 128, overlap_chars=32)
+    counts = count_tokens(documents(spark, docs), tokenizer_file(name), chunk_chars, 32)
     assert_same_rows(rows(counts), whole_counts(docs, name))
 
 
