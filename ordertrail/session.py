@@ -29,7 +29,7 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A batch for Python is held several times outside the heap, on both sides.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
     # Streaming state grows with the number of orders, so it lives on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
