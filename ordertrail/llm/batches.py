@@ -17,7 +17,7 @@ Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 # Working arrays take some tens of bytes for each byte of text.
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
 
 
 def map_batches(

@@ -10,12 +10,13 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.llm.batches import Batches, Columns, map_batches, text_chunks
 from ordertrail.llm.corpus import KEY, key_of, keyed_texts, settle, text_of, without
-from ordertrail.llm.templates import KIND_MASK, NAME, WORD, read_templates
+from ordertrail.llm.templates import KIND_MASK, NAME, WORD, Templates, read_templates
 from ordertrail.llm.words import MULTIPLIER
 
 WINDOW_TOKENS = 8
@@ -147,14 +148,19 @@ def _document_windows(
     batches: Batches, widths: Sequence[int], bit_filter: np.ndarray
 ) -> Iterator[Columns]:
     for chunk in text_chunks(batches):
-        texts = read_templates(chunk["text"])
-        for width in widths:
-            for starts, hashes in texts.windows(width):
-                words, bits = _filter_places(hashes)
-                likely = bit_filter[words] & bits == bits
-                yield {
-                    "key": chunk["key"].take(texts.text[starts[likely]]),
-                    "at": texts.position[starts[likely]],
-                    "hash": hashes[likely],
-                    "found": texts.tokens_at(starts[likely], width),
-                }
+        yield from _likely_windows(chunk["key"], read_templates(chunk["text"]), widths, bit_filter)
+
+
+def _likely_windows(
+    keys: pa.Array, texts: Templates, widths: Sequence[int], bit_filter: np.ndarray
+) -> Iterator[Columns]:
+    for width in widths:
+        for starts, hashes in texts.windows(width):
+            words, bits = _filter_places(hashes)
+            likely = bit_filter[words] & bits == bits
+            yield {
+                "key": keys.take(texts.text[starts[likely]]),
+                "at": texts.position[starts[likely]],
+                "hash": hashes[likely],
+                "found": texts.tokens_at(starts[likely], width),
+            }

@@ -41,6 +41,9 @@ from ordertrail.operators.frames import stack
 
 _ADDED_COUNT = 0.1
 _DISCOUNT = 0.9
+
+# A chunk sends each distinct pair once, so larger chunks mean smaller shuffles.
+_CHUNK_BYTES = 4 * 2**20
 _TOKENS_PER_SHARD = 2_000_000
 _ENTRIES_PER_MERGE = 2**20
 
@@ -134,7 +137,7 @@ def score(model: SuffixTreeModel, chunks: DataFrame) -> DataFrame:
 
 
 def _tokenize(batches: Batches) -> Iterator[Columns]:
-    for batch in text_chunks(batches):
+    for batch in text_chunks(batches, _CHUNK_BYTES):
         words = split_words(pc.ascii_lower(batch["text"]))
         chunk = TokenChunk(
             np.append(hash_words(words.vocabulary), END),
