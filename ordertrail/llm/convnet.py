@@ -2,8 +2,13 @@
 
 Filters of several widths slide over a text's word vectors. Each keeps its strongest response, and a
 logistic unit weighs those. Max pooling teaches a word only once it has won somewhere, which a rare
-word in a long text seldom does by chance. One embedding dimension therefore starts from the words'
-naive Bayes evidence (Li et al., 2017), and training adjusts it with everything else.
+word in a long text seldom does by chance. One dimension of each word therefore starts from its
+naive Bayes evidence (Li et al., 2017), and training adjusts it with everything else. Words and
+filters take the dimensions in turn, so several telling words excite more filters than a stray one.
+
+A language that inflects spreads one word over many rare forms. A hashed word therefore names its
+stem in the high bits and its form in the lowest `FORM_BITS`. The forms of a stem pool their
+evidence, and one that is too rare for a vector of its own takes the stem's, which is form 0.
 """
 
 from collections.abc import Sequence
@@ -14,6 +19,7 @@ import numpy as np
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 DIMENSIONS = 8
+FORM_BITS = 9
 
 _SPAN = max(WIDTHS)
 _WINDOWS_AT_ONCE = 2**14
@@ -36,9 +42,10 @@ class ConvNet(NamedTuple):
     bias: np.ndarray
 
     def rows_of(self, buckets: np.ndarray) -> np.ndarray:
-        """The row of `vectors` for each hashed word."""
-        rows = np.searchsorted(self.buckets, buckets, "right")
-        return (rows * (np.append(-1, self.buckets)[rows] == buckets)).astype(np.int32)
+        """The row of `vectors` for each hashed word: its own, or else its stem's."""
+        rows = _rows_in(self.buckets, buckets)
+        rows[rows == 0] = _rows_in(self.buckets, _stems(buckets[rows == 0]))
+        return rows
 
     def scores(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The probability of the positive class for texts given as rows of `vectors`."""
@@ -107,6 +114,16 @@ def train(
     return net
 
 
+def _stems(buckets: np.ndarray) -> np.ndarray:
+    return buckets >> FORM_BITS << FORM_BITS
+
+
+def _rows_in(known: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """Each bucket's place among the sorted `known`, counted from 1, or 0 if it is not there."""
+    rows = np.searchsorted(known, buckets, "right").astype(np.int32)
+    return rows * (known[rows - 1] == buckets) if len(known) else rows
+
+
 def _adam_direction(slope: np.ndarray, moments: np.ndarray, step: int) -> np.ndarray:
     moments[0] += 0.1 * (slope - moments[0])
     moments[1] += 0.001 * (slope**2 - moments[1])
@@ -123,10 +140,13 @@ def _initial(
 ) -> ConvNet:
     buckets, evidence = _word_evidence(texts, labels)
     vectors = random.normal(0, 0.01, (len(buckets) + 1, DIMENSIONS))
-    vectors[1:, 0], vectors[0] = evidence, 0
+    strongest_first = np.argsort(-evidence, kind="stable")
+    vectors[1 + strongest_first, np.arange(len(buckets)) % DIMENSIONS] = evidence[strongest_first]
+    vectors[0] = 0
     shapes = _filter_shapes()
     filters = random.normal(0, 0.1, (len(shapes), _SPAN, DIMENSIONS))
-    filters[:, :, 0] += 0.5
+    numbers = np.arange(len(filters))
+    filters[numbers, :, numbers % DIMENSIONS] += 0.5
     filter_bias = random.uniform(-1.5, 0.1, len(shapes))
     odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 2)
     parts = [vectors, filters * shapes, filter_bias, np.full(len(shapes), 0.1), np.log([odds])]
@@ -134,18 +154,19 @@ def _initial(
 
 
 def _word_evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The words that get a vector, and their positive log odds ratio as far as it is credible."""
+    """The words and stems that get a vector, and their credible positive log odds ratio."""
     uses, counts = np.empty(0, np.int64), np.empty(0)
     for start in range(0, len(texts), _TEXTS_PER_TALLY):
         part = zip(texts[start : start + _TEXTS_PER_TALLY], labels[start:])
-        more = np.concatenate([np.unique(text) * 2 + label for text, label in part])
+        held = [np.union1d(text, _stems(text)).astype(np.int64) * 2 + label for text, label in part]
+        more = np.concatenate(held)
         uses, entry = np.unique(np.append(uses, more), return_inverse=True)
         counts = np.bincount(entry, np.append(counts, np.ones(len(more))))
     buckets, word = np.unique(uses // 2, return_inverse=True)
     seen = np.zeros((len(buckets), 2))
     seen[word, uses % 2] = counts
     common = seen.sum(axis=1) >= _MIN_TEXTS_PER_WORD
-    buckets, seen = buckets[common], seen[common]
+    buckets, seen = buckets[common].astype(np.int32), seen[common]
 
     shares = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
     expected = seen.sum(axis=1, keepdims=True) * shares
@@ -153,4 +174,5 @@ def _word_evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.
     ratio = np.diff(np.log(seen / shares + 1), axis=1).ravel()
     # Among many words some surprise by chance, so the prior odds of an effect are one to all.
     credibility = 1 / (1 + len(buckets) * np.exp(-surprise))
-    return buckets, credibility * np.maximum(ratio, 0)
+    of_stem = credibility[np.searchsorted(buckets, _stems(buckets))]
+    return buckets, np.maximum(credibility, of_stem) * np.maximum(ratio, 0)

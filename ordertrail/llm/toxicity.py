@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.llm.batches import Batches, Columns, arrays_of, map_batches, text_chunks
-from ordertrail.llm.convnet import ConvNet, train
+from ordertrail.llm.convnet import FORM_BITS, ConvNet, train
 from ordertrail.llm.corpus import KEY, key_of, keyed_texts, settle, text_of, without
 from ordertrail.llm.words import Words, hash_words, split_words
 from ordertrail.operators.ranking import first_per_key
@@ -24,7 +24,9 @@ from ordertrail.operators.ranking import first_per_key
 MAX_FIT_ROWS = 30_000
 MAX_FIT_WORDS = 16_000_000
 
-_BUCKETS = 2**28
+# Cutting words to five letters is a stemmer for any language (McNamee et al., 2009).
+_STEM_LETTERS = 5
+_STEM_BUCKETS = 2 ** (31 - FORM_BITS)
 _LETTERS = re.compile(r"[^\W_]+")
 _CALIBRATING_ONE_IN = 5
 _SCORE_BINS = 100
@@ -135,8 +137,9 @@ def _hashed_words(texts: pa.Array) -> Words:
     words = split_words(texts).split_further(
         lambda word: _LETTERS.findall(word.decode(errors="replace").casefold())
     )
-    buckets = hash_words(map(str.encode, words.vocabulary)) % _BUCKETS
-    return words._replace(vocabulary=buckets.astype(np.int32))
+    stems = hash_words(word[:_STEM_LETTERS].encode() for word in words.vocabulary) % _STEM_BUCKETS
+    forms = 1 + hash_words(map(str.encode, words.vocabulary)) % (2**FORM_BITS - 1)
+    return words._replace(vocabulary=(stems << FORM_BITS | forms).astype(np.int32))
 
 
 def _hash_examples(batches: Batches) -> Iterator[Columns]:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordertrail.llm.convnet import ConvNet, train
+from ordertrail.llm.convnet import FORM_BITS, ConvNet, train
 from ordertrail.llm.corpus import read_table
 from ordertrail.llm.queries import toxicity_scores
 from ordertrail.llm.toxicity import calibrate, drop_toxic, fit_classifier, judge_toxicity
@@ -58,11 +58,31 @@ def test_wider_filters_learn_word_order():
     assert ((scores >= 0.5) == labels[2000:]).mean() > 0.95
 
 
+def test_several_telling_words_outweigh_a_stray_one():
+    random = np.random.default_rng(2)
+    labels = (np.arange(2500) % 5 == 0).astype(int)
+    texts = random.integers(100, 2000, (len(labels), 60))
+    for text, label in zip(texts, labels):
+        telling = 4 if label else int(random.random() < 0.1)
+        text[random.choice(60, telling, replace=False)] = random.choice(100, telling, replace=False)
+    texts = texts << FORM_BITS
+    net = train(list(texts[:2000]), labels[:2000])
+    scores = net.scores(list(map(net.rows_of, texts[2000:])))
+    assert ((scores >= 0.5) == labels[2000:]).mean() > 0.98
+
+
+def test_an_unseen_form_is_judged_by_its_stem(spark):
+    inflected = [(doc_id, text.replace(INSULT, f"{INSULT}{doc_id}")) for doc_id, text in EXAMPLES]
+    unlabelled = [(1, f"{prose(1, 30)} {INSULT}ish"), (2, prose(2, 30))]
+    judged = judge_toxicity(documents(spark, unlabelled + inflected), labels_of(spark, LABELS))
+    assert mapping(judged.where("doc_id < 100"), "doc_id", "rejected") == {1: True, 2: False}
+
+
 def test_held_out_documents_of_the_sample(spark, large_data):
     scores = toxicity_scores(spark, large_data)
     judged = scores.where("held_out").join(read_table(spark, large_data, "labels"), "doc_id")
     flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
-    assert flagged[1] > 0.8 and flagged[0] < 0.01
+    assert flagged[1] > 0.88 and flagged[0] < 0.01
     assert scores.count() == read_table(spark, large_data, "documents").count()
 
 
