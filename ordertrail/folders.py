@@ -1,6 +1,8 @@
 """Folders on any file system that Spark can reach, and scratch space among them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,6 +16,18 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator[str]:
+        """Make a new scratch folder for the length of a `with` block, and give its path."""
+        path = scratch_folder(spark)
+        own = cls(spark, path)
+        try:
+            yield path
+        finally:
+            own._fs.delete(own._root, True)
+            own._fs.cancelDeleteOnExit(own._root)
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordertrail.folders import scratch_folder, shared_root
+from ordertrail.folders import Folder, scratch_folder, shared_root
 from ordertrail.session import parquet_settings, side_by_side
 
 
@@ -79,13 +79,23 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     Unlike after `checkpoint`, later steps read only the columns they need, and the planner knows
     the true size when it chooses a join strategy.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    with parquet_settings(spark):
-        rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession), partition_by)
+
+
+@contextmanager
+def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Like `materialize`, but the files go when the block ends, so batches leave nothing behind."""
+    with Folder.temporary(rows.sparkSession) as folder:
+        yield _written(rows, folder, partition_by)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent frames at the same time."""
     return list(side_by_side(frames[0].sparkSession, materialize, frames).values())
+
+
+def _written(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/rows"
+    with parquet_settings(spark):
+        rows.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

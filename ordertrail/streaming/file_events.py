@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.events.envelopes import lifecycle_steps
 from ordertrail.events.rules import passing
-from ordertrail.operators.frames import materialize
+from ordertrail.operators.frames import materialized
 from ordertrail.operators.lookups import narrowed_to
 from ordertrail.schemas import TEXT, TIME, record
 from ordertrail.sources.deliveries import DELIVERY_ORDER, order_records, stream_deliveries
@@ -42,9 +42,9 @@ def stream_order_file_events(
 
     def append(steps: DataFrame, **notes: object) -> Commit:
         # Written out, since each further use of the batch would go through the state store again.
-        steps = materialize(steps)
-        known = lifecycle_steps(narrowed_to(exported, steps, ["order_id"]))
-        inserted = table.append(steps.join(known, _EVENT, "left_anti"), **notes)
+        with materialized(steps) as written:
+            known = lifecycle_steps(narrowed_to(exported, written, ["order_id"]))
+            inserted = table.append(written.join(known, _EVENT, "left_anti"), **notes)
         log.info("new lifecycle events: %d", inserted.rows)
         return inserted
 

@@ -11,7 +11,7 @@ from ordertrail.events import rules
 from ordertrail.events.messages import has_credible_time, parse_messages
 from ordertrail.functions.money import from_cents, sum_cents
 from ordertrail.functions.text import non_empty
-from ordertrail.operators.frames import cached, materialize, stack
+from ordertrail.operators.frames import cached, materialized, stack
 from ordertrail.operators.lookups import narrowed_to, unmatched
 from ordertrail.operators.ranking import top_per_key
 from ordertrail.schemas import (
@@ -158,7 +158,8 @@ def stream_trending_categories(
         entered = orders.select("category", F.explode("new_spans").alias("span_start"))
         additions = entered.groupBy(*counts.key).agg(F.count("*").alias("order_count"))
         # Written out, since each further use of the batch would go through the state store again.
-        return _add_counts(counts, materialize(additions), **notes)
+        with materialized(additions) as written:
+            return _add_counts(counts, written, **notes)
 
     # Counts only grow, so a span's new leaders are among its old ones and its changed categories.
     def update(orders: DataFrame, batch_no: int) -> None:

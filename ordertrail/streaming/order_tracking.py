@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.events.messages import has_credible_time
 from ordertrail.functions.text import non_empty
-from ordertrail.operators.frames import materialize, stack
+from ordertrail.operators.frames import materialized, stack
 from ordertrail.schemas import (
     APPROVED,
     ARRIVAL_ORDER,
@@ -86,7 +86,10 @@ class ShipmentWatch:
     def update(self, touched: DataFrame, _batch_no: int) -> None:
         """Advance the clock to the batch's last arrival; raise, update and withdraw alerts."""
         # Written out, since each further use of the batch would go through the state store again.
-        touched = materialize(touched)
+        with materialized(touched) as written:
+            self._advance(written)
+
+    def _advance(self, touched: DataFrame) -> None:
         earlier = F.lit(self.awaited.last_commit().notes.get("clock"))
         clock = touched.agg(F.greatest(F.max(F.unix_micros("last_seen_at")), earlier)).first()[0]
         if clock is None:

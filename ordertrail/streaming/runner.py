@@ -11,7 +11,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from ordertrail.events.messages import parse_messages
 from ordertrail.folders import output_folder
-from ordertrail.operators.frames import materialize, stack
+from ordertrail.operators.frames import materialized, stack
 from ordertrail.operators.sequence import number_rows
 from ordertrail.schemas import ARRIVAL_ORDER, INT, LONG, record
 from ordertrail.session import parquet_settings, temporary_settings
@@ -79,14 +79,14 @@ class StreamJob:
 
         def enqueue(waiting: DataFrame, run_no: int) -> None:
             numbered = number_rows(waiting, order, "_position").withColumn("batch", batch_no)
-            batches = materialize(numbered, partition_by=["batch"])
             # Spark writes no file for an empty partition.
             fillers = waiting.sparkSession.range(parts, numPartitions=1).toDF("_filler")
-            for number in range(ceil(batches.count() / self.batch_size)):
-                rows = stack([batches.where(F.col("batch") == number), fillers])
-                writer = rows.repartitionById(parts, part_no).write.mode("append")
-                with parquet_settings(waiting.sparkSession):
-                    writer.parquet(f"{queue}/{run_no:010d}-{number:010d}")
+            with materialized(numbered, partition_by=["batch"]) as batches:
+                for number in range(ceil(batches.count() / self.batch_size)):
+                    rows = stack([batches.where(F.col("batch") == number), fillers])
+                    writer = rows.repartitionById(parts, part_no).write.mode("append")
+                    with parquet_settings(waiting.sparkSession):
+                        writer.parquet(f"{queue}/{run_no:010d}-{number:010d}")
 
         replace(self, name=f"queues/{self.name}").drain_batches(files, enqueue)
         reader = file_reader(self.spark).option("maxFilesPerTrigger", parts)

@@ -2,11 +2,12 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from ordertrail.folders import Folder, scratch_folder, shared_root
-from ordertrail.operators.frames import materialize
+from ordertrail.operators.frames import materialize, materialized
 from ordertrail.session import prepare, side_by_side
 
 
@@ -25,6 +26,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert {shared in name for name in materialize(spark.range(3)).inputFiles()} == {True}
 
 
+def test_a_block_removes_its_own_files_even_if_it_fails(spark):
+    lasting = materialize(spark.range(2))
+    with pytest.raises(InterruptedError), materialized(spark.range(3)) as written:
+        own_folder = Path(urlparse(written.inputFiles()[0]).path).parents[1]
+        assert own_folder.exists() and written.count() == 3
+        raise InterruptedError
+    assert not own_folder.exists()
+    assert lasting.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
