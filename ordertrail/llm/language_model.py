@@ -1,18 +1,18 @@
 """Scoring texts with a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token. They are
-known by 63-bit hashes. A context is a *candidate* if it precedes at least `min_share` of all
-training tokens, so there are at most `1 / min_share` of each length at any corpus size, and every
-task can hold the tree. What follows the contexts grows with the corpus and stays in shards.
+known by 63-bit hashes. Every task holds the *common* contexts, of which there is a bounded number.
+What follows them stays in shards, and so do all other contexts (see `tails`), so the tree grows
+with the corpus. Where a context is held has no bearing on any score.
 
-A candidate is *retained* if its next-token distribution diverges from that of its parent, or if a
+A context is *retained* if its next-token distribution diverges from that of its parent, or if a
 longer context that ends with it does. The divergence is Kullback-Leibler's, with each occurrence
 left out of its own estimate, since the plain estimate favours every sparse context. Distributions
 are smoothed by absolute discounting towards the parent, and the root's by adding 0.1 to each count.
 A token is scored in the state of the longest retained suffix of the text before it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from math import ceil
 from typing import NamedTuple
@@ -31,56 +31,44 @@ from ordertrail.llm.contexts import (
     Counts,
     CountTable,
     History,
+    Smoothing,
     TokenChunk,
     Tree,
 )
 from ordertrail.llm.corpus import settle, text_of
 from ordertrail.llm.packing import pack, unpack
+from ordertrail.llm.tails import ChunkTails, Subtrees, Tails, grow, refine
 from ordertrail.llm.words import hash_words, split_words
 from ordertrail.operators.frames import stack
 
-_ADDED_COUNT = 0.1
-_DISCOUNT = 0.9
-
 # A chunk sends each distinct pair once, so larger chunks mean smaller shuffles.
 _CHUNK_BYTES = 4 * 2**20
 _TOKENS_PER_SHARD = 2_000_000
 _ENTRIES_PER_MERGE = 2**20
 
+# Tails take more bytes than the text, so they are shuffled in turns, each to some of the shards.
+_WAVES = 2
+
 _BLOCK = "block array<binary>"
+_MESSAGES = f"chunk long, shard int, {_BLOCK}"
 _REPORTS = "context long, up long, depth int, n long"
 _SCORES = """doc_id long, training boolean, n_tokens long, n_known long,
     base_score double, score double"""
 
 
-class Smoothing(NamedTuple):
-    """For each node, how many tokens followed its context in `total`, and how many `distinct`."""
-
-    total: np.ndarray
-    distinct: np.ndarray
-
-    def at_root(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
-        """The probability, without any context, of tokens that have these counts."""
-        mass = self.total[ROOT] - left_out + _ADDED_COUNT * (self.distinct[ROOT] + 1)
-        return (counts - left_out + _ADDED_COUNT) / mass
-
-    def at(
-        self, nodes: np.ndarray, counts: np.ndarray, inherited: np.ndarray, left_out: int = 0
-    ) -> np.ndarray:
-        """The probability of tokens that have these counts at the nodes, given the parents'."""
-        total = self.total[nodes] - left_out
-        distinct = self.distinct[nodes] - left_out * (counts == 1)
-        mass = np.maximum(counts - left_out - _DISCOUNT, 0) + _DISCOUNT * distinct * inherited
-        return np.divide(mass, total, out=inherited.copy(), where=total > 0)
-
-
 class SuffixTreeModel(NamedTuple):
-    """A fitted model. `counts` has one packed block for each of the `shards` that is not empty."""
+    """A fitted model. `counts` has one packed block for each of the `shards` that is not empty.
+
+    `tree` has the common contexts. The others are in `subtrees`, and hang from the nodes `forks`.
+    """
 
     tree: Tree
     smoothing: Smoothing
     counts: DataFrame
     shards: int
+    subtrees: DataFrame
+    forks: np.ndarray
+    max_depth: int
 
 
 def tokenize(docs: DataFrame, training: Column) -> DataFrame:
@@ -96,15 +84,23 @@ def tokenize(docs: DataFrame, training: Column) -> DataFrame:
 
 
 def fit(
-    chunks: DataFrame, max_depth: int = 4, min_share: float = 2e-5, min_divergence: float = 0.01
+    chunks: DataFrame,
+    max_depth: int = 4,
+    min_count: int = 2,
+    min_divergence: float = 0.01,
+    common_share: float = 2e-5,
 ) -> SuffixTreeModel:
-    """Learn from all training tokens. `min_divergence` is in nats per occurrence of a context."""
+    """Learn from all training tokens. `min_divergence` is in nats per occurrence of a context.
+
+    Every context seen `min_count` times is tested. The default loses none, since a context seen
+    once has no divergence. Those that precede `common_share` of the tokens are sent to every task.
+    """
     sizes = chunks.agg(*[F.zeroifnull(F.sum(name)) for name in ("n_tokens", "train_tokens")])
     n_tokens, train_tokens = sizes.first()
     cores = chunks.sparkSession.sparkContext.defaultParallelism
     shards = max(cores, ceil(n_tokens / _TOKENS_PER_SHARD))
 
-    tree = _candidates(chunks, max_depth, min_share, train_tokens)
+    tree = _common_contexts(chunks, max_depth, common_share, train_tokens)
     blocks = _pair_blocks(chunks, tree, shards, training_only=True)
     counts = settle(map_groups(blocks, "shard", _sum_shard, f"shard int, {_BLOCK}"))
 
@@ -112,12 +108,17 @@ def fit(
     smoothing = Smoothing(*_sum_per_node(counts, _followers, size, ["total", "distinct"]))
     gains = partial(_gains, tree=tree, smoothing=smoothing)
     (gain,) = _sum_per_node(counts, gains, size, ["gain"])
-    is_frequent = smoothing.total >= min_share * train_tokens
-    retained = is_frequent & (gain >= min_divergence * smoothing.total)
+    subtrees = _grow_subtrees(
+        chunks, tree, smoothing, counts, shards, max_depth, min_count, min_divergence
+    )
+    forks = np.zeros(size, bool)
+    forks[subtrees.select(F.explode("forks")).distinct().toArrow()[0].to_numpy()] = True
+    retained = forks | (smoothing.total >= min_count) & (gain >= min_divergence * smoothing.total)
     retained[ROOT] = True
     for _ in range(max_depth):
         retained[tree.parent[retained]] = True
-    return SuffixTreeModel(tree._replace(retained=retained), smoothing, counts, shards)
+    tree, subtrees = tree._replace(retained=retained), subtrees.drop("forks")
+    return SuffixTreeModel(tree, smoothing, counts, shards, subtrees, forks, max_depth)
 
 
 def score(model: SuffixTreeModel, chunks: DataFrame) -> DataFrame:
@@ -127,12 +128,16 @@ def score(model: SuffixTreeModel, chunks: DataFrame) -> DataFrame:
     (`n_known`), and the model's `train_tokens`. A null or empty text is its end token. Null and
     repeated ids keep their rows. Without any training token, both scores are 0.
     """
-    requests = _pair_blocks(chunks, model.tree, model.shards, training_only=False)
-    # In both groupings, the one row that the others need has a null where they are ordered.
-    schema = f"chunk long, shard int, {_BLOCK}"
-    answers = map_groups(stack([model.counts, requests]), "shard", _answer, schema, ["chunk"])
-    work = partial(_score_chunk, tree=model.tree, smoothing=model.smoothing, shards=model.shards)
-    scores = map_groups(stack([chunks, settle(answers)]), "chunk", work, _SCORES, ["shard"])
+    tree, shards = model.tree, model.shards
+    tails_of = _tail_dealer(tree, model.forks, model.max_depth, shards)
+    answers = [
+        _look_up_pairs(chunks, tree, model.counts, shards, training_only=False),
+        *[_look_up_tails(chunks, tree, model.subtrees, tails_of, wave) for wave in _waves(shards)],
+    ]
+    work = partial(
+        _score_chunk, tree=tree, smoothing=model.smoothing, shards=shards, tails_of=tails_of
+    )
+    scores = _with_answers(chunks, answers, work, _SCORES)
     return scores.withColumn("train_tokens", F.lit(int(model.smoothing.total[ROOT])).cast("long"))
 
 
@@ -153,16 +158,16 @@ def _tokenize(batches: Batches) -> Iterator[Columns]:
         }
 
 
-def _candidates(chunks: DataFrame, max_depth: int, min_share: float, train_tokens: int) -> Tree:
-    """All contexts with `min_share`, among at most `2 / min_share` of each length.
+def _common_contexts(chunks: DataFrame, max_depth: int, share: float, train_tokens: int) -> Tree:
+    """All contexts with that `share`, among at most `2 / share` of each length.
 
     A chunk reports the contexts that have half that share in it. What goes unreported is less than
-    half the share overall, so a true candidate's reports add up to the other half.
+    half the share overall, so a common context's reports add up to the other half.
     """
-    report = partial(_frequent_contexts, max_depth=max_depth, share=min_share / 2)
+    report = partial(_frequent_contexts, max_depth=max_depth, share=share / 2)
     reports = map_batches(chunks.select("block"), report, _REPORTS)
     totals = reports.groupBy("depth", "context", "up").agg(F.sum("n").alias("n"))
-    found = totals.where(F.col("n") >= min_share / 2 * train_tokens).toArrow().sort_by("context")
+    found = totals.where(F.col("n") >= share / 2 * train_tokens).toArrow().sort_by("context")
 
     depth, context, up, _ = (np.append(0, column.to_numpy()) for column in found.columns)
     parent = pd.Index(context).get_indexer(up)
@@ -200,10 +205,109 @@ def _pair_blocks(chunks: DataFrame, tree: Tree, shards: int, training_only: bool
             chunk = TokenChunk.unpacked(row["block"])
             pairs = ChunkPairs(chunk.training_part() if training_only else chunk, tree, shards)
             blocks = {shard: counts.packed() for shard, counts in pairs.by_shard()}
-            numbers = [row["chunk"]] * len(blocks)
-            yield {"chunk": numbers, "shard": list(blocks), "block": list(blocks.values())}
+            yield _messages(row["chunk"], blocks)
+
+    return map_batches(chunks.select("chunk", "block"), deal, _MESSAGES)
+
+
+def _look_up_pairs(
+    chunks: DataFrame, tree: Tree, counts: DataFrame, shards: int, training_only: bool
+) -> DataFrame:
+    """Each shard's answer to each chunk: the overall counts of its pairs with common contexts."""
+    requests = _pair_blocks(chunks, tree, shards, training_only)
+    # The shard's own row has a null for `chunk`, and so comes first.
+    return settle(map_groups(stack([counts, requests]), "shard", _answer, _MESSAGES, ["chunk"]))
+
+
+def _with_answers(
+    chunks: DataFrame, answers: list[DataFrame], work: Callable, schema: str
+) -> DataFrame:
+    """Call `work` with each chunk's own row, followed by its answers by rising shard."""
+    return map_groups(stack([chunks, *answers]), "chunk", work, schema, ["shard"])
+
+
+def _tail_shards(shards: int) -> range:
+    """The shards of the tails, which are numbered after those of the pairs."""
+    return range(shards, shards + _WAVES * shards)
+
+
+def _waves(shards: int) -> list[range]:
+    return [range(first, first + shards) for first in _tail_shards(shards)[::shards]]
+
+
+def _tail_dealer(tree: Tree, forks: np.ndarray, max_depth: int, shards: int) -> Callable:
+    numbers = _tail_shards(shards)
+    return partial(ChunkTails, tree=tree, forks=forks, max_depth=max_depth, shards=numbers)
 
-    return map_batches(chunks.select("chunk", "block"), deal, f"chunk long, shard int, {_BLOCK}")
+
+def _messages(chunk: int, blocks: dict[int, list[bytes]]) -> Columns:
+    return {"chunk": [chunk] * len(blocks), "shard": list(blocks), "block": list(blocks.values())}
+
+
+def _grow_subtrees(
+    chunks: DataFrame,
+    tree: Tree,
+    smoothing: Smoothing,
+    counts: DataFrame,
+    shards: int,
+    max_depth: int,
+    min_count: int,
+    min_divergence: float,
+) -> DataFrame:
+    """For each `shard`, a `block` of the retained contexts that are not common, and its `forks`."""
+    tails_of = _tail_dealer(tree, np.ones(len(tree.context), bool), max_depth, shards)
+
+    def deal(number: int, rows: Iterator[dict], wave: range) -> Iterator[Columns]:
+        chunk = TokenChunk.unpacked(next(rows)["block"]).training_part()
+        if not len(chunk.codes):
+            return
+        _, chances = _common_chances(chunk, list(rows), tree, smoothing, shards, left_out=1)
+        tails = tails_of(chunk)
+        blocks = {
+            shard: [pack(chances[positions].view(np.int64)), *tails.at(positions).packed()]
+            for shard, positions in tails.by_shard()
+            if shard in wave
+        }
+        yield _messages(number, blocks)
+
+    def grow_shard(shard: int, rows: Iterator[dict]) -> Iterator[Columns]:
+        blocks = [row["block"] for row in rows]
+        inherited = np.concatenate([unpack(block[0]) for block in blocks]).view(np.float64)
+        tails = Tails.unpacked(block[1:] for block in blocks)
+        block, forks = grow(tails, inherited, tree, min_count, min_divergence)
+        yield {"shard": [shard], "forks": [forks], "block": [block]}
+
+    answers = [_look_up_pairs(chunks, tree, counts, shards, training_only=True)]
+    schema, grown = f"shard int, forks array<long>, {_BLOCK}", []
+    for wave in _waves(shards):
+        dealt = _with_answers(chunks, answers, partial(deal, wave=wave), _MESSAGES)
+        grown.append(settle(map_groups(dealt, "shard", grow_shard, schema, ["chunk"])))
+    return stack(grown)
+
+
+def _look_up_tails(
+    chunks: DataFrame, tree: Tree, subtrees: DataFrame, tails_of: Callable, wave: range
+) -> DataFrame:
+    """The answer of each shard of the wave to each chunk: the retained contexts of its tails."""
+
+    def deal(batches: Batches) -> Iterator[Columns]:
+        for row in records(batches):
+            tails = tails_of(TokenChunk.unpacked(row["block"]))
+            asked = [(shard, at) for shard, at in tails.by_shard() if shard in wave]
+            yield _messages(row["chunk"], {shard: tails.at(at).packed() for shard, at in asked})
+
+    def answer(shard: int, rows: Iterator[dict]) -> Iterator[Columns]:
+        held = Subtrees()
+        for row in rows:
+            if row["chunk"] is None:
+                held = Subtrees(row["block"])
+            else:
+                found = held.look_up(Tails.unpacked([row["block"]]), tree)
+                yield _messages(row["chunk"], {shard: found})
+
+    requests = map_batches(chunks.select("chunk", "block"), deal, _MESSAGES)
+    own = subtrees.where(F.col("shard").between(wave[0], wave[-1]))
+    return settle(map_groups(stack([own, requests]), "shard", answer, _MESSAGES, ["chunk"]))
 
 
 def _sum_shard(shard: int, rows: Iterator[dict]) -> Iterator[Columns]:
@@ -268,19 +372,40 @@ def _answer(shard: int, rows: Iterator[dict]) -> Iterator[Columns]:
             yield {"chunk": [row["chunk"]], "shard": [shard], "block": [[answer]]}
 
 
+def _common_chances(
+    chunk: TokenChunk,
+    answers: list[dict],
+    tree: Tree,
+    smoothing: Smoothing,
+    shards: int,
+    left_out: int = 0,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's own count, and its chance in the longest common context that is retained."""
+    pairs = ChunkPairs(chunk, tree, shards)
+    alone, *deeper = pairs.spread(np.concatenate([unpack(row["block"][0]) for row in answers]))
+    chances = smoothing.at_root(alone, left_out)
+    for (positions, nodes), counts in zip(pairs.levels[1:], deeper):
+        chances[positions] = smoothing.at(nodes, counts, chances[positions], left_out)
+    return alone, chances
+
+
 def _score_chunk(
-    _number: int, rows: Iterator[dict], tree: Tree, smoothing: Smoothing, shards: int
+    _number: int,
+    rows: Iterator[dict],
+    tree: Tree,
+    smoothing: Smoothing,
+    shards: int,
+    tails_of: Callable,
 ) -> Iterator[Columns]:
-    texts = next(rows)
+    texts, *answers = rows
     chunk = TokenChunk.unpacked(texts["block"])
-    pairs = ChunkPairs(chunk, tree, shards)
-    alone, *deeper = pairs.spread(np.concatenate([unpack(row["block"][0]) for row in rows]))
+    on_pairs = [row for row in answers if row["shard"] < shards]
+    alone, chances = _common_chances(chunk, on_pairs, tree, smoothing, shards)
+    on_tails = answers[len(on_pairs) :]
+    for (_, positions), row in zip(tails_of(chunk).by_shard(), on_tails, strict=True):
+        refine(chances, positions, row["block"])
 
     base = smoothing.at_root(alone)
-    chances = base.copy()
-    for (positions, nodes), counts in zip(pairs.levels[1:], deeper):
-        chances[positions] = smoothing.at(nodes, counts, chances[positions])
-
     per_text = partial(np.add.reduceat, indices=np.cumsum(chunk.lengths) - chunk.lengths)
     yield {
         "doc_id": texts["doc_ids"],

@@ -29,7 +29,7 @@ def suffixes(context: tuple) -> list[tuple]:
 
 
 class PlainTree:
-    def __init__(self, texts, depth=4, min_share=2e-5):
+    def __init__(self, texts, depth=4, min_share=0):
         self.depth, self.counts, self.totals = depth, defaultdict(Counter), Counter()
         for context, token in (step for text in texts for step in steps(text, depth)):
             for suffix in suffixes(context):
@@ -99,7 +99,8 @@ def test_contexts_are_as_long_as_they_need_to_be_however_the_texts_are_split(spa
     plain = PlainTree([text for _, text in docs], min_share=0.02)
     assert (b"a", b"x", b"x") in plain.states and max(map(len, plain.states)) == 3
 
-    model = fit(tokenize(documents(spark, docs).repartition(7), F.lit(True)), min_share=0.02)
+    min_count = math.ceil(0.02 * plain.totals[()])
+    model = fit(tokenize(documents(spark, docs).repartition(7), F.lit(True)), min_count=min_count)
     assert model.tree.retained.sum() == len(plain.states)
     new = [(1, "a x x left"), (2, "a x x right"), (3, "never seen")]
     scores = score(model, tokenize(documents(spark, new), F.lit(False)))
@@ -108,6 +109,25 @@ def test_contexts_are_as_long_as_they_need_to_be_however_the_texts_are_split(spa
     assert by_id[1] > by_id[2] + 2
 
 
+def test_a_rare_context_is_learned_however_large_the_corpus(spark):
+    docs = [(1, "a b " * 150_000 + "rare pair a b " * 2), (2, "b rare pair"), (3, "b rare a")]
+    plain = PlainTree([docs[0][1]])
+    assert (b"rare",) in plain.states
+    chunks = tokenize(documents(spark, docs), F.col("doc_id") == 1)
+    scores = score(fit(chunks), chunks).where("NOT training")
+    assert_same_rows(rows(scores), [plain.row(*doc) for doc in docs[1:]])
+
+
+@pytest.mark.parametrize("common_share", [0.002, 3], ids=["few common", "none common"])
+def test_scores_do_not_depend_on_where_contexts_are_held(spark, small_data, common_share):
+    docs = [*sample_documents(small_data), *ODD_DOCUMENTS[:8]]
+    plain = PlainTree([text for doc_id, text in docs if doc_id % 5])
+    chunks = tokenize(documents(spark, docs), F.col("doc_id") % 5 != 0)
+    model = fit(chunks, common_share=common_share)
+    assert model.tree.retained.sum() < len(plain.states) / 2
+    assert_same_rows(rows(score(model, chunks)), [plain.row(*doc) for doc in docs])
+
+
 def test_every_state_is_a_distribution():
     plain = PlainTree(["a b a b c", "a b a c", "b b b a", "a b a b c"])
     assert len(plain.states) > 3
