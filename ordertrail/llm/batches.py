@@ -1,8 +1,7 @@
 """Running numpy code over a DataFrame, a bounded piece at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import pairwise
 from urllib.parse import quote
 
 import numpy as np
@@ -34,20 +33,23 @@ def map_batches(
     return rows.mapInArrow(run, fields)
 
 
-def map_groups(
-    rows: DataFrame,
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
     key: str,
-    work: Callable[[object, Iterator[dict]], Iterable[Columns]],
+    work: Callable[[object, pa.Table, pa.Table], Iterable[Columns]],
     schema: str,
-    order: Sequence[str] = (),
 ) -> DataFrame:
-    """Call `work` with each value of `key` and a stream of its rows, in the given order."""
+    """Call `work` with each value of `key` and its rows on both sides, which must fit in memory."""
+    fields = StructType.fromDDL(schema)
+    arrow_fields = to_arrow_schema(fields)
 
-    def run(batches: Batches) -> Iterator[Columns]:
-        for value, group in groupby(records(batches), itemgetter(key)):
-            yield from work(value, group)
+    def run(values: tuple, these: pa.Table, those: pa.Table) -> pa.Table:
+        results = work(values[0].as_py(), these, those)
+        batches = [pa.record_batch(dict(columns), schema=arrow_fields) for columns in results]
+        return pa.Table.from_batches(batches, arrow_fields)
 
-    return map_batches(rows.repartition(key).sortWithinPartitions(key, *order), run, schema)
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, fields)
 
 
 def records(batches: Batches) -> Iterator[dict]:
@@ -76,7 +78,7 @@ def arrow_folder(uri: str) -> fs.FileSystem:
 
 def utf8(texts: pa.Array) -> list[bytes]:
     """The texts' bytes. Spark does not promise that they are valid UTF-8."""
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def arrays_of(lists: pa.ListArray) -> Iterator[np.ndarray]:

@@ -1,19 +1,17 @@
 """The arrays that the tasks of the suffix-tree language model work on."""
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from ordertrail.llm.batches import positions_within
 from ordertrail.llm.packing import pack, unpack
-from ordertrail.llm.words import extend_hashes, hash_words
+from ordertrail.llm.words import MULTIPLIER, extend_hashes, hash_words
 
 # No word is empty. The token ends every text, and as a context it stands for a text's start.
 END = hash_words([b""])[0]
 ROOT = 0
+NO_TOKEN = 0
 
 _ADDED_COUNT = 0.1
 _DISCOUNT = 0.9
@@ -40,24 +38,35 @@ class TokenChunk(NamedTuple):
 
 
 class History:
-    """The contexts of a chunk's tokens, as hashes that reach one token further back at a time."""
+    """The contexts of a chunk's tokens, as hashes that reach one token further back at a time.
 
-    def __init__(self, chunk: TokenChunk):
-        self._tokens = chunk.vocabulary[chunk.codes]
-        self._available = positions_within(chunk.lengths) + 1
-        self._depth = 0
-        self.positions = np.arange(len(chunk.codes))
-        self.contexts = np.zeros(len(chunk.codes), np.int64)
-
-    def keep(self, wanted: np.ndarray) -> None:
-        """Go on with only some of the positions."""
-        self.positions, self.contexts = self.positions[wanted], self.contexts[wanted]
+    They begin with one token, and hold only words that are marked as `usable` in the vocabulary.
+    """
 
-    def deepen(self) -> None:
-        """Add the next older token. Positions whose context has reached the start drop out."""
+    def __init__(self, chunk: TokenChunk, usable: np.ndarray):
+        before = np.roll(chunk.codes, 1)
+        self._before, follows_usable = chunk.vocabulary[before], usable[before]
+        self._goes_on = np.roll(follows_usable, 1) & (self._before != END)
+        self._depth = 1
+        self.positions = np.flatnonzero(follows_usable)
+        self.contexts = self._before[self.positions]
+
+    def keep(self, wanted: np.ndarray) -> np.ndarray:
+        """Go on with only some of the positions, and return their indices."""
+        kept = np.flatnonzero(wanted)
+        self.positions, self.contexts = self.positions[kept], self.contexts[kept]
+        return kept
+
+    def deepen(self) -> np.ndarray:
+        """Add the next older token, and return the contexts without it.
+
+        Positions whose context has reached the start or an unusable word drop out.
+        """
+        self.keep(self._goes_on[self.positions - (self._depth - 1)])
+        shorter = self.contexts
+        self.contexts = extend_hashes(shorter, self._before[self.positions - self._depth])
         self._depth += 1
-        self.keep(self._available[self.positions] >= self._depth)
-        self.contexts = extend_hashes(self.contexts, self._tokens[self.positions - self._depth])
+        return shorter
 
 
 class Tree(NamedTuple):
@@ -69,22 +78,31 @@ class Tree(NamedTuple):
     branch: np.ndarray
     retained: np.ndarray
 
-    def walk(self, chunk: TokenChunk) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each depth from the root: the positions whose context is a node, and those nodes."""
-        numbers = np.flatnonzero(self.retained)
-        known, history = pd.Index(self.context[numbers]), History(chunk)
-        levels = [(history.positions, np.full_like(history.positions, ROOT))]
-        for _ in range(self.depth[numbers].max()):
+    def walk(self, chunk: TokenChunk, after: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each depth from 1: the positions whose context is a node, and those nodes.
+
+        `after` is the `node_after` each word of the chunk's vocabulary.
+        """
+        known, history = pd.Index(self.context), History(chunk, after >= 0)
+        levels = [(history.positions, after[chunk.codes[history.positions - 1]])]
+        for _ in range(1, self.depth.max()):
             history.deepen()
             found = known.get_indexer(history.contexts)
-            history.keep(found >= 0)
-            levels.append((history.positions, numbers[found[found >= 0]]))
+            nodes = found[history.keep(found >= 0)]
+            levels.append((history.positions, nodes))
         return levels
 
     def node_after(self, tokens: np.ndarray) -> np.ndarray:
         """The node whose context is just that token, retained or not, or else -1."""
         return pd.Index(self.context).get_indexer(tokens)
 
+    def retained_at(self, depth: int) -> np.ndarray:
+        """For each node, the retained node of that depth on its path, or else the root."""
+        nodes = np.arange(len(self.context))
+        for _ in range(depth, self.depth.max()):
+            nodes = np.where(self.depth[nodes] > depth, self.parent[nodes], nodes)
+        return np.where((self.depth[nodes] == depth) & self.retained[nodes], nodes, ROOT)
+
 
 class Smoothing(NamedTuple):
     """For each node, how many tokens followed its context in `total`, and how many `distinct`."""
@@ -106,18 +124,36 @@ class Smoothing(NamedTuple):
         mass = np.maximum(counts - left_out - _DISCOUNT, 0) + _DISCOUNT * distinct * inherited
         return np.divide(mass, total, out=inherited.copy(), where=total > 0)
 
+    def along(
+        self, tree: Tree, nodes: np.ndarray, counts: np.ndarray, left_out: int = 0
+    ) -> np.ndarray:
+        """The probability in each node's longest retained suffix, from the counts by depth."""
+        chances = self.at_root(counts[0], left_out)
+        for depth in range(1, tree.depth.max() + 1):
+            on_path = tree.retained_at(depth)
+            at = np.flatnonzero((on_path != ROOT)[nodes])
+            chances[at] = self.at(on_path[nodes[at]], counts[depth][at], chances[at], left_out)
+        return chances
+
+    def if_common(self, tokens: np.ndarray) -> np.ndarray:
+        """The own count of each common token, as so many tokens have followed it, and else 0."""
+        return np.r_[0, self.total[1:], 0].astype(np.int64).take(tokens, mode="clip")
+
 
 class Counts(NamedTuple):
-    """How often each token followed the context of a node. Equal tokens lie together."""
+    """How often each token followed the context of a node. Equal tokens lie together.
+
+    A common token goes by the number of its node, and any other by its hash.
+    """
 
     tokens: np.ndarray
     nodes: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def unpacked(cls, block: list[bytes]) -> "Counts":
-        """The inverse of `packed`."""
-        tokens, runs, nodes, counts = map(unpack, block)
+    def unpacked(cls, block: list[bytes] | None) -> "Counts":
+        """The inverse of `packed`. Without a block there are no entries."""
+        tokens, runs, nodes, counts = map(unpack, block) if block else np.empty((4, 0), np.int64)
         return cls(np.repeat(tokens, runs), nodes, counts)
 
     def packed(self) -> list[bytes]:
@@ -126,65 +162,148 @@ class Counts(NamedTuple):
         runs = np.diff(firsts, append=len(self.tokens))
         return list(map(pack, [self.tokens[firsts], runs, self.nodes, self.counts]))
 
+    @classmethod
+    def received(cls, values: np.ndarray) -> "Counts":
+        """The entries that `ChunkPairs.requests` gave, from any number of chunks."""
+        tokens, nodes, counts = values.reshape(-1, 3).T
+        firsts = np.flatnonzero(tokens != NO_TOKEN)
+        return cls(np.repeat(tokens[firsts], np.diff(firsts, append=len(tokens))), nodes, counts)
+
 
 class CountTable:
-    """The sum of several `Counts`, sorted for lookups."""
-
-    def __init__(self, parts: Iterable[Counts]):
-        nothing = Counts(*np.empty((3, 0), np.int64))
-        tokens, nodes, counts = map(np.concatenate, zip(nothing, *parts))
-        codes, vocabulary = pd.factorize(tokens)
-        self._vocabulary = pd.Index(vocabulary)
-        self._keys, entry = np.unique(codes << 32 | nodes, return_inverse=True)
-        sums = np.bincount(entry, counts).astype(np.int64)
-        self.entries = Counts(vocabulary[self._keys >> 32], self._keys & (2**32 - 1), sums)
-
-    def find(self, tokens: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The index in `entries` of each pair, or -1."""
-        keys = self._vocabulary.get_indexer(tokens) << 32 | nodes
-        if not len(self._keys):
-            return np.full_like(keys, -1)
-        nearest = np.searchsorted(self._keys, keys).clip(max=len(self._keys) - 1)
-        return np.where(self._keys[nearest] == keys, nearest, -1)
-
-    def counts_of(self, tokens: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The count of each pair, or 0."""
-        found = self.find(tokens, nodes)
-        counts = np.zeros_like(found)
-        counts[found >= 0] = self.entries.counts[found[found >= 0]]
-        return counts
+    """The sum of the counts of each pair in `parts`."""
+
+    def __init__(self, parts: Counts):
+        firsts = np.flatnonzero(np.diff(parts.tokens, prepend=-1) != 0)
+        codes, self._vocabulary = pd.factorize(parts.tokens[firsts])
+        self._codes = np.repeat(codes, np.diff(firsts, append=len(parts.tokens)))
+        self._parts, self._bits = parts, int(parts.nodes.max(initial=0)).bit_length()
+        self._entry, self._keys = _numbered(self._codes << self._bits | parts.nodes)
+        self._sums = np.bincount(self._entry, parts.counts).astype(np.int64)
+
+    def entries(self) -> Counts:
+        """The pairs whose sum is not 0."""
+        seen = np.flatnonzero(self._sums > 0)
+        codes, nodes = self._keys[seen] >> self._bits, self._keys[seen] & (2**self._bits - 1)
+        return Counts(self._vocabulary[codes], nodes, self._sums[seen])
+
+    def answers(self, tree: Tree, shard: int, shards: int) -> np.ndarray:
+        """A row for each part: its pair's sum and, for a known rare token at the root, a number.
+
+        No two tokens get the same number, whichever shards they lie in. Numbers follow the order
+        of `entries`, so a table that begins with those gives the same ones.
+        """
+        counts, (tokens, nodes, _) = self._sums[self._entry], self._parts
+        numbers, taken = np.full_like(counts, NO_TOKEN), len(tree.context)
+        rare = np.flatnonzero((nodes == ROOT) & (tokens >= taken) & (counts > 0))
+        places = np.cumsum(np.bincount(self._keys >> self._bits, self._sums) > 0) - 1
+        numbers[rare] = taken + places[self._codes[rare]] * shards + shard
+        return np.column_stack([counts, numbers])
+
+
+class CountedChunk(NamedTuple):
+    """Texts laid end to end, with all that the common contexts know about each of their tokens.
+
+    `tokens` are short numbers that hold for the whole corpus, and `nodes` the longest common
+    contexts. `counts` has a row per depth: how often the token followed that much of the context.
+    """
+
+    tokens: np.ndarray
+    nodes: np.ndarray
+    lengths: np.ndarray
+    training: np.ndarray
+    counts: list[np.ndarray]
+
+    @classmethod
+    def unpacked(cls, block: list[bytes], tree: Tree, smoothing: Smoothing) -> "CountedChunk":
+        """The inverse of `packed`."""
+        tokens, deep, lengths, training, *counts = map(unpack, block)
+        counts[0] += smoothing.if_common(tokens)
+        before = np.roll(tokens, 1)
+        nodes = deep + before * ((deep == ROOT) & (before < len(tree.context)))
+        return cls(tokens, nodes, lengths, training, counts)
+
+    def packed(self, tree: Tree) -> list[bytes]:
+        """Leaves out what follows from a common token: its own count, and the node after it."""
+        deep = self.nodes * (tree.depth > 1)[self.nodes]
+        alone = self.counts[0] * (self.tokens >= len(tree.context))
+        arrays = [self.tokens, deep, self.lengths, self.training, alone, *self.counts[1:]]
+        return list(map(pack, arrays))
 
 
 class ChunkPairs:
-    """The distinct pairs of a token and a node on its context's path, dealt into shards.
+    """The distinct pairs of a token and a node on its context's path, by rising `shard`.
 
     A rare token has all its pairs in one shard. A token frequent enough to be a context is spread
     by branch, which still keeps each pair with its ancestors below the root.
     """
 
     def __init__(self, chunk: TokenChunk, tree: Tree, shards: int):
-        self.levels = tree.walk(chunk)
-        self._codes = chunk.codes
-        keys = np.concatenate([self._keys_at(*level) for level in self.levels])
-        keys, counts = np.unique(keys, return_counts=True)
-        codes, nodes = keys >> 32, keys & (2**32 - 1)
-        frequent = tree.node_after(chunk.vocabulary) >= 0
-        salt = tree.branch[nodes] * frequent[codes]
-        shard = extend_hashes(salt, chunk.vocabulary[codes]) % shards
-        order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-        self._keys, self._shard = keys[order], shard[order]
-        self._counts = Counts(chunk.vocabulary[codes[order]], nodes[order], counts[order])
-
-    def _keys_at(self, positions: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return self._codes[positions] << 32 | nodes
-
-    def by_shard(self) -> Iterator[tuple[int, Counts]]:
-        """The pairs of each shard that gets any, by rising shard."""
-        firsts = np.flatnonzero(np.diff(self._shard, prepend=-1))
-        for start, stop in pairwise([*firsts, len(self._shard)]):
-            yield self._shard[start], Counts(*[column[start:stop] for column in self._counts])
-
-    def spread(self, values: np.ndarray) -> Iterator[np.ndarray]:
-        """From a value for each pair in the order of `by_shard`, one for each level's positions."""
-        index = pd.Index(self._keys)
-        return (values[index.get_indexer(self._keys_at(*level))] for level in self.levels)
+        self._chunk, self._numbers = chunk, tree.node_after(chunk.vocabulary)
+        self._levels = tree.walk(chunk, self._numbers)
+        words, node_bits = np.arange(len(chunk.vocabulary)), len(tree.context).bit_length()
+        self._pairs, keys = [chunk.codes], [words << node_bits]
+        for positions, nodes in self._levels:
+            pairs, distinct = _numbered(chunk.codes[positions] << node_bits | nodes)
+            self._pairs.append(pairs + sum(map(len, keys)))
+            keys.append(distinct)
+        keys = np.concatenate(keys)
+        codes, self._nodes = keys >> node_bits, keys & (2**node_bits - 1)
+        frequent = self._numbers >= 0
+        self._tokens = np.where(frequent, self._numbers, chunk.vocabulary)[codes]
+        salt = tree.branch[self._nodes] * frequent[codes]
+        shard = shard_of(salt * MULTIPLIER + chunk.vocabulary[codes], shards)
+        self._order = stable_order(shard * len(words) + codes)
+        self.shard = shard[self._order]
+
+    def requests(self) -> np.ndarray:
+        """A row for each pair: its token unless the row above has it, node and training count."""
+        learns = np.repeat(self._chunk.training > 0, self._chunk.lengths)
+        masks = [learns, *[learns[positions] for positions, _ in self._levels]]
+        seen = np.concatenate([pairs[mask] for pairs, mask in zip(self._pairs, masks)])
+        counts = np.bincount(seen, minlength=len(self._order))
+        tokens, nodes, counts = (x[self._order] for x in (self._tokens, self._nodes, counts))
+        is_new = (np.diff(tokens, prepend=-1) != 0) | (np.diff(self.shard, prepend=-1) != 0)
+        return np.column_stack([tokens * is_new, nodes, counts])
+
+    def counted(self, answers: np.ndarray, max_depth: int) -> CountedChunk:
+        """The chunk with what `CountTable.answers` gave for the requests, by rising shard."""
+        totals, numbers = np.empty((2, len(self._order)), np.int64)
+        totals[self._order], numbers[self._order] = answers.reshape(-1, 2).T
+        _, codes, lengths, training = self._chunk
+        deepest, *counts = np.zeros((max_depth + 2, len(codes)), np.int64)
+        counts[0] = totals[codes]
+        for (positions, nodes), pairs, row in zip(self._levels, self._pairs[1:], counts[1:]):
+            deepest[positions], row[positions] = nodes, totals[pairs]
+        tokens = np.maximum(self._numbers, numbers[: len(self._numbers)])[codes]
+        return CountedChunk(tokens, deepest, lengths, training, counts)
+
+
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """An evenly spread number below `shards` for each hash."""
+    mixed = (hashes * MULTIPLIER).view(np.uint64)
+    mixed >>= 32
+    mixed *= shards
+    mixed >>= 32
+    return mixed.view(np.int64)
+
+
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The indices that sort non-negative keys, with ties in their given order."""
+    bits = len(keys).bit_length()
+    if keys.max(initial=0) >> (63 - bits):
+        return np.argsort(keys, kind="stable")
+    # Sorting plain numbers is several times faster than sorting indices.
+    tagged = keys << bits | np.arange(len(keys))
+    tagged.sort()
+    tagged &= 2**bits - 1
+    return tagged
+
+
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's place among the distinct keys, and those in rising order."""
+    order, places = stable_order(keys), np.empty_like(keys)
+    rising = keys[order]
+    is_new = np.diff(rising, prepend=-1) != 0
+    places[order] = np.cumsum(is_new) - 1
+    return places, rising[np.flatnonzero(is_new)]

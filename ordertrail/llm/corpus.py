@@ -5,10 +5,13 @@ results are tied to documents by id and text together. Other columns are never r
 operator names them, and never mixed with its working columns, so their names cannot clash.
 """
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.operators.frames import materialize, stack
+from ordertrail.operators.frames import materialize, materialized, stack
 from ordertrail.operators.lookups import split_by_keys
 from ordertrail.session import prepare, temporary_settings
 from ordertrail.sources.parquet import spread
@@ -65,3 +68,12 @@ def settle(rows: DataFrame) -> DataFrame:
     """
     with temporary_settings(prepare(rows.sparkSession), _FREE_SHUFFLES):
         return materialize(rows)
+
+
+@contextmanager
+def settled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `settle`, but the written files go too, when the block ends."""
+    with ExitStack() as files:
+        with temporary_settings(prepare(rows.sparkSession), _FREE_SHUFFLES):
+            written = files.enter_context(materialized(rows))
+        yield written

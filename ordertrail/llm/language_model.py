@@ -5,6 +5,10 @@ known by 63-bit hashes. Every task holds the *common* contexts, of which there i
 What follows them stays in shards, and so do all other contexts (see `tails`), so the tree grows
 with the corpus. Where a context is held has no bearing on any score.
 
+A chunk writes to the shards twice, first its pairs with common contexts and then its tails.
+While fitting, a shard learns from these messages and answers them in the same pass, so the corpus
+that a model was fitted on is scored without being sent again.
+
 A context is *retained* if its next-token distribution diverges from that of its parent, or if a
 longer context that ends with it does. The divergence is Kullback-Leibler's, with each occurrence
 left out of its own estimate, since the plain estimate favours every sparse context. Distributions
@@ -19,15 +23,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ordertrail.llm.batches import Batches, Columns, map_batches, map_groups, records, text_chunks
+from ordertrail.llm.batches import Batches, Columns, map_batches, map_cogroups, records, text_chunks
 from ordertrail.llm.contexts import (
     END,
     ROOT,
     ChunkPairs,
+    CountedChunk,
     Counts,
     CountTable,
     History,
@@ -35,40 +42,52 @@ from ordertrail.llm.contexts import (
     TokenChunk,
     Tree,
 )
-from ordertrail.llm.corpus import settle, text_of
-from ordertrail.llm.packing import pack, unpack
+from ordertrail.llm.corpus import settle, settled, text_of
+from ordertrail.llm.packing import pack, pack_runs, unpack_runs
 from ordertrail.llm.tails import ChunkTails, Subtrees, Tails, grow, refine
 from ordertrail.llm.words import hash_words, split_words
-from ordertrail.operators.frames import stack
+from ordertrail.operators.frames import no_rows, stack
 
 # A chunk sends each distinct pair once, so larger chunks mean smaller shuffles.
 _CHUNK_BYTES = 4 * 2**20
-_TOKENS_PER_SHARD = 2_000_000
-_ENTRIES_PER_MERGE = 2**20
+_TOKENS_PER_SHARD = 400_000
 
 # Tails take more bytes than the text, so they are shuffled in turns, each to some of the shards.
-_WAVES = 2
+# The turns get smaller, as the results of the earlier ones take up room.
+_WAVE_EDGES = (0, 0.45, 0.77, 1)
+_SCORING_WAVES = 4
 
 _BLOCK = "block array<binary>"
-_MESSAGES = f"chunk long, shard int, {_BLOCK}"
+_MESSAGES = "chunk long, shard int, entries int, message binary"
+# A row without a `chunk` holds what the shard has learned.
+_ANSWERS = f"chunk long, shard int, message binary, forks array<long>, {_BLOCK}"
 _REPORTS = "context long, up long, depth int, n long"
 _SCORES = """doc_id long, training boolean, n_tokens long, n_known long,
     base_score double, score double"""
 
 
+class _Reading(NamedTuple):
+    """Some `chunks` as the model sees them: `counted`, and with the `answers` to their tails."""
+
+    chunks: DataFrame
+    counted: DataFrame
+    answers: DataFrame
+
+
 class SuffixTreeModel(NamedTuple):
     """A fitted model. `counts` has one packed block for each of the `shards` that is not empty.
 
-    `tree` has the common contexts. The others are in `subtrees`, and hang from the nodes `forks`.
+    `tree` has the common contexts, and the others are in `subtrees`, also a block for each shard.
     """
 
     tree: Tree
     smoothing: Smoothing
     counts: DataFrame
     shards: int
-    subtrees: DataFrame
-    forks: np.ndarray
     max_depth: int
+    min_count: int
+    subtrees: DataFrame
+    corpus: _Reading | None = None
 
 
 def tokenize(docs: DataFrame, training: Column) -> DataFrame:
@@ -98,27 +117,32 @@ def fit(
     sizes = chunks.agg(*[F.zeroifnull(F.sum(name)) for name in ("n_tokens", "train_tokens")])
     n_tokens, train_tokens = sizes.first()
     cores = chunks.sparkSession.sparkContext.defaultParallelism
-    shards = max(cores, ceil(n_tokens / _TOKENS_PER_SHARD))
+    shards = max(len(_WAVE_EDGES) * cores, ceil(n_tokens / _TOKENS_PER_SHARD))
+    nothing = no_rows(chunks.sparkSession, StructType.fromDDL(f"shard int, {_BLOCK}"))
 
     tree = _common_contexts(chunks, max_depth, common_share, train_tokens)
-    blocks = _pair_blocks(chunks, tree, shards, training_only=True)
-    counts = settle(map_groups(blocks, "shard", _sum_shard, f"shard int, {_BLOCK}"))
+    with settled(_ask_about_pairs(chunks, tree, nothing, shards, learns=True)) as on_pairs:
+        counted = _count_chunks(chunks, on_pairs, tree, shards, max_depth)
+        counts = settle(_learned(on_pairs))
 
     size = len(tree.context)
     smoothing = Smoothing(*_sum_per_node(counts, _followers, size, ["total", "distinct"]))
     gains = partial(_gains, tree=tree, smoothing=smoothing)
     (gain,) = _sum_per_node(counts, gains, size, ["gain"])
-    subtrees = _grow_subtrees(
-        chunks, tree, smoothing, counts, shards, max_depth, min_count, min_divergence
-    )
+    model = SuffixTreeModel(tree, smoothing, counts, shards, max_depth, min_count, nothing)
+    learn = partial(grow, min_count=min_count, min_divergence=min_divergence)
+    on_tails = _ask_about_tails(counted, model, learn)
     forks = np.zeros(size, bool)
-    forks[subtrees.select(F.explode("forks")).distinct().toArrow()[0].to_numpy()] = True
+    forks[on_tails.select(F.explode("forks")).distinct().toArrow()[0].to_numpy()] = True
     retained = forks | (smoothing.total >= min_count) & (gain >= min_divergence * smoothing.total)
     retained[ROOT] = True
     for _ in range(max_depth):
         retained[tree.parent[retained]] = True
-    tree, subtrees = tree._replace(retained=retained), subtrees.drop("forks")
-    return SuffixTreeModel(tree, smoothing, counts, shards, subtrees, forks, max_depth)
+    return model._replace(
+        tree=tree._replace(retained=retained),
+        subtrees=_learned(on_tails),
+        corpus=_Reading(chunks, counted, on_tails),
+    )
 
 
 def score(model: SuffixTreeModel, chunks: DataFrame) -> DataFrame:
@@ -128,16 +152,20 @@ def score(model: SuffixTreeModel, chunks: DataFrame) -> DataFrame:
     (`n_known`), and the model's `train_tokens`. A null or empty text is its end token. Null and
     repeated ids keep their rows. Without any training token, both scores are 0.
     """
-    tree, shards = model.tree, model.shards
-    tails_of = _tail_dealer(tree, model.forks, model.max_depth, shards)
-    answers = [
-        _look_up_pairs(chunks, tree, model.counts, shards, training_only=False),
-        *[_look_up_tails(chunks, tree, model.subtrees, tails_of, wave) for wave in _waves(shards)],
-    ]
+    _, counted, answers = model.corpus if chunks is model.corpus.chunks else _read(model, chunks)
     work = partial(
-        _score_chunk, tree=tree, smoothing=model.smoothing, shards=shards, tails_of=tails_of
+        _score_chunk,
+        tree=model.tree,
+        smoothing=model.smoothing,
+        min_count=model.min_count,
+        shards=model.shards,
+    )
+    turn = F.pmod(F.xxhash64("chunk"), _SCORING_WAVES)
+    waves = [turn == wave for wave in range(_SCORING_WAVES)]
+    scores = stack(
+        settle(_with_answers(counted.where(wave), answers.where(wave), work, _SCORES))
+        for wave in waves
     )
-    scores = _with_answers(chunks, answers, work, _SCORES)
     return scores.withColumn("train_tokens", F.lit(int(model.smoothing.total[ROOT])).cast("long"))
 
 
@@ -165,9 +193,11 @@ def _common_contexts(chunks: DataFrame, max_depth: int, share: float, train_toke
     half the share overall, so a common context's reports add up to the other half.
     """
     report = partial(_frequent_contexts, max_depth=max_depth, share=share / 2)
-    reports = map_batches(chunks.select("block"), report, _REPORTS)
+    reports = map_batches(chunks.select("block"), report, _REPORTS).where(f"depth <= {max_depth}")
     totals = reports.groupBy("depth", "context", "up").agg(F.sum("n").alias("n"))
-    found = totals.where(F.col("n") >= share / 2 * train_tokens).toArrow().sort_by("context")
+    found = totals.where(F.col("n") >= share / 2 * train_tokens).toArrow()
+    # The commonest get the lowest numbers, which take the fewest bytes.
+    found = found.sort_by([("n", "descending"), ("context", "ascending")])
 
     depth, context, up, _ = (np.append(0, column.to_numpy()) for column in found.columns)
     parent = pd.Index(context).get_indexer(up)
@@ -180,144 +210,148 @@ def _common_contexts(chunks: DataFrame, max_depth: int, share: float, train_toke
 def _frequent_contexts(batches: Batches, max_depth: int, share: float) -> Iterator[Columns]:
     for row in records(batches):
         chunk = TokenChunk.unpacked(row["block"]).training_part()
-        history, shorter = History(chunk), np.zeros(len(chunk.codes), np.int64)
-        for depth in range(1, max_depth + 1):
-            history.deepen()
+        least, counts = share * len(chunk.codes), np.bincount(chunk.codes)
+        frequent = (counts >= least) & (counts > 0)
+        words, history = np.flatnonzero(frequent), History(chunk, frequent)
+        yield _reports(chunk.vocabulary[words], np.zeros_like(words), 1, counts[words])
+        for depth in range(2, max_depth + 1):
+            shorter = history.deepen()
             codes, contexts = pd.factorize(history.contexts)
             counts, parents = np.bincount(codes), np.empty_like(contexts)
-            parents[codes] = shorter[history.positions]
-            shorter[history.positions] = history.contexts
-            frequent = counts >= share * len(chunk.codes)
+            parents[codes] = shorter
+            frequent = counts >= least
             history.keep(frequent[codes])
-            yield {
-                "context": contexts[frequent],
-                "up": parents[frequent],
-                "depth": np.full(frequent.sum(), depth),
-                "n": counts[frequent],
-            }
+            yield _reports(contexts[frequent], parents[frequent], depth, counts[frequent])
 
 
-def _pair_blocks(chunks: DataFrame, tree: Tree, shards: int, training_only: bool) -> DataFrame:
-    """Each chunk's counts, one block per shard. However hot a pair is, a chunk sends it once."""
+def _reports(contexts: np.ndarray, parents: np.ndarray, depth: int, counts: np.ndarray) -> Columns:
+    return {"context": contexts, "up": parents, "depth": np.full(len(counts), depth), "n": counts}
 
-    def deal(batches: Batches) -> Iterator[Columns]:
-        for row in records(batches):
-            chunk = TokenChunk.unpacked(row["block"])
-            pairs = ChunkPairs(chunk.training_part() if training_only else chunk, tree, shards)
-            blocks = {shard: counts.packed() for shard, counts in pairs.by_shard()}
-            yield _messages(row["chunk"], blocks)
 
-    return map_batches(chunks.select("chunk", "block"), deal, _MESSAGES)
+def _read(model: SuffixTreeModel, chunks: DataFrame) -> _Reading:
+    tree, shards = model.tree, model.shards
+    with settled(_ask_about_pairs(chunks, tree, model.counts, shards, learns=False)) as on_pairs:
+        counted = _count_chunks(chunks, on_pairs, tree, shards, model.max_depth)
+    return _Reading(chunks, counted, _ask_about_tails(counted, model))
 
 
-def _look_up_pairs(
-    chunks: DataFrame, tree: Tree, counts: DataFrame, shards: int, training_only: bool
+def _ask_about_pairs(
+    chunks: DataFrame, tree: Tree, counts: DataFrame, shards: int, learns: bool
 ) -> DataFrame:
-    """Each shard's answer to each chunk: the overall counts of its pairs with common contexts."""
-    requests = _pair_blocks(chunks, tree, shards, training_only)
-    # The shard's own row has a null for `chunk`, and so comes first.
-    return settle(map_groups(stack([counts, requests]), "shard", _answer, _MESSAGES, ["chunk"]))
+    """Each shard's answer to each chunk: the overall counts of its pairs with common contexts.
 
+    However hot a pair is, a chunk sends it once.
+    """
 
-def _with_answers(
-    chunks: DataFrame, answers: list[DataFrame], work: Callable, schema: str
-) -> DataFrame:
-    """Call `work` with each chunk's own row, followed by its answers by rising shard."""
-    return map_groups(stack([chunks, *answers]), "chunk", work, schema, ["shard"])
+    def deal(batches: Batches) -> Iterator[Columns]:
+        for row in records(batches):
+            pairs = ChunkPairs(TokenChunk.unpacked(row["block"]), tree, shards)
+            yield _requests(row["chunk"], pairs.shard, pairs.requests())
+
+    def answer(shard: int, held: pa.Table, messages: pa.Table) -> Iterator[Columns]:
+        senders, values, bounds = _received(messages)
+        known, pairs = Counts.unpacked(_block_of(held)), Counts.received(values)
+        pairs = pairs._replace(counts=pairs.counts * learns)
+        table = CountTable(Counts(*map(np.concatenate, zip(known, pairs))))
+        if learns:
+            yield _lesson(shard, table.entries().packed())
+        answers = table.answers(tree, shard, shards)[len(known.tokens) :]
+        yield _replies(shard, senders, answers.ravel(), 2 * bounds)
 
+    requests = map_batches(chunks.select("chunk", "block"), deal, _MESSAGES)
+    return map_cogroups(counts, requests, "shard", answer, _ANSWERS)
 
-def _tail_shards(shards: int) -> range:
-    """The shards of the tails, which are numbered after those of the pairs."""
-    return range(shards, shards + _WAVES * shards)
 
+def _count_chunks(
+    chunks: DataFrame, on_pairs: DataFrame, tree: Tree, shards: int, max_depth: int
+) -> DataFrame:
+    """Each `chunk` with its `doc_ids`, and its `block` as a `CountedChunk`."""
 
-def _waves(shards: int) -> list[range]:
-    return [range(first, first + shards) for first in _tail_shards(shards)[::shards]]
+    def count(texts: dict, answers: np.ndarray) -> Columns:
+        pairs = ChunkPairs(TokenChunk.unpacked(texts["block"]), tree, shards)
+        block = pairs.counted(answers, max_depth).packed(tree)
+        return {"chunk": [texts["chunk"]], "doc_ids": [texts["doc_ids"]], "block": [block]}
 
+    schema = f"chunk long, doc_ids array<long>, {_BLOCK}"
+    return settle(_with_answers(chunks, on_pairs, count, schema))
 
-def _tail_dealer(tree: Tree, forks: np.ndarray, max_depth: int, shards: int) -> Callable:
-    numbers = _tail_shards(shards)
-    return partial(ChunkTails, tree=tree, forks=forks, max_depth=max_depth, shards=numbers)
 
+def _ask_about_tails(
+    counted: DataFrame, model: SuffixTreeModel, learn: Callable | None = None
+) -> DataFrame:
+    """Each shard's answer to each chunk: the retained contexts of its tails."""
+    tree, smoothing, shards = model.tree, model.smoothing, model.shards
+    max_depth, min_count = model.max_depth, model.min_count
 
-def _messages(chunk: int, blocks: dict[int, list[bytes]]) -> Columns:
-    return {"chunk": [chunk] * len(blocks), "shard": list(blocks), "block": list(blocks.values())}
+    def deal(batches: Batches, wave: range) -> Iterator[Columns]:
+        for row in records(batches):
+            chunk = CountedChunk.unpacked(row["block"], tree, smoothing)
+            tails = ChunkTails(chunk, tree, min_count, shards, wave)
+            yield _requests(row["chunk"], tails.shard, tails.requests(tree))
+
+    def answer(shard: int, held: pa.Table, messages: pa.Table) -> Iterator[Columns]:
+        senders, values, bounds = _received(messages)
+        tails, block = Tails.received(values, smoothing, max_depth), _block_of(held)
+        if learn:
+            block, forks = learn(tails, tree, smoothing)
+            yield _lesson(shard, block, forks)
+        answers, starts = Subtrees(block, tree).look_up(tails)
+        yield _replies(shard, senders, answers, starts[bounds])
+
+    def ask(wave: range) -> DataFrame:
+        requests = map_batches(counted.drop("doc_ids"), partial(deal, wave=wave), _MESSAGES)
+        own = model.subtrees.where(F.col("shard").between(wave[0], wave[-1]))
+        return settle(map_cogroups(own, requests, "shard", answer, _ANSWERS))
+
+    edges = [round(edge * shards) for edge in _WAVE_EDGES]
+    return stack(map(ask, map(range, edges, edges[1:])))
+
+
+def _with_answers(chunks: DataFrame, answers: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """Call `work` with each chunk's own row, and the values of its answers by rising shard."""
+
+    def run(_chunk: int, own: pa.Table, messages: pa.Table) -> Iterator[Columns]:
+        yield work(own.to_pylist()[0], unpack_runs(messages.sort_by("shard")["message"]))
+
+    messages = answers.where(F.isnotnull("chunk")).select("chunk", "shard", "message")
+    return map_cogroups(chunks.select("chunk", "doc_ids", "block"), messages, "chunk", run, schema)
+
+
+def _requests(chunk: int, shard: np.ndarray, rows: np.ndarray) -> Columns:
+    """One message for each shard, from rows of numbers in the order of their `shard`."""
+    bounds = np.append(np.flatnonzero(np.diff(shard, prepend=-1) != 0), len(shard))
+    return {
+        "chunk": np.full(len(bounds) - 1, chunk),
+        "shard": shard[bounds[:-1]],
+        "entries": np.diff(bounds),
+        "message": pack_runs(rows.ravel(), bounds * rows.shape[1]),
+    }
 
 
-def _grow_subtrees(
-    chunks: DataFrame,
-    tree: Tree,
-    smoothing: Smoothing,
-    counts: DataFrame,
-    shards: int,
-    max_depth: int,
-    min_count: int,
-    min_divergence: float,
-) -> DataFrame:
-    """For each `shard`, a `block` of the retained contexts that are not common, and its `forks`."""
-    tails_of = _tail_dealer(tree, np.ones(len(tree.context), bool), max_depth, shards)
-
-    def deal(number: int, rows: Iterator[dict], wave: range) -> Iterator[Columns]:
-        chunk = TokenChunk.unpacked(next(rows)["block"]).training_part()
-        if not len(chunk.codes):
-            return
-        _, chances = _common_chances(chunk, list(rows), tree, smoothing, shards, left_out=1)
-        tails = tails_of(chunk)
-        blocks = {
-            shard: [pack(chances[positions].view(np.int64)), *tails.at(positions).packed()]
-            for shard, positions in tails.by_shard()
-            if shard in wave
-        }
-        yield _messages(number, blocks)
+def _received(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The chunks that wrote to a shard, all their values, and the bounds between their entries."""
+    ordered = messages.sort_by("chunk")
+    bounds = np.cumulative_sum(ordered["entries"].to_numpy(), include_initial=True)
+    return ordered["chunk"].to_numpy(), unpack_runs(ordered["message"]), bounds
 
-    def grow_shard(shard: int, rows: Iterator[dict]) -> Iterator[Columns]:
-        blocks = [row["block"] for row in rows]
-        inherited = np.concatenate([unpack(block[0]) for block in blocks]).view(np.float64)
-        tails = Tails.unpacked(block[1:] for block in blocks)
-        block, forks = grow(tails, inherited, tree, min_count, min_divergence)
-        yield {"shard": [shard], "forks": [forks], "block": [block]}
 
-    answers = [_look_up_pairs(chunks, tree, counts, shards, training_only=True)]
-    schema, grown = f"shard int, forks array<long>, {_BLOCK}", []
-    for wave in _waves(shards):
-        dealt = _with_answers(chunks, answers, partial(deal, wave=wave), _MESSAGES)
-        grown.append(settle(map_groups(dealt, "shard", grow_shard, schema, ["chunk"])))
-    return stack(grown)
+def _replies(shard: int, chunks: np.ndarray, values: np.ndarray, bounds: np.ndarray) -> Columns:
+    addresses = {"chunk": chunks, "shard": np.full(len(chunks), shard)}
+    unused = dict.fromkeys(["forks", "block"], pa.nulls(len(chunks)))
+    return addresses | {"message": pack_runs(values, bounds)} | unused
 
 
-def _look_up_tails(
-    chunks: DataFrame, tree: Tree, subtrees: DataFrame, tails_of: Callable, wave: range
-) -> DataFrame:
-    """The answer of each shard of the wave to each chunk: the retained contexts of its tails."""
+def _lesson(shard: int, block: list[bytes], forks: np.ndarray | None = None) -> Columns:
+    unused = dict.fromkeys(["chunk", "message"], pa.nulls(1))
+    return {"shard": [shard], "forks": [forks], "block": [block]} | unused
 
-    def deal(batches: Batches) -> Iterator[Columns]:
-        for row in records(batches):
-            tails = tails_of(TokenChunk.unpacked(row["block"]))
-            asked = [(shard, at) for shard, at in tails.by_shard() if shard in wave]
-            yield _messages(row["chunk"], {shard: tails.at(at).packed() for shard, at in asked})
-
-    def answer(shard: int, rows: Iterator[dict]) -> Iterator[Columns]:
-        held = Subtrees()
-        for row in rows:
-            if row["chunk"] is None:
-                held = Subtrees(row["block"])
-            else:
-                found = held.look_up(Tails.unpacked([row["block"]]), tree)
-                yield _messages(row["chunk"], {shard: found})
 
-    requests = map_batches(chunks.select("chunk", "block"), deal, _MESSAGES)
-    own = subtrees.where(F.col("shard").between(wave[0], wave[-1]))
-    return settle(map_groups(stack([own, requests]), "shard", answer, _MESSAGES, ["chunk"]))
+def _learned(answers: DataFrame) -> DataFrame:
+    return answers.where(F.isnull("chunk")).select("shard", "block")
 
 
-def _sum_shard(shard: int, rows: Iterator[dict]) -> Iterator[Columns]:
-    parts, waiting = [], 0
-    for row in rows:
-        parts.append(Counts.unpacked(row["block"]))
-        waiting += len(parts[-1].counts)
-        if waiting >= _ENTRIES_PER_MERGE:
-            parts, waiting = [CountTable(parts).entries], 0
-    yield {"shard": [shard], "block": [CountTable(parts).entries.packed()]}
+def _block_of(held: pa.Table) -> list[bytes] | None:
+    return held["block"][0].as_py() if len(held) else None
 
 
 def _sum_per_node(counts: DataFrame, measure, size: int, names: list[str]) -> np.ndarray:
@@ -344,12 +378,11 @@ def _followers(entries: Counts) -> tuple[np.ndarray, ...]:
 
 def _gains(entries: Counts, tree: Tree, smoothing: Smoothing) -> tuple[np.ndarray, ...]:
     """The nats that each pair's occurrences gain over the parent, each left out in its turn."""
-    table = CountTable([entries])
-    tokens, nodes, counts = table.entries
-    above = table.find(tokens, tree.parent[nodes])
+    tokens, nodes, counts = entries
+    runs = np.cumsum(np.diff(tokens, prepend=-1) != 0) << 32
+    above = np.searchsorted(runs | nodes, runs | tree.parent[nodes]).clip(max=len(nodes) - 1)
     # A frequent token's own count lies in another shard, but as many tokens have followed it.
-    as_context = tree.node_after(tokens)
-    alone = np.where(as_context >= 0, smoothing.total[as_context], counts[above])
+    alone = np.where(tokens < len(tree.context), smoothing.if_common(tokens), counts[above])
 
     inherited = smoothing.at_root(alone, left_out=1)
     chances, depths = inherited.copy(), tree.depth[nodes]
@@ -361,53 +394,17 @@ def _gains(entries: Counts, tree: Tree, smoothing: Smoothing) -> tuple[np.ndarra
     return nodes, counts * np.log(chances / inherited)
 
 
-def _answer(shard: int, rows: Iterator[dict]) -> Iterator[Columns]:
-    table = CountTable([])
-    for row in rows:
-        pairs = Counts.unpacked(row["block"])
-        if row["chunk"] is None:
-            table = CountTable([pairs])
-        else:
-            answer = pack(table.counts_of(pairs.tokens, pairs.nodes))
-            yield {"chunk": [row["chunk"]], "shard": [shard], "block": [[answer]]}
-
-
-def _common_chances(
-    chunk: TokenChunk,
-    answers: list[dict],
-    tree: Tree,
-    smoothing: Smoothing,
-    shards: int,
-    left_out: int = 0,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's own count, and its chance in the longest common context that is retained."""
-    pairs = ChunkPairs(chunk, tree, shards)
-    alone, *deeper = pairs.spread(np.concatenate([unpack(row["block"][0]) for row in answers]))
-    chances = smoothing.at_root(alone, left_out)
-    for (positions, nodes), counts in zip(pairs.levels[1:], deeper):
-        chances[positions] = smoothing.at(nodes, counts, chances[positions], left_out)
-    return alone, chances
-
-
 def _score_chunk(
-    _number: int,
-    rows: Iterator[dict],
-    tree: Tree,
-    smoothing: Smoothing,
-    shards: int,
-    tails_of: Callable,
-) -> Iterator[Columns]:
-    texts, *answers = rows
-    chunk = TokenChunk.unpacked(texts["block"])
-    on_pairs = [row for row in answers if row["shard"] < shards]
-    alone, chances = _common_chances(chunk, on_pairs, tree, smoothing, shards)
-    on_tails = answers[len(on_pairs) :]
-    for (_, positions), row in zip(tails_of(chunk).by_shard(), on_tails, strict=True):
-        refine(chances, positions, row["block"])
+    texts: dict, answers: np.ndarray, tree: Tree, smoothing: Smoothing, min_count: int, shards: int
+) -> Columns:
+    chunk = CountedChunk.unpacked(texts["block"], tree, smoothing)
+    chances = smoothing.along(tree, chunk.nodes, chunk.counts)
+    refine(chances, ChunkTails(chunk, tree, min_count, shards, range(shards)).positions, answers)
 
+    alone = chunk.counts[0]
     base = smoothing.at_root(alone)
     per_text = partial(np.add.reduceat, indices=np.cumsum(chunk.lengths) - chunk.lengths)
-    yield {
+    return {
         "doc_id": texts["doc_ids"],
         "training": chunk.training > 0,
         "n_tokens": chunk.lengths,

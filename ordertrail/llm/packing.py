@@ -1,18 +1,97 @@
 """Arrays of non-negative integers as few bytes, for data with one entry per token of a corpus."""
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 
+# The bit that is set in all but the last byte of a value.
+_GOES_ON = 128
+
+# Runs are coded in slabs that fit the processor's cache.
+_SLAB = 2**15
+
 
 def pack(values: np.ndarray) -> bytes:
-    """The values in their narrowest type, all low bytes first, compressed."""
-    narrow = values.astype(np.min_scalar_type(values.max(initial=0)).newbyteorder("<"))
-    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
-    return bytes([narrow.itemsize]) + zstandard.compress(planes.tobytes(), 1)
+    """The lowest seven bits of all values, then the next seven of those with more, compressed."""
+    # Short matches among such numbers are chance, and cost more than the bytes that they replace.
+    settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=8)
+    compressor = zstandard.ZstdCompressor(compression_params=settings).compressobj()
+    parts = [len(values).to_bytes(8)]
+    while len(values):
+        more = values >= _GOES_ON
+        plane = values.astype(np.uint8) & (_GOES_ON - 1) | more.view(np.uint8) << 7
+        parts += [compressor.compress(plane), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        values = values[np.flatnonzero(more)] >> 7
+    return b"".join([*parts, compressor.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The values that were packed, as 64-bit integers."""
-    width = packed[0]
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(width, -1)
-    return np.stack(planes, axis=1).ravel().view(f"<u{width}").astype(np.int64)
+    data = zstandard.ZstdDecompressor().decompressobj().decompress(packed[8:])
+    return _from_planes(np.frombuffer(data, np.uint8), int.from_bytes(packed[:8]))
+
+
+def pack_runs(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The values from each bound to the next as a string of bytes, seven bits to a byte.
+
+    A run needs no header and no call of its own, so short runs cost no more per value.
+    """
+    slabs, offsets, size = [], np.zeros(len(bounds), np.int32), 0
+    for start in range(0, len(values), _SLAB):
+        data, ends = _encoded(values[start : start + _SLAB])
+        own = slice(*np.searchsorted(bounds, [start, start + _SLAB], "right"))
+        offsets[own] = size + ends[bounds[own] - start - 1]
+        slabs.append(data)
+        size += len(data)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(slabs))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def unpack_runs(runs: pa.ChunkedArray) -> np.ndarray:
+    """The values of all the runs, end to end."""
+    joined = runs.cast(pa.large_binary()).combine_chunks()
+    if not len(joined):
+        return np.empty(0, np.int64)
+    _, offsets, content = joined.buffers()
+    first, last = np.frombuffer(offsets, np.int64)[[joined.offset, joined.offset + len(joined)]]
+    data = np.frombuffer(content, np.uint8)[first:last]
+    values, done = np.empty(np.count_nonzero(data < _GOES_ON), np.int64), 0
+    while len(data):
+        ends = np.flatnonzero(data[:_SLAB] < _GOES_ON)
+        slab, data = np.split(data, [ends[-1] + 1])
+        values[done : done + len(ends)] = _decoded(slab, ends)
+        done += len(ends)
+    return values
+
+
+def _from_planes(planes: np.ndarray, size: int) -> np.ndarray:
+    values = (planes[:size] & (_GOES_ON - 1)).astype(np.int64)
+    if len(more := np.flatnonzero(planes[:size] >= _GOES_ON)):
+        values[more] |= _from_planes(planes[size:], len(more)) << 7
+    return values
+
+
+def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values' bytes, highest first, and where each value ends."""
+    sizes, higher = np.ones(len(values), np.int64), []
+    which, rest = np.arange(len(values)), values
+    while len(more := np.flatnonzero(rest >= _GOES_ON)):
+        which, rest = which[more], rest[more] >> 7
+        higher.append((which, rest))
+        sizes[which] = len(higher) + 1
+    ends = np.cumsum(sizes)
+    data = np.empty(ends[-1], np.uint8)
+    data[ends - 1] = values.astype(np.uint8) & (_GOES_ON - 1)
+    for back, (which, rest) in enumerate(higher, start=2):
+        data[ends[which] - back] = rest.astype(np.uint8) | _GOES_ON
+    return data, ends
+
+
+def _decoded(data: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    values = data[lasts].astype(np.int64)
+    which, at, shift = np.arange(len(lasts)), lasts - 1, 7
+    while len(more := np.flatnonzero(data[at] >= _GOES_ON)):
+        which, at = which[more], at[more]
+        values[which] |= (data[at] - _GOES_ON).astype(np.int64) << shift
+        at, shift = at - 1, shift + 7
+    return values

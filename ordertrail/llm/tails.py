@@ -4,146 +4,211 @@ A token's *tail* is what its context has beyond the longest common one. Tails ar
 shortest rare context, so a shard gets whole subtrees, and none is large however common a word is.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from ordertrail.llm.batches import positions_within
-from ordertrail.llm.contexts import Smoothing, TokenChunk, Tree
+from ordertrail.llm.contexts import NO_TOKEN, CountedChunk, Smoothing, Tree, shard_of, stable_order
 from ordertrail.llm.packing import pack, unpack
-from ordertrail.llm.words import extend_hashes
+from ordertrail.llm.words import extend_hashes, sum_runs
 
-_NO_TOKEN = 0
+# Rows are turned into columns and back in slabs that fit the processor's cache.
+_SLAB_TAILS = 2**13
 
 
 class Tails(NamedTuple):
-    """The `tokens` that followed common `nodes`, and a row of `older` tokens for each step back."""
+    """The `tokens` that followed common `nodes`, and whether they are `training` tokens.
+
+    A tail's `path` has a number for each depth from the root: as far as its node reaches, how often
+    the token followed that much of the context, and from there on the context's older tokens.
+    """
 
     nodes: np.ndarray
     tokens: np.ndarray
-    older: np.ndarray
+    training: np.ndarray
+    path: np.ndarray
 
     @classmethod
-    def unpacked(cls, blocks: Iterable[list[bytes]]) -> "Tails":
-        """The tails of all the blocks, in order."""
-        parts = []
-        for block in blocks:
-            nodes, values, hashes = map(unpack, block)
-            values -= 1
-            values[values < 0] = hashes
-            parts.append((nodes, values.reshape(-1, len(nodes))))
-        nodes, values = map(np.hstack, zip(*parts))
-        return cls(nodes, values[0], values[1:])
-
-    def packed(self) -> list[bytes]:
-        """Hashes lie apart from the small numbers, which then take few bytes."""
-        values = np.append(self.tokens, self.older)
-        is_hash = values >= 2**31
-        return list(map(pack, [self.nodes, (values + 1) * ~is_hash, values[is_hash]]))
+    def received(cls, values: np.ndarray, smoothing: Smoothing, max_depth: int) -> "Tails":
+        """The tails that `ChunkTails.requests` gave, from any number of chunks."""
+        columns = np.empty((max_depth + 3, len(values) // (max_depth + 3)), np.int64)
+        rows = values.reshape(-1, len(columns))
+        for slab in _slabs(len(rows)):
+            columns[:, slab] = rows[slab].T
+        tokens, path = columns[1] >> 1, columns[2:]
+        path[0] += smoothing.if_common(tokens)
+        return cls(columns[0], tokens, columns[1] & 1 > 0, path)
+
+    def older(self, rows: np.ndarray, step: int, tree: Tree) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these tails have a token `step` further back than their node, and that token."""
+        at = ((tree.depth + step) * len(self.nodes))[self.nodes[rows]] + rows
+        tokens = self.path.take(at, mode="clip")
+        going_on = np.flatnonzero((at < self.path.size) & (tokens != NO_TOKEN))
+        return going_on, tokens[going_on]
 
 
 class ChunkTails:
-    """The tails of a chunk that leave the tree at one of the nodes `forks`, dealt into shards."""
-
-    def __init__(
-        self, chunk: TokenChunk, tree: Tree, forks: np.ndarray, max_depth: int, shards: range
-    ):
-        self._nodes = np.zeros(len(chunk.codes), np.int64)
-        for positions, nodes in tree._replace(retained=np.ones_like(forks)).walk(chunk):
-            self._nodes[positions] = nodes
-        # A common token goes by the number of its node, which is shorter than its hash.
-        numbers = tree.node_after(chunk.vocabulary)
-        self._tokens = np.where(numbers >= 0, numbers, chunk.vocabulary)[chunk.codes]
-        self._depth = tree.depth[self._nodes]
-        self._length = np.minimum(positions_within(chunk.lengths) + 1, max_depth) - self._depth
-        self._steps = np.arange(1, max_depth + 1)[:, None]
-
-        at = np.flatnonzero((self._length > 0) & forks[self._nodes])
-        tops = extend_hashes(tree.context[self._nodes[at]], self._tokens[at - self._depth[at] - 1])
-        shard = (extend_hashes(tops, 0) >> 32) % len(shards)
-        order = np.argsort(shard.astype(np.min_scalar_type(len(shards))), kind="stable")
-        self._positions, self._shard = at[order], shards.start + shard[order]
-
-    def by_shard(self) -> Iterator[tuple[int, np.ndarray]]:
-        """The positions of each shard that gets any, by rising shard."""
-        firsts = np.flatnonzero(np.diff(self._shard, prepend=-1))
-        for start, stop in pairwise([*firsts, len(self._shard)]):
-            yield int(self._shard[start]), self._positions[start:stop]
-
-    def at(self, positions: np.ndarray) -> Tails:
-        """The tails of the tokens at these positions."""
-        older = self._tokens.take(positions - self._depth[positions] - self._steps, mode="wrap")
-        older[self._steps > self._length[positions]] = _NO_TOKEN
-        return Tails(self._nodes[positions], self._tokens[positions], older)
+    """The tails of a chunk that go to the shards of `wave`, in the order of their `shard`.
+
+    A tail ends where its context takes in words that are known to be rarer than `min_count`.
+    """
+
+    def __init__(self, chunk: CountedChunk, tree: Tree, min_count: int, shards: int, wave: range):
+        small = np.min_scalar_type(2 * len(chunk.counts))
+        self._chunk, depth = chunk, tree.depth.astype(small)[chunk.nodes]
+        reach = _reach(chunk, depth, min_count)
+        tops = chunk.tokens.take(np.arange(-1, len(depth) - 1) - depth, mode="wrap")
+        tops += extend_hashes(tree.context, 0)[chunk.nodes]
+        shard = shard_of(tops, shards)
+        own = np.flatnonzero((reach > depth) & (shard >= wave.start) & (shard < wave.stop))
+        self._order, self._rising = stable_order(shard[own]), own
+        self._depth, self._reach = depth[own], reach[own]
+        self.positions = own[self._order]
+        self.shard = shard[self.positions]
+
+    def requests(self, tree: Tree) -> np.ndarray:
+        """A row of small numbers for each tail. The shard knows a common token's own count."""
+        chunk = self._chunk
+        learns = np.repeat(chunk.training > 0, chunk.lengths)
+        rows = np.empty((len(self._order), len(chunk.counts) + 2), np.int64)
+        for slab in _slabs(len(rows)):
+            at, columns = self._rising[slab], rows[slab].T
+            tokens = chunk.tokens[at]
+            columns[0], columns[1] = chunk.nodes[at], tokens << 1 | learns[at]
+            columns[2] = chunk.counts[0][at] * (tokens >= len(tree.context))
+            for depth, counts in enumerate(chunk.counts[1:], start=1):
+                older = chunk.tokens.take(at - depth, mode="wrap")
+                older *= (depth > self._depth[slab]) & (depth <= self._reach[slab])
+                columns[depth + 2] = counts[at] + older
+        return rows.take(self._order, axis=0)
+
+
+def _slabs(size: int) -> list[slice]:
+    return [slice(start, start + _SLAB_TAILS) for start in range(0, size, _SLAB_TAILS)]
+
+
+def _reach(chunk: CountedChunk, depth: np.ndarray, min_count: int) -> np.ndarray:
+    """The length of each token's longest context that may have been seen `min_count` times."""
+    max_depth = len(chunk.counts) - 1
+    # A pair occurs as often as the context that its words are for the next token.
+    often = sum((counts >= min_count).astype(depth.dtype) for counts in chunk.counts)
+    longest = np.maximum(often, (often > depth).astype(depth.dtype) * max_depth)
+    longest[np.cumsum(chunk.lengths) - 1] = 1
+    reach = np.full_like(depth, max_depth)
+    for newer in range(max_depth):
+        reach = np.minimum(reach, np.roll(longest, newer + 1) + newer)
+    return reach
 
 
 class Subtrees:
     """One shard's retained contexts and what followed them, from the block that `grow` made."""
 
-    def __init__(self, block: list[bytes] | None = None):
-        arrays = map(unpack, block) if block else np.empty((5, 0), np.int64)
-        contexts, self._total, self._distinct, pairs, counts = arrays
-        self._contexts, self._pairs = pd.Index(contexts), pd.Index(pairs)
-        self._counts = np.append(counts, 0)
-
-    def look_up(self, tails: Tails, tree: Tree) -> list[bytes]:
-        """For each step back: which tails are still in a retained context, and its figures."""
-        rows, contexts, answer = np.arange(len(tails.nodes)), tree.context[tails.nodes], []
-        for older in tails.older:
-            contexts = extend_hashes(contexts, older[rows])
-            nodes = self._contexts.get_indexer(contexts)
-            found = nodes >= 0
-            if not found.any():
-                break
+    def __init__(self, block: list[bytes] | None, tree: Tree):
+        self._tree, self._levels = tree, []
+        arrays, contexts = map(unpack, block or []), tree.context
+        for children, older, distinct, tokens, counts in zip(*[arrays] * 5):
+            contexts = extend_hashes(np.repeat(contexts, children), older)
+            pairs = extend_hashes(np.repeat(contexts, distinct), tokens)
+            figures = sum_runs(counts, distinct), distinct, np.append(counts, 0)
+            self._levels.append((pd.Index(contexts), pd.Index(pairs), *figures))
+
+    def look_up(self, tails: Tails) -> tuple[np.ndarray, np.ndarray]:
+        """The answers to the tails, end to end, and the bounds between them.
+
+        An answer has three positive numbers for each retained context of the tail, and then a 0.
+        """
+        rows, contexts = np.arange(len(tails.nodes)), self._tree.context[tails.nodes]
+        sizes, steps = np.ones_like(rows), []
+        for step, (known, pairs, total, distinct, counts) in enumerate(self._levels, start=1):
+            going_on, older = tails.older(rows, step, self._tree)
+            rows, contexts = rows[going_on], extend_hashes(contexts[going_on], older)
+            nodes = known.get_indexer(contexts)
+            found = np.flatnonzero(nodes >= 0)
             rows, contexts, nodes = rows[found], contexts[found], nodes[found]
-            pairs = self._pairs.get_indexer(extend_hashes(contexts, tails.tokens[rows]))
-            figures = [self._total[nodes], self._distinct[nodes], self._counts[pairs]]
-            answer += [pack(found.view(np.uint8)), pack(np.concatenate(figures))]
-        return answer
+            seen = counts[pairs.get_indexer(extend_hashes(contexts, tails.tokens[rows]))]
+            steps += [(rows, total[nodes]), (rows, distinct[nodes]), (rows, seen + 1)]
+            sizes[rows] = len(steps) + 1
+        bounds = np.cumulative_sum(sizes, include_initial=True)
+        answers = np.zeros(bounds[-1], np.int64)
+        for place, (rows, figures) in enumerate(steps):
+            answers[bounds[rows] + place] = figures
+        return answers, bounds
 
 
-def refine(chances: np.ndarray, positions: np.ndarray, answer: list[bytes]) -> None:
+def refine(chances: np.ndarray, positions: np.ndarray, answers: np.ndarray) -> None:
     """Carry the chances at these positions down the contexts that `look_up` found for them."""
-    for found, figures in zip(answer[::2], answer[1::2]):
-        positions = positions[unpack(found) > 0]
-        total, distinct, counts = unpack(figures).reshape(3, -1)
-        nodes = np.arange(len(positions))
-        chances[positions] = Smoothing(total, distinct).at(nodes, counts, chances[positions])
+    at = np.append(0, np.flatnonzero(answers == 0) + 1)[:-1]
+    while len(found := np.flatnonzero(answers[at] > 0)):
+        positions, at = positions[found], at[found]
+        smoothing, counts = Smoothing(answers, answers[1:]), answers[at + 2] - 1
+        chances[positions] = smoothing.at(at, counts, chances[positions])
+        at += 3
 
 
 def grow(
-    tails: Tails, inherited: np.ndarray, tree: Tree, min_count: int, min_divergence: float
+    tails: Tails, tree: Tree, common: Smoothing, min_count: int, min_divergence: float
 ) -> tuple[list[bytes], np.ndarray]:
-    """A shard's block for `Subtrees`, and the common nodes from which its retained contexts hang.
-
-    `inherited` is each token's chance at its common node, with that occurrence left out.
-    """
-    rows, contexts, above = np.arange(len(tails.nodes)), tree.context[tails.nodes], tails.nodes
-    levels = []
-    for older in tails.older:
-        contexts = extend_hashes(contexts, older[rows])
+    """A shard's block for `Subtrees`, and the common nodes from which its contexts hang."""
+    rows = np.flatnonzero(tails.training)
+    above = tails.nodes[rows]
+    inherited = common.along(tree, tails.nodes, tails.path, left_out=1)[rows]
+    contexts, levels = tree.context[above], []
+    for step in range(1, len(tails.path)):
+        going_on, older = tails.older(rows, step, tree)
+        contexts = extend_hashes(contexts[going_on], older)
         nodes, names = pd.factorize(contexts)
         total = np.bincount(nodes)
-        tested = np.flatnonzero((older[rows] != _NO_TOKEN) & (total[nodes] >= min_count))
-        rows, contexts, nodes, inherited = (x[tested] for x in (rows, contexts, nodes, inherited))
-
-        pairs, pair_names = pd.factorize(extend_hashes(contexts, tails.tokens[rows]))
-        counts, owner = np.bincount(pairs), np.empty_like(pair_names)
-        parent = np.full_like(names, -1)
-        owner[pairs], parent[nodes] = nodes, above[tested]
+        tested = np.flatnonzero((total >= min_count)[nodes])
+        going_on, contexts, nodes, older = (x[tested] for x in (going_on, contexts, nodes, older))
+        rows, inherited, above = (x[going_on] for x in (rows, inherited, above))
+
+        tokens = tails.tokens[rows]
+        pairs, pair_names = pd.factorize(extend_hashes(contexts, tokens))
+        counts, (owner, follower) = np.bincount(pairs), np.empty((2, len(pair_names)), np.int64)
+        parent, oldest = np.full((2, len(names)), -1)
+        owner[pairs], follower[pairs] = nodes, tokens
+        parent[nodes], oldest[nodes] = above, older
         smoothing = Smoothing(total, np.bincount(owner, minlength=len(names)))
         chances = smoothing.at(nodes, counts[pairs], inherited, left_out=1)
         gain = np.bincount(nodes, np.log(chances / inherited), len(names))
         retained = (parent >= 0) & (gain >= min_divergence * total)
-        levels.append((retained, parent, owner, [names, *smoothing], [pair_names, counts]))
+        levels.append(_Level(retained, parent, oldest, owner, follower, counts))
         inherited, above = chances, nodes
 
-    needed, kept = np.empty(0, np.int64), []
-    for retained, parent, owner, per_node, per_pair in reversed(levels):
-        retained[needed] = True
-        needed = parent[retained]
-        kept.append([x[retained] for x in per_node] + [x[retained[owner]] for x in per_pair])
-    return [pack(np.concatenate(x).view(np.uint64)) for x in zip(*kept)], np.unique(needed)
+    needed = np.empty(0, np.int64)
+    for level in reversed(levels):
+        level.retained[needed] = True
+        needed = level.parent[level.retained]
+    return _packed(levels, len(tree.context)), np.unique(needed)
+
+
+class _Level(NamedTuple):
+    """The contexts one step further from their common nodes, and their pairs by `owner`."""
+
+    retained: np.ndarray
+    parent: np.ndarray
+    oldest: np.ndarray
+    owner: np.ndarray
+    follower: np.ndarray
+    counts: np.ndarray
+
+
+def _packed(levels: list[_Level], size: int) -> list[bytes]:
+    """The retained contexts in the order of their parents, so that no hash has to be stored."""
+    block, place = [], np.arange(size)
+    for retained, parent, oldest, owner, follower, counts in levels:
+        nodes, children = _grouped(np.flatnonzero(retained), parent, place, size)
+        size, place = len(nodes), np.empty_like(parent)
+        place[nodes] = np.arange(size)
+        pairs, distinct = _grouped(np.flatnonzero(retained[owner]), owner, place, size)
+        block += [children, oldest[nodes], distinct, follower[pairs], counts[pairs]]
+    return list(map(pack, block))
+
+
+def _grouped(
+    members: np.ndarray, owner: np.ndarray, place: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The members in the order of their owners' places, and how many each place has."""
+    places = place[owner[members]]
+    return members[stable_order(places)], np.bincount(places, minlength=size)

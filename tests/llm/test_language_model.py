@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from ordertrail.folders import Folder, shared_root
 from ordertrail.llm.language_model import fit, score, tokenize
 from ordertrail.llm.queries import language_model_scores
 from tests.comparison import assert_same_rows, mapping, rows
@@ -128,6 +129,16 @@ def test_scores_do_not_depend_on_where_contexts_are_held(spark, small_data, comm
     assert_same_rows(rows(score(model, chunks)), [plain.row(*doc) for doc in docs])
 
 
+def test_the_fitted_corpus_is_scored_without_looking_its_tokens_up_again(spark, small_data):
+    docs = documents(spark, sample_documents(small_data))
+    chunks = tokenize(docs, F.col("doc_id") % 5 != 0)
+    model, shared = fit(chunks, common_share=0.002), Folder(spark, shared_root(spark))
+    _, before = shared.extent()
+    scores = rows(score(model, chunks))
+    assert shared.extent()[1] - before < sum(row["n_tokens"] for row in scores) / 2
+    assert_same_rows(rows(score(model, chunks.select("*"))), scores)
+
+
 def test_every_state_is_a_distribution():
     plain = PlainTree(["a b a b c", "a b a c", "b b b a", "a b a b c"])
     assert len(plain.states) > 3
