@@ -6,7 +6,7 @@ from ordertrail.llm import mixing
 from ordertrail.llm.corpus import read_table, settle
 from ordertrail.llm.decontamination import drop_contaminated
 from ordertrail.llm.queries import MIX_BUDGET, training_mix
-from ordertrail.llm.repeats import drop_repeats
+from ordertrail.llm.repeats import PASSAGE_WORDS, drop_repeats
 from ordertrail.llm.simhash import drop_near_duplicates
 from ordertrail.llm.toxicity import drop_toxic
 
@@ -22,8 +22,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long string that occurs twice, and drop the documents left with nothing."""
-    return drop_repeats(docs)
+    """Cut out what occurs twice and has 400 bytes or over 50 words; drop documents left empty."""
+    return drop_repeats(docs, passage_words=PASSAGE_WORDS)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

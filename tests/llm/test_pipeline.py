@@ -54,6 +54,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     assert set(copies) <= set(texts) and max(copies.values()) == 2
 
 
+def test_repeated_passages_of_over_fifty_words_go_however_short_the_words_are(spark, folder):
+    fifty, more = (" ".join(f"{tag}{n}" for n in range(size)) for tag, size in zip("ab", (50, 51)))
+    wrapped = more.replace("0 ", "0\r\n")
+    texts = [f"one {more} two", f"three {wrapped} four", more, f"x {fifty} y", f"z {fifty} w"]
+    cut = corpus_pipeline.repeated_passages(spark, documents(spark, enumerate(texts)), folder)
+    kept = {0: "one  two", 1: "three  four", 3: texts[3], 4: texts[4]}
+    assert mapping(cut, "doc_id", "text") == kept
+
+
 @pytest.mark.parametrize("docs", [ODD_DOCUMENTS, []], ids=["odd", "empty"])
 def test_odd_tables_pass_through_all_stages(spark, folder, docs):
     write_corpus(spark, folder, docs, [])
