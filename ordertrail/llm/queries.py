@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordertrail.llm import language_model, mixing
 from ordertrail.llm.corpus import read_table
 from ordertrail.llm.decontamination import find_contamination
-from ordertrail.llm.repeats import remove_repeats
+from ordertrail.llm.repeats import PASSAGE_WORDS, remove_repeats
 from ordertrail.llm.simhash import near_duplicate_groups
 from ordertrail.llm.token_counts import count_tokens
 from ordertrail.llm.top_k import is_finite, top_k
@@ -62,14 +62,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is repeated anywhere, and a digest of the rest."""
-    removed = F.aggregate("spans", F.lit(0), lambda n, span: n + (span.stop - span.start))
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    """How much of each document is repeated anywhere, and a digest of the rest.
+
+    Repeated passages of over 50 words are counted beside that, as many are too short to be removed.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return remove_repeats(docs, passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
-        removed.cast("long").alias("n_removed"),
+        _bytes_in("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _bytes_in("passages").alias("n_passage_bytes"),
+        F.size("passages").cast("long").alias("n_passages"),
     )
 
 
@@ -123,6 +128,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 
+def _bytes_in(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0), lambda n, span: n + (span.stop - span.start)).cast("long")
+
+
 def _held_out(one_in: int) -> Column:
     """Whether a document is kept from training. One without an id is."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % one_in == 0, F.lit(True))

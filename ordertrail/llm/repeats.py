@@ -64,20 +64,32 @@ def remove_repeats(
     docs: DataFrame,
     window_bytes: int = WINDOW_BYTES,
     segments_per_anchor: int = SEGMENTS_PER_ANCHOR,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Every row's `doc_id`, its `n_bytes`, the `spans` removed from it and the bytes `kept`.
 
     A byte goes if it lies in a string of `window_bytes` that also starts anywhere else, in this or
     another document. All occurrences go, so repeated rows remove each other. Spans are the maximal
     runs, in order, as byte offsets `start` (from 0) and `stop` (exclusive). A null text is empty.
+
+    With `passage_words`, the further spans `passages` are those covered by a run of that many words
+    that also starts anywhere else. They are only reported, and have no bearing on `kept`.
     """
     texts = _byte_texts(docs)
-    found = with_findings(texts, _spans_by_key(texts, Bytes, window_bytes, segments_per_anchor))
-    return found.select(
+    spans = _spans_by_key(texts, Bytes, window_bytes, segments_per_anchor)
+    reported = []
+    if passage_words:
+        # More segments than that could hold more distinct words than an index has symbols.
+        capacity = min(segments_per_anchor, SEGMENTS_PER_ANCHOR)
+        passages = _spans_by_key(texts, SpacedWords, passage_words, capacity)
+        spans = settle(spans.join(passages.toDF("key", "passages"), "key", "full"))
+        reported = [F.coalesce("passages", F.array()).alias("passages")]
+    return with_findings(texts, spans).select(
         "key.doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
         F.coalesce(_kept(F.col("text")), "text").alias("kept"),
+        *reported,
     )
 
 

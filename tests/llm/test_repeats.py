@@ -119,3 +119,51 @@ def test_cut_documents_stay_valid_text(spark):
     kept = {0: "one  two", 1: "three  four", 4: None, 5: "", 6: "clean"}
     assert mapping(cut, "doc_id", "text") == kept
     assert mapping(cut, "doc_id", "n_chars") == {0: 8, 1: 11, 4: -1, 5: -1, 6: -1}
+
+
+def plain_passages(docs: list[tuple], length: int = 51) -> list[dict]:
+    def runs(text):
+        places, words = list(re.finditer(rb"[^\x20\x09-\x0D]+", text)), text.split()
+        ends = enumerate(zip(places, places[length - 1 :]))
+        return [(hash(tuple(words[at : at + length])), a.start(), z.end()) for at, (a, z) in ends]
+
+    texts = [(text or "").encode() for _, text in docs]
+    counts = Counter(run for text in texts for run, _, _ in runs(text))
+    expected = []
+    for (doc_id, _), text in zip(docs, texts):
+        covered = bytearray(len(text))
+        for run, start, stop in runs(text):
+            if counts[run] > 1:
+                covered[start:stop] = b"x" * (stop - start)
+        spans = [{"start": run.start(), "stop": run.end()} for run in re.finditer(b"x+", covered)]
+        expected.append({"doc_id": doc_id, "passages": spans})
+    return expected
+
+
+@pytest.mark.concurrent
+def test_the_samples_passages_match_counting_all_runs_of_words(spark, small_data):
+    expected = [
+        {
+            "doc_id": row["doc_id"],
+            "n_passage_bytes": sum(span["stop"] - span["start"] for span in row["passages"]),
+            "n_passages": len(row["passages"]),
+        }
+        for row in plain_passages(sample_documents(small_data))
+    ]
+    assert_same_rows(rows(repeated_spans(spark, small_data)), expected)
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize(("length", "capacity"), [(51, 2), (4, 512)])
+def test_overlapping_passages_of_words_are_reported_beside_the_spans(spark, length, capacity):
+    draw = random.Random(length)
+    sources = [prose("source", 120).split(), list("ab" * 60), list(map(str, range(120)))]
+
+    def part():
+        words = draw.choice(sources)[draw.randrange(40) :][: draw.randrange(45, 70)]
+        return draw.choice([" ", " ", "\t\n"]).join(words) + draw.choice([" ", "é ", " \x00 "])
+
+    docs = [*[(doc_id, part() + part()) for doc_id in range(20, 40)], *ODD_DOCUMENTS[:-1]]
+    found = rows(remove_repeats(documents(spark, docs), 400, capacity, passage_words=length))
+    assert_same_rows(found, plain_passages(docs, length))
+    assert_same_rows(found, plain_removal(docs))
