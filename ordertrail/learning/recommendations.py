@@ -7,6 +7,7 @@ the most popular ones, and the rest of the catalogue need not be scored.
 """
 
 import logging
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ _SMOOTHING_ORDERS = 5
 
 _BROADCAST_RANKS = 10_000
 
+_CANDIDATES_PER_TASK = 250_000
+
 _PURCHASE = ["customer_id", "product_id"]
 
 
@@ -74,16 +77,24 @@ def _candidates(lines: DataFrame, rules: DataFrame, limit: int) -> DataFrame:
     bought, rules = materialize_all(lines.select(*_PURCHASE).distinct(), rules)
     # That far down the ranking, `limit` products remain whichever the customer has bought.
     depths = materialize(bought.groupBy("customer_id").agg((F.count("*") + limit).alias("depth")))
-    ranking = _popularity_ranking(bought, customers=depths.count())
+    customers, all_depths = depths.agg(F.count("*"), F.zeroifnull(F.sum("depth"))).first()
+    ranking = _popularity_ranking(bought, customers)
 
     # Nearly every customer needs the first ranks, so those are broadcast instead of shuffled.
     places, is_top = repeat_rows(depths, "depth", "rank"), F.col("rank") <= _BROADCAST_RANKS
     top = places.where(is_top).join(F.broadcast(ranking.where(is_top)), "rank")
     popular = top.unionByName(places.where(~is_top).join(ranking, "rank"))
+    # A rule applies once for each buyer of its given product.
+    givens = rules.select(F.col("given").alias("product_id")).join(ranking, "product_id")
+    (rules_per_customer,) = givens.agg(F.zeroifnull(F.sum("popularity"))).first()
+    tasks = ceil((2 * all_depths + rules_per_customer * customers) / _CANDIDATES_PER_TASK)
+    tasks = max(tasks, lines.sparkSession.sparkContext.defaultParallelism)
     rules = rules.join(ranking.drop("rank"), "product_id")
     related = bought.toDF("customer_id", "given").join(rules, "given")
     return (
         stack([popular, related, bought.withColumn("owned", F.lit(True))])
+        # Summing before the shuffle would hold all that a task's few input rows multiply into.
+        .repartition(tasks, *_PURCHASE)
         .groupBy(*_PURCHASE)
         .agg(
             F.count("owned").alias("owned"),
