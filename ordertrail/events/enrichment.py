@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.functions.money import sum_amounts
+from ordertrail.functions.text import compact_key
 from ordertrail.sources.exports import read_export
 
 
@@ -50,17 +51,20 @@ def with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.join(order_totals(lines), "order_id", "left")
 
 
-def enrich_orders(exports: Mapping[str, DataFrame]) -> DataFrame:
+def enrich_orders(exports: Mapping[str, DataFrame], uses_items: bool = False) -> DataFrame:
     """Every order with its customer's place, `items`, totals and leading `product_category`.
 
-    `items` holds one order's lines, sorted. Jobs that do not select it never build it.
+    `items` holds one order's lines, sorted. Jobs that do not select it never build it. Those that
+    do can say so by `uses_items`: bare lines are smaller to shuffle than partial lists and totals.
     """
     orders = exports["shop_orders"]
     item = F.struct("order_item_id", "product_id", "category", "price", "freight_value")
+    key = compact_key(F.col("order_id"))
+    keyed = exports["order_items"].where(F.col("order_id").isNotNull()).withColumn("order_key", key)
+    lines = with_category(keyed, exports["shop_products"])
     baskets = (
-        with_category(exports["order_items"], exports["shop_products"])
-        .where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
+        (lines.repartition("order_key") if uses_items else lines)
+        .groupBy("order_key")
         .agg(
             F.sort_array(F.collect_list(item)).alias("items"),
             *line_totals(),
@@ -69,7 +73,7 @@ def enrich_orders(exports: Mapping[str, DataFrame]) -> DataFrame:
     )
     return (
         with_customer_place(orders, exports["shop_customers"])
-        .join(baskets, "order_id", "left")
+        .join(baskets, key == F.col("order_key"), "left")
         .select(*orders.columns, "customer_state", "customer_city", *baskets.columns[1:])
     )
 

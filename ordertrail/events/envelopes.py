@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.events.enrichment import enrich_orders, with_customer_place
+from ordertrail.functions.text import compact_key
 from ordertrail.operators.frames import rows_of
 from ordertrail.operators.sequence import repeat_rows
 from ordertrail.schemas import (
@@ -55,8 +56,9 @@ def without_steps(orders: DataFrame, steps: DataFrame) -> DataFrame:
 
 def orders_with_payload(exports: Mapping[str, DataFrame], payload: Column) -> DataFrame:
     """The enriched orders with the `payload` that all events of an order share."""
-    orders = enrich_orders(exports).withColumn("items", _document_items(F.col("items")))
-    return orders.withColumn("payload", payload)
+    orders = enrich_orders(exports, uses_items=True)
+    listed = orders.withColumn("items", _document_items(F.col("items")))
+    return listed.withColumn("payload", payload)
 
 
 def order_events(orders: DataFrame, source: str = BATCH) -> DataFrame:
@@ -76,11 +78,16 @@ def review_events(exports: Mapping[str, DataFrame], payload: Column) -> DataFram
         .groupBy(*identity, F.col("review_creation_date").alias("occurred_at"))
         .agg(F.count("*").alias("copies"))
     )
-    buyers = with_customer_place(exports["shop_orders"], exports["shop_customers"])
+    single = distinct_reviews.where("copies = 1").withColumnRenamed("copies", "copy_no")
+    repeated = repeat_rows(distinct_reviews.where("copies > 1"), "copies", "copy_no")
+    key = compact_key(F.col("order_id"))
+    orders = exports["shop_orders"].select(key.alias("order_key"), "customer_id")
+    buyers = with_customer_place(orders, exports["shop_customers"]).drop("customer_city")
     content = F.md5(F.to_json(F.struct(*identity, F.unix_micros("occurred_at").alias("time"))))
     return (
-        repeat_rows(distinct_reviews, "copies", "copy_no")
-        .join(buyers.select("order_id", "customer_id", "customer_state"), "order_id", "left")
+        single.unionByName(repeated)
+        .join(buyers, key == F.col("order_key"), "left")
+        .drop("order_key")
         .withColumns({"event_type": F.lit(REVIEWED), "payload": payload})
         .withColumns(envelope(BATCH, F.concat_ws("-", content, "copy_no")))
     )

@@ -33,3 +33,12 @@ def convert(text: Column, kind: DataType, forms: Mapping[DataType, str]) -> Colu
         return text
     value = F.when(has_form(text, forms[kind]), text.try_cast(kind))
     return F.when(F.abs(value) < float("inf"), value) if kind == DOUBLE else value
+
+
+def compact_key(text: Column) -> Column:
+    """Bytes that are equal exactly if the texts are, and half as many for 32 hex digits.
+
+    Shuffles do not compress such ids, so this stands in for one that is only joined or grouped by.
+    """
+    longer = F.concat(F.lit(bytes(17)), text.cast("binary"))
+    return F.when(text.rlike(r"\A[0-9a-f]{32}\z"), F.unhex(text)).otherwise(longer)

@@ -71,10 +71,10 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _open(spark, folder, name).drop(_MALFORMED)
 
 
-def write_csv_export(rows: DataFrame, folder: str, name: str) -> None:
+def write_csv_export(rows: DataFrame, folder: str, name: str, compression: str = "none") -> None:
     """Write a new CSV export that `read_export` restores, except that '' becomes null."""
     writer = rows.write.options(**CSV_DIALECT, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
-    writer.csv(f"{folder}/{name}.csv", header=True, quoteAll=True)
+    writer.csv(f"{folder}/{name}.csv", header=True, quoteAll=True, compression=compression)
 
 
 def save_exports(tables: Mapping[str, DataFrame], folder: str) -> Exports:

@@ -7,8 +7,9 @@
 | source and state | sorting within a day, hence page statistics          |
 | order            | a Bloom filter on the order id                       |
 
-Every load is cut into ranges of time, so that a read skips most of its files whole. Compaction does
-the same across loads.
+Every load is cut into ranges of months, so a read skips most of its files whole. A month is cut
+further by order: the events of an order then travel together, and the payload that they share is
+compressed to one copy however many ranges there are. Compaction cuts by day, across loads.
 """
 
 from dataclasses import dataclass
@@ -107,8 +108,9 @@ class EventStore:
         """Store the events, with a `store_seq` above all earlier ones."""
         so_far = self.table.last_commit().notes
         store_seq = F.monotonically_increasing_id() + so_far.get("last_store_seq", 0) + 1
-        # The id lets a range end even in the middle of one crowded moment.
-        ranges = events.select(EVENT.names).repartitionByRange("occurred_at", "event_id")
+        # The ids let a range end even in the middle of one crowded month or order.
+        order = [F.date_trunc("month", "occurred_at"), "payload.order_id", "event_id"]
+        ranges = events.select(EVENT.names).repartitionByRange(*order)
         numbered = _with_type_folder(ranges).withColumn("store_seq", store_seq)
         return self.table.append(numbered, **notes, **_tallies(so_far, kept=so_far))
 

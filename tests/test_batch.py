@@ -162,3 +162,13 @@ def test_events_are_released_once_when_the_clock_reaches_them(spark, make_data,
     at_once = validate_events(read_stored_events(spark, data_dir), f"{folder}/direct")
     assert_same_rows(rows(ValidatedEvents(spark, folder).valid.read()), rows(at_once.valid))
     assert_same_rows(rows(ValidatedEvents(spark, folder).held.read()), rows(at_once.rejected))
+
+
+def test_ids_that_look_alike_as_bytes_or_numbers_stay_apart(spark, make_data):
+    ids = ["6a" * 16, "6A" * 16, "j" * 16, "6a" * 16 + "\n", "0" * 32, ""]
+    data_dir = make_data(
+        shop_orders=list(map(order, ids)),
+        order_items=[line(order_id, price=float(price)) for price, order_id in enumerate(ids)],
+    )
+    orders = enrich_orders(Exports(spark, data_dir), uses_items=True)
+    assert mapping(orders, "order_value", "order_id") == dict(enumerate(ids))

@@ -122,3 +122,14 @@ def test_rebuilt_exports_give_the_same_order_events_again(spark, small_data, tmp
     originals = order_events(small_data, "first")
     rebuild_exports_from_events(spark, str(tmp_path / "first"), str(tmp_path / "rebuilt"))
     assert_same_rows(order_events(str(tmp_path / "rebuilt"), "second"), originals)
+
+
+def test_an_orders_events_of_one_month_travel_together(spark, make_data, folder):
+    data_dir = make_data(shop_orders=[order(f"o{number}") for number in range(200)])
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        batch.load_event_store(spark, data_dir, folder)
+    query = f"""SELECT DISTINCT payload.order_id, regexp_extract(filename, 'part-[0-9]+')
+        FROM read_parquet('{folder}/event_store/*/*/*.parquet', filename = true)"""
+    trips = duckdb.sql(query).fetchall()
+    assert len({task for _, task in trips}) == 8
+    assert 200 <= len(trips) < 200 + 8
