@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from ordertrail.events import rules
 from ordertrail.functions.text import non_empty
-from ordertrail.operators.ranking import first_per_key
+from ordertrail.operators.ranking import first_per_key, without_rare_copies
 from ordertrail.schemas import (
     FCT_EVENTS,
     FCT_ORDER_ITEMS,
@@ -43,6 +43,11 @@ class Fact:
         valid = rules.passing(self.candidates(events))
         return first_per_key(valid, self.key, self.precedence).select(self.schema.names)
 
+    def stored_rows(self, events: DataFrame) -> DataFrame:
+        """Like `rows`, for events that lie in files. Only the facts that compete are shuffled."""
+        valid = rules.passing(self.candidates(events))
+        return without_rare_copies(valid, self.key, self.precedence).select(self.schema.names)
+
     def table(self, spark: SparkSession, folder: str) -> Table:
         """This fact table in `folder`."""
         return Table(spark, f"{folder}/{self.name}", self.schema, self.key)

@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertrail.operators.frames import materialize, stack
+from ordertrail.operators.lookups import split_by_keys
+
 _HEATS = 256
 
 
@@ -25,6 +28,21 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
 
 
+def without_rare_copies(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Like `first_per_key`, for rows that are cheap to read again and seldom share a key.
+
+    The keys' hashes are counted first. Only the rows whose hash may repeat are shuffled whole.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    if repeated.isEmpty():
+        return rows
+    maybe, never = split_by_keys(hashed, repeated, ["_hash"])
+    return stack([first_per_key(maybe, key, order), never]).drop("_hash")
+
+
 def top_per_large_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:

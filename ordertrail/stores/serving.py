@@ -81,7 +81,7 @@ class ServingLayer:
             since = table.last_commit().notes.get("bookmark")
             events = store.read(EventFilter(fact.event_type), since)
             notes |= self._vet(fact, events)
-            return table.insert_absent_batch(fact.rows(events), bookmark=bookmark, **notes)
+            return table.insert_absent_batch(fact.stored_rows(events), bookmark=bookmark, **notes)
 
         return self._fill(facts, run_id, catch_up_table)
 
