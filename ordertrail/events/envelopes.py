@@ -39,7 +39,7 @@ def lifecycle_steps(orders: DataFrame) -> DataFrame:
 def without_steps(orders: DataFrame, steps: DataFrame) -> DataFrame:
     """Blank the times of `steps` (`order_id`, `event_type`), and drop orders left with none."""
     # CSV turns an empty id into null, and that order too must be recognised.
-    order_id = F.coalesce("order_id", F.lit(""))
+    order_id = compact_key(F.coalesce("order_id", F.lit("")))
     known = steps.groupBy(order_id.alias("known_id")).agg(
         *[F.bool_or(F.col("event_type") == step).alias(step) for step in LIFECYCLE_TYPES]
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordertrail.events import envelopes
 from ordertrail.events.envelopes import ORDER_FIELDS, REVIEW_FIELDS, stored_payload
 from ordertrail.operators.frames import materialize, materialize_all
+from ordertrail.operators.lookups import narrowed_to
 from ordertrail.schemas import BATCH, EVENT, LIFECYCLE, LIFECYCLE_TYPES, REVIEWED
 from ordertrail.stores.event_store import EventFilter, EventStore
 
@@ -46,9 +47,9 @@ def _new_orders(exports: Mapping[str, DataFrame], store: EventStore) -> DataFram
             .where(F.col("event_type").isin(LIFECYCLE_TYPES))
             .select("payload.order_id", "event_type")
         )
-        # Written out, so that Spark knows whether they are few enough to spare the lines a shuffle.
         orders = materialize(envelopes.without_steps(exports["shop_orders"], stored_steps))
-        lines = exports["order_items"].join(orders, "order_id", "left_semi")
+        # Filtered where they lie. The few rows that pass by chance find no order later on.
+        lines = narrowed_to(exports["order_items"], orders, ["order_id"])
         exports = {**exports, "shop_orders": orders, "order_items": lines}
     payload = stored_payload([*ORDER_FIELDS, "product_category"])
     return envelopes.orders_with_payload(exports, payload).select("order_id", *LIFECYCLE, "payload")
