@@ -27,9 +27,17 @@ class NewEvents:
     reviews: DataFrame
 
     @classmethod
-    def find(cls, exports: Mapping[str, DataFrame], store: EventStore) -> "NewEvents":
-        """Compare the exports, of which the reviews are optional, with the store."""
-        return cls(_new_orders(exports, store), _new_reviews(exports, store))
+    def find(
+        cls, exports: Mapping[str, DataFrame], store: EventStore, changed: DataFrame | None = None
+    ) -> "NewEvents":
+        """Compare the exports, of which the reviews are optional, with the store.
+
+        If the store is known to be complete but for some orders and their reviews, `changed` can
+        give their `order_id`. All others are then passed over where they lie.
+        """
+        by_order = {"shop_orders", "order_reviews"} & set(exports)
+        exports = {**exports, **{name: _near(changed, exports[name]) for name in by_order}}
+        return cls(_new_orders(exports, store, changed), _new_reviews(exports, store, changed))
 
     def materialized(self) -> "NewEvents":
         """The same events with their joins done, for jobs that read them more than once."""
@@ -40,10 +48,21 @@ class NewEvents:
         return envelopes.order_events(self.orders).select(EVENT.names).unionByName(self.reviews)
 
 
-def _new_orders(exports: Mapping[str, DataFrame], store: EventStore) -> DataFrame:
+def _near(changed: DataFrame | None, rows: DataFrame, order_id: str = "order_id") -> DataFrame:
+    """The rows of the changed orders, and of a few others that are the same for every table."""
+    if changed is None:
+        return rows
+    keyed = rows.withColumn("_order", F.coalesce(order_id, F.lit("")))
+    wanted = changed.select(F.coalesce("order_id", F.lit("")).alias("_order"))
+    return narrowed_to(keyed, wanted, ["_order"]).drop("_order")
+
+
+def _new_orders(
+    exports: Mapping[str, DataFrame], store: EventStore, changed: DataFrame | None
+) -> DataFrame:
     if not store.table.is_empty():
         stored_steps = (
-            store.read(EventFilter(source=BATCH))
+            _near(changed, store.read(EventFilter(source=BATCH)), "payload.order_id")
             .where(F.col("event_type").isin(LIFECYCLE_TYPES))
             .select("payload.order_id", "event_type")
         )
@@ -55,9 +74,11 @@ def _new_orders(exports: Mapping[str, DataFrame], store: EventStore) -> DataFram
     return envelopes.orders_with_payload(exports, payload).select("order_id", *LIFECYCLE, "payload")
 
 
-def _new_reviews(exports: Mapping[str, DataFrame], store: EventStore) -> DataFrame:
+def _new_reviews(
+    exports: Mapping[str, DataFrame], store: EventStore, changed: DataFrame | None
+) -> DataFrame:
     stored = store.read(EventFilter(REVIEWED)).select(EVENT.names)
     if "order_reviews" not in exports:
         return stored.limit(0)
     reviews = envelopes.review_events(exports, stored_payload(REVIEW_FIELDS)).select(EVENT.names)
-    return reviews.join(stored, "event_id", "left_anti")
+    return reviews.join(_near(changed, stored, "payload.order_id"), "event_id", "left_anti")

@@ -56,12 +56,13 @@ def deliveries_to_event_store(
     )
 
     quarantine = record_quarantine(spark, f"{folder}/quarantine_deliveries")
-    skipped, updated = at_once(
+    skipped, updated, changed = at_once(
         spark,
         lambda: quarantine.insert_absent(failing(judged).hint("rebalance")),
         lambda: save_exports({name: _applied(exports, name, judged) for name in EXPORTS}, folder),
+        lambda: materialize(_changed_orders(judged)),
     )
-    added = store.append(NewEvents.find(updated, store).rows())
+    added = store.append(NewEvents.find(updated, store, changed).rows())
     log.info("records set aside: %d", skipped.rows)
     log.info("events inserted: %d from the exports, %d from deliveries", exported.rows, added.rows)
     ServingLayer(spark, folder).catch_up(store)
@@ -88,10 +89,20 @@ def _fault() -> Column:
     return F.coalesce(deliveries.record_fault(), *[F.when(each, "missing_key") for each in unkeyed])
 
 
+def _usable(records: DataFrame, name: str) -> DataFrame:
+    return deliveries.with_values(passing(records).where(F.col("table_name") == name), name)
+
+
+def _changed_orders(records: DataFrame) -> DataFrame:
+    """The `order_id` of each delivered order and review. No other record can add an event."""
+    names = ["shop_orders", "order_reviews"]
+    return stack(_usable(records, name).select("order_id") for name in names)
+
+
 def _applied(exports: Exports, name: str, records: DataFrame) -> DataFrame:
     """One export after all its usable records, in the order of their delivery."""
     rows = exports[name]
-    own = deliveries.with_values(passing(records).where(F.col("table_name") == name), name)
+    own = _usable(records, name)
     if key := _REPLACED_BY.get(name):
         newest = first_per_key(own, key, [F.desc(column) for column in DELIVERY_ORDER])
         return stack([rows.join(own.select(key), key, "left_anti"), newest])

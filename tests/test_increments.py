@@ -2,12 +2,15 @@
 
 import pytest
 
+from ordertrail.events import envelopes
 from ordertrail.events.increments import NewEvents
+from ordertrail.plans.recurring import deliveries_to_event_store
+from ordertrail.schemas import PLACED, REVIEWED
 from ordertrail.session import temporary_settings
 from ordertrail.sources.exports import Exports
 from ordertrail.stores.event_store import EventStore
-from tests.comparison import column
-from tests.shop import line, order
+from tests.comparison import column, mapping
+from tests.shop import delivered_file, line, order, review
 
 
 @pytest.fixture
@@ -27,3 +30,25 @@ def test_the_lines_of_stored_orders_are_dropped_before_any_shuffle(spark, make_d
     (narrowing,) = [step for step in capsys.readouterr().out.splitlines() if "LeftSemi" in step]
     assert "BroadcastHashJoin" in narrowing
     assert column(new.rows(), "payload.order_value") == [20.0] * 4
+
+
+def test_after_deliveries_only_their_orders_are_compared_again(spark, make_data, monkeypatch):
+    files = [
+        delivered_file("a.csv", "shop_orders", "new,c1,created,2025-01-02 00:00:00,,,"),
+        delivered_file("b.csv", "order_reviews", "r3,reviewed,4,,2025-01-03 00:00:00"),
+    ]
+    data_dir = make_data(
+        shop_orders=[order("quiet"), order("reviewed", "c2")],
+        order_reviews=[review("r1", "quiet"), review("r2", "reviewed")],
+        export_files=files,
+    )
+    compared, without_steps = set(), envelopes.without_steps
+
+    def note_orders(orders, steps):
+        compared.update(column(orders, "order_id"), column(steps, "order_id"))
+        return without_steps(orders, steps)
+
+    monkeypatch.setattr(envelopes, "without_steps", note_orders)
+    added = deliveries_to_event_store(spark, data_dir)
+    assert mapping(added, "event_type", "customer_id") == {PLACED: "c1", REVIEWED: "c2"}
+    assert compared == {"new", "reviewed"}
